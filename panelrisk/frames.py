@@ -1,8 +1,7 @@
 """Helpers for small tables, per-group statistics and concurrent Spark actions."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelrisk.storage import shared_folder
+from panelrisk.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
 CONCURRENT_ACTIONS = 10
@@ -35,10 +34,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     Joining a small one spares the large side its shuffle. A larger one is joined by shuffle,
     where adaptive execution splits hot keys.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    lookup = df.checkpoint()
+    lookup = checkpoint(df)
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
@@ -59,15 +55,6 @@ def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, fill_missing), frames)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for the length of a ``with`` block."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = CONCURRENT_ACTIONS
 ) -> list[T]:

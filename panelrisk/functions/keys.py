@@ -1,21 +1,29 @@
-"""The name-based keys on which air quality and mortality meet. A null part gives a null key."""
+"""The name-based keys on which air quality and mortality meet. Nothing is ever trimmed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import ColumnOrName, as_column
 
-# Footnotes follow a name after a tab, a no-break space or other white space but a plain space.
-_NAME_BEFORE_FOOTNOTE = r"(?U)^[ \S]*"
+# A footnote follows a name after a tab, a no-break space or any white space but a plain space.
+_NAME_CHARACTER = r"(?U)[ \S]"
+
+# Taking printable ASCII first spares most characters the much slower Unicode class.
+_NAME = rf"^[ -~]*{_NAME_CHARACTER}*"
+
+
+def has_name(name: ColumnOrName) -> Column:
+    """Whether anything comes before the name's footnote; null for a null name."""
+    return F.regexp_like(F.substring(name, 1, 1), F.lit(_NAME_CHARACTER))
 
 
 def normalize_place(name: ColumnOrName) -> Column:
-    """The name in lower case without its footnote; null if nothing is left. Never trims."""
-    return F.nullif(F.lower(F.regexp_extract(name, _NAME_BEFORE_FOOTNOTE, 0)), F.lit(""))
+    """The name in lower case without its footnote; null if nothing is left."""
+    return F.nullif(F.lower(F.regexp_extract(name, _NAME, 0)), F.lit(""))
 
 
 def county_key(state: ColumnOrName, location: ColumnOrName) -> Column:
-    """``state, county`` from a mortality row: the identity of a yearly series."""
+    """``state, county`` from a mortality row. Like every key here, null if a part is null."""
     return F.concat(F.lower(state), F.lit(", "), normalize_place(location))
 
 

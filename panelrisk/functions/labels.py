@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from panelrisk.defaults import SCORE_CUTOFF
 from panelrisk.functions.columns import ColumnOrName, as_column
-from panelrisk.functions.numbers import nan_to_null
 from panelrisk.schemas import FEATURES
 
 
 def rise_label(current: ColumnOrName, following: ColumnOrName) -> Column:
     """1 if the following rate is strictly higher; 0 for falls, ties and missing rates."""
-    return F.when(as_column(current) < nan_to_null(following), 1).otherwise(0)
+    return F.when(as_column(current) < F.nanvl(following, F.lit(None)), 1).otherwise(0)
 
 
 def positive_score(probability: ColumnOrName) -> Column:
@@ -32,4 +31,4 @@ def predicted_label(score: ColumnOrName, cutoff: float = SCORE_CUTOFF) -> Column
 
 def feature_name(slot: ColumnOrName, columns: Sequence[str] = FEATURES) -> Column:
     """The name of the feature in a vector slot."""
-    return F.get(F.array(*map(F.lit, columns)), as_column(slot))
+    return F.get(F.expr(f"array({', '.join(map(repr, columns))})"), as_column(slot))

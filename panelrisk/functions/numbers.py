@@ -3,43 +3,43 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelrisk.functions.columns import ColumnOrName, as_column
+# These are applied to many columns at a time, so each is built as one SQL expression.
+_INTEGER = r"r'\A-?[0-9]+\z'"
+_PLAIN_DECIMAL = r"r'\A-?[0-9]+(?:\.[0-9]+)?\z'"
+_YEAR = r"r'\A[0-9]{4}\z'"
 
 
-def is_integer(text: ColumnOrName) -> Column:
-    """Whether the whole text is an optional minus and digits; false for null."""
-    return _matches(text, r"-?[0-9]+")
+def is_integer(name: str) -> Column:
+    """Whether the column's whole text is an optional minus and digits; false for null."""
+    return F.expr(f"coalesce(`{name}` RLIKE {_INTEGER}, false)")
 
 
-def is_plain_decimal(text: ColumnOrName) -> Column:
-    """Whether the whole text is an integer with an optional fraction; false for null."""
-    return _matches(text, r"-?[0-9]+(?:\.[0-9]+)?")
+def is_plain_decimal(*names: str) -> Column:
+    """Whether each column's whole text is an integer with an optional fraction; false for null."""
+    matches = " AND ".join(f"`{name}` RLIKE {_PLAIN_DECIMAL}" for name in names)
+    return F.expr(f"coalesce({matches}, false)")
 
 
-def is_year(text: ColumnOrName) -> Column:
-    """Whether the whole text is four digits; false for null."""
-    return _matches(text, r"[0-9]{4}")
+def is_year(name: str) -> Column:
+    """Whether the column's whole text is four digits; false for null."""
+    return F.expr(f"coalesce(`{name}` RLIKE {_YEAR}, false)")
 
 
-def plain_decimal(text: ColumnOrName) -> Column:
-    """The text as a double. Unlike a cast, padding, exponents and ``NaN`` give null."""
-    return F.when(is_plain_decimal(text), as_column(text).try_cast("double"))
+def plain_decimal(name: str) -> Column:
+    """The column's text as a double. Unlike in a cast, padding, exponents and NaN give null."""
+    return F.expr(f"CASE WHEN `{name}` RLIKE {_PLAIN_DECIMAL} THEN try_cast(`{name}` AS DOUBLE) END")
 
 
-def year_number(text: ColumnOrName) -> Column:
-    """A four-digit year as an integer, otherwise null."""
-    return F.when(is_year(text), as_column(text).try_cast("int"))
+def year_number(name: str) -> Column:
+    """The column's four-digit year as an integer, otherwise null."""
+    return F.expr(f"CASE WHEN `{name}` RLIKE {_YEAR} THEN try_cast(`{name}` AS INT) END")
 
 
-def nan_to_null(value: ColumnOrName) -> Column:
+def nan_to_null(name: str) -> Column:
     """Spark orders NaN above every number, so it must become null before any comparison."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.expr(f"nanvl(`{name}`, NULL)")
 
 
-def period_of(year: ColumnOrName, length: int = 5) -> Column:
-    """The first year of the period of ``length`` years in which ``year`` lies."""
-    return as_column(year) - as_column(year) % length
-
-
-def _matches(text: ColumnOrName, pattern: str) -> Column:
-    return F.coalesce(as_column(text).rlike(rf"\A{pattern}\z"), F.lit(False))
+def period_of(year: str, length: int = 5) -> Column:
+    """The first year of the period of ``length`` years in which the column's year lies."""
+    return F.expr(f"`{year}` - `{year}` % {length}")

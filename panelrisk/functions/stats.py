@@ -14,15 +14,14 @@ def spread(value: ColumnOrName) -> Column:
     return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
 
 
-def correlation_of(covariance: Column, spread_a: Column, spread_b: Column) -> Column:
-    """The Pearson correlation from its parts, held within [-1, 1]."""
-    ratio = F.try_divide(covariance, spread_a * spread_b)
-    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+def within_unit(correlation: Column) -> Column:
+    """Pull a correlation that rounding has pushed beyond -1 or 1 back in; null stays null."""
+    return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
 
 
 def pearson(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Aggregate: the correlation of columns that are null together; null if one is constant."""
-    return correlation_of(F.covar_pop(a, b), spread(a), spread(b))
+    return within_unit(F.try_divide(F.covar_pop(a, b), spread(a) * spread(b)))
 
 
 def information_gain(left_ones: Column, left_rows: Column, ones: Column, rows: Column) -> Column:

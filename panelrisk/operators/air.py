@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.functions.columns import all_of
 from panelrisk.functions.keys import air_key
 from panelrisk.functions.numbers import is_plain_decimal, is_year, plain_decimal, year_number
 from panelrisk.schemas import MEASURES
@@ -28,7 +27,7 @@ def has_usable_key() -> Column:
 
 def is_readable(columns: Sequence[str] = MEASURES) -> Column:
     """Whether each of the text columns is a plain decimal."""
-    return all_of(map(is_plain_decimal, columns))
+    return is_plain_decimal(*columns)
 
 
 def key_air(air: DataFrame, suffix: str = " county") -> DataFrame:

@@ -1,14 +1,16 @@
 """How features relate to the class and to each other, measured without a model."""
 
+import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.frames import attach_stats
 from panelrisk.functions.columns import named
-from panelrisk.functions.labels import feature_name
-from panelrisk.functions.stats import correlation_of, information_gain, pearson, spread
-from panelrisk.operators.features import melt_features, name_features, rank_features
+from panelrisk.functions.stats import information_gain, pearson, spread, within_unit
+from panelrisk.operators.features import melt_features, name_features, per_feature, rank_features
 from panelrisk.operators.ordering import running_totals
 from panelrisk.operators.roc import auc_score
 from panelrisk.schemas import FEATURES
@@ -98,51 +100,37 @@ def rate_correlations(
     panel: DataFrame, columns: Sequence[str] = FEATURES, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each feature's correlation with the rate ``mx`` and with its change to ``n_mx``."""
-    change = F.col("n_mx") - F.col("mx")
-    known = F.isnotnull("value") & F.isnotnull(change)
-    sides = {"value": F.col("value"), "rate": F.col("mx"), "change": change}
-    correlations = (
-        melt_features(panel, [*by, "mx", "n_mx"], columns)
-        .withColumns({name: F.when(known, side) for name, side in sides.items()})
-        .groupBy(*by, "feature_index")
-        .agg(
-            F.count("value").alias("row_count"),
-            pearson("value", "rate").alias("rate_corr"),
-            pearson("value", "change").alias("change_corr"),
-        )
-    )
-    return name_features(correlations, columns).select(
-        *by, "feature", "row_count", "rate_corr", "change_corr"
+    value, rate = F.col("value"), F.col("mx")
+    change = F.col("n_mx") - rate
+    known = value.isNotNull() & change.isNotNull()
+    value, rate, change = (F.when(known, side) for side in (value, rate, change))
+    statistics = named(
+        row_count=F.count(value), rate_corr=pearson(value, rate), change_corr=pearson(value, change)
     )
+    return per_feature(panel, statistics, columns, by)
 
 
 def correlation_matrix(
     df: DataFrame, columns: Sequence[str] = FEATURES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The correlation of every two features, over rows that have them all, in one aggregation."""
-    triangle = F.array(
-        *(
-            F.array(*(F.covar_pop(a, b) for b in columns[slot + 1 :]))
-            for slot, a in enumerate(columns[:-1])
-        )
+    """The correlation of every two features, over rows that have them all.
+
+    A first pass standardises the features, making constant ones null. A correlation is then the
+    mean of a product, which is as stable as a running covariance and ten times cheaper.
+    """
+    means = ", ".join(f"avg(`{name}`)" for name in columns)
+    scales = df.groupBy(*by).agg(
+        F.expr(f"array({means}) AS means"), F.array(*map(spread, columns)).alias("spreads")
     )
-    moments = df.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.array(*map(spread, columns)).alias("spreads"),
-        triangle.alias("triangle"),
+    standardised = attach_stats(df, scales, by).selectExpr(
+        *by, *(f"(`{name}` - means[{i}]) / spreads[{i}] AS `{name}`" for i, name in enumerate(columns))
     )
-    slot_a, spreads = F.col("slot_a"), F.col("spreads")
-    slot_b = slot_a + 1 + F.col("offset")
+    pairs = (f"'{a}', '{b}', sum(`{a}` * `{b}`)" for a, b in combinations(columns, 2))
+    count = math.comb(len(columns), 2)
+    products = F.expr(f"stack({count}, {', '.join(pairs)}) AS (feature_a, feature_b, products)")
+    correlation = within_unit(F.col("products") / F.col("row_count"))
     return (
-        moments.select("*", F.posexplode("triangle").alias("slot_a", "covariances"))
-        .select("*", F.posexplode("covariances").alias("offset", "covariance"))
-        .select(
-            *by,
-            *named(
-                feature_a=feature_name(slot_a, columns),
-                feature_b=feature_name(slot_b, columns),
-                row_count=F.col("row_count"),
-                correlation=correlation_of(F.col("covariance"), spreads[slot_a], spreads[slot_b]),
-            ),
-        )
+        standardised.groupBy(*by)
+        .agg(products, F.count("*").alias("row_count"))
+        .select(*by, "feature_a", "feature_b", "row_count", correlation.alias("correlation"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelrisk.defaults import SEED
-from panelrisk.operators.ordering import SLICE, slice_in_order
+from panelrisk.operators.ordering import SLICE, one_task_per_slice, slice_in_order
 from panelrisk.operators.roc import pool_score_ranges, pooled_area, score_tallies
 from panelrisk.schemas import DOUBLE, INT, LONG, schema_of
 
@@ -50,7 +50,7 @@ def auc_interval(
         return _resample_slice(rows, resamples).assign(**dict(zip(cell, key)))
 
     schema = StructType([*tallies.select(*cell).schema, *_SLICE_TOTALS])
-    slices = tallies.groupBy(*cell).applyInPandas(resample, schema)
+    slices = one_task_per_slice(tallies).groupBy(*cell).applyInPandas(resample, schema)
     areas = pool_score_ranges(slices, [*by, "resample_no"], SLICE).withColumn("auc", pooled_area())
 
     is_original = F.col("resample_no") == 0

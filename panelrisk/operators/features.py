@@ -1,4 +1,4 @@
-"""Feature columns, feature vectors and labels."""
+"""Feature columns, feature vectors and feature rankings."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,14 @@ from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.frames import attach_stats
-from panelrisk.functions.columns import all_of
 from panelrisk.functions.labels import feature_name
 from panelrisk.functions.numbers import nan_to_null
-from panelrisk.operators.profile import class_balance
 from panelrisk.schemas import FEATURES
 
 
 def is_complete(columns: Sequence[str] = FEATURES) -> Column:
     """Whether none of the features is null or NaN."""
-    return all_of(F.isnotnull(name) & ~F.isnan(name) for name in columns)
+    return F.expr(" AND ".join(f"nanvl(`{name}`, NULL) IS NOT NULL" for name in columns))
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -26,8 +23,8 @@ def complete_rows(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame
 
 def training_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then the class and the features as doubles."""
-    numbers = (F.col(name).cast("double") for name in ("mortality_class", *FEATURES))
-    return df.select(*keep, *numbers)
+    numbers = (f"CAST({name} AS DOUBLE) AS {name}" for name in ("mortality_class", *FEATURES))
+    return df.selectExpr(*keep, *numbers)
 
 
 def melt_features(
@@ -43,6 +40,18 @@ def name_features(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame
     return df.withColumn("feature", feature_name("feature_index", columns))
 
 
+def per_feature(
+    df: DataFrame,
+    statistics: Sequence[Column],
+    columns: Sequence[str] = FEATURES,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and ``feature``, with named aggregates over that feature's ``value``."""
+    aggregated = melt_features(df, ["*"], columns).groupBy(*by, "feature_index").agg(*statistics)
+    computed = aggregated.columns[len(by) + 1 :]
+    return name_features(aggregated, columns).select(*by, "feature", *computed)
+
+
 def rank_features(
     df: DataFrame,
     by: Sequence[str] = (),
@@ -82,15 +91,3 @@ def index_categorical(df: DataFrame, max_categories: int = 2) -> tuple[DataFrame
         return df.withColumn("indexed_features", F.col("features")), []
     model = category_indexer(max_categories).fit(df)
     return model.transform(df), sorted(model.categoryMaps)
-
-
-def index_label(
-    df: DataFrame, by: Sequence[str] = (), counted: DataFrame | None = None
-) -> DataFrame:
-    """Add ``label``: 0 for the commoner class (class 0 on a tie) and 1 for the other.
-
-    Classes are counted over ``counted``, by default ``df`` itself.
-    """
-    coding = class_balance(df if counted is None else counted, by).select(*by, "label_zero_class")
-    label = (F.col("mortality_class") != F.col("label_zero_class")).cast("int")
-    return attach_stats(df, coding, by).withColumn("label", label).drop("label_zero_class")

@@ -3,7 +3,6 @@
 import math
 import time
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import astuple, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import SEED
-from panelrisk.frames import cached, small_frame
+from panelrisk.frames import small_frame
 from panelrisk.operators.features import category_indexer, feature_assembler
 from panelrisk.operators.metrics import with_predictions
 from panelrisk.schemas import FEATURES
+from panelrisk.storage import checkpoint
 
 # A fit gets one task per ROWS_PER_TASK rows. A small one still gets up to SMALL_FIT_TASKS.
 ROWS_PER_TASK = 500_000
@@ -60,17 +60,17 @@ class Forest:
         return self.pipeline.stages[-1] if self.pipeline else None
 
 
-def staged_for_fitting(train: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache training rows in even partitions whose content and order follow from the rows alone.
+def stage_for_fitting(train: DataFrame) -> DataFrame:
+    """Store training rows in even partitions whose content and order follow from the rows alone.
 
-    MLlib draws each tree's sample by position. A fixed layout makes a fit the same on any cluster,
-    and lets a lost partition be recomputed with the same draws.
+    MLlib draws each tree's sample by position. A fixed layout gives the same draws on any cluster,
+    and again when a lost partition is recomputed.
     """
     rows = train.count()
     small_fit_tasks = min(SMALL_FIT_TASKS, math.ceil(rows / SMALL_FIT_ROWS_PER_TASK))
     tasks = max(1, small_fit_tasks, math.ceil(rows / ROWS_PER_TASK))
     place = F.xxhash64(*sorted(train.columns))
-    return cached(train.repartition(tasks, place).sortWithinPartitions(place))
+    return checkpoint(train.repartition(tasks, place).sortWithinPartitions(place))
 
 
 def fit_staged(
@@ -80,7 +80,7 @@ def fit_staged(
     seed: int = SEED,
     max_categories: int | None = None,
 ) -> Forest:
-    """``train_forest`` for rows that ``staged_for_fitting`` holds, so that fits can share them."""
+    """``train_forest`` for rows from ``stage_for_fitting``, which several fits can share."""
     started = time.perf_counter()
     if train.isEmpty():
         return Forest(None, params, tuple(columns), time.perf_counter() - started)
@@ -115,8 +115,7 @@ def train_forest(
 
     With ``max_categories``, features with at most that many distinct values are categorical.
     """
-    with staged_for_fitting(train) as staged:
-        return fit_staged(staged, params, columns, seed, max_categories)
+    return fit_staged(stage_for_fitting(train), params, columns, seed, max_categories)
 
 
 def predict(forest: Forest, df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import BOTH_SEXES, DELIVERY_SUFFIX
 from panelrisk.frames import attach_stats, stack
 from panelrisk.functions.columns import first_match
-from panelrisk.functions.keys import county_key
+from panelrisk.functions.keys import county_key, has_name
 
 # Later files, and later lines within a file, revise earlier ones.
 VERSION = ("source_file", "line_no")
@@ -71,24 +71,30 @@ def drop_state_totals(df: DataFrame) -> DataFrame:
     return df.where(~is_state_total())
 
 
-def key_counties(mortality: DataFrame) -> DataFrame:
-    """Accepted rows but state totals, with ``state`` and a ``county_key`` that may be null."""
-    counties = drop_state_totals(attach_file_state(mortality.where(is_accepted())))
-    return counties.withColumn("county_key", county_key("state", "location_name"))
+def delivered_counties(mortality: DataFrame) -> DataFrame:
+    """The rows of accepted files other than state totals, with their ``state``."""
+    return drop_state_totals(attach_file_state(mortality.where(is_accepted())))
 
 
 def county_fault() -> Column:
-    """Why a row of ``key_counties`` belongs to no county-year; null if it does."""
+    """Why a row of ``delivered_counties`` belongs to no county-year; null if it does."""
     return first_match(
         {
             "no_state": F.isnull("state"),
-            "no_name": F.isnull("county_key"),
+            "no_name": F.isnull("location_name") | ~has_name("location_name"),
             "no_cause": F.isnull("cause_name"),
             "no_year": F.isnull("year_id"),
         }
     )
 
 
-def county_rows(mortality: DataFrame, sex: str = BOTH_SEXES) -> DataFrame:
-    """One sex's county rates that have a cause, a county key and a year; repeats stay."""
-    return filter_sex(key_counties(mortality), sex).dropna(subset=COUNTY_YEAR)
+def county_rows(mortality: DataFrame, sex: str | None = BOTH_SEXES) -> DataFrame:
+    """The county rates without a fault, with their ``county_key``; of every sex for ``None``."""
+    counties = (
+        delivered_counties(mortality)
+        .dropna(subset=["state", "cause_name", "year_id"])
+        .where(has_name("location_name"))
+    )
+    # These rows all have a key. Saying so keeps joins from computing it again just to test for null.
+    key = F.coalesce(county_key("state", "location_name"), F.lit(""))
+    return (filter_sex(counties, sex) if sex else counties).withColumn("county_key", key)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.frames import attach_stats
+from panelrisk.frames import attach_stats, broadcast_if_small
 from panelrisk.functions.columns import ColumnOrName
 from panelrisk.storage import materialize
 
@@ -24,6 +24,12 @@ def slice_in_order(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame
     return df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window or grouping by slice, whose own hashing would pile slices up."""
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(slices, SLICE)
+
+
 def running_totals(
     df: DataFrame, amounts: Sequence[str], order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -42,14 +48,20 @@ def running_totals(
         .agg(*(F.sum(a).alias(a) for a in amounts))
         .select(
             cell,
-            *(F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"running_{a}") for a in amounts),
+            *(F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"carried_{a}") for a in amounts),
             *(F.sum(a).over(whole).alias(f"total_{a}") for a in amounts),
         )
     )
 
-    within = Window.partitionBy("cell").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{a}": F.col(f"running_{a}") + F.sum(a).over(within) for a in amounts}
-    return sliced.select("*", cell).join(carried, "cell").withColumns(running).drop("cell")
+    in_slice = Window.partitionBy(*by, SLICE).orderBy(*order_by)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        one_task_per_slice(sliced)
+        .select("*", cell, *(F.sum(a).over(so_far).alias(f"running_{a}") for a in amounts))
+        .join(broadcast_if_small(carried), "cell")
+        .withColumns({f"running_{a}": F.expr(f"running_{a} + carried_{a}") for a in amounts})
+        .drop("cell", SLICE, *(f"carried_{a}" for a in amounts))
+    )
 
 
 def number_rows(

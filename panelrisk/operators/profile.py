@@ -1,69 +1,35 @@
-"""Class counts and column summaries, each in a single aggregation."""
+"""Column summaries, each in a single aggregation. Null and NaN values are ignored."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.functions.columns import as_rows, named
+from panelrisk.functions.columns import named
 from panelrisk.functions.numbers import nan_to_null
+from panelrisk.operators.features import per_feature
 from panelrisk.schemas import FEATURES
 
 PROFILE_FEATURES = ("good_days", "unhealthy_days", "max_aqi")
 
 
-def class_balance(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows and rises, the class that becomes label 0, and what the labels then count."""
-    rows, rises = F.count("*"), F.count_if(F.col("mortality_class") == 1)
-    rarer = F.least(rises, rows - rises)
-    return df.groupBy(*by).agg(
-        *named(
-            row_count=rows,
-            rise_count=rises,
-            label_zero_class=(rises > rows - rises).cast("int"),
-            label_zero_rows=rows - rarer,
-            label_one_rows=rarer,
-            minority_share=F.try_divide(rarer, rows),
-        )
-    )
-
-
-def class_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of rows with each ``label``, and of all rows."""
-    return df.groupBy(*by).agg(
-        F.count_if(F.col("label") == 0).alias("label_zero_rows"),
-        F.count_if(F.col("label") == 1).alias("label_one_rows"),
-        F.count("*").alias("row_count"),
-    )
-
-
-def minority_share(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Label 1 rows as a ``share`` of all rows, and as ``parity``, their ratio to label 0 rows."""
-    return class_counts(df, by).select(
-        *by,
-        F.try_divide("label_one_rows", "row_count").alias("share"),
-        F.try_divide("label_one_rows", "label_zero_rows").alias("parity"),
-    )
-
-
 def class_profile(df: DataFrame, columns: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
     """``row_count`` and ``avg_<column>`` per raw class. Works on streams too."""
-    means = (F.avg(name).alias(f"avg_{name}") for name in columns)
+    means = (F.avg(nan_to_null(name)).alias(f"avg_{name}") for name in columns)
     return df.groupBy("mortality_class").agg(F.count("*").alias("row_count"), *means)
 
 
-def class_mean(df: DataFrame, columns: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
+def class_mean(
+    df: DataFrame, columns: Sequence[str] = FEATURES, by: Sequence[str] = ()
+) -> DataFrame:
     """The number and mean of each column's values on rising rows and on the others."""
-
-    def statistics(value: Column) -> dict[str, Column]:
-        rise, other = (F.when(F.col("mortality_class") == kind, value) for kind in (1, 0))
-        return dict(
-            rise_values=F.count(rise),
-            rise_mean=F.avg(rise),
-            other_values=F.count(other),
-            other_mean=F.avg(other),
-        )
-
+    rise, other = (F.when(F.col("mortality_class") == kind, F.col("value")) for kind in (1, 0))
+    statistics = named(
+        rise_values=F.count(rise),
+        rise_mean=F.avg(rise),
+        other_values=F.count(other),
+        other_mean=F.avg(other),
+    )
     return per_feature(df, statistics, columns, by)
 
 
@@ -71,29 +37,12 @@ def describe_columns(
     df: DataFrame, columns: Sequence[str] = FEATURES, by: Sequence[str] = ()
 ) -> DataFrame:
     """Counts, mean, sample standard deviation and extremes of each column, as numbers."""
-
-    def statistics(value: Column) -> dict[str, Column]:
-        return dict(
-            value_count=F.count(value),
-            missing_count=F.count("*") - F.count(value),
-            mean=F.avg(value),
-            stddev=F.stddev_samp(value),
-            min_value=F.min(value),
-            max_value=F.max(value),
-        )
-
+    statistics = named(
+        value_count=F.count("value"),
+        missing_count=F.count_if(F.isnull("value")),
+        mean=F.avg("value"),
+        stddev=F.stddev_samp("value"),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+    )
     return per_feature(df, statistics, columns, by)
-
-
-def per_feature(
-    df: DataFrame,
-    statistics: Callable[[Column], Mapping[str, Column]],
-    columns: Sequence[str] = FEATURES,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """One row per group and ``feature`` with the aggregates that ``statistics`` names.
-
-    All columns are aggregated side by side and only the result is unpivoted. NaN counts as null.
-    """
-    records = (dict(feature=F.lit(name), **statistics(nan_to_null(name))) for name in columns)
-    return df.groupBy(*by).agg(as_rows(records))

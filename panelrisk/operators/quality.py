@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import FIRST_YEAR, LAST_YEAR, SEXES
-from panelrisk.frames import broadcast_if_small
+from panelrisk.frames import broadcast_if_small, small_frame
 from panelrisk.functions.columns import all_of, as_rows, named, sum_of
 from panelrisk.functions.labels import rise_label
 from panelrisk.functions.numbers import is_integer, is_plain_decimal
@@ -100,32 +100,36 @@ def air_faults(air: DataFrame) -> DataFrame:
 
 def column_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: how many values are null, integer, decimal or other text, and its type."""
-
-    def kind(name: str) -> Column:
-        return (
-            F.when(F.isnull(name), "null")
-            .when(is_integer(name), "integer")
-            .when(is_plain_decimal(name), "decimal")
-            .otherwise("text")
-        )
-
-    def census(name: str) -> dict[str, Column]:
-        kinds = ("null", "integer", "decimal", "text")
-        return dict(
-            column_name=F.lit(name),
-            **{f"{each}_count": F.count_if(F.col(name) == each) for each in kinds},
-            first_text_line=F.min(F.when(F.col(name) == "text", F.col("line_no"))),
-        )
-
+    kind = (
+        F.when(F.isnull("value"), "null")
+        .when(is_integer("value"), "integer")
+        .when(is_plain_decimal("value"), "decimal")
+        .otherwise("text")
+    )
+    counts = {
+        f"{each}_count": F.count_if(F.col("kind") == each)
+        for each in ("null", "integer", "decimal", "text")
+    }
+    first_text_line = F.min(F.when(F.col("kind") == "text", F.col("line_no")))
+    census = (
+        df.unpivot("line_no", list(columns), "column_name", "value")
+        .withColumn("kind", kind)
+        .groupBy("column_name")
+        .agg(*named(**counts, first_text_line=first_text_line))
+    )
     numbers = F.col("integer_count") + F.col("decimal_count")
     inferred_type = (
         F.when((F.col("text_count") > 0) | (numbers == 0), "string")
         .when(F.col("decimal_count") > 0, "double")
         .otherwise("integer")
     )
-    counted = df.withColumns({n: kind(n) for n in columns}).agg(as_rows(map(census, columns)))
-    *counts, first_text_line = counted.columns
-    return counted.select(*counts, inferred_type.alias("inferred_type"), first_text_line)
+    # Starting from the names lists every column even if there are no rows.
+    return (
+        small_frame(df.sparkSession, zip(columns), "column_name string")
+        .join(census, "column_name", "left")
+        .fillna(0, list(counts))
+        .select("column_name", *counts, inferred_type.alias("inferred_type"), "first_text_line")
+    )
 
 
 def repeated_county_years(counties: DataFrame) -> DataFrame:

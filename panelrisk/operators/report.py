@@ -24,8 +24,9 @@ def evaluation_report(
     They are the fit time, the ROC area, four rates for both labels, the ROC area of the hard
     predictions, the confusion counts with label 0 first, and the parameters.
     """
+    outcomes = {label: Outcomes.for_label(label) for label in LABELS}
     rates = (
-        _entry(metric, getattr(Outcomes.for_label(label), metric), label=label)
+        _entry(metric, getattr(outcomes[label], metric), label=label)
         for metric in ("precision", "recall", "fpr", "f1")
         for label in LABELS
     )
@@ -33,7 +34,7 @@ def evaluation_report(
         _entry("fit_seconds", seconds),
         _entry("auc", F.col("auc")),
         *rates,
-        _entry("hard_auc", Outcomes.for_label(1).hard_auc),
+        _entry("hard_auc", outcomes[1].hard_auc),
         _entry("confusion", detail=F.concat_ws(" ", "tn", "fp", "fn", "tp")),
         *(() if curve is None else _curve_entries(curve)),
         _entry("parameters", detail=parameters),

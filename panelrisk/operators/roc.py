@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import SCORE_CUTOFF
 from panelrisk.functions.columns import named
 from panelrisk.functions.labels import predicted_label
-from panelrisk.operators.ordering import SLICE, running_totals, slice_in_order
+from panelrisk.operators.ordering import SLICE, one_task_per_slice, running_totals, slice_in_order
 
 
 def score_tallies(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,8 +56,8 @@ def score_summary(
     tallies = slice_in_order(score_tallies(scored, by), [*by, "score"]).withColumns(
         {"wins": tied_wins(), "tp": flagged * F.col("ones"), "fp": flagged * F.col("zeros")}
     )
-    slices = pool_score_ranges(tallies, [*by, SLICE], "score", summed=["tp", "fp"])
-    return pool_score_ranges(slices, by, SLICE, summed=["tp", "fp"]).select(
+    slices = pool_score_ranges(one_task_per_slice(tallies), [*by, SLICE], "score", ["tp", "fp"])
+    return pool_score_ranges(slices, by, SLICE, ["tp", "fp"]).select(
         *by,
         "tp",
         "fp",

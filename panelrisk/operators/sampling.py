@@ -14,7 +14,7 @@ from panelrisk.defaults import FOLDS, SEED, TEST_SHARE
 from panelrisk.frames import attach_stats, stack
 from panelrisk.functions.columns import ColumnOrName
 from panelrisk.functions.draws import poisson_count, uniform_draw
-from panelrisk.operators.profile import minority_share
+from panelrisk.operators.classes import minority_share
 
 
 def is_held_out(key: str = "row_id", test_share: float = TEST_SHARE, seed: int = SEED) -> Column:

@@ -1,20 +1,23 @@
 """Put each yearly value beside those of the neighbouring calendar years.
 
-Where years may repeat, neighbours are found by equi-joins: each combination gives a row, and
-adaptive execution can split a hot join key where it cannot split a window partition. A series
-known to hold each year once is no longer than the span of years, and takes a single window.
+Gaps are never jumped, and a repeated year gives one row per combination.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import FIRST_YEAR, LAST_YEAR
+from panelrisk.frames import broadcast_if_small
 from panelrisk.functions.keys import mortality_key
 from panelrisk.operators.mortality import slice_years
+from panelrisk.storage import checkpoint
 
-SERIES_KEY = ("source_file", "cause_name", "county_key")
+SERIES_KEY = ("county_key", "cause_name", "source_file")
+
+# A series with more rows than this must be full of repeats, and is kept out of the window.
+MAX_WINDOW_ROWS = 256
 
 
 def attach_next_year(
@@ -24,12 +27,12 @@ def attach_next_year(
     values: Sequence[str] = ("mx",),
     neighbours: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``n_<value>`` from the row one year later; rows without one drop.
+    """Join ``n_<value>`` from the row one year later; rows without one drop.
 
     That row is looked up in ``neighbours``, by default ``df`` itself.
     """
-    found = _offered(df if neighbours is None else neighbours, keys, year, values, "n")
-    return _join_year(df, found, keys, F.col(year) + 1, "inner").drop("found")
+    offered = _offered(df if neighbours is None else neighbours, keys, year, values, "n")
+    return _join_year(df, offered, keys, F.col(year) + 1, "inner").drop("found")
 
 
 def attach_previous_year(
@@ -40,13 +43,13 @@ def attach_previous_year(
     neighbours: DataFrame | None = None,
     exempt: int | None = None,
 ) -> DataFrame:
-    """Add ``p_<value>`` from the row one year earlier; rows without one drop.
+    """Join ``p_<value>`` from the row one year earlier; rows without one drop.
 
     Rows of the year ``exempt`` look nothing up and stay, with nulls.
     """
-    found = _offered(df if neighbours is None else neighbours, keys, year, values, "p")
-    is_exempt = F.col(year).eqNullSafe(exempt)
-    joined = _join_year(df, found, keys, F.when(~is_exempt, F.col(year) - 1), "left")
+    offered = _offered(df if neighbours is None else neighbours, keys, year, values, "p")
+    sought_year = F.when(~F.col(year).eqNullSafe(exempt), F.col(year) - 1)
+    joined = _join_year(df, offered, keys, sought_year, "left")
     return joined.where(F.col("found") | (F.col(year) == exempt)).drop("found")
 
 
@@ -58,17 +61,29 @@ def align_years(
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
     unique: bool = False,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Rows from ``first`` to ``last`` with the values of the next and the previous year.
 
     Both neighbouring rows must exist, though their values may be null. Only the year ``first``
-    needs no predecessor. With ``unique``, a repeated year is an error instead of multiplying rows.
+    needs no predecessor.
+
+    The series are counted first. Short ones take one window, and so one shuffle. Long ones pass
+    through ``condense`` and take two joins, whose hot keys adaptive execution can split. Pass
+    ``unique`` to skip the count where no series can repeat a year.
     """
-    neighbours = slice_years(df, first, last + 1, year)
-    if unique:
-        return _align_by_window(neighbours.dropna(subset=list(keys)), keys, year, values, first)
-    with_next = attach_next_year(neighbours, keys, year, values)
-    return attach_previous_year(with_next, keys, year, values, neighbours, exempt=first)
+    keys = list(keys)
+    rows = slice_years(df, first, last + 1, year).dropna(subset=keys)
+    lengths = rows.groupBy(*keys).count()
+    long_keys = None if unique else checkpoint(lengths.where(f"count > {MAX_WINDOW_ROWS}"))
+    if long_keys is None or long_keys.isEmpty():
+        return _align_by_window(rows, keys, year, values, first)
+
+    long_keys = broadcast_if_small(long_keys)
+    short = _align_by_window(rows.join(long_keys, keys, "left_anti"), keys, year, values, first)
+    long = condense(rows.join(long_keys, keys, "left_semi"))
+    with_next = attach_next_year(long, keys, year, values)
+    return short.unionByName(attach_previous_year(with_next, keys, year, values, long, first))
 
 
 def mortality_series(
@@ -83,35 +98,43 @@ def mortality_series(
 
 
 def counted_series(counties: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """The distinct rates of ``mortality_series``, with the ``copies`` that each stands for.
+    """The rates of ``mortality_series``, each row standing for a number of ``copies``.
 
-    Repeats multiply as numbers rather than as rows, which is all a report of counts needs.
+    In long series, equal rates multiply as numbers rather than as rows, which is all that a report
+    of counts needs.
     """
-    distinct = counties.groupBy(*keys, "year_id", "mx").agg(F.count("*").alias("copies"))
-    copies = F.col("copies") * F.col("n_copies") * F.coalesce("p_copies", F.lit(1))
-    return (
-        align_years(distinct, keys, values=("mx", "copies"))
-        .withColumns({"copies": copies, "key_id": mortality_key("year_id", "county_key")})
-        .drop("n_copies", "p_copies")
+    rate = [*keys, "year_id", "mx"]
+    aligned = align_years(
+        counties.select(*rate, F.lit(1).alias("copies")),
+        keys,
+        values=("mx", "copies"),
+        condense=lambda rows: rows.groupBy(*rate).agg(F.count("*").alias("copies")),
     )
+    copies = F.expr("copies * n_copies * coalesce(p_copies, 1)")
+    return aligned.withColumns(
+        {"copies": copies, "key_id": mortality_key("year_id", "county_key")}
+    ).drop("n_copies", "p_copies")
 
 
 def _align_by_window(
     df: DataFrame, keys: Sequence[str], year: str, values: Sequence[str], first: int
 ) -> DataFrame:
     series = Window.partitionBy(*keys).orderBy(year)
-    beside = {
-        "years_ahead": F.lead(year).over(series) - F.col(year),
-        "years_behind": F.col(year) - F.lag(year).over(series),
-        **{f"n_{value}": F.lead(value).over(series) for value in values},
-        **{f"p_{value}": F.lag(value).over(series) for value in values},
+    of_year = F.collect_list(F.struct(*values))
+    neighbours = {
+        "following": of_year.over(series.rangeBetween(1, 1)),
+        "previous": of_year.over(series.rangeBetween(-1, -1)),
     }
-    repeated = F.raise_error(F.concat_ws(" ", F.lit("A series repeats a year:"), *keys, year))
-    has_both = (F.col("years_ahead") == 1) & ((F.col("years_behind") == 1) | (F.col(year) == first))
     return (
-        df.withColumns(beside)
-        .where(F.when(F.col("years_ahead") == 0, repeated).otherwise(has_both))
-        .drop("years_ahead", "years_behind")
+        df.withColumns(neighbours)
+        .where(f"size(previous) > 0 OR `{year}` = {first}")
+        .withColumn("following", F.explode("following"))
+        .withColumn("previous", F.explode_outer("previous"))
+        .selectExpr(
+            "* EXCEPT (following, previous)",
+            *(f"following.`{value}` AS `n_{value}`" for value in values),
+            *(f"previous.`{value}` AS `p_{value}`" for value in values),
+        )
     )
 
 

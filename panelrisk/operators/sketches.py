@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.functions.columns import ColumnOrName
-from panelrisk.operators.profile import per_feature
+from panelrisk.functions.columns import ColumnOrName, named
+from panelrisk.operators.features import per_feature
 from panelrisk.operators.roc import pool_score_ranges, pooled_area, score_tallies, tied_wins
 from panelrisk.schemas import FEATURES
 
@@ -23,10 +23,7 @@ def split_candidates(
 ) -> DataFrame:
     """The ``bins - 1`` approximate quantiles that cut each feature into equally filled bins."""
     shares = [cut / bins for cut in range(1, bins)]
-
-    def statistics(value: Column) -> dict[str, Column]:
-        return dict(cuts=_quantiles(value, shares), value_count=F.count(value))
-
+    statistics = named(cuts=_quantiles("value", shares), value_count=F.count("value"))
     cuts = F.posexplode("cuts").alias("cut_no", "cut_value")
     return (
         per_feature(df, statistics, columns, by)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from panelrisk.defaults import FOLDS, SEED
-from panelrisk.frames import attach_stats
-from panelrisk.operators.features import index_label, rank_features
+from panelrisk.frames import attach_stats, small_frame
+from panelrisk.operators.classes import class_balance, index_label
+from panelrisk.operators.features import rank_features
 from panelrisk.operators.forest import (
     SMALL_FOREST,
     Forest,
@@ -17,7 +19,6 @@ from panelrisk.operators.forest import (
     train_forest,
 )
 from panelrisk.operators.metrics import with_overall_rates
-from panelrisk.operators.profile import class_balance
 from panelrisk.operators.report import evaluation_report
 from panelrisk.operators.roc import roc_curve, score_summary
 from panelrisk.operators.sampling import rebalance, train_test_split
@@ -28,18 +29,20 @@ from panelrisk.storage import materialize
 
 @dataclass(frozen=True)
 class Study:
-    """A finished study.
-
-    ``labelled`` holds all rows and ``scored`` the held-out ones. ``summary`` is a single row with
-    the class balance and the test metrics.
-    """
+    """A finished study. ``labelled`` holds all its rows and ``scored`` the held-out ones."""
 
     forest: Forest
     labelled: DataFrame
     scored: DataFrame
-    summary: DataFrame
     curve: Sequence[CurvePoint] | None
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """A single row with the test metrics and the class balance."""
+        metrics = with_overall_rates(score_summary(self.scored))
+        summary = attach_stats(metrics, class_balance(self.labelled))
+        return small_frame(summary.sparkSession, [summary.first()], summary.schema)
+
     def ranking(self) -> DataFrame:
         return rank_features(feature_importances(self.scored.sparkSession, self.forest))
 
@@ -88,5 +91,4 @@ def run_study(
         curve = learning_curve(balanced, test, sizes, forest.params, seed)
 
     scored = materialize(predict(forest, test).drop(*FEATURES))
-    summary = attach_stats(with_overall_rates(score_summary(scored)), class_balance(rows))
-    return Study(forest, labelled, scored, materialize(summary), curve)
+    return Study(forest, labelled, scored, curve)

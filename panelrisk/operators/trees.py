@@ -68,18 +68,21 @@ class TreeScorer:
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which must identify a row, its ``run_id`` and the mean vote."""
         salt = F.pmod(F.hash(*keep), F.lit(self._salts))
-        walkers = rows.select(
-            *keep, "run_id", *named(salt=salt, values=F.array(*FEATURES), at=F.lit(0))
-        ).join(self._trees, ["run_id", "salt"])
+        # With the row in one struct, every level uses all its input columns. Spark then compiles
+        # each level as a method of its own, small enough for the JIT however deep the trees are.
+        row = F.struct(*keep, "run_id", F.array(*FEATURES).alias("values"))
+        starts = rows.select("run_id", *named(salt=salt, row=row, at=F.lit(0)))
+        walkers = starts.join(self._trees, ["run_id", "salt"])
 
         node = _node(F.col("at"))
-        value = F.get("values", node["feature_index"])
+        value = F.get("row.values", node["feature_index"])
         goes_left = (value <= node["threshold"]) | F.array_contains(node["left_categories"], value)
         child = F.when(goes_left, node["left_child"]).otherwise(node["right_child"])
         one_down = F.when(node["splits"], child).otherwise(F.col("at"))
         for _ in range(self._depth):
             walkers = walkers.withColumn("at", one_down)
-        return walkers.groupBy(*keep, "run_id").agg(F.avg(node["vote"]).alias("score"))
+        votes = walkers.select("row.*", node["vote"].alias("vote"))
+        return votes.groupBy(*keep, "run_id").agg(F.avg("vote").alias("score"))
 
 
 def leaf_paths(trees: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Experiments that fit many forests on one cached set of training rows.
+"""Experiments that fit many forests on one stored set of training rows.
 
 Every fit is a distributed MLlib job. Independent fits run side by side, and their scores are
 evaluated together in one grouped query.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import islice, product
 from statistics import fmean
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ from panelrisk.operators.forest import (
     fit_staged,
     importance_values,
     predict,
-    staged_for_fitting,
+    stage_for_fitting,
 )
 from panelrisk.operators.ordering import take_prefix
 from panelrisk.operators.roc import auc_score
@@ -36,6 +36,8 @@ from panelrisk.schemas import FEATURES
 # A full learning curve fits prefixes of 10, 110, 210, ... rows.
 CURVE_START, CURVE_STEP = 10, 100
 
+FITS_PER_EVALUATION = 5
+
 
 class Area(NamedTuple):
     """A ROC area, null without both labels, and the number of rows behind it."""
@@ -109,20 +111,20 @@ def cross_validate(
     """
     started = time.perf_counter()
     fold_no = F.col("fold_no")
-    with staged_for_fitting(assign_folds(train, [key], folds, seed)) as staged:
+    staged = stage_for_fitting(assign_folds(train, [key], folds, seed))
 
-        def validate(params: ForestParams, fold: int) -> DataFrame:
-            forest = fit_staged(staged.where(fold_no != fold), params, seed=seed)
-            return predict(forest, staged.where(fold_no == fold))
+    def validate(params: ForestParams, fold: int) -> DataFrame:
+        forest = fit_staged(staged.where(fold_no != fold), params, seed=seed)
+        return predict(forest, staged.where(fold_no == fold))
 
-        def assess(params: ForestParams) -> GridPoint:
-            fits = (partial(validate, params, fold) for fold in range(folds))
-            scored = concurrently(train.sparkSession, fits, parallelism)
-            return GridPoint(params, tuple(roc_areas(scored)))
+    def assess(params: ForestParams) -> GridPoint:
+        fits = (partial(validate, params, fold) for fold in range(folds))
+        scored = concurrently(train.sparkSession, fits, parallelism)
+        return GridPoint(params, tuple(roc_areas(scored)))
 
-        points = tuple(map(assess, grid))
-        best = max(points, key=lambda point: point.mean_auc or 0.0)
-        forest = fit_staged(staged, best.params, seed=seed)
+    points = tuple(map(assess, grid))
+    best = max(points, key=lambda point: point.mean_auc or 0.0)
+    forest = fit_staged(staged, best.params, seed=seed)
     return Search(points, best, replace(forest, fit_seconds=time.perf_counter() - started))
 
 
@@ -157,16 +159,16 @@ def learning_curve(
     if not sizes:
         return []
     order = [uniform_draw("prefix", seed, *sorted(train.columns))]
-    with staged_for_fitting(take_prefix(train, sizes[-1], order)) as staged:
+    staged = stage_for_fitting(take_prefix(train, sizes[-1], order))
 
-        def measure(size: int) -> CurvePoint:
-            prefix = staged.where(F.col("row_index") < size)
-            forest = fit_staged(prefix, params, seed=seed)
-            on_prefix, on_test = roc_areas([predict(forest, prefix), predict(forest, test)])
-            return CurvePoint(size, on_prefix.auc, on_test.auc)
+    def measure(size: int) -> CurvePoint:
+        prefix = staged.where(F.col("row_index") < size)
+        forest = fit_staged(prefix, params, seed=seed)
+        on_prefix, on_test = roc_areas([predict(forest, prefix), predict(forest, test)])
+        return CurvePoint(size, on_prefix.auc, on_test.auc)
 
-        fits = (partial(measure, size) for size in sorted(set(sizes), reverse=True))
-        points = {point.train_size: point for point in concurrently(train.sparkSession, fits)}
+    fits = (partial(measure, size) for size in sorted(set(sizes), reverse=True))
+    points = {point.train_size: point for point in concurrently(train.sparkSession, fits)}
     return [points[size] for size in sizes]
 
 
@@ -180,20 +182,29 @@ def eliminate_features(
 ) -> list[Elimination]:
     """Refit without the least important feature until the test ROC area falls.
 
-    It has fallen once it is more than ``tolerance`` below the best area so far. That last fit is
-    listed too, as not acceptable. Without a test area nothing is dropped.
+    It has fallen once it is more than ``tolerance`` below the area with all features. That last fit
+    is listed too, as not acceptable. Without a test area nothing is dropped.
     """
-    steps, remaining, best = [], tuple(columns), 0.0
-    with staged_for_fitting(train) as staged:
-        while remaining:
-            forest = fit_staged(staged, params, remaining, seed)
-            auc = auc_score(predict(forest, test)).first().auc
-            importance = dict(zip(remaining, importance_values(forest)))
-            weakest = min(reversed(remaining), key=importance.get)
-            acceptable = auc is None or auc >= best - tolerance
-            steps.append(Elimination(remaining, auc, weakest, acceptable))
+    fits = _shrinking_fits(stage_for_fitting(train), params, tuple(columns), seed)
+    steps: list[Elimination] = []
+    # What to drop next does not depend on the test rows, so a few fits can share one evaluation.
+    while batch := list(islice(fits, FITS_PER_EVALUATION)):
+        areas = roc_areas([predict(forest, test) for forest, _ in batch])
+        for (forest, weakest), (_, auc) in zip(batch, areas):
+            acceptable = not steps or auc >= steps[0].auc - tolerance
+            steps.append(Elimination(forest.columns, auc, weakest, acceptable))
             if auc is None or not acceptable:
-                break
-            best = max(best, auc)
-            remaining = tuple(name for name in remaining if name != weakest)
+                return steps
     return steps
+
+
+def _shrinking_fits(
+    staged: DataFrame, params: ForestParams, columns: tuple[str, ...], seed: int
+) -> Iterator[tuple[Forest, str]]:
+    """Forests with their least important feature, which the next one goes without."""
+    while columns:
+        forest = fit_staged(staged, params, columns, seed)
+        importance = dict(zip(columns, importance_values(forest)))
+        weakest = min(reversed(columns), key=importance.get)
+        yield forest, weakest
+        columns = tuple(name for name in columns if name != weakest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import BOTH_SEXES, COPD
 from panelrisk.frames import attach_stats
 from panelrisk.functions.columns import as_rows, named
-from panelrisk.functions.keys import air_county_key, county_key, mortality_key
+from panelrisk.functions.keys import air_county_key, has_name, mortality_key
 from panelrisk.operators import quality
 from panelrisk.operators.air import drop_repeated_headers, is_readable, key_air
 from panelrisk.operators.mortality import (
@@ -125,7 +125,7 @@ def panel_attrition_funnel(spark: SparkSession, data_dir: str, cause: str = COPD
         "cause": F.col("cause_name") == cause,
         "counties": ~is_state_total(),
         "both_sexes": F.col("sex") == BOTH_SEXES,
-        "keyed": county_key("state", "location_name").isNotNull(),
+        "keyed": F.isnotnull("state") & has_name("location_name"),
     }
     survivors, passes = {}, F.lit(True)
     for stage, condition in filters.items():

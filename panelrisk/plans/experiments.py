@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import COPD, SEED
 from panelrisk.frames import concurrently, small_frame, stack
 from panelrisk.operators import tuning
-from panelrisk.operators.features import complete_rows, index_label, rank_features
+from panelrisk.operators.classes import class_counts, index_label, two_class_causes
+from panelrisk.operators.features import complete_rows, rank_features
 from panelrisk.operators.forest import (
     SMALL_FOREST,
     ForestParams,
@@ -18,7 +19,6 @@ from panelrisk.operators.forest import (
     train_forest,
 )
 from panelrisk.operators.mortality import filter_cause
-from panelrisk.operators.profile import class_balance, class_counts
 from panelrisk.operators.report import curve_report
 from panelrisk.operators.roc import score_summary
 from panelrisk.operators.sampling import rebalance, train_test_split
@@ -158,7 +158,7 @@ def later_years_holdout(spark: SparkSession, data_dir: str, last_train_year: int
     nothing = small_frame(
         spark, [], "row_id long, cause_name string, year_id int, label int, score double, prediction int"
     )
-    fits = (partial(score_later_years, cause) for cause in _two_class_causes(rows.where(is_early)))
+    fits = (partial(score_later_years, cause) for cause in two_class_causes(rows.where(is_early)))
     return stack([nothing, *concurrently(spark, fits)])
 
 
@@ -168,7 +168,7 @@ def backward_feature_elimination(
     """Find how few features each cause's forest needs, dropping the least important in turn.
 
     One row per cause and fit. Dropping stops when the test ROC area is more than ``tolerance``
-    below the best so far; ``selected`` marks the smallest feature set before that.
+    below that of all features; ``selected`` marks the smallest feature set before that.
     """
     rows = _complete_rows(spark, data_dir)
 
@@ -181,7 +181,7 @@ def backward_feature_elimination(
             for no, step in enumerate(steps)
         ]
 
-    searches = concurrently(spark, (partial(eliminate, cause) for cause in _two_class_causes(rows)))
+    searches = concurrently(spark, (partial(eliminate, cause) for cause in two_class_causes(rows)))
     return small_frame(
         spark,
         (row for search in searches for row in search),
@@ -196,9 +196,3 @@ def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _study_rows(spark: SparkSession, data_dir: str, cause: str) -> DataFrame:
     return labelled_rows(filter_cause(_complete_rows(spark, data_dir), [cause]))
-
-
-def _two_class_causes(rows: DataFrame) -> list[str]:
-    """The causes for which a forest can be fitted: one name per model."""
-    mixed = class_balance(rows, ["cause_name"]).where(F.col("label_one_rows") > 0)
-    return sorted(row.cause_name for row in mixed.select("cause_name").collect())

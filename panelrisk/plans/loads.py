@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import CAUSES, FIRST_YEAR, LAST_YEAR
-from panelrisk.frames import broadcast_if_small, concurrently, small_frame
+from panelrisk.frames import concurrently, small_frame
 from panelrisk.functions.columns import any_of, named
-from panelrisk.functions.keys import mortality_key
+from panelrisk.functions.keys import county_key, mortality_key
 from panelrisk.functions.numbers import period_of
 from panelrisk.operators.air import drop_repeated_headers, has_usable_key, key_air, typed_air
 from panelrisk.operators.mortality import (
@@ -19,10 +19,10 @@ from panelrisk.operators.mortality import (
     VERSION,
     county_fault,
     county_rows,
+    delivered_counties,
     filter_cause,
     filter_sex,
     is_accepted,
-    key_counties,
 )
 from panelrisk.operators.ordering import latest_rows
 from panelrisk.operators.panel import build_panel, join_air_mortality
@@ -100,9 +100,11 @@ def load_counties(mortality: DataFrame, out_dir: str, files_per_load: int = 10_0
     def write(folder: str, files: list[str]) -> None:
         batch = small_frame(spark, zip(files), "source_file string")
         rows = accepted.where(F.col("source_file").between(files[0], files[-1]))
-        counties = filter_sex(key_counties(rows.join(batch, "source_file", "left_semi")))
-        reason = county_fault().alias("reason")
-        sink_screened(counties.select(*COUNTY_RATES.names, "location_name", reason), folder)
+        counties = filter_sex(delivered_counties(rows.join(batch, "source_file", "left_semi")))
+        screened = counties.withColumns(
+            {"county_key": county_key("state", "location_name"), "reason": county_fault()}
+        )
+        sink_screened(screened.select(*COUNTY_RATES.names, "location_name", "reason"), folder)
         batch.coalesce(1).write.parquet(f"{folder}/files")
 
     delivered = accepted.select("source_file").distinct()
@@ -212,7 +214,7 @@ def panel_latest_revisions(
     """Store a panel with one row per cause, county and year, in which revisions replace rows."""
     counties = county_rows(read_mortality(spark, data_dir)).select(*COUNTY_YEAR, *VERSION, "mx")
     rates = latest_rows(counties, COUNTY_YEAR, VERSION).drop(*VERSION)
-    series = align_years(rates, ["cause_name", "county_key"], unique=True)
+    series = align_years(rates, ["county_key", "cause_name"], unique=True)
     air = key_air(read_air(spark, data_dir)).select("key_id", "line_no", *MEASURES)
     panel = join_air_mortality(
         latest_rows(air, ["key_id"], ["line_no"]),
@@ -278,7 +280,8 @@ def _merge_delivery(
     """Keep each key's greatest version, which makes order and replays of deliveries irrelevant."""
 
     def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_rows(stored.unionByName(changes), key, version)
+        # Led by the period, the rows leave the aggregation in the order that the writer needs.
+        return latest_rows(stored.unionByName(changes), ["period", *key], version)
 
     steps = (
         lambda: publish(table.spark, quarantine, rejected.write.parquet),

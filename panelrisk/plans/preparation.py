@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import named
+from panelrisk.operators.classes import index_label
 from panelrisk.operators.features import (
     assemble_features,
     complete_rows,
     index_categorical,
-    index_label,
     is_complete,
 )
 from panelrisk.operators.ordering import running_totals
 from panelrisk.operators.sampling import assign_folds, is_held_out, rebalance
 from panelrisk.operators.tuning import CURVE_START, CURVE_STEP
+from panelrisk.schemas import FEATURES
 from panelrisk.sources.quarantine import QUARANTINE
 from panelrisk.sources.tables import read_table
 from panelrisk.storage import output_folder
@@ -29,9 +30,9 @@ def feature_vectors_with_labels(
     rows = read_table(spark, data_dir, "training_rows")
     incomplete = rows.where(~is_complete()).withColumn("reason", F.lit("missing_feature"))
     incomplete.write.parquet(f"{output_folder(spark, out_dir, 'vectors')}/{QUARANTINE}")
-    vectors = assemble_features(index_label(complete_rows(rows), BY_CAUSE))
-    features = vector_to_array(F.col("features")).alias("features")
-    return vectors.select("row_id", "cause_name", "mortality_class", "label", features)
+    return index_label(complete_rows(rows), BY_CAUSE).select(
+        "row_id", "cause_name", "mortality_class", "label", F.array(*FEATURES).alias("features")
+    )
 
 
 def categorical_feature_index(spark: SparkSession, data_dir: str) -> DataFrame:

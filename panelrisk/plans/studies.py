@@ -11,17 +11,22 @@ from panelrisk.defaults import CAUSES, COPD, FOLDS, LAST_YEAR
 from panelrisk.frames import concurrently, small_frame
 from panelrisk.functions.labels import predicted_label
 from panelrisk.operators.air import is_readable, typed_air
+from panelrisk.operators.classes import class_balance, two_class_causes
 from panelrisk.operators.features import complete_rows
 from panelrisk.operators.forest import LARGE_FOREST, SMALL_FOREST, ForestParams, predict, train_forest
 from panelrisk.operators.panel import build_panel
-from panelrisk.operators.profile import class_balance
 from panelrisk.operators.sampling import is_held_out, rebalance
 from panelrisk.operators.study import Study, labelled_rows, run_study
 from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, STRING, schema_of
 from panelrisk.sources.handover import register_view, scan_training_table
 from panelrisk.sources.models import CodedForest, load_forest, save_forest
 from panelrisk.sources.tables import read_air, read_mortality, table_path
-from panelrisk.sources.text_files import StudyFolders, sink_feature_ranking, sink_study
+from panelrisk.sources.text_files import (
+    StudyFolders,
+    sink_class_profile,
+    sink_feature_ranking,
+    sink_study,
+)
 from panelrisk.storage import exists, materialize, output_folder, publish, store
 
 # A cause needs this many rows of each class to be studied.
@@ -44,6 +49,24 @@ def training_table_load(spark: SparkSession, data_dir: str, out_dir: str | None
     return register_view(scan_training_table(spark, table_path(data_dir, "panel_lines"), folder))
 
 
+def training_view_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Summarise each class of the hand-over file by SQL on the view ``air``, and write it as text."""
+    out = output_folder(spark, out_dir, "training-profile")
+    training_table_load(spark, data_dir, out)
+    profile = spark.sql(
+        """
+        SELECT CAST(mortality_class AS INT) AS mortality_class, count(*) AS row_count,
+               avg(good_days) AS avg_good_days, avg(unhealthy_days) AS avg_unhealthy_days,
+               avg(max_aqi) AS avg_max_aqi, stddev_samp(good_days) AS stddev_good_days
+        FROM air GROUP BY 1
+        """
+    )
+    sink_class_profile(profile, f"{out}/class_profile")
+    return profile
+
+
 def analyse(
     spark: SparkSession,
     handover_path: str,
@@ -122,12 +145,9 @@ def study_ranking_by_cause(
 
     if pending := [cause for cause, folder in folders.items() if not exists(spark, folder)]:
         rows = _complete_panel(spark, data_dir, pending)
-        large_enough = class_balance(rows, ["cause_name"]).where(
-            F.col("label_one_rows") >= MIN_CLASS_ROWS
-        )
         studies = (
             partial(publish, spark, folders[cause], partial(write, cause, rows))
-            for cause, *_ in large_enough.collect()
+            for cause in two_class_causes(rows, MIN_CLASS_ROWS)
         )
         concurrently(spark, studies)
 
@@ -138,10 +158,14 @@ def study_ranking_by_cause(
 
 
 def top_feature_by_cause(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    causes: Sequence[str] = CAUSES,
+    k: int = 1,
 ) -> DataFrame:
     """Name the ``k`` features that matter most for each cause: the study's headline finding."""
-    ranking = study_ranking_by_cause(spark, data_dir, out_dir)
+    ranking = study_ranking_by_cause(spark, data_dir, out_dir, causes)
     return ranking.where(F.col("importance_rank") <= k)
 
 

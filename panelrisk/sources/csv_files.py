@@ -19,16 +19,25 @@ ROW_INDEX = "row_index"
 # A quote inside a quoted field is doubled, as in RFC 4180.
 QUOTING = {"escape": '"'}
 
+# By default the writer trims outer spaces, which would change keys.
+WRITE_OPTIONS = dict(
+    QUOTING, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+)
+
 # More distinct headers than this mean that the files have none.
 MAX_LAYOUTS = 200
 
+# Just below the most fields that Spark's CSV parser accepts in a record.
+_MAX_FIELDS = 20_000
+_QUOTED_FIELD = '(^|,)"(?:[^"]++|"")*+"(?=,|$)'
+
 # With a null marker that is never text, an empty field reads as null and "" as empty text.
 _NEVER_TEXT = chr(0xFFFF)
 
 
 def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Select by literal name, so that a header like ``Days PM2.5`` is no field access."""
-    return df.select(*(f"`{name.replace('`', '``')}`" for name in columns))
+    return df.select(*map(_literal_column, columns))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = COLUMN_OF_HEADER) -> DataFrame:
@@ -46,8 +55,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     table = rename_columns(spark.read.options(**options).csv(path))
     if schema is None:
         return table
-    picked = select_columns(table, schema.names)
-    return picked.select(*(picked[i].try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)))
+    typed = {field.name: _literal_column(field.name).try_cast(field.dataType) for field in schema}
+    return select_columns(table, schema.names).withColumns(typed)
 
 
 def scan_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
@@ -66,6 +75,19 @@ def scan_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     return number_blocks(lines, split, "line_no").drop("file_block_start")
 
 
+def csv_fields(line: str, layout: str) -> Column:
+    """A generator that adds a line's fields, and ``misshapen``, which is null if they fit ``layout``.
+
+    As a generator the line is parsed once, and not again for each filter on one of its fields.
+    """
+    separators = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, "$1"), F.lit(","))
+    overflows = (F.octet_length(line) >= _MAX_FIELDS) & (separators >= _MAX_FIELDS)
+    # The parser fails the job on a line of too many fields, so it gets one of too few instead.
+    text = F.when(overflows, '""').otherwise(F.col(line))
+    options = QUOTING | {"columnNameOfCorruptRecord": "misshapen"}
+    return F.inline(F.array(F.from_csv(text, f"{layout}, misshapen string", options)))
+
+
 def scan_csv_glob(
     spark: SparkSession, folder: str, schema: StructType, glob: str = f"*{DELIVERY_SUFFIX}"
 ) -> DataFrame:
@@ -100,13 +122,7 @@ def sink_csv(df: DataFrame, path: str, index_by: Sequence[ColumnOrName] | None =
     there are none. ``None`` leaves it out.
     """
     rows = df if index_by is None else number_rows(df, index_by, ROW_INDEX)
-    rows.write.options(
-        **QUOTING,
-        header=True,
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(path)
+    rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def scan_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -131,4 +147,8 @@ def _fields(header: str, schema: StructType) -> Column:
         raise ValueError(f"Columns {missing} are missing from the header {header!r}")
     declared = {names.index(f.name): f"`{f.name}` {f.dataType.simpleString()}" for f in schema}
     layout = ", ".join(declared.get(at, f"unused_{at} string") for at in range(len(names)))
-    return F.inline(F.array(F.from_csv("line_text", layout, QUOTING)))
+    return csv_fields("line_text", layout)
+
+
+def _literal_column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -10,7 +10,7 @@ from panelrisk.functions.columns import first_match
 from panelrisk.operators.air import is_readable
 from panelrisk.operators.features import training_columns
 from panelrisk.schemas import FEATURES, PANEL, TABLES
-from panelrisk.sources.csv_files import QUOTING, ROW_INDEX, scan_lines
+from panelrisk.sources.csv_files import ROW_INDEX, csv_fields, scan_lines
 from panelrisk.sources.quarantine import ACCEPTED, sink_screened
 from panelrisk.sources.tables import is_table
 
@@ -27,10 +27,8 @@ def scan_handover_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_handover(lines: DataFrame) -> DataFrame:
     """Add the text of each field and ``reason``: why the line is no training row, if it is none."""
-    layout = ", ".join(f"{name} string" for name in (*FIELDS, "misshapen"))
-    record = F.from_csv("line_text", layout, QUOTING | {"columnNameOfCorruptRecord": "misshapen"})
-    # As a generator the record is parsed once, and not again for each filter on a field.
-    return lines.select("*", F.inline(F.array(record))).withColumn("reason", _reason())
+    fields = csv_fields("line_text", ", ".join(f"{name} string" for name in FIELDS))
+    return lines.select("*", fields).withColumn("reason", _reason())
 
 
 def training_rows(parsed: DataFrame) -> DataFrame:
@@ -44,12 +42,11 @@ def scan_training_table(spark: SparkSession, path: str, folder: str) -> DataFram
     Header lines are neither.
     """
     parsed = parse_handover(scan_handover_lines(spark, path))
-    valid = F.isnull("reason")
-    screened = parsed.where(~_is_header()).select(
+    screened = parsed.where(~_is_header()).selectExpr(
         "line_no",
         "key_id",
-        *(F.when(valid, F.col(name)).alias(name) for name in ("mortality_class", *FEATURES)),
-        F.when(~valid, F.col("line_text")).alias("line_text"),
+        *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in ("mortality_class", *FEATURES)),
+        "if(reason IS NULL, NULL, line_text) AS line_text",
         "reason",
     )
     typed = training_columns(screened, keep=["line_no", "key_id", "line_text", "reason"])

@@ -51,6 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return store(df, f"{scratch_folder(df.sparkSession)}/rows")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the rows read back from it."""
     df.write.parquet(path)

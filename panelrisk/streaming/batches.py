@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from panelrisk import storage
-from panelrisk.frames import cached, small_frame
+from panelrisk.frames import small_frame
 from panelrisk.schemas import TABLES
 from panelrisk.sources.tables import table_path
 
@@ -35,8 +35,10 @@ def batch_writer(
     """A writer that hands each cached micro-batch to ``handle``, which must bear being repeated."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handle(batch, batch_id)
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint")
