@@ -14,13 +14,15 @@ from pyspark.sql.types import StructType
 
 from panelrisk.storage import checkpoint
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 128 * 2**20
 CONCURRENT_ACTIONS = 10
 
 T = TypeVar("T")
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A model-sized table, such as one row per feature, as a local relation."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -28,14 +30,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table once, and mark it for broadcast if it proves small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup table once, measure it, and mark it for broadcast if it proves small.
 
-    Joining a small one spares the large side its shuffle. A larger one is joined by shuffle,
-    where adaptive execution splits hot keys.
+    Joining a small one spares the large side its shuffle. A larger one is joined by shuffle, where
+    adaptive execution splits hot keys. Its length as JSON stands in for its size in memory.
     """
     lookup = checkpoint(df)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    ((size,),) = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
+    return lookup.hint("broadcast" if (size or 0) <= max_bytes else "merge")
 
 
 def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -37,5 +37,8 @@ def first_match(conditions: Mapping[str, Column]) -> Column:
 
 
 def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
-    """A generator that turns each input row into one output row per record."""
-    return F.inline(F.array(*(F.struct(*named(**record)) for record in records)))
+    """A generator that turns each input row into one row per record. Types must agree by name."""
+    records = list(records)
+    names = list(records[0])
+    values = (record[name] for record in records for name in names)
+    return F.stack(F.lit(len(records)), *values).alias(*names)

@@ -27,12 +27,12 @@ def is_year(name: str) -> Column:
 
 def plain_decimal(name: str) -> Column:
     """The column's text as a double. Unlike in a cast, padding, exponents and NaN give null."""
-    return F.expr(f"CASE WHEN `{name}` RLIKE {_PLAIN_DECIMAL} THEN try_cast(`{name}` AS DOUBLE) END")
+    return F.expr(f"if(`{name}` RLIKE {_PLAIN_DECIMAL}, try_cast(`{name}` AS DOUBLE), NULL)")
 
 
 def year_number(name: str) -> Column:
     """The column's four-digit year as an integer, otherwise null."""
-    return F.expr(f"CASE WHEN `{name}` RLIKE {_YEAR} THEN try_cast(`{name}` AS INT) END")
+    return F.expr(f"if(`{name}` RLIKE {_YEAR}, try_cast(`{name}` AS INT), NULL)")
 
 
 def nan_to_null(name: str) -> Column:

@@ -1,66 +1,28 @@
 """Classification rates as expressions over the four cells of a confusion matrix."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The (label, prediction) that each count column stands for.
-CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 LABELS = (0, 1)
 
+# The (label, prediction) that each count column stands for.
+CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
-@dataclass(frozen=True, eq=False)
-class Outcomes:
-    """True and false positives and negatives, seen from one label.
-
-    Without a denominator, precision, recall and F1 are 0 and the other rates are null.
-    """
-
-    tp: Column
-    fp: Column
-    fn: Column
-    tn: Column
-
-    @classmethod
-    def for_label(cls, label: int = 1) -> "Outcomes":
-        """Read the columns ``tp``, ``fp``, ``fn`` and ``tn`` with ``label`` as the positive one."""
-        counts = [F.col(name) for name in CELLS]
-        return cls(*(counts if label == 1 else reversed(counts)))
-
-    @property
-    def rows(self) -> Column:
-        return self.tp + self.fp + self.fn + self.tn
-
-    @property
-    def support(self) -> Column:
-        return self.tp + self.fn
-
-    @property
-    def precision(self) -> Column:
-        return _share_or_zero(self.tp, self.tp + self.fp)
-
-    @property
-    def recall(self) -> Column:
-        return _share_or_zero(self.tp, self.support)
-
-    @property
-    def f1(self) -> Column:
-        return _share_or_zero(2 * self.tp, 2 * self.tp + self.fp + self.fn)
-
-    @property
-    def fpr(self) -> Column:
-        return F.try_divide(self.fp, self.fp + self.tn)
-
-    @property
-    def accuracy(self) -> Column:
-        return F.try_divide(self.tp + self.tn, self.rows)
-
-    @property
-    def hard_auc(self) -> Column:
-        """The ROC area of the 0/1 predictions, which is the mean of the two recalls."""
-        return (F.try_divide(self.tp, self.support) + F.try_divide(self.tn, self.tn + self.fp)) / 2
-
-
-def _share_or_zero(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+# Without a denominator, precision, recall and F1 are 0 and the other rates are null.
+# hard_auc is the ROC area of the 0/1 predictions, which is the mean of the two recalls.
+FORMULAS = {
+    "rows": "{tp} + {fp} + {fn} + {tn}",
+    "support": "{tp} + {fn}",
+    "precision": "coalesce(try_divide({tp}, {tp} + {fp}), 0)",
+    "recall": "coalesce(try_divide({tp}, {tp} + {fn}), 0)",
+    "f1": "coalesce(try_divide(2 * {tp}, 2 * {tp} + {fp} + {fn}), 0)",
+    "fpr": "try_divide({fp}, {fp} + {tn})",
+    "accuracy": "try_divide({tp} + {tn}, {tp} + {fp} + {fn} + {tn})",
+    "hard_auc": "(try_divide({tp}, {tp} + {fn}) + try_divide({tn}, {tn} + {fp})) / 2",
+}
+
+
+def metric(name: str, label: int = 1) -> Column:
+    """One of ``FORMULAS`` over the count columns, with ``label`` taken as the positive one."""
+    columns = list(CELLS) if label == 1 else list(reversed(CELLS))
+    return F.expr(FORMULAS[name].format(**dict(zip(CELLS, columns))))

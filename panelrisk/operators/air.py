@@ -15,7 +15,9 @@ def is_header(column: str = "year_text", title: str = "Year") -> Column:
     return F.col(column).eqNullSafe(title)
 
 
-def drop_repeated_headers(air: DataFrame, column: str = "year_text", title: str = "Year") -> DataFrame:
+def drop_repeated_headers(
+    air: DataFrame, column: str = "year_text", title: str = "Year"
+) -> DataFrame:
     """Remove the rows in which ``column`` holds its own title; rows where it is null stay."""
     return air.where(~is_header(column, title))
 

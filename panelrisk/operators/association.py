@@ -116,15 +116,17 @@ def correlation_matrix(
     """The correlation of every two features, over rows that have them all.
 
     A first pass standardises the features, making constant ones null. A correlation is then the
-    mean of a product, which is as stable as a running covariance and ten times cheaper.
+    mean of a product, which is as stable as a running covariance and much cheaper.
     """
     means = ", ".join(f"avg(`{name}`)" for name in columns)
     scales = df.groupBy(*by).agg(
         F.expr(f"array({means}) AS means"), F.array(*map(spread, columns)).alias("spreads")
     )
-    standardised = attach_stats(df, scales, by).selectExpr(
-        *by, *(f"(`{name}` - means[{i}]) / spreads[{i}] AS `{name}`" for i, name in enumerate(columns))
+    scaled = (
+        f"try_divide(`{name}` - means[{slot}], spreads[{slot}]) AS `{name}`"
+        for slot, name in enumerate(columns)
     )
+    standardised = attach_stats(df, scales, by).selectExpr(*by, *scaled)
     pairs = (f"'{a}', '{b}', sum(`{a}` * `{b}`)" for a, b in combinations(columns, 2))
     count = math.comb(len(columns), 2)
     products = F.expr(f"stack({count}, {', '.join(pairs)}) AS (feature_a, feature_b, products)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import as_rows
 from panelrisk.functions.labels import positive_score, predicted_label
-from panelrisk.functions.outcomes import CELLS, LABELS, Outcomes
+from panelrisk.functions.outcomes import CELLS, LABELS, metric
 
 
 def with_predictions(scored: DataFrame) -> DataFrame:
@@ -26,14 +26,13 @@ def prediction_pairs(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.select(*by, F.col("prediction").cast("double"), F.col("label").cast("double"))
 
 
-def cell_counts(weight: Column | int = 1) -> list[Column]:
-    """Aggregates ``tp``, ``fp``, ``fn`` and ``tn``, in which each row counts ``weight`` times."""
-
-    def count(label: int, prediction: int) -> Column:
-        in_cell = (F.col("label") == label) & (F.col("prediction") == prediction)
-        return F.coalesce(F.sum(F.when(in_cell, weight)), F.lit(0))
-
-    return [count(*cell).alias(name) for name, cell in CELLS.items()]
+def cell_counts(weight: str = "1") -> list[Column]:
+    """Aggregates ``tp``, ``fp``, ``fn`` and ``tn``; ``weight`` is what a row counts, in SQL."""
+    counts = {
+        name: f"sum({weight}) FILTER (WHERE label = {label} AND prediction = {prediction})"
+        for name, (label, prediction) in CELLS.items()
+    }
+    return [F.expr(f"coalesce({count}, 0) AS {name}") for name, count in counts.items()]
 
 
 def outcome_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,14 +53,11 @@ def label_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Support, precision, recall, false positive rate and F1 of both labels, even an absent one."""
 
     def metrics(label: int) -> dict[str, Column]:
-        outcomes = Outcomes.for_label(label)
         return dict(
             label=F.lit(label),
-            support=outcomes.support,
-            precision_score=outcomes.precision,
-            recall=outcomes.recall,
-            fpr=outcomes.fpr,
-            f1=outcomes.f1,
+            support=metric("support", label),
+            precision_score=metric("precision", label),
+            **{name: metric(name, label) for name in ("recall", "fpr", "f1")},
         )
 
     return outcome_counts(scored, by).select(*by, as_rows(map(metrics, LABELS)))
@@ -69,5 +65,4 @@ def label_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_overall_rates(counts: DataFrame) -> DataFrame:
     """Add ``accuracy`` and ``hard_auc`` to a table of outcome counts."""
-    outcomes = Outcomes.for_label(1)
-    return counts.withColumns({"accuracy": outcomes.accuracy, "hard_auc": outcomes.hard_auc})
+    return counts.withColumns({name: metric(name) for name in ("accuracy", "hard_auc")})

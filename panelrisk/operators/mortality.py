@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import BOTH_SEXES, DELIVERY_SUFFIX
 from panelrisk.frames import attach_stats, stack
 from panelrisk.functions.columns import first_match
-from panelrisk.functions.keys import county_key, has_name
+from panelrisk.functions.keys import county_key, has_name, normalize_place
 
 # Later files, and later lines within a file, revise earlier ones.
 VERSION = ("source_file", "line_no")
@@ -45,18 +45,25 @@ def union_years(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def file_states(mortality: DataFrame) -> DataFrame:
-    """One row per file with its ``state``: the location that its first row names."""
-    # Taking each location's first line first keeps the pass over all rows a hash aggregate.
+    """One row per file with its ``state``, the location that its first row names.
+
+    The same pass yields ``largest_place``, the most rows that one place has in the file. Later
+    steps use it to rule out hot series without reading the rows again.
+    """
+    first_row = F.struct("line_no", "location_name")
+    # Reducing to locations first keeps the pass over all rows a plain hash aggregate.
     return (
         mortality.groupBy("source_file", "location_name")
-        .agg(F.min("line_no").alias("line_no"))
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("rows"))
+        .groupBy("source_file", normalize_place("location_name"))
+        .agg(F.min(first_row).alias("first"), F.sum("rows").alias("rows"))
         .groupBy("source_file")
-        .agg(F.min_by("location_name", "line_no").alias("state"))
+        .agg(F.min("first")["location_name"].alias("state"), F.max("rows").alias("largest_place"))
     )
 
 
 def attach_file_state(mortality: DataFrame) -> DataFrame:
-    """Add each row's ``state`` unless it has one. Call this before filtering within files."""
+    """Add ``file_states`` to rows without a ``state``. Call this before filtering within files."""
     if "state" in mortality.columns:
         return mortality
     return attach_stats(mortality, file_states(mortality), ["source_file"])
@@ -95,6 +102,6 @@ def county_rows(mortality: DataFrame, sex: str | None = BOTH_SEXES) -> DataFrame
         .dropna(subset=["state", "cause_name", "year_id"])
         .where(has_name("location_name"))
     )
-    # These rows all have a key. Saying so keeps joins from computing it again just to test for null.
+    # These rows all have a key. Saying so keeps joins from computing it again for a null test.
     key = F.coalesce(county_key("state", "location_name"), F.lit(""))
     return (filter_sex(counties, sex) if sex else counties).withColumn("county_key", key)

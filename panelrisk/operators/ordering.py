@@ -67,7 +67,7 @@ def running_totals(
 def number_rows(
     df: DataFrame, order_by: Sequence[ColumnOrName] = (), name: str = "row_index"
 ) -> DataFrame:
-    """Add a gapless index from 0. Without ``order_by`` rows are numbered as they lie, unshuffled."""
+    """Add a gapless index from 0. Without ``order_by``, rows are numbered as they lie."""
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     return number_blocks(df, F.spark_partition_id(), name)

@@ -40,8 +40,8 @@ def file_manifest(mortality: DataFrame) -> DataFrame:
             last_year=F.max("last_year"),
         )
     )
-    names_state = F.col("accepted") & F.isnotnull("state")
-    return files.withColumn("state_files", F.count_if(names_state).over(Window.partitionBy("state")))
+    naming_files = F.count_if(F.col("accepted") & F.isnotnull("state"))
+    return files.withColumn("state_files", naming_files.over(Window.partitionBy("state")))
 
 
 def mortality_faults(
@@ -156,23 +156,17 @@ def repeated_county_years(counties: DataFrame) -> DataFrame:
 def year_gaps(
     df: DataFrame, keys: Sequence[str], first: int = FIRST_YEAR, last: int = LAST_YEAR + 1
 ) -> DataFrame:
-    """Each series' runs of absent years from ``first`` to ``last``, those at either end included."""
+    """Each series' runs of absent years from ``first`` to ``last``, also those at either end."""
     # The set holds each year of the span at most once, however often a series repeats it.
-    series = slice_years(df, first, last).groupBy(*keys).agg(F.collect_set("year_id").alias("years"))
-    present = F.sort_array("years")
+    present = F.sort_array(F.collect_set("year_id")).alias("present")
+    series = slice_years(df, first, last).groupBy(*keys).agg(present)
     steps = F.arrays_zip(
-        F.array_prepend(present, first - 1).alias("before"),
-        F.array_append(present, last + 1).alias("after"),
+        F.array_prepend("present", first - 1).alias("before"),
+        F.array_append("present", last + 1).alias("after"),
     )
     before, after = F.col("before"), F.col("after")
-    return (
-        series.select(*keys, F.inline(steps))
-        .where(after - before > 1)
-        .select(
-            *keys,
-            *named(first_missing=before + 1, last_missing=after - 1, missing_years=after - before - 1),
-        )
-    )
+    gap = named(first_missing=before + 1, last_missing=after - 1, missing_years=after - before - 1)
+    return series.select(*keys, F.inline(steps)).where(after - before > 1).select(*keys, *gap)
 
 
 def flipped_labels(

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import as_rows
-from panelrisk.functions.outcomes import LABELS, Outcomes
+from panelrisk.functions.outcomes import LABELS, metric
 from panelrisk.operators.tuning import CurvePoint
+from panelrisk.schemas import DOUBLE, INT, STRING, schema_of
+
+REPORT = schema_of(entry_no=INT, metric=STRING, label=INT, metric_value=DOUBLE, detail=STRING)
 
 Entry = dict[str, Column]
 
@@ -24,17 +27,16 @@ def evaluation_report(
     They are the fit time, the ROC area, four rates for both labels, the ROC area of the hard
     predictions, the confusion counts with label 0 first, and the parameters.
     """
-    outcomes = {label: Outcomes.for_label(label) for label in LABELS}
     rates = (
-        _entry(metric, getattr(outcomes[label], metric), label=label)
-        for metric in ("precision", "recall", "fpr", "f1")
+        _entry(name, metric(name, label), label=label)
+        for name in ("precision", "recall", "fpr", "f1")
         for label in LABELS
     )
     entries = [
-        _entry("fit_seconds", seconds),
+        _entry("fit_seconds", F.lit(seconds).cast("double")),
         _entry("auc", F.col("auc")),
         *rates,
-        _entry("hard_auc", outcomes[1].hard_auc),
+        _entry("hard_auc", metric("hard_auc")),
         _entry("confusion", detail=F.concat_ws(" ", "tn", "fp", "fn", "tp")),
         *(() if curve is None else _curve_entries(curve)),
         _entry("parameters", detail=parameters),
@@ -44,28 +46,26 @@ def evaluation_report(
 
 def curve_report(spark: SparkSession, curve: Sequence[CurvePoint]) -> DataFrame:
     """A report of only the training and the test series of a learning curve."""
-    return spark.range(1).select(_numbered(_curve_entries(curve)))
+    entries = spark.range(1, numPartitions=1).select(_numbered(_curve_entries(curve)))
+    return entries.to(REPORT)
 
 
 def _curve_entries(curve: Sequence[CurvePoint]) -> list[Entry]:
-    def series(metric: str) -> str:
-        areas = ((point.train_size, getattr(point, metric)) for point in curve)
+    def series(name: str) -> str:
+        areas = ((point.train_size, getattr(point, name)) for point in curve)
         return " ".join(f"{size}:{'null' if area is None else area}" for size, area in areas)
 
-    return [_entry(metric, detail=series(metric)) for metric in ("train_auc", "test_auc")]
+    return [_entry(name, detail=series(name)) for name in ("train_auc", "test_auc")]
 
 
 def _entry(
-    metric: str,
-    value: Column | float | None = None,
+    name: str,
+    value: Column | None = None,
     label: int | None = None,
     detail: Column | str | None = None,
 ) -> Entry:
     return dict(
-        metric=F.lit(metric),
-        label=F.lit(label).cast("int"),
-        metric_value=F.lit(value).cast("double"),
-        detail=F.lit(detail).cast("string"),
+        metric=F.lit(name), label=F.lit(label), metric_value=F.lit(value), detail=F.lit(detail)
     )
 
 

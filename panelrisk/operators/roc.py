@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import SCORE_CUTOFF
-from panelrisk.functions.columns import named
 from panelrisk.functions.labels import predicted_label
+from panelrisk.functions.outcomes import metric
 from panelrisk.operators.ordering import SLICE, one_task_per_slice, running_totals, slice_in_order
 
 
 def score_tallies(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score with its label counts, ``ones`` and ``zeros``."""
     return scored.groupBy(*by, "score").agg(
-        F.count_if(F.col("label") == 1).alias("ones"),
-        F.count_if(F.col("label") == 0).alias("zeros"),
+        F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros")
     )
 
 
@@ -32,20 +31,20 @@ def pool_score_ranges(
     row has the higher score. Across ranges, every one beats all zeros of the lower ranges.
     """
     lower = Window.partitionBy(*by).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
-    zeros_below = F.coalesce(F.sum("zeros").over(lower), F.lit(0)).cast("double")
-    totals = (F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("ones", "zeros", "wins", *summed))
-    wins = F.col("wins") + F.col("ones") * zeros_below
-    return ranges.withColumn("wins", wins).groupBy(*by).agg(*totals)
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("ones", "zeros", *summed))
+    wins = F.expr("sum(wins + double(ones) * coalesce(zeros_below, 0)) AS wins")
+    placed = ranges.withColumn("zeros_below", F.sum("zeros").over(lower))
+    return placed.groupBy(*by).agg(*totals, wins)
 
 
 def tied_wins() -> Column:
     """The ``wins`` of a single score: all its pairs are ties, which count half."""
-    return F.col("ones") / 2 * F.col("zeros")
+    return F.expr("ones / 2 * zeros")
 
 
 def pooled_area() -> Column:
     """The ROC area of a score range; null unless it holds both labels."""
-    return F.try_divide("wins", F.col("ones").cast("double") * F.col("zeros"))
+    return F.expr("try_divide(wins, double(ones) * zeros)")
 
 
 def score_summary(
@@ -57,18 +56,16 @@ def score_summary(
         {"wins": tied_wins(), "tp": flagged * F.col("ones"), "fp": flagged * F.col("zeros")}
     )
     slices = pool_score_ranges(one_task_per_slice(tallies), [*by, SLICE], "score", ["tp", "fp"])
-    return pool_score_ranges(slices, by, SLICE, ["tp", "fp"]).select(
-        *by,
-        "tp",
-        "fp",
-        *named(fn=F.col("ones") - F.col("tp"), tn=F.col("zeros") - F.col("fp"), auc=pooled_area()),
+    return (
+        pool_score_ranges(slices, by, SLICE, ["tp", "fp"])
+        .withColumn("auc", pooled_area())
+        .selectExpr(*by, "tp", "fp", "ones - tp AS fn", "zeros - fp AS tn", "auc")
     )
 
 
 def auc_score(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and ``auc``, the chance that a label 1 row outscores a label 0 row."""
-    rows = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
-    return score_summary(scored, by).select(*by, rows.alias("row_count"), "auc")
+    return score_summary(scored, by).select(*by, metric("rows").alias("row_count"), "auc")
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,30 +85,22 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score, highest first, between the corners (0, 0) and (1, 1)."""
-    number = F.col("running_points")
-
-    def corner(point_no: Column, rate: float) -> Column:
-        no_threshold = F.lit(None).cast("double")
-        return F.struct(
-            *named(point_no=point_no, threshold=no_threshold, fpr=F.lit(rate), tpr=F.lit(rate))
-        )
-
-    points = F.array(
-        F.when(number == 1, corner(number - 1, 0.0)),
-        F.struct(number.alias("point_no"), F.col("score").alias("threshold"), "fpr", "tpr"),
-        F.when(number == F.col("total_points"), corner(number + 1, 1.0)),
-    )
-    return threshold_sweep(scored, by).select(*by, F.inline(points)).where(F.isnotnull("point_no"))
+    points = """stack(3,
+        if(running_points = 1, 0L, NULL), NULL, 0D, 0D,
+        running_points, score, fpr, tpr,
+        if(running_points = total_points, total_points + 1, NULL), NULL, 1D, 1D
+    ) AS (point_no, threshold, fpr, tpr)"""
+    return threshold_sweep(scored, by).selectExpr(*by, points).where(F.isnotnull("point_no"))
 
 
 def best_cutoff(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The score with the greatest ``tpr - fpr``, the highest on ties, if both labels occur."""
 
-    def exact(name: str) -> Column:
-        return F.col(name).cast("decimal(19,0)")
+    def product(a: str, b: str) -> Column:
+        return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
 
     # Both rates are brought to one denominator, so that rounding cannot decide a tie.
-    margin = exact("running_ones") * exact("total_zeros") - exact("running_zeros") * exact("total_ones")
+    margin = product("running_ones", "total_zeros") - product("running_zeros", "total_ones")
     candidate = F.struct(
         margin.alias("margin"),
         F.col("score").alias("cutoff"),

@@ -19,6 +19,9 @@ SERIES_KEY = ("county_key", "cause_name", "source_file")
 # A series with more rows than this must be full of repeats, and is kept out of the window.
 MAX_WINDOW_ROWS = 256
 
+# Up to this many rows, over all its causes and sexes, a place is too small to need that check.
+MAX_UNCHECKED_ROWS = 8_192
+
 
 def attach_next_year(
     df: DataFrame,
@@ -60,7 +63,7 @@ def align_years(
     values: Sequence[str] = ("mx",),
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
-    unique: bool = False,
+    may_be_long: Column | bool = True,
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Rows from ``first`` to ``last`` with the values of the next and the previous year.
@@ -69,14 +72,14 @@ def align_years(
     needs no predecessor.
 
     The series are counted first. Short ones take one window, and so one shuffle. Long ones pass
-    through ``condense`` and take two joins, whose hot keys adaptive execution can split. Pass
-    ``unique`` to skip the count where no series can repeat a year.
+    through ``condense`` and take two joins, whose hot keys adaptive execution can split.
+    ``may_be_long`` limits the count to the series that the caller cannot vouch for.
     """
     keys = list(keys)
     rows = slice_years(df, first, last + 1, year).dropna(subset=keys)
-    lengths = rows.groupBy(*keys).count()
-    long_keys = None if unique else checkpoint(lengths.where(f"count > {MAX_WINDOW_ROWS}"))
-    if long_keys is None or long_keys.isEmpty():
+    lengths = rows.where(F.lit(may_be_long)).groupBy(*keys).count()
+    long_keys = checkpoint(lengths.where(F.col("count") > MAX_WINDOW_ROWS))
+    if long_keys.isEmpty():
         return _align_by_window(rows, keys, year, values, first)
 
     long_keys = broadcast_if_small(long_keys)
@@ -93,7 +96,14 @@ def mortality_series(
 
     ``n_line_no`` and ``p_line_no`` tell which lines ``n_mx`` and ``p_mx`` came from.
     """
-    aligned = align_years(counties, SERIES_KEY, values=("mx", "line_no"), first=first, last=last)
+    aligned = align_years(
+        counties,
+        SERIES_KEY,
+        values=("mx", "line_no"),
+        first=first,
+        last=last,
+        may_be_long=_in_file_with_large_place(counties),
+    )
     return aligned.withColumn("key_id", mortality_key("year_id", "county_key"))
 
 
@@ -108,6 +118,7 @@ def counted_series(counties: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Dat
         counties.select(*rate, F.lit(1).alias("copies")),
         keys,
         values=("mx", "copies"),
+        may_be_long=_in_file_with_large_place(counties),
         condense=lambda rows: rows.groupBy(*rate).agg(F.count("*").alias("copies")),
     )
     copies = F.expr("copies * n_copies * coalesce(p_copies, 1)")
@@ -116,6 +127,13 @@ def counted_series(counties: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Dat
     ).drop("n_copies", "p_copies")
 
 
+def _in_file_with_large_place(counties: DataFrame) -> Column | bool:
+    """If no file has one, this empties the joined table of files, and Spark skips the scan."""
+    if "largest_place" not in counties.columns:
+        return True
+    return F.col("largest_place") > MAX_UNCHECKED_ROWS
+
+
 def _align_by_window(
     df: DataFrame, keys: Sequence[str], year: str, values: Sequence[str], first: int
 ) -> DataFrame:

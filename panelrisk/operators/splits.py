@@ -86,7 +86,7 @@ def threshold_summary(nodes: DataFrame, group: str) -> DataFrame:
     forests = splits.groupBy(*keys).agg(
         F.count("*").alias("split_count"), F.count_distinct("run_id").alias("forest_count")
     )
-    threshold = F.col("threshold")
+    threshold, credit = F.col("threshold"), F.col("credit")
     thresholds = (
         splits.groupBy(*keys, "threshold")
         .agg(F.count("*").alias("uses"), F.sum("credit").alias("credit"))
@@ -96,7 +96,7 @@ def threshold_summary(nodes: DataFrame, group: str) -> DataFrame:
                 min_threshold=F.min(threshold),
                 max_threshold=F.max(threshold),
                 common_threshold=F.max_by(threshold, F.struct("uses", -threshold)),
-                weighted_threshold=F.try_divide(F.sum(threshold * F.col("credit")), F.sum("credit")),
+                weighted_threshold=F.try_divide(F.sum(threshold * credit), F.sum(credit)),
             )
         )
     )

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from panelrisk.defaults import FOLDS, SEED
-from panelrisk.frames import attach_stats, small_frame
+from panelrisk.frames import attach_stats
 from panelrisk.operators.classes import class_balance, index_label
 from panelrisk.operators.features import rank_features
 from panelrisk.operators.forest import (
@@ -24,7 +24,7 @@ from panelrisk.operators.roc import roc_curve, score_summary
 from panelrisk.operators.sampling import rebalance, train_test_split
 from panelrisk.operators.tuning import CurvePoint, cross_validate, curve_sizes, learning_curve
 from panelrisk.schemas import FEATURES
-from panelrisk.storage import materialize
+from panelrisk.storage import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,16 @@ class Study:
     def summary(self) -> DataFrame:
         """A single row with the test metrics and the class balance."""
         metrics = with_overall_rates(score_summary(self.scored))
-        summary = attach_stats(metrics, class_balance(self.labelled))
-        return small_frame(summary.sparkSession, [summary.first()], summary.schema)
+        return checkpoint(attach_stats(metrics, class_balance(self.labelled)))
 
+    @cached_property
     def ranking(self) -> DataFrame:
-        return rank_features(feature_importances(self.scored.sparkSession, self.forest))
+        """Each feature's importance and rank."""
+        importances = feature_importances(self.scored.sparkSession, self.forest)
+        return rank_features(importances.coalesce(1))
 
     def ranking_with_summary(self) -> DataFrame:
-        return attach_stats(self.ranking(), self.summary)
+        return attach_stats(self.ranking, self.summary)
 
     def roc(self) -> DataFrame:
         return roc_curve(self.scored)

@@ -86,7 +86,7 @@ class TreeScorer:
 
 
 def leaf_paths(trees: DataFrame) -> DataFrame:
-    """One row per ``leaf`` of the packed trees, with its ``path``: the splits and turns above it."""
+    """One row per ``leaf`` of the packed trees, with the ``path`` of splits and turns to it."""
 
     def way(node_no: Column, steps: Column) -> Column:
         return F.struct(node_no.alias("node_no"), steps.alias("steps"))

@@ -41,7 +41,7 @@ def air_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each air column's type, and point at the first value that keeps it from being numeric."""
+    """Infer each air column's type, and find the first value that keeps it from being numeric."""
     return quality.column_types(drop_repeated_headers(read_air(spark, data_dir)), AIR_FILE.names)
 
 
@@ -99,7 +99,7 @@ def join_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places that the join by name loses because only one side knows them."""
     with_rates = county_rows(read_mortality(spark, data_dir)).select(
-        "county_key", F.col("year_id").cast("string").alias("year_text"), F.lit(False).alias("in_air")
+        "county_key", *named(year_text=F.col("year_id").cast("string"), in_air=F.lit(False))
     )
     with_air = (
         drop_repeated_headers(read_air(spark, data_dir))
@@ -140,6 +140,8 @@ def panel_attrition_funnel(spark: SparkSession, data_dir: str, cause: str = COPD
     partners = {"aligned": F.lit(1), "joined": F.col("reports"), "complete": F.col("readable")}
     combined = (
         counted_series(filter_cause(county_rows(mortality), [cause]))
+        .groupBy("key_id")
+        .agg(F.sum("copies").alias("copies"))
         .join(air, "key_id", "left")
         .agg(*(F.zeroifnull(F.sum(F.col("copies") * n)).alias(s) for s, n in partners.items()))
     )

@@ -110,7 +110,8 @@ JOIN_COVERAGE = f"""
            count(DISTINCT county_key) FILTER (has_air) AS matched_count,
            matched_count / county_count AS coverage
     FROM (
-        SELECT *, year_id || ', ' || county_key IN (SELECT key_id FROM {shared.KEYED_AIR}) AS has_air
+        SELECT *,
+               year_id || ', ' || county_key IN (SELECT key_id FROM {shared.KEYED_AIR}) AS has_air
         FROM {shared.COUNTIES})
     GROUP BY 1, 2"""
 
@@ -120,7 +121,8 @@ UNMATCHED_COUNTIES = f"""
                count(DISTINCT year_id) AS year_count
         FROM {shared.COUNTIES} GROUP BY 1
         UNION ALL
-        SELECT lower(state || ', ' || county || ' county'), 'air', count(*), count(DISTINCT year_text)
+        SELECT lower(state || ', ' || county || ' county'), 'air', count(*),
+               count(DISTINCT year_text)
         FROM {shared.KEYED_AIR} WHERE key_id IS NOT NULL GROUP BY 1)
     QUALIFY count(*) OVER (PARTITION BY county_key) = 1"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import named
-from panelrisk.functions.outcomes import Outcomes
+from panelrisk.functions.outcomes import metric
 from panelrisk.operators import metrics, report, roc, sketches
 from panelrisk.operators.bootstrap import auc_interval
 from panelrisk.operators.forest import ForestParams
@@ -30,15 +30,14 @@ def metrics_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run's exact ROC area from scores and from hard predictions, and its accuracy."""
-    outcomes = Outcomes.for_label(1)
     return roc.score_summary(_scored(spark, data_dir), BY_RUN).select(
         "run_id",
         *named(
-            row_count=outcomes.rows,
-            label_one_rows=outcomes.support,
+            row_count=metric("rows"),
+            label_one_rows=metric("support"),
             auc=F.col("auc"),
-            hard_auc=outcomes.hard_auc,
-            accuracy=outcomes.accuracy,
+            hard_auc=metric("hard_auc"),
+            accuracy=metric("accuracy"),
         ),
     )
 
@@ -73,11 +72,10 @@ def model_quality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     place = ["cause_name", "state"]
     scored = _scored_by_final_fits(spark, data_dir).where(F.isnotnull("state"))
     runs = scored.groupBy(*place).agg(F.count_distinct("run_id").alias("run_count"))
-    outcomes = Outcomes.for_label(1)
     return (
         roc.score_summary(scored, place)
         .join(runs, place)
-        .withColumns({"row_count": outcomes.rows, "accuracy": outcomes.accuracy})
+        .withColumns({"row_count": metric("rows"), "accuracy": metric("accuracy")})
         .select(*place, "row_count", "run_count", "accuracy", "auc")
     )
 
@@ -124,7 +122,8 @@ def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.with_predictions(metrics.known_outcomes(read_table(spark, data_dir, "scored_rows")))
+    scored = read_table(spark, data_dir, "scored_rows")
+    return metrics.with_predictions(metrics.known_outcomes(scored))
 
 
 def _final_fits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,4 +91,5 @@ WINNING_GRID_POINTS = f"""
     FROM {rank_sum_auc(_SCORED, "run_id")} JOIN model_runs USING (run_id)
     WHERE auc IS NOT NULL AND grid_point IS NOT NULL AND fold_no IS NOT NULL
     GROUP BY study_id, grid_point
-    QUALIFY row_number() OVER (PARTITION BY study_id ORDER BY round(mean_auc, 9) DESC, grid_point) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY study_id ORDER BY round(mean_auc, 9) DESC, grid_point) = 1"""

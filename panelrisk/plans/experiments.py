@@ -25,7 +25,7 @@ from panelrisk.operators.sampling import rebalance, train_test_split
 from panelrisk.operators.splits import TREE, forest_splits
 from panelrisk.operators.study import labelled_rows
 from panelrisk.operators.trees import pack_trees, split_depths
-from panelrisk.schemas import FEATURES
+from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, STRING, schema_of
 from panelrisk.sources.models import forest_nodes
 from panelrisk.sources.tables import read_table
 from panelrisk.sources.text_files import sink_report
@@ -34,6 +34,10 @@ from panelrisk.storage import output_folder
 # Simpler forests come first, since the first point wins a tie.
 GRID = (SMALL_FOREST, ForestParams(max_bins=32, max_depth=10))
 
+LATER_SCORES = schema_of(
+    row_id=LONG, cause_name=STRING, year_id=INT, label=INT, score=DOUBLE, prediction=INT
+)
+
 
 def forest_grid_search(
     spark: SparkSession,
@@ -47,11 +51,11 @@ def forest_grid_search(
     search = tuning.cross_validate(rebalance(train), grid)
     out = output_folder(spark, out_dir, "grid-search")
     tuning.best_model_params(spark, search).coalesce(1).write.csv(f"{out}/winner", header=True)
-    rows = (
-        (point.params.max_bins, no, point.params.max_depth, *fold, point.mean_auc, point is search.best)
-        for point in search.points
-        for no, fold in enumerate(point.folds)
-    )
+    rows = []
+    for point in search.points:
+        params, verdict = point.params, (point.mean_auc, point is search.best)
+        for fold_no, fold in enumerate(point.folds):
+            rows.append((params.max_bins, fold_no, params.max_depth, *fold, *verdict))
     return small_frame(
         spark,
         rows,
@@ -144,7 +148,9 @@ def ranking_stability(
     )
 
 
-def later_years_holdout(spark: SparkSession, data_dir: str, last_train_year: int = 2006) -> DataFrame:
+def later_years_holdout(
+    spark: SparkSession, data_dir: str, last_train_year: int = 2006
+) -> DataFrame:
     """Fit each cause's forest on the early years and score the later ones."""
     rows = _complete_rows(spark, data_dir).drop("key_id", "state")
     is_early = F.col("year_id") <= last_train_year
@@ -153,13 +159,10 @@ def later_years_holdout(spark: SparkSession, data_dir: str, last_train_year: int
         of_cause = filter_cause(rows, [cause])
         labelled = index_label(of_cause, counted=of_cause.where(is_early))
         forest = train_forest(rebalance(labelled.where(is_early)))
-        return predict(forest, labelled.where(~is_early)).select(*nothing.columns)
+        return predict(forest, labelled.where(~is_early)).select(*LATER_SCORES.names)
 
-    nothing = small_frame(
-        spark, [], "row_id long, cause_name string, year_id int, label int, score double, prediction int"
-    )
     fits = (partial(score_later_years, cause) for cause in two_class_causes(rows.where(is_early)))
-    return stack([nothing, *concurrently(spark, fits)])
+    return stack([small_frame(spark, [], LATER_SCORES), *concurrently(spark, fits)])
 
 
 def backward_feature_elimination(
@@ -177,8 +180,8 @@ def backward_feature_elimination(
         steps = tuning.eliminate_features(rebalance(train), test, tolerance)
         selected = max(no for no, step in enumerate(steps) if step.acceptable)
         return [
-            (cause, no, len(step.columns), ",".join(step.columns), step.auc, step.weakest, no == selected)
-            for no, step in enumerate(steps)
+            (cause, no, len(columns), ",".join(columns), auc, weakest, no == selected)
+            for no, (columns, auc, weakest, _) in enumerate(steps)
         ]
 
     searches = concurrently(spark, (partial(eliminate, cause) for cause in two_class_causes(rows)))

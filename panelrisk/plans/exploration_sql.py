@@ -20,7 +20,8 @@ CLASS_BALANCE = """
     SELECT cause_name, count(*) AS row_count, count(*) FILTER (mortality_class = 1) AS rise_count,
            CASE WHEN 2 * rise_count > row_count THEN 1 ELSE 0 END AS label_zero_class,
            greatest(rise_count, row_count - rise_count) AS label_zero_rows,
-           row_count - label_zero_rows AS label_one_rows, label_one_rows / row_count AS minority_share
+           row_count - label_zero_rows AS label_one_rows,
+           label_one_rows / row_count AS minority_share
     FROM training_rows GROUP BY cause_name"""
 
 CLASS_MEANS = f"""
@@ -56,7 +57,8 @@ FEATURE_AREAS = f"""
                PARTITION BY cause_name ORDER BY round(strength, 9) DESC NULLS LAST, feature_index
            )::INT AS strength_rank
     FROM (SELECT DISTINCT cause_name, feature, feature_index FROM {_VALUES})
-    LEFT JOIN {shared.rank_sum_auc(_AS_SCORES, "cause_name, feature")} USING (cause_name, feature)"""
+    LEFT JOIN {shared.rank_sum_auc(_AS_SCORES, "cause_name, feature")}
+        USING (cause_name, feature)"""
 
 BEST_SPLITS = f"""
     WITH sides AS (
@@ -92,7 +94,8 @@ RATE_CORRELATIONS = f"""
     SELECT cause_name, feature, coalesce(row_count, 0) AS row_count, rate_corr, change_corr
     FROM (SELECT DISTINCT cause_name, feature FROM panel_values)
     LEFT JOIN (
-        SELECT cause_name, feature, count(*) AS row_count, {_correlation("value", "mx")} AS rate_corr,
+        SELECT cause_name, feature, count(*) AS row_count,
+               {_correlation("value", "mx")} AS rate_corr,
                {_correlation("value", "n_mx - mx")} AS change_corr
         FROM panel_values WHERE value + mx + n_mx IS NOT NULL GROUP BY cause_name, feature
     ) USING (cause_name, feature)"""

@@ -31,7 +31,7 @@ from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, MEASURES, STRING, sch
 from panelrisk.sources.quarantine import ACCEPTED, QUARANTINE, sink_screened
 from panelrisk.sources.tables import read_air, read_mortality
 from panelrisk.sources.versioned import VersionedTable
-from panelrisk.storage import folder_numbers, output_folder, publish, store
+from panelrisk.storage import checkpoint, folder_numbers, output_folder, publish, store
 
 COUNTY_RATES = schema_of(
     source_file=STRING,
@@ -107,7 +107,7 @@ def load_counties(mortality: DataFrame, out_dir: str, files_per_load: int = 10_0
         sink_screened(screened.select(*COUNTY_RATES.names, "location_name", "reason"), folder)
         batch.coalesce(1).write.parquet(f"{folder}/files")
 
-    delivered = accepted.select("source_file").distinct()
+    delivered = checkpoint(accepted.select("source_file").distinct())
     while True:
         pending = delivered.join(loaded("files", "source_file string"), "source_file", "left_anti")
         files = [row.source_file for row in pending.orderBy("source_file").take(files_per_load)]
@@ -214,7 +214,7 @@ def panel_latest_revisions(
     """Store a panel with one row per cause, county and year, in which revisions replace rows."""
     counties = county_rows(read_mortality(spark, data_dir)).select(*COUNTY_YEAR, *VERSION, "mx")
     rates = latest_rows(counties, COUNTY_YEAR, VERSION).drop(*VERSION)
-    series = align_years(rates, ["county_key", "cause_name"], unique=True)
+    series = align_years(rates, ["county_key", "cause_name"], may_be_long=False)
     air = key_air(read_air(spark, data_dir)).select("key_id", "line_no", *MEASURES)
     panel = join_air_mortality(
         latest_rows(air, ["key_id"], ["line_no"]),
@@ -249,7 +249,7 @@ def extend_panel(counties: DataFrame, air: DataFrame, path: str, through_year: i
 def panel_append_new_year(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_year: int = LAST_YEAR + 1
 ) -> DataFrame:
-    """Store the panel without the newest year's rates, add the year they complete, and sum it up."""
+    """Store the panel without the newest rates, add the year they complete, and sum it up."""
     path = f"{output_folder(spark, out_dir, 'growing-panel')}/panel"
     counties = filter_cause(county_rows(read_mortality(spark, data_dir)), CAUSES)
     air = read_air(spark, data_dir)

@@ -32,7 +32,8 @@ CAUSE_PANEL = f"""
 _LATEST_COUNTIES = f"""(
     SELECT * FROM {shared.COUNTIES}
     QUALIFY row_number() OVER (
-        PARTITION BY cause_name, county_key, year_id ORDER BY source_file DESC, line_no DESC) = 1)"""
+        PARTITION BY cause_name, county_key, year_id
+        ORDER BY source_file DESC, line_no DESC) = 1)"""
 
 REVISED_PANEL = f"""
     SELECT cause_name, county_key, year_id, air_line_no, mx, p_mx, n_mx,

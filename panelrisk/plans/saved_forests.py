@@ -32,7 +32,8 @@ def saved_forest_ranking(
 def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete county-year with the newest saved forest of its cause."""
     nodes = read_table(spark, data_dir, "forest_nodes")
-    newest = broadcast_if_small(trees.newest_forests(read_table(spark, data_dir, "model_runs"), nodes))
+    runs = read_table(spark, data_dir, "model_runs")
+    newest = broadcast_if_small(trees.newest_forests(runs, nodes))
     scorer = trees.TreeScorer(nodes.join(newest, "run_id", "left_semi"))
     rows = complete_rows(read_table(spark, data_dir, "training_rows")).join(newest, "cause_name")
     scored = scorer.score(rows, keep=["row_id", "cause_name"])
@@ -46,8 +47,8 @@ def saved_forest_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_threshold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which pollution levels the saved forests of each cause split."""
-    nodes = read_table(spark, data_dir, "forest_nodes")
-    return splits.threshold_summary(nodes.join(_run_causes(spark, data_dir), "run_id"), "cause_name")
+    nodes = read_table(spark, data_dir, "forest_nodes").join(_run_causes(spark, data_dir), "run_id")
+    return splits.threshold_summary(nodes, "cause_name")
 
 
 def leading_feature_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,11 @@ LEADING_FEATURES = f"""
     WITH means AS (
         SELECT cause_name, feature, count(*) AS forest_count, avg(importance) AS mean,
                count(*) FILTER (importance_rank = 1) AS times_first,
-               row_number() OVER (PARTITION BY cause_name ORDER BY round(mean, 12) DESC, feature_index)
-                   AS place
-        FROM (SELECT * FROM ({FOREST_RANKINGS}) QUALIFY sum(importance) OVER (PARTITION BY run_id) > 0)
+               row_number() OVER (
+                   PARTITION BY cause_name ORDER BY round(mean, 12) DESC, feature_index) AS place
+        FROM (
+            SELECT * FROM ({FOREST_RANKINGS})
+            QUALIFY sum(importance) OVER (PARTITION BY run_id) > 0)
         JOIN model_runs USING (run_id)
         GROUP BY cause_name, feature, feature_index)
     SELECT cause_name, a.forest_count, a.feature AS leading_feature, a.mean AS leading_importance,

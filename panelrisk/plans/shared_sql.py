@@ -49,8 +49,8 @@ FILE_STATES = """(
 
 RATES = f"""(
     SELECT * REPLACE ({each(known("{name}") + " AS {name}", ("mx", "mx_upper", "mx_lower"))}),
-           lower(state) || ', ' || lower(nullif(regexp_extract(location_name, '^[^{_BREAKS}]*'), ''))
-               AS county_key
+           lower(state) || ', '
+               || lower(nullif(regexp_extract(location_name, '^[^{_BREAKS}]*'), '')) AS county_key
     FROM mortality_rates JOIN {FILE_STATES} USING (source_file))"""
 
 COUNTIES_OF_ANY_SEX = f"""(
@@ -140,7 +140,8 @@ NODES = """(
 NEWEST_FORESTS = """(
     SELECT cause_name, run_id FROM model_runs
     WHERE finished_at IS NOT NULL AND run_id IN (SELECT run_id FROM forest_nodes)
-    QUALIFY row_number() OVER (PARTITION BY cause_name ORDER BY finished_at DESC, run_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY cause_name ORDER BY finished_at DESC, run_id DESC) = 1)"""
 
 
 def forest_scores(rows: str) -> str:

@@ -13,7 +13,13 @@ from panelrisk.functions.labels import predicted_label
 from panelrisk.operators.air import is_readable, typed_air
 from panelrisk.operators.classes import class_balance, two_class_causes
 from panelrisk.operators.features import complete_rows
-from panelrisk.operators.forest import LARGE_FOREST, SMALL_FOREST, ForestParams, predict, train_forest
+from panelrisk.operators.forest import (
+    LARGE_FOREST,
+    SMALL_FOREST,
+    ForestParams,
+    predict,
+    train_forest,
+)
 from panelrisk.operators.panel import build_panel
 from panelrisk.operators.sampling import is_held_out, rebalance
 from panelrisk.operators.study import Study, labelled_rows, run_study
@@ -43,7 +49,9 @@ CAUSE_RANKING = schema_of(
 )
 
 
-def training_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def training_table_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the hand-over file's valid lines as the SQL view ``air``, and quarantine the others."""
     folder = f"{output_folder(spark, out_dir, 'training')}/lines"
     return register_view(scan_training_table(spark, table_path(data_dir, "panel_lines"), folder))
@@ -52,7 +60,7 @@ def training_table_load(spark: SparkSession, data_dir: str, out_dir: str | None
 def training_view_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Summarise each class of the hand-over file by SQL on the view ``air``, and write it as text."""
+    """Summarise each class of the hand-over file by SQL on the view ``air``, also as text."""
     out = output_folder(spark, out_dir, "training-profile")
     training_table_load(spark, data_dir, out)
     profile = spark.sql(
@@ -93,9 +101,10 @@ def study_cross_validated(
 ) -> DataFrame:
     """Rank the features with a tenfold cross-validated forest, beside its test metrics."""
     out = output_folder(spark, out_dir, "study")
-    study = analyse(spark, table_path(data_dir, "panel_lines"), *StudyFolders.under(out), f"{out}/lines")
+    lines = table_path(data_dir, "panel_lines")
+    study = analyse(spark, lines, *StudyFolders.under(out), lines_dir=f"{out}/lines")
     return study.ranking_with_summary().select(
-        *study.ranking().columns,
+        *study.ranking.columns,
         "row_count",
         (1 - F.col("label_zero_class")).alias("label_one_class"),
         *("tp", "fp", "fn", "tn", "auc", "hard_auc"),
@@ -140,8 +149,9 @@ def study_ranking_by_cause(
         study = run_study(rows.where(F.col("cause_name") == cause), folds=None)
         sink_study(study, StudyFolders.under(folder))
         ranking = study.ranking_with_summary().withColumn("cause_name", F.lit(cause))
-        stored = store(ranking.select(*CAUSE_RANKING.names), f"{folder}/importances")
-        sink_feature_ranking(stored.where(F.col("importance_rank") == 1), f"{folder}/leading_feature")
+        ranking.select(*CAUSE_RANKING.names).write.parquet(f"{folder}/importances")
+        leader = ranking.where(F.col("importance_rank") == 1)
+        sink_feature_ranking(leader, f"{folder}/leading_feature")
 
     if pending := [cause for cause, folder in folders.items() if not exists(spark, folder)]:
         rows = _complete_panel(spark, data_dir, pending)

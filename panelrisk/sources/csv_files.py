@@ -21,7 +21,11 @@ QUOTING = {"escape": '"'}
 
 # By default the writer trims outer spaces, which would change keys.
 WRITE_OPTIONS = dict(
-    QUOTING, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    QUOTING,
+    header=True,
+    lineSep="\n",
+    ignoreLeadingWhiteSpace=False,
+    ignoreTrailingWhiteSpace=False,
 )
 
 # More distinct headers than this mean that the files have none.
@@ -76,7 +80,7 @@ def scan_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
 
 
 def csv_fields(line: str, layout: str) -> Column:
-    """A generator that adds a line's fields, and ``misshapen``, which is null if they fit ``layout``.
+    """A generator of a line's fields, and of ``misshapen``: null if they fit ``layout``.
 
     As a generator the line is parsed once, and not again for each filter on one of its fields.
     """

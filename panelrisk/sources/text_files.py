@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from panelrisk.frames import concurrently
 from panelrisk.operators.study import Study
 
+LINES_PER_BLOCK = 4_096
+
 
 class StudyFolders(NamedTuple):
     """Where a study's three outputs go."""
@@ -29,7 +31,7 @@ class StudyFolders(NamedTuple):
 def sink_study(study: Study, folders: StudyFolders) -> None:
     """Write a study's feature ranking, ROC curve and report."""
     writes = (
-        lambda: sink_feature_ranking(study.ranking(), folders.ranking),
+        lambda: sink_feature_ranking(study.ranking, folders.ranking),
         lambda: sink_roc(study.roc(), folders.roc),
         lambda: sink_report(study.report(), folders.report),
     )
@@ -38,32 +40,47 @@ def sink_study(study: Study, folders: StudyFolders) -> None:
 
 def sink_feature_ranking(ranking: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write ``(name,importance)`` lines, most important first."""
-    _sink_lines(ranking, _listed("()", "feature", "importance"), "importance_rank", by, path)
+    _write(_lines(ranking, _listed("()", "feature", "importance"), "importance_rank", by), by, path)
 
 
 def sink_roc(roc: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write ``(fpr,tpr)`` lines in curve order."""
-    _sink_lines(roc, _listed("()", "fpr", "tpr"), "point_no", by, path)
+    """Write ``(fpr,tpr)`` lines in curve order.
+
+    A curve grows with the data, so its lines are sorted and joined into blocks in parallel. The
+    task that writes its file only copies finished blocks.
+    """
+    ordered_lines = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    blocks = (
+        _lines(roc, _listed("()", "fpr", "tpr"), "point_no", by)
+        .groupBy(*by, F.floor(F.col("position") / LINES_PER_BLOCK))
+        .agg(F.min("position").alias("position"), F.array_join(ordered_lines, "\n").alias("text"))
+    )
+    _write(blocks, by, path)
 
 
 def sink_report(report: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write ``metric = value`` and ``metric(label) = value`` lines in entry order."""
     label = F.when(F.isnotnull("label"), _listed("()", "label"))
-    line = F.concat_ws("", "metric", label, F.lit(" = "), F.coalesce("detail", _text("metric_value")))
-    _sink_lines(report, line, "entry_no", by, path)
+    value = F.coalesce("detail", _text("metric_value"))
+    line = F.concat_ws("", "metric", label, F.lit(" = "), value)
+    _write(_lines(report, line, "entry_no", by), by, path)
 
 
 def sink_class_profile(profile: DataFrame, path: str) -> None:
     """Write one ``[class,avg,avg,avg]`` line per class."""
     means = (name for name in profile.columns if name.startswith("avg_"))
-    _sink_lines(profile, _listed("[]", "mortality_class", *means), "mortality_class", (), path)
+    line = _listed("[]", "mortality_class", *means)
+    _write(_lines(profile, line, "mortality_class", by=()), (), path)
+
+
+def _lines(df: DataFrame, line: Column, position: str, by: Sequence[str]) -> DataFrame:
+    text = F.concat_ws("\t", *map(_text, by), line)
+    return df.select(*by, F.col(position).alias("position"), text.alias("text"))
 
 
-def _sink_lines(df: DataFrame, line: Column, order: str, by: Sequence[str], path: str) -> None:
-    # Lines are formatted before the shuffle, so a file's task only sorts, spilling, and writes.
-    lines = df.select(*by, order, F.concat_ws("\t", *map(_text, by), line).alias("line"))
-    gathered = lines.repartition(*by) if by else lines.repartition(1)
-    ordered = gathered.sortWithinPartitions(*by, order).select("line")
+def _write(texts: DataFrame, by: Sequence[str], path: str) -> None:
+    gathered = texts.repartition(*by) if by else texts.repartition(1)
+    ordered = gathered.sortWithinPartitions(*by, "position").select("text")
     ordered.write.option("maxRecordsPerFile", 0).text(path)
 
 

@@ -49,7 +49,7 @@ class VersionedTable:
         )
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make ``rows`` the whole content of these partitions, even of those that it leaves empty."""
+        """Make ``rows`` the whole content of these partitions, even of those it leaves empty."""
         version, index = self._current()
         index |= dict.fromkeys(partitions, version + 1)
 

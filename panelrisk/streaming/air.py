@@ -72,7 +72,10 @@ def ingest_writer(air: DataFrame, out_dir: str) -> DataStreamWriter:
 
 
 def stream_air_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Validate, type and key arriving air rows, and store each distinct report once."""
     out = output_folder(spark, out_dir, "air-ingest")
@@ -96,13 +99,17 @@ def panel_writer(air: DataFrame, series_path: str, out_dir: str) -> DataStreamWr
 
 
 def stream_panel_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Grow the labelled COPD panel as air rows arrive, against a series stored at the first run."""
     out = output_folder(spark, out_dir, "panel-join")
 
     def write_series(path: str) -> None:
-        build_series(read_mortality(spark, data_dir)).select(*STORED_SERIES.names).write.parquet(path)
+        series = build_series(read_mortality(spark, data_dir))
+        series.select(*STORED_SERIES.names).write.parquet(path)
 
     publish(spark, f"{out}/series", write_series)
     arrivals = read_arrivals(spark, data_dir, "air_quality", files_per_batch)
@@ -132,7 +139,10 @@ def scoring_writer(air: DataFrame, nodes: DataFrame, run_id: int, out_dir: str)
 
 
 def stream_forest_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score arriving air rows with the COPD forest that is the newest when the job starts."""
     nodes = read_table(spark, data_dir, "forest_nodes")

@@ -63,7 +63,10 @@ def label_writer(mortality: DataFrame, out_dir: str) -> DataStreamWriter:
 
 
 def stream_rise_labels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every location's rise labels current as rates arrive and are revised."""
     out = output_folder(spark, out_dir, "rise-labels")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
-from panelrisk.functions.outcomes import CELLS, LABELS, Outcomes
+from panelrisk.functions.outcomes import CELLS, LABELS, metric
 from panelrisk.operators.metrics import cell_counts, with_predictions
 from panelrisk.operators.profile import PROFILE_FEATURES, class_profile
 from panelrisk.schemas import DOUBLE, INT, LONG, STRING, schema_of
@@ -38,11 +38,10 @@ def confusion_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 
 
 def confusion_writer(scored: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Keep the daily counts up to date. Changed days are replaced whole, so replays are harmless."""
+    """Keep the daily counts up to date. Days are replaced whole, so replays are harmless."""
     day = ["run_id", "score_date"]
     # Counting days from the epoch gives the UTC date in any session time zone.
     utc_day = F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int")
-    outcomes = Outcomes.for_label(1)
     days = (
         with_predictions(scored)
         .withColumn("score_date", F.date_from_unix_date(utc_day))
@@ -50,15 +49,16 @@ def confusion_writer(scored: DataFrame, out_dir: str) -> DataStreamWriter:
         .agg(*cell_counts(), F.count("*").alias("rows"))
         .withColumns(
             {
-                "unlabelled": F.col("rows") - outcomes.rows,
-                "accuracy": outcomes.accuracy,
+                "unlabelled": F.col("rows") - metric("rows"),
+                "accuracy": metric("accuracy"),
                 "month": F.date_format("score_date", "yyyy-MM"),
             }
         )
     )
 
     def replace_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, day, "left_anti").unionByName(changed).hint("rebalance", "month")
+        unchanged = stored.join(changed, day, "left_anti")
+        return unchanged.unionByName(changed).hint("rebalance", "month")
 
     def merge(batch: DataFrame, _: int) -> None:
         confusion_table(batch.sparkSession, out_dir).merge(batch, replace_days)
@@ -67,7 +67,10 @@ def confusion_writer(scored: DataFrame, out_dir: str) -> DataStreamWriter:
 
 
 def stream_daily_confusion(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor running models: each run's confusion counts and accuracy per UTC day."""
     out = output_folder(spark, out_dir, "daily-confusion")
@@ -82,19 +85,21 @@ def profile_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 
 def profile_writer(lines: DataFrame, out_dir: str) -> DataStreamWriter:
     """Publish the class profile of all valid hand-over lines so far, after each batch."""
-    rows = training_rows(parse_handover(lines))
-    profile = class_profile(rows.withColumn("mortality_class", F.col("mortality_class").cast("int")))
+    profile = class_profile(training_rows(parse_handover(lines)))
 
     def replace(batch: DataFrame, _: int) -> None:
         (total,) = batch.agg(F.sum("row_count")).first()
         shares = batch.withColumn("class_share", F.col("row_count") / F.lit(total))
-        profile_table(batch.sparkSession, out_dir).replace(shares, LABELS)
+        profile_table(batch.sparkSession, out_dir).replace(shares.to(CLASS_PROFILE), LABELS)
 
     return batch_writer(profile, replace, out_dir, mode="complete")
 
 
 def stream_class_profile(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the class counts and their air-quality profile current as hand-over lines arrive."""
     out = output_folder(spark, out_dir, "class-profile")

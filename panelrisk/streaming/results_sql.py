@@ -19,7 +19,8 @@ _READABLE_AIR = f"""(
     SELECT line_no AS id, state, county, year_text, run_id,
            {each(shared.decimal("{name}") + " AS {name}")}
     FROM air_quality, {shared.NEWEST_FORESTS}
-    WHERE cause_name = '{COPD}' AND {each(shared.is_decimal("air_quality.{name}"), joint=" AND ")})"""
+    WHERE cause_name = '{COPD}'
+      AND {each(shared.is_decimal("air_quality.{name}"), joint=" AND ")})"""
 
 AIR_SCORES = f"""
     SELECT id AS line_no, state, county, year_text, run_id, score

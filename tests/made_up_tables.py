@@ -95,7 +95,9 @@ def csv_line(values: list) -> str:
     return text.getvalue()
 
 
-def random_tree(rng: random.Random, run_id: int, tree_no: int, depth: int, chain=False) -> list[dict]:
+def random_tree(rng: random.Random, run_id: int, tree_no: int, depth: int, chain=False) -> list[
+    dict
+]:
     """A tree in pre-order. In a ``chain`` only right children split further."""
     nodes = []
 
@@ -104,7 +106,10 @@ def random_tree(rng: random.Random, run_id: int, tree_no: int, depth: int, chain
         node = dict(run_id=run_id, tree_no=tree_no, node_no=len(nodes), label_counts=counts)
         nodes.append(node)
         if levels and (chain or levels == depth or rng.random() < 0.7):
-            rule = {"feature_index": rng.choice([0, 1, 6, 13, 14]), "threshold": rng.randrange(6) / 1}
+            rule = {
+                "feature_index": rng.choice([0, 1, 6, 13, 14]),
+                "threshold": float(rng.randrange(6)),
+            }
             if rng.random() < 0.2:
                 rule = {"feature_index": 5, "left_categories": rng.choice([[0.0], [-2.0, 1.0], []])}
             if chain:
@@ -132,7 +137,9 @@ def _mortality_rates(rng: random.Random) -> list[dict]:
         years = _YEARS[-4:] if "UPDATE" in file else _YEARS
         places = enumerate((state, *_COUNTIES), start=2**34 + 100 * max(file_no, 1))
         rows = []
-        for (location_id, name), cause_id, sex_id, year in itertools.product(places, _CAUSES, (1, 3), years):
+        for (location_id, name), cause_id, sex_id, year in itertools.product(
+            places, _CAUSES, (1, 3), years
+        ):
             rate = float(rng.randrange(10, 14))
             row = dict(
                 source_file=file,
@@ -260,10 +267,13 @@ def _model_runs() -> list[dict]:
             finished_at=finished_at,
         )
 
-    finals = [(COPD, 1), (COPD, 2), (COPD, 2), (COPD, None), (COPD, 9), ("Asthma", 1), ("asthma", 1)]
+    finals = [(COPD, 1), (COPD, 2), (COPD, 2), (COPD, None), (COPD, 9)]
+    finals += [("Asthma", 1), ("asthma", 1)]
     runs = [run(no, no, cause, hours) for no, (cause, hours) in enumerate(finals, start=1)]
     for study_id, grid_point, fold_no in itertools.product((1, 2, 3), (0, 1), (0, 1, 2)):
-        runs.append(run(2**33 + len(runs), study_id, COPD, 1, grid_point=grid_point, fold_no=fold_no))
+        runs.append(
+            run(2**33 + len(runs), study_id, COPD, 1, grid_point=grid_point, fold_no=fold_no)
+        )
     return runs
 
 
@@ -285,7 +295,9 @@ def _scored_rows(rng: random.Random, runs: list[dict]) -> list[dict]:
         draws = random.Random(0) if is_tied else rng
         for _ in range(600 if run_id == 1 else 25):
             label = {2: 1, 4: None, 7: 0}.get(run_id, draws.choice([0, 0, 1, 1, None]))
-            score = draws.choice([0.0, 0.5, 1.0, *[(draws.random() + 0.3 * (label or 0)) / 1.3] * 6])
+            score = draws.choice(
+                [0.0, 0.5, 1.0, *[(draws.random() + 0.3 * (label or 0)) / 1.3] * 6]
+            )
             score = 0.25 if run_id == 6 else score
             row = dict(
                 run_id=run_id,

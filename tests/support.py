@@ -41,8 +41,8 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare as multisets, allowing doubles their rounding noise."""
-    found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_order)
-    wanted = sorted(map(tuple, expected), key=_order)
+    rows = actual.collect() if isinstance(actual, DataFrame) else actual
+    found, wanted = (sorted(map(tuple, each), key=_order) for each in (rows, expected))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted):
         assert len(row) == len(other) and all(map(_same_value, row, other)), f"{row} != {other}"
@@ -84,7 +84,9 @@ def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float | None
 
 
 def _order(row: tuple) -> tuple:
-    return tuple((0,) if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    return tuple(
+        (0,) if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row
+    )
 
 
 def _same_value(a, b) -> bool:

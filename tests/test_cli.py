@@ -17,7 +17,9 @@ def test_every_job_is_listed_and_documented(capsys):
 
 def test_a_jobs_result_can_be_saved(spark, odd_dir, tmp_path):
     cli.main(["run", "state_file_manifest", odd_dir, "--save", str(tmp_path / "result")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), odd_dir, audits_sql.FILE_MANIFEST)
+    assert_matches_sql(
+        spark.read.parquet(str(tmp_path / "result")), odd_dir, audits_sql.FILE_MANIFEST
+    )
 
 
 def test_a_job_writes_to_the_folder_it_is_given(spark, odd_dir, tmp_path, capsys):

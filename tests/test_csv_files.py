@@ -8,7 +8,16 @@ import pytest
 from panelrisk import cli
 from panelrisk.frames import small_frame
 from panelrisk.plans import preprocessing, preprocessing_sql
-from panelrisk.schemas import AIR_FILE, DOUBLE, FEATURES, INT, MORTALITY_FILE, PANEL, STRING, schema_of
+from panelrisk.schemas import (
+    AIR_FILE,
+    DOUBLE,
+    FEATURES,
+    INT,
+    MORTALITY_FILE,
+    PANEL,
+    STRING,
+    schema_of,
+)
 from panelrisk.sources import csv_files
 from panelrisk.sources.handover import scan_training_table
 from panelrisk.sources.tables import scan_air
@@ -45,8 +54,11 @@ def delivered(tmp_path_factory, odd_tables) -> Path:
     folder = tmp_path_factory.mktemp("delivered")
     mortality = odd_tables["mortality_rates"]
     for name in {row["source_file"] for row in mortality}:
-        columns = ["remark", *MORTALITY_FILE.names[::-1]] if "UPDATE" in name else MORTALITY_FILE.names
-        write_delivery(folder / name, [row for row in mortality if row["source_file"] == name], columns)
+        rows = [row for row in mortality if row["source_file"] == name]
+        columns = MORTALITY_FILE.names
+        if "UPDATE" in name:
+            columns = ["remark", *reversed(columns)]
+        write_delivery(folder / name, rows, columns)
     write_delivery(folder / "air.csv", odd_tables["air_quality"], AIR_FILE.names)
     return folder
 
@@ -104,7 +116,9 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, configur
 
 
 def test_unreadable_numbers_are_null_and_blank_lines_are_skipped(spark, tmp_path):
-    (tmp_path / "a.CSV").write_text('upper,FIPS,location_name\nhigh,7," Ash, ""Old"" "\n\n2.5,x,Elm\n')
+    (tmp_path / "a.CSV").write_text(
+        'upper,FIPS,location_name\nhigh,7," Ash, ""Old"" "\n\n2.5,x,Elm\n'
+    )
     rows = csv_files.scan_csv_glob(spark, str(tmp_path), RATES).select("line_no", *RATES.names)
     assert_same_rows(rows, [(1, ' Ash, "Old" ', 7, None), (3, "Elm", None, 2.5)])
 
@@ -119,7 +133,9 @@ def test_missing_columns_and_missing_files_are_errors(spark, tmp_path):
 
 def test_later_air_files_continue_the_line_numbers(spark, tmp_path):
     for year in ("1999", "1998"):
-        write_delivery(tmp_path / f"{year}.csv", [{"line_no": 1, "year_text": year}], AIR_FILE.names)
+        write_delivery(
+            tmp_path / f"{year}.csv", [{"line_no": 1, "year_text": year}], AIR_FILE.names
+        )
     rows = scan_air(spark, str(tmp_path)).orderBy("line_no").collect()
     assert [(row.line_no, row.year_text) for row in rows] == [(1, "1998"), (3, "1999")]
 
@@ -138,10 +154,13 @@ def test_a_plain_csv_is_read_with_inferred_or_declared_types(spark, tmp_path):
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', 'say "hi"', "\\", '\\"', "a\nb", "a\r\nb", "#", "\t", "é"]
+    texts = [None, "", " ", " a ", "a,b", '"', 'say "hi"']
+    texts += ["\\", '\\"', "a\nb", "a\r\nb", "#", "\t", "é"]
     schema = schema_of(first=STRING, no=INT, last=STRING)
     rows = [(text, no, text) for no, text in enumerate(texts)]
-    csv_files.sink_csv(small_frame(spark, rows[::-1], schema), str(tmp_path / "out"), index_by=["no"])
+    csv_files.sink_csv(
+        small_frame(spark, rows[::-1], schema), str(tmp_path / "out"), index_by=["no"]
+    )
     assert_same_rows(csv_files.scan_export(spark, str(tmp_path / "out"), schema), rows)
     _, records = read_export(tmp_path / "out")
     assert_same_rows(records, [(str(no), text or "", str(no), text or "") for text, no, _ in rows])

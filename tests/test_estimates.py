@@ -78,7 +78,9 @@ def test_split_candidates_are_values_near_their_quantiles(spark, request, data):
         FROM {shared_sql.melted("training_rows")} WHERE value IS NOT NULL GROUP BY ALL"""
     values = {(c, f): np.array(v) for c, f, v in run_sql(data_dir, sorted_values).fetchall()}
     cuts = exploration.approx_split_candidates(spark, data_dir).collect()
-    assert_same_rows((row[:3] for row in cuts), [(*key, no) for key in values for no in range(1, 32)])
+    assert_same_rows(
+        (row[:3] for row in cuts), [(*key, no) for key in values for no in range(1, 32)]
+    )
     for cause, feature, cut_no, cut, count in cuts:
         below, up_to = (np.searchsorted(values[cause, feature], cut, s) for s in ("left", "right"))
         assert count == len(values[cause, feature]) and below < up_to
@@ -93,7 +95,9 @@ def test_location_counts_are_close_and_ignore_repeats(spark, tmp_path):
     rows = [row(no, 1990) for no in range(40_000)] + [row(no % 3 - 1, 1991) for no in range(900)]
     rows += [row(7, 1992, mx=float("nan")), row(7, 1992, source_file="a.csv"), row(7, None)]
     data_dir = write_tables(tmp_path, {"mortality_rates": rows}, files=3)
-    found = {r.year_span: r[2:] for r in exploration.approx_location_coverage(spark, data_dir).collect()}
+    found = {
+        r.year_span: r[2:] for r in exploration.approx_location_coverage(spark, data_dir).collect()
+    }
     assert found == {
         "1990": (40_000, pytest.approx(40_000, rel=0.03)),
         "1991": (900, 3),

@@ -53,7 +53,9 @@ def test_a_fit_does_not_depend_on_how_rows_are_partitioned(rows, forest):
     assert importance_values(refitted) == importance_values(forest)
 
 
-@pytest.mark.parametrize(("kept", "score"), [("false", 0.0), ("label = 0", 0.0), ("label = 1", 1.0)])
+@pytest.mark.parametrize(
+    ("kept", "score"), [("false", 0.0), ("label = 0", 0.0), ("label = 1", 1.0)]
+)
 def test_a_fit_on_no_rows_or_one_label_still_scores(rows, kept, score):
     constant = train_forest(rows.where(kept))
     assert set(importance_values(constant)) == {0}
@@ -71,16 +73,23 @@ def test_the_node_table_gives_mllibs_own_splits_and_importances(forest, nodes):
     assert nodes.dtypes == [(f.name, f.dataType.simpleString()) for f in TABLES["forest_nodes"]]
     printed = re.findall(r"If \(feature (\d+) <= (.+)\)", forest.model.toDebugString)
     listed = splits.forest_splits(nodes).orderBy("tree_no", "split_no").collect()
-    assert [(s.feature_index, s.threshold) for s in listed] == [(int(f), float(t)) for f, t in printed]
+    assert [(s.feature_index, s.threshold) for s in listed] == [
+        (int(f), float(t)) for f, t in printed
+    ]
     importances = splits.forest_importances(nodes).select("feature_index", "importance")
     assert_same_rows(importances, enumerate(importance_values(forest)))
 
 
-@pytest.mark.parametrize(("max_nodes", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("max_nodes", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_walking_the_node_table_gives_mllibs_scores(rows, forest, nodes, max_nodes, join):
-    scored = trees.TreeScorer(nodes, max_nodes).score(rows.withColumn("run_id", F.lit(4)), ["row_id"])
+    scorer = trees.TreeScorer(nodes, max_nodes)
+    scored = scorer.score(rows.withColumn("run_id", F.lit(4)), ["row_id"])
     assert join in final_plan(scored)
-    assert_same_rows(scored.drop("run_id"), predict(forest, rows).select("row_id", "score").collect())
+    assert_same_rows(
+        scored.drop("run_id"), predict(forest, rows).select("row_id", "score").collect()
+    )
 
 
 def test_the_walk_through_a_deep_tree_stays_small_enough_for_the_jit(spark, rows, capsys):
@@ -96,7 +105,9 @@ def test_the_walk_through_a_deep_tree_stays_small_enough_for_the_jit(spark, rows
 def test_two_valued_features_split_as_categories(spark, rows):
     categorical = forest_nodes(spark, train_forest(rows, PARAMS, max_categories=2))
     tested = splits.split_nodes(categorical).where("left_categories IS NOT NULL")
-    assert_same_rows(tested.select("feature_index").distinct(), [(FEATURES.index("hazardous_days"),)])
+    assert_same_rows(
+        tested.select("feature_index").distinct(), [(FEATURES.index("hazardous_days"),)]
+    )
     assert splits.forest_splits(categorical).where("feature = 'hazardous_days'").isEmpty()
 
 
@@ -105,13 +116,15 @@ def test_cross_validation_keeps_copies_together_and_bears_empty_folds(rows):
     copies = few.union(few).union(few)
     search = tuning.cross_validate(copies, tuning.param_grid(max_depth=[1]), folds=8)
     sizes = dict(assign_folds(few, ["row_id"], folds=8).groupBy("fold_no").count().collect())
-    assert [fold.row_count for fold in search.best.folds] == [3 * sizes.get(no, 0) for no in range(8)]
+    assert [fold.row_count for fold in search.best.folds] == [
+        3 * sizes.get(no, 0) for no in range(8)
+    ]
     assert search.forest.model is not None
 
 
 def test_grids_and_curve_sizes():
     grid = tuning.param_grid(max_bins=[2, 32], num_trees=[8, 20])
-    assert [(point.max_bins, point.num_trees) for point in grid] == [(2, 8), (2, 20), (32, 8), (32, 20)]
+    assert [(p.max_bins, p.num_trees) for p in grid] == [(2, 8), (2, 20), (32, 8), (32, 20)]
     assert list(tuning.curve_sizes(311)) == [10, 110, 210, 310]
     assert tuning.curve_sizes(310, steps=5) == [10, 10, 110, 110, 210]
     assert not tuning.curve_sizes(10, steps=5)

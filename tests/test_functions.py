@@ -13,7 +13,9 @@ from panelrisk.functions.stats import information_gain, pearson
 
 
 def evaluate(spark, expression: Column, texts: list) -> list:
-    return [row[0] for row in small_frame(spark, zip(texts), "x string").select(expression).collect()]
+    return [
+        row[0] for row in small_frame(spark, zip(texts), "x string").select(expression).collect()
+    ]
 
 
 def test_place_names_lose_their_footnotes_but_are_not_trimmed(spark):
@@ -57,7 +59,8 @@ def test_years_have_exactly_four_digits(spark):
 
 
 def test_only_a_strictly_higher_rate_is_a_rise(spark):
-    pairs = [(1.0, 2.0), (2.0, 2.0), (2.0, 1.0), (None, 1.0), (1.0, None), (1.0, math.nan), (math.nan, 1.0)]
+    pairs = [(1.0, 2.0), (2.0, 2.0), (2.0, 1.0)]
+    pairs += [(None, 1.0), (1.0, None), (1.0, math.nan), (math.nan, 1.0)]
     rates = small_frame(spark, pairs, "mx double, n_mx double")
     assert [row[0] for row in rates.select(rise_label("mx", "n_mx")).collect()] == [1] + [0] * 6
 
@@ -69,7 +72,7 @@ def test_a_score_of_one_half_predicts_label_zero(spark):
 
 
 def test_draws_are_uniform_and_independent_between_purposes_and_seeds(spark):
-    draws = [uniform_draw("split", 1, "id"), uniform_draw("fold", 1, "id"), uniform_draw("split", 2, "id")]
+    draws = [uniform_draw(*stream, "id") for stream in (("split", 1), ("fold", 1), ("split", 2))]
     values = np.array(spark.range(20_000).select(*draws).collect())
     assert values.min() >= 0 and values.max() < 1
     assert np.abs(np.histogram(values[:, 0], 10, (0, 1))[0] - 2_000).max() < 200

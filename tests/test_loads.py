@@ -12,7 +12,9 @@ from panelrisk.sources.tables import read_air, read_mortality
 from tests.support import assert_matches_sql, assert_same_rows, file_stamps, run_sql
 
 
-def test_a_stopped_county_load_resumes_without_redoing_finished_files(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_county_load_resumes_without_redoing_finished_files(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     mortality, out = read_mortality(spark, odd_dir), str(tmp_path)
     sink, batch_numbers = loads.sink_screened, count(1)
 
@@ -26,7 +28,9 @@ def test_a_stopped_county_load_resumes_without_redoing_finished_files(spark, odd
         loads.load_counties(mortality, out, files_per_load=2)
     finished = file_stamps(tmp_path / "load-000001")
 
-    assert_matches_sql(loads.load_counties(mortality, out, files_per_load=2), odd_dir, loads_sql.COUNTY_RATES)
+    assert_matches_sql(
+        loads.load_counties(mortality, out, files_per_load=2), odd_dir, loads_sql.COUNTY_RATES
+    )
     assert file_stamps(tmp_path / "load-000001") == finished
     assert spark.read.parquet(f"{out}/load-*/files").count() == 5
 
@@ -37,10 +41,12 @@ def test_a_stopped_county_load_resumes_without_redoing_finished_files(spark, odd
     quarantine = spark.read.parquet(f"{out}/load-*/quarantine")
     dropped = f"""
         SELECT source_file, line_no FROM {shared_sql.RATES}
-        WHERE ends_with(source_file, '.CSV') AND sex = 'Both' AND (location_name = state) IS NOT TRUE
+        WHERE ends_with(source_file, '.CSV') AND sex = 'Both'
+          AND (location_name = state) IS NOT TRUE
         EXCEPT SELECT source_file, line_no FROM {shared_sql.COUNTIES}"""
     assert_matches_sql(quarantine.select("source_file", "line_no"), odd_dir, dropped)
-    assert {row.reason for row in quarantine.collect()} == {"no_state", "no_name", "no_cause", "no_year"}
+    reasons = {row.reason for row in quarantine.collect()}
+    assert reasons == {"no_state", "no_name", "no_cause", "no_year"}
 
 
 def test_rates_merge_alike_in_any_order_and_on_replay(spark, odd_dir, tmp_path):
@@ -85,7 +91,9 @@ def test_rebuilding_one_cause_keeps_the_others(spark, odd_dir, tmp_path):
     assert_matches_sql(loads.cause_panel(spark, out).read([COPD]), odd_dir, kept)
 
 
-def test_an_extended_panel_equals_a_rebuilt_one_and_repeating_changes_nothing(spark, odd_dir, tmp_path):
+def test_an_extended_panel_equals_a_rebuilt_one_and_repeating_changes_nothing(
+    spark, odd_dir, tmp_path
+):
     loads.panel_append_new_year(spark, odd_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "panel"))
     assert_matches_sql(stored.select(*loads.CAUSE_PANEL.names), odd_dir, loads_sql.CAUSE_PANEL)

@@ -70,17 +70,21 @@ def test_rates_without_a_denominator(spark):
 )
 @given(
     rows=st.lists(
-        st.tuples(st.floats(0, 1) | st.sampled_from([-0.0, 0.0, 0.5]), st.integers(0, 1)), min_size=10
+        st.tuples(st.floats(0, 1) | st.sampled_from([-0.0, 0.0, 0.5]), st.integers(0, 1)),
+        min_size=10,
     )
 )
 def test_the_area_is_the_share_of_pairs_won(spark, many_slices, rows):
     scores, labels = zip(*rows)
-    assert_same_rows(roc.auc_score(scored(spark, scores, labels)), [(len(rows), pairwise_auc(scores, labels))])
+    assert_same_rows(
+        roc.auc_score(scored(spark, scores, labels)), [(len(rows), pairwise_auc(scores, labels))]
+    )
 
 
 def test_pair_counts_may_exceed_64_bits(spark):
     many = 4 * 10**12
-    tallies = small_frame(spark, [(0.1, many, 3 * many), (0.9, 3 * many, many)], "score double, ones long, zeros long")
+    rows = [(0.1, many, 3 * many), (0.9, 3 * many, many)]
+    tallies = small_frame(spark, rows, "score double, ones long, zeros long")
     pooled = roc.pool_score_ranges(tallies.withColumn("wins", roc.tied_wins()), [], "score")
     assert_same_rows(pooled.select(roc.pooled_area()), [(0.75,)])
 
@@ -105,7 +109,8 @@ def test_metrics_agree_with_mllib(spark, sample_dir):
     )
 
 
-def test_each_curve_is_written_in_order_in_one_file(spark, odd_dir, tmp_path, many_slices):
+def test_each_curve_lies_in_order_in_one_file(spark, odd_dir, tmp_path, many_slices, monkeypatch):
+    monkeypatch.setattr("panelrisk.sources.text_files.LINES_PER_BLOCK", 16)
     points = evaluation.roc_curve(spark, odd_dir, str(tmp_path)).orderBy("run_id", "point_no")
     written = [
         (run_id, *(None if rate == "null" else float(rate) for rate in line.strip("()").split(",")))
@@ -119,7 +124,9 @@ def test_each_report_is_written_in_order(spark, odd_dir, tmp_path, many_slices):
     entries = evaluation.evaluation_report(spark, odd_dir, str(tmp_path))
     reports = lines_by_run(tmp_path / "report")
     assert len(reports) * 13 == entries.count()
-    rates = [f"{rate}({label})" for rate in ("precision", "recall", "fpr", "f1") for label in (0, 1)]
+    rates = [
+        f"{rate}({label})" for rate in ("precision", "recall", "fpr", "f1") for label in (0, 1)
+    ]
     order = ["fit_seconds", "auc", *rates, "hard_auc", "confusion", "parameters"]
     assert all([line.split(" = ")[0] for line in lines] == order for lines in reports.values())
     assert reports[2][:2] == ["fit_seconds = 7200.000007", "auc = null"]

@@ -32,7 +32,9 @@ def test_one_group_of_close_values_is_spread_evenly(spark, many_slices):
 
 
 def test_rows_are_numbered_without_gaps(spark, many_slices):
-    sparse = spark.range(0, 3_000, numPartitions=9).where("id % 7 = 0 AND id NOT BETWEEN 500 AND 2000")
+    sparse = spark.range(0, 3_000, numPartitions=9).where(
+        "id % 7 = 0 AND id NOT BETWEEN 500 AND 2000"
+    )
     ids = sorted((row.id for row in sparse.collect()), reverse=True)
     assert_same_rows(ordering.number_rows(sparse, [F.desc("id")]), enumerate(ids))
     as_they_lie = ordering.number_rows(sparse).collect()
@@ -51,10 +53,9 @@ def test_the_latest_row_wins_whole(spark):
     assert_same_rows(ordering.latest_rows(versions, ["key"], ["file", "line"]), rows[2:])
 
 
-def test_a_lookup_is_broadcast_only_up_to_its_size_limit(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_a_lookup_is_broadcast_only_up_to_its_size_limit(spark):
     facts, lookup = spark.range(100), spark.range(10)
-    small, large = (facts.join(broadcast_if_small(lookup, limit), "id") for limit in (10, 9))
+    small, large = (facts.join(broadcast_if_small(lookup, limit), "id") for limit in (1_000, 10))
     assert "BroadcastHashJoin" in final_plan(small)
     assert "Broadcast" not in final_plan(large)
     assert_same_rows(large, small.collect())

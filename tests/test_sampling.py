@@ -22,7 +22,7 @@ def classes(spark, falls: int, rises: int):
 )
 def test_the_commoner_class_gets_label_zero(spark, falls, rises, label_zero_class, share):
     labelled = index_label(classes(spark, falls, rises))
-    assert {row.mortality_class for row in labelled.where("label = 0").collect()} == {label_zero_class}
+    assert all(row.label == (row.mortality_class != label_zero_class) for row in labelled.collect())
     assert minority_share(labelled).first().share == share
 
 
@@ -85,5 +85,7 @@ def test_copies_of_a_county_year_share_a_fold_and_keyless_rows_spread(spark, odd
     assert len(units) == len({unit for unit, _ in units}) < len(rows)
     sizes = Counter(fold for _, fold in units)
     assert sorted(sizes) == list(range(10))
-    assert all(abs(size - len(units) / 10) <= 1.5 * math.sqrt(len(units)) for size in sizes.values())
+    assert all(
+        abs(size - len(units) / 10) <= 1.5 * math.sqrt(len(units)) for size in sizes.values()
+    )
     assert len({row.fold_no for row in rows if row.key_id is None}) > 3

@@ -92,6 +92,7 @@ def test_single_neighbours_can_be_attached_alone(spark):
 )
 def test_jobs_agree_when_some_series_count_as_long(spark, odd_dir, monkeypatch, job, sql):
     monkeypatch.setattr(series, "MAX_WINDOW_ROWS", 9)
+    monkeypatch.setattr(series, "MAX_UNCHECKED_ROWS", 100)
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
@@ -102,7 +103,9 @@ def test_a_hot_county_year_is_split_over_tasks(spark, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     year = F.when(F.col("id") == 0, 1989).when(F.col("id") == 1, 1991).otherwise(1990)
     rates = spark.range(0, 30_000, numPartitions=8).select(
-        F.when(F.col("id") >= 0, "ash").alias("county"), year.alias("year_id"), F.sqrt("id").alias("mx")
+        F.when(F.col("id") >= 0, "ash").alias("county"),
+        year.alias("year_id"),
+        F.sqrt("id").alias("mx"),
     )
     aligned = series.align_years(rates, ["county"])
     assert final_plan(aligned).count("skew=true") == 2
@@ -110,8 +113,8 @@ def test_a_hot_county_year_is_split_over_tasks(spark, configure):
 
 
 def test_counted_series_multiplies_numbers_instead_of_rows(spark):
-    rates = spark.range(300_000).select(
-        F.lit("ash").alias("county_key"), (1990 + F.col("id") % 3).alias("year_id"), F.lit(1.0).alias("mx")
+    rates = spark.range(300_000).selectExpr(
+        "'ash' AS county_key", "1990 + id % 3 AS year_id", "1D AS mx"
     )
     counted = series.counted_series(rates, ["county_key"])
     assert_same_rows(counted.select("key_id", "copies"), [("1991, ash", 100_000**3)])
@@ -141,9 +144,13 @@ def test_the_first_row_of_a_file_names_its_state_whatever_its_sex(spark):
         ("b.CSV", 1, None, "Both"),
         ("c.csv", 1, "South", "Both"),
     ]
-    delivered = small_frame(spark, rows, "source_file string, line_no long, location_name string, sex string")
+    delivered = small_frame(
+        spark, rows, "source_file string, line_no long, location_name string, sex string"
+    )
     counties = mortality.filter_sex(mortality.delivered_counties(delivered))
-    assert_same_rows(counties.select("line_no", "state"), [(9, "North Vale"), (7, "North Vale"), (1, None)])
+    assert_same_rows(
+        counties.select("line_no", "state"), [(9, "North Vale"), (7, "North Vale"), (1, None)]
+    )
     with_state = delivered.withColumn("state", F.lit("Given"))
     assert mortality.attach_file_state(with_state) is with_state
 

@@ -45,7 +45,9 @@ def test_a_folder_is_published_whole_and_once(spark, tmp_path):
         storage.publish(spark, target, stop_halfway)
     assert list(tmp_path.iterdir()) == []
 
-    storage.publish(spark, target, lambda folder: storage.write_text(spark, f"{folder}/note", "née"))
+    storage.publish(
+        spark, target, lambda folder: storage.write_text(spark, f"{folder}/note", "née")
+    )
     storage.publish(spark, target, stop_halfway)
     assert storage.read_text(spark, f"{target}/note") == "née"
 

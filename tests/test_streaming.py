@@ -56,7 +56,8 @@ def test_a_late_revision_corrects_two_labels(spark, tmp_path):
         return series | dict(source_file=file, line_no=year, year_id=year, mx=mx)
 
     data, out = tmp_path / "data", str(tmp_path / "out")
-    write_file(data, "mortality_rates", [rate("b.CSV", 1990 + no, mx) for no, mx in enumerate([2.0, 3.0, 2.0])])
+    published = [rate("b.CSV", 1990, 2.0), rate("b.CSV", 1991, 3.0), rate("b.CSV", 1992, 2.0)]
+    write_file(data, "mortality_rates", published)
     first = labels.stream_rise_labels(spark, str(data), out)
     assert_same_rows(first, [(1, 2, 1990, 2.0, 3.0, 1), (1, 2, 1991, 3.0, 2.0, 0)])
 
@@ -69,7 +70,8 @@ def test_invalid_air_rows_are_quarantined_with_a_reason(spark, odd_dir, tmp_path
     air.stream_air_ingest(spark, odd_dir, str(tmp_path))
     invalid = f"""
         SELECT line_no,
-               CASE WHEN key_id IS NULL OR NOT regexp_full_match(year_text, '[0-9]{{4}}') THEN 'no_key'
+               CASE WHEN key_id IS NULL OR NOT regexp_full_match(year_text, '[0-9]{{4}}')
+                    THEN 'no_key'
                     WHEN {" + ".join(MEASURES)} IS NULL THEN 'unreadable' END AS reason
         FROM {shared_sql.TYPED_AIR} WHERE reason IS NOT NULL"""
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
@@ -79,7 +81,9 @@ def test_invalid_air_rows_are_quarantined_with_a_reason(spark, odd_dir, tmp_path
 def test_every_air_row_is_either_scored_or_quarantined(spark, odd_dir, odd_tables, tmp_path):
     scored = air.stream_forest_scoring(spark, odd_dir, str(tmp_path)).select("line_no")
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no")
-    assert_same_rows(scored.union(quarantined), [(row["line_no"],) for row in odd_tables["air_quality"]])
+    assert_same_rows(
+        scored.union(quarantined), [(row["line_no"],) for row in odd_tables["air_quality"]]
+    )
 
 
 def test_nothing_is_scored_without_a_forest(spark, odd_tables, tmp_path):

@@ -39,7 +39,9 @@ def read_pairs(folder) -> list[list[str]]:
 def planted_lines(planted_rows) -> list[str]:
     columns = ("mortality_class", *FEATURES)
     rows = (row for row in planted_rows if row["cause_name"] == COPD)
-    return ["not a record", *(handover_line(**{name: row[name] for name in columns}) for row in rows)]
+    return [
+        "not a record", *(handover_line(**{name: row[name] for name in columns}) for row in rows)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,9 @@ def test_the_cross_validated_study_finds_the_deciding_feature(spark, lines_dir,
     assert [row.importance_rank for row in ranked] == list(range(1, 16))
     assert (top.feature, top.row_count, top.label_one_class) == (PLANTED[COPD], 2_000, 0)
     assert top.tp + top.fp + top.fn + top.tn == pytest.approx(400, abs=70)
-    assert top.hard_auc == pytest.approx((top.tp / (top.tp + top.fn) + top.tn / (top.tn + top.fp)) / 2)
+    assert top.hard_auc == pytest.approx(
+        (top.tp / (top.tp + top.fn) + top.tn / (top.tn + top.fp)) / 2
+    )
     assert top.auc > 0.8
 
     written = [(name, float(importance)) for name, importance in read_pairs(tmp_path / "ranking")]
@@ -63,7 +67,8 @@ def test_the_cross_validated_study_finds_the_deciding_feature(spark, lines_dir,
     fpr, tpr = np.array(read_pairs(tmp_path / "roc"), dtype=float).T
     assert (np.diff(fpr) >= 0).all() and np.trapezoid(tpr, fpr) == pytest.approx(top.auc)
     report = read_report(tmp_path / "report")
-    assert len(report) == 13 and float(report["fit_seconds"]) > 0 and float(report["auc"]) == top.auc
+    assert len(report) == 13 and float(report["fit_seconds"]) > 0
+    assert float(report["auc"]) == top.auc
     assert report["confusion"] == f"{top.tn} {top.fp} {top.fn} {top.tp}"
     assert report["parameters"] == "2 5 8 1 auto entropy"
 
@@ -83,7 +88,9 @@ def test_the_direct_fit_scores_exactly_the_held_out_rows(spark, lines_dir, tmp_p
 
 def test_held_out_rows_do_not_influence_the_fit(spark, planted_dir):
     rows = filter_cause(read_table(spark, planted_dir, "training_rows"), [COPD])
-    distorted = rows.withColumn("pm25_days", rows["pm25_days"] * (1 - 9 * is_held_out().cast("int")))
+    distorted = rows.withColumn(
+        "pm25_days", rows["pm25_days"] * (1 - 9 * is_held_out().cast("int"))
+    )
     original, other = (run_study(each, folds=None).forest for each in (rows, distorted))
     assert importance_values(other) == importance_values(original)
 
@@ -125,7 +132,9 @@ def test_causes_are_studied_alone_and_finished_ones_survive_a_restart(spark, sam
 
     first, finished = ranking.collect(), file_stamps(tmp_path / COPD)
     shutil.rmtree(tmp_path / "Asthma")
-    assert_same_rows(studies.study_ranking_by_cause(spark, sample_dir, str(tmp_path), causes), first)
+    assert_same_rows(
+        studies.study_ranking_by_cause(spark, sample_dir, str(tmp_path), causes), first
+    )
     assert file_stamps(tmp_path / COPD) == finished
     top = studies.top_feature_by_cause(spark, sample_dir, str(tmp_path), causes, k=2)
     assert_same_rows(top, [row for row in first if row.importance_rank <= 2])
@@ -141,14 +150,20 @@ def test_forecasts_are_about_rises_whichever_class_is_rarer(spark, tmp_path, ris
         place = dict(state="Vale", county=f"Place {no}", year_text=year)
         return place | dict.fromkeys(FEATURES, str(no)) | changes
 
-    rates, reports = [rate("Vale", 1980, 1.0)], [report(1, "2015", co_days="N/A"), report(1, "2015.0")]
+    rates = [rate("Vale", 1980, 1.0)]
+    reports = [report(1, "2015", co_days="N/A"), report(1, "2015.0")]
     for no in range(100):
         following = 2.0 if no >= rises_from else 0.5
-        rates += [rate(f"Place {no} County", 1980, 1.0), rate(f"Place {no} County", 1981, following)]
+        rates += [
+            rate(f"Place {no} County", 1980, 1.0), rate(f"Place {no} County", 1981, following)
+        ]
         reports.append(report(no, "1980"))
     reports += [report(0, "2014"), report(99, "2016", county="Unknown")]
     tables = {"mortality_rates": rates, "air_quality": reports}
-    numbered = {name: [row | {"line_no": no} for no, row in enumerate(rows)] for name, rows in tables.items()}
+    numbered = {
+        name: [row | {"line_no": no} for no, row in enumerate(rows)]
+        for name, rows in tables.items()
+    }
 
     data_dir, out = write_tables(tmp_path / "data", numbered), str(tmp_path / "out")
     clean, polluted = sorted(studies.forecast_unlabelled_years(spark, data_dir, out).collect())
@@ -161,10 +176,13 @@ def test_logged_fits_feed_the_jobs_on_saved_forests(spark, planted_dir, tmp_path
     log_dir = str(tmp_path)
     run_log.record_final_fits(spark, planted_dir, log_dir)
     runs = sorted(run_log.record_final_fits(spark, planted_dir, log_dir).collect())
-    assert [run[:3] for run in runs] == [(1, 1, COPD), (2, 1, "Stroke"), (3, 3, COPD), (4, 3, "Stroke")]
+    assert [(run.run_id, run.study_id) for run in runs] == [(1, 1), (2, 1), (3, 3), (4, 3)]
+    assert [run.cause_name for run in runs] == [COPD, "Stroke"] * 2
     assert all(run.auc > 0.8 and run.node_count > 8 for run in runs)
 
     leaders = saved_forests.leading_feature_across_runs(spark, log_dir)
     assert_same_rows(leaders.select("cause_name", "leading_feature"), PLANTED.items())
     areas = evaluation.evaluation_report(spark, log_dir).where("metric = 'auc'")
-    assert_same_rows(areas.select("run_id", "metric_value"), [(run.run_id, run.auc) for run in runs])
+    assert_same_rows(
+        areas.select("run_id", "metric_value"), [(run.run_id, run.auc) for run in runs]
+    )
