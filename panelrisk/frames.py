@@ -1,4 +1,4 @@
-"""Helpers for small tables, per-group statistics and concurrent Spark actions."""
+"""Helpers for small tables, unions and concurrent Spark actions."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -8,13 +8,9 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelrisk.storage import checkpoint
-
-MAX_BROADCAST_BYTES = 128 * 2**20
 CONCURRENT_ACTIONS = 10
 
 T = TypeVar("T")
@@ -30,29 +26,6 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a lookup table once, measure it, and mark it for broadcast if it proves small.
-
-    Joining a small one spares the large side its shuffle. A larger one is joined by shuffle, where
-    adaptive execution splits hot keys. Its length as JSON stands in for its size in memory.
-    """
-    lookup = checkpoint(df)
-    ((size,),) = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
-    return lookup.hint("broadcast" if (size or 0) <= max_bytes else "merge")
-
-
-def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of ``stats``, which has one row per ``by`` group, to that group's rows.
-
-    Unlike a window, this never gathers a group in one task. Without ``by`` the single row of
-    ``stats`` is added as constants.
-    """
-    if by:
-        return df.join(broadcast_if_small(stats), list(by))
-    row = stats.first()
-    return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in stats.schema})
-
-
 def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Union by column name, keeping duplicates; ``fill_missing`` makes absent columns null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, fill_missing), frames)

@@ -7,10 +7,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.frames import attach_stats
 from panelrisk.functions.columns import named
 from panelrisk.functions.stats import information_gain, pearson, spread, within_unit
 from panelrisk.operators.features import melt_features, name_features, per_feature, rank_features
+from panelrisk.operators.joins import attach_stats
 from panelrisk.operators.ordering import running_totals
 from panelrisk.operators.roc import auc_score
 from panelrisk.schemas import FEATURES

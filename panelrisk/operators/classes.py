@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.frames import attach_stats
 from panelrisk.functions.columns import named
+from panelrisk.operators.joins import attach_stats
 
 
 def class_balance(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import BOTH_SEXES, DELIVERY_SUFFIX
-from panelrisk.frames import attach_stats, stack
+from panelrisk.frames import stack
 from panelrisk.functions.columns import first_match
 from panelrisk.functions.keys import county_key, has_name, normalize_place
+from panelrisk.operators.joins import attach_stats
 
 # Later files, and later lines within a file, revise earlier ones.
 VERSION = ("source_file", "line_no")

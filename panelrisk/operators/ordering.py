@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.frames import attach_stats, broadcast_if_small
 from panelrisk.functions.columns import ColumnOrName
+from panelrisk.operators.joins import attach_stats, join_lookup
 from panelrisk.storage import materialize
 
 SLICE = "slice_no"
@@ -55,10 +55,9 @@ def running_totals(
 
     in_slice = Window.partitionBy(*by, SLICE).orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = (F.sum(a).over(so_far).alias(f"running_{a}") for a in amounts)
     return (
-        one_task_per_slice(sliced)
-        .select("*", cell, *(F.sum(a).over(so_far).alias(f"running_{a}") for a in amounts))
-        .join(broadcast_if_small(carried), "cell")
+        join_lookup(one_task_per_slice(sliced).select("*", cell, *sums), carried, ["cell"])
         .withColumns({f"running_{a}": F.expr(f"running_{a} + carried_{a}") for a in amounts})
         .drop("cell", SLICE, *(f"carried_{a}" for a in amounts))
     )

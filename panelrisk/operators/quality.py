@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import FIRST_YEAR, LAST_YEAR, SEXES
-from panelrisk.frames import broadcast_if_small, small_frame
+from panelrisk.frames import small_frame
 from panelrisk.functions.columns import all_of, as_rows, named, sum_of
 from panelrisk.functions.labels import rise_label
 from panelrisk.functions.numbers import is_integer, is_plain_decimal
 from panelrisk.operators.air import has_usable_key, is_header, parse_measures
+from panelrisk.operators.joins import join_lookup
 from panelrisk.operators.mortality import COUNTY_YEAR, VERSION, is_accepted, slice_years
 from panelrisk.schemas import BAND_DAYS, MEASURES, POLLUTANT_DAYS
 
@@ -137,7 +138,7 @@ def repeated_county_years(counties: DataFrame) -> DataFrame:
     # Distinct counts multiply the rows they shuffle, so they only get the repeated keys.
     repeated = counties.groupBy(*COUNTY_YEAR).count().where(F.col("count") > 1)
     return (
-        counties.join(broadcast_if_small(repeated), list(COUNTY_YEAR))
+        join_lookup(counties, repeated, COUNTY_YEAR)
         .groupBy(*COUNTY_YEAR)
         .agg(
             *named(

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import FOLDS, SEED, TEST_SHARE
-from panelrisk.frames import attach_stats, stack
+from panelrisk.frames import stack
 from panelrisk.functions.columns import ColumnOrName
 from panelrisk.functions.draws import poisson_count, uniform_draw
 from panelrisk.operators.classes import minority_share
+from panelrisk.operators.joins import attach_stats
 
 
 def is_held_out(key: str = "row_id", test_share: float = TEST_SHARE, seed: int = SEED) -> Column:

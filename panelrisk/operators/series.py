@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import FIRST_YEAR, LAST_YEAR
-from panelrisk.frames import broadcast_if_small
 from panelrisk.functions.keys import mortality_key
-from panelrisk.operators.mortality import slice_years
+from panelrisk.operators.joins import join_lookup, salted_join
+from panelrisk.operators.mortality import slice_years, union_years
 from panelrisk.storage import checkpoint
 
 SERIES_KEY = ("county_key", "cause_name", "source_file")
@@ -34,8 +34,7 @@ def attach_next_year(
 
     That row is looked up in ``neighbours``, by default ``df`` itself.
     """
-    offered = _offered(df if neighbours is None else neighbours, keys, year, values, "n")
-    return _join_year(df, offered, keys, F.col(year) + 1, "inner").drop("found")
+    return _attach(df, df if neighbours is None else neighbours, keys, year, values, 1, "n")
 
 
 def attach_previous_year(
@@ -43,17 +42,9 @@ def attach_previous_year(
     keys: Sequence[str],
     year: str = "year_id",
     values: Sequence[str] = ("mx",),
-    neighbours: DataFrame | None = None,
-    exempt: int | None = None,
 ) -> DataFrame:
-    """Join ``p_<value>`` from the row one year earlier; rows without one drop.
-
-    Rows of the year ``exempt`` look nothing up and stay, with nulls.
-    """
-    offered = _offered(df if neighbours is None else neighbours, keys, year, values, "p")
-    sought_year = F.when(~F.col(year).eqNullSafe(exempt), F.col(year) - 1)
-    joined = _join_year(df, offered, keys, sought_year, "left")
-    return joined.where(F.col("found") | (F.col(year) == exempt)).drop("found")
+    """Join ``p_<value>`` from the row one year earlier; rows without one drop."""
+    return _attach(df, df, keys, year, values, -1, "p")
 
 
 def align_years(
@@ -72,8 +63,8 @@ def align_years(
     needs no predecessor.
 
     The series are counted first. Short ones take one window, and so one shuffle. Long ones pass
-    through ``condense`` and take two joins, whose hot keys adaptive execution can split.
-    ``may_be_long`` limits the count to the series that the caller cannot vouch for.
+    through ``condense`` and take two salted joins. ``may_be_long`` limits the count to the series
+    that the caller cannot vouch for.
     """
     keys = list(keys)
     rows = slice_years(df, first, last + 1, year).dropna(subset=keys)
@@ -82,11 +73,12 @@ def align_years(
     if long_keys.isEmpty():
         return _align_by_window(rows, keys, year, values, first)
 
-    long_keys = broadcast_if_small(long_keys)
-    short = _align_by_window(rows.join(long_keys, keys, "left_anti"), keys, year, values, first)
-    long = condense(rows.join(long_keys, keys, "left_semi"))
-    with_next = attach_next_year(long, keys, year, values)
-    return short.unionByName(attach_previous_year(with_next, keys, year, values, long, first))
+    short = join_lookup(rows, long_keys, keys, "left_anti")
+    long = checkpoint(condense(join_lookup(rows, long_keys, keys, "left_semi")))
+    later_years = attach_previous_year(long, keys, year, values)
+    with_previous = checkpoint(union_years([slice_years(long, first, first, year), later_years]))
+    joined = attach_next_year(with_previous, keys, year, values, neighbours=long)
+    return _align_by_window(short, keys, year, values, first).unionByName(joined)
 
 
 def mortality_series(
@@ -156,15 +148,15 @@ def _align_by_window(
     )
 
 
-def _offered(
-    df: DataFrame, keys: Sequence[str], year: str, values: Sequence[str], prefix: str
+def _attach(
+    df: DataFrame,
+    neighbours: DataFrame,
+    keys: Sequence[str],
+    year: str,
+    values: Sequence[str],
+    offset: int,
+    prefix: str,
 ) -> DataFrame:
     renamed = (F.col(value).alias(f"{prefix}_{value}") for value in values)
-    return df.select(*keys, F.col(year).alias("sought_year"), F.lit(True).alias("found"), *renamed)
-
-
-def _join_year(
-    df: DataFrame, offered: DataFrame, keys: Sequence[str], sought_year: Column, how: str
-) -> DataFrame:
-    seeking = df.withColumn("sought_year", sought_year)
-    return seeking.join(offered, [*keys, "sought_year"], how).drop("sought_year")
+    offered = neighbours.select(*keys, (F.col(year) - offset).alias(year), *renamed)
+    return salted_join(df, offered, [*keys, year])

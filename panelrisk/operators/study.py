@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from panelrisk.defaults import FOLDS, SEED
-from panelrisk.frames import attach_stats
 from panelrisk.operators.classes import class_balance, index_label
 from panelrisk.operators.features import rank_features
 from panelrisk.operators.forest import (
@@ -18,6 +17,7 @@ from panelrisk.operators.forest import (
     predict,
     train_forest,
 )
+from panelrisk.operators.joins import attach_stats
 from panelrisk.operators.metrics import with_overall_rates
 from panelrisk.operators.report import evaluation_report
 from panelrisk.operators.roc import roc_curve, score_summary

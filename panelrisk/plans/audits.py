@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import BOTH_SEXES, COPD
-from panelrisk.frames import attach_stats
 from panelrisk.functions.columns import as_rows, named
 from panelrisk.functions.keys import air_county_key, has_name, mortality_key
 from panelrisk.operators import quality
 from panelrisk.operators.air import drop_repeated_headers, is_readable, key_air
+from panelrisk.operators.joins import attach_stats
 from panelrisk.operators.mortality import (
     attach_file_state,
     county_rows,

@@ -10,6 +10,7 @@ from panelrisk.functions.outcomes import metric
 from panelrisk.operators import metrics, report, roc, sketches
 from panelrisk.operators.bootstrap import auc_interval
 from panelrisk.operators.forest import ForestParams
+from panelrisk.operators.joins import join_lookup
 from panelrisk.sources.tables import read_table
 from panelrisk.sources.text_files import sink_report, sink_roc
 from panelrisk.storage import materialize, output_folder
@@ -83,9 +84,8 @@ def model_quality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_grid_point_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each logged study's grid point with the best mean fold area, and list its parameters."""
     folds = read_table(spark, data_dir, "model_runs").dropna(subset=["grid_point", "fold_no"])
-    scored = _scored(spark, data_dir).join(folds, "run_id", "left_semi")
     points = (
-        roc.auc_score(scored, BY_RUN)
+        roc.auc_score(_scored_by(folds, data_dir), BY_RUN)
         .where(F.isnotnull("auc"))
         .join(folds, "run_id")
         .groupBy("study_id", "grid_point")
@@ -107,8 +107,8 @@ def best_grid_point_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ROC area of everything ever scored for each cause, without sorting it."""
-    causes = read_table(spark, data_dir, "model_runs").select("run_id", "cause_name")
-    return sketches.approx_auc(_scored(spark, data_dir).join(causes, "run_id"), ["cause_name"])
+    runs = read_table(spark, data_dir, "model_runs")
+    return sketches.approx_auc(_scored_by(runs, data_dir), ["cause_name"])
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +131,10 @@ def _final_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_by_final_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    causes = _final_fits(spark, data_dir).select("run_id", "cause_name")
-    return _scored(spark, data_dir).join(causes, "run_id")
+    return _scored_by(_final_fits(spark, data_dir), data_dir)
+
+
+def _scored_by(runs: DataFrame, data_dir: str) -> DataFrame:
+    """The labelled rows that the given runs scored, with their cause."""
+    causes = runs.select("run_id", "cause_name")
+    return join_lookup(_scored(runs.sparkSession, data_dir), causes, BY_RUN)

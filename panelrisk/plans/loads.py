@@ -100,7 +100,7 @@ def load_counties(mortality: DataFrame, out_dir: str, files_per_load: int = 10_0
     def write(folder: str, files: list[str]) -> None:
         batch = small_frame(spark, zip(files), "source_file string")
         rows = accepted.where(F.col("source_file").between(files[0], files[-1]))
-        counties = filter_sex(delivered_counties(rows.join(batch, "source_file", "left_semi")))
+        counties = filter_sex(delivered_counties(rows.join(F.broadcast(batch), "source_file")))
         screened = counties.withColumns(
             {"county_key": county_key("state", "location_name"), "reason": county_fault()}
         )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.frames import broadcast_if_small
 from panelrisk.functions.labels import predicted_label
 from panelrisk.operators import splits, trees
 from panelrisk.operators.features import complete_rows
+from panelrisk.operators.joins import join_lookup
 from panelrisk.sources.tables import read_table
 from panelrisk.sources.text_files import sink_feature_ranking
-from panelrisk.storage import materialize, output_folder
+from panelrisk.storage import checkpoint, materialize, output_folder
 
 
 def saved_forest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,10 @@ def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete county-year with the newest saved forest of its cause."""
     nodes = read_table(spark, data_dir, "forest_nodes")
     runs = read_table(spark, data_dir, "model_runs")
-    newest = broadcast_if_small(trees.newest_forests(runs, nodes))
-    scorer = trees.TreeScorer(nodes.join(newest, "run_id", "left_semi"))
-    rows = complete_rows(read_table(spark, data_dir, "training_rows")).join(newest, "cause_name")
-    scored = scorer.score(rows, keep=["row_id", "cause_name"])
+    newest = checkpoint(trees.newest_forests(runs, nodes))
+    scorer = trees.TreeScorer(join_lookup(nodes, newest, ["run_id"], "left_semi"))
+    rows = complete_rows(read_table(spark, data_dir, "training_rows"))
+    scored = scorer.score(join_lookup(rows, newest, ["cause_name"]), keep=["row_id", "cause_name"])
     return scored.withColumn("prediction", predicted_label(F.round("score", 9)))
 
 
@@ -47,16 +47,16 @@ def saved_forest_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_threshold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which pollution levels the saved forests of each cause split."""
-    nodes = read_table(spark, data_dir, "forest_nodes").join(_run_causes(spark, data_dir), "run_id")
+    nodes = _with_causes(read_table(spark, data_dir, "forest_nodes"), data_dir)
     return splits.threshold_summary(nodes, "cause_name")
 
 
 def leading_feature_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each cause's most important feature over all its saved forests, and the runner-up."""
     importances = splits.forest_importances(read_table(spark, data_dir, "forest_nodes"))
-    with_causes = importances.join(_run_causes(spark, data_dir), "run_id")
-    return splits.leading_features(with_causes, "cause_name")
+    return splits.leading_features(_with_causes(importances, data_dir), "cause_name")
 
 
-def _run_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_runs").select("run_id", "cause_name")
+def _with_causes(df: DataFrame, data_dir: str) -> DataFrame:
+    causes = read_table(df.sparkSession, data_dir, "model_runs").select("run_id", "cause_name")
+    return join_lookup(df, causes, ["run_id"])

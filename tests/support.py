@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelrisk.schemas import TABLES
@@ -74,6 +75,12 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of a query's rows that its busiest last task produces."""
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float | None:
     """The ROC area by its definition: compare every label 1 row with every label 0 row."""
     scores, labels = np.array(list(scores)), np.array(list(labels))

@@ -3,9 +3,9 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from panelrisk.frames import attach_stats, broadcast_if_small, concurrently, small_frame
+from panelrisk.frames import concurrently, small_frame
 from panelrisk.operators import ordering
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows
 
 
 def test_running_totals_cross_slices_in_every_group(spark, many_slices):
@@ -53,21 +53,6 @@ def test_the_latest_row_wins_whole(spark):
     assert_same_rows(ordering.latest_rows(versions, ["key"], ["file", "line"]), rows[2:])
 
 
-def test_a_lookup_is_broadcast_only_up_to_its_size_limit(spark):
-    facts, lookup = spark.range(100), spark.range(10)
-    small, large = (facts.join(broadcast_if_small(lookup, limit), "id") for limit in (1_000, 10))
-    assert "BroadcastHashJoin" in final_plan(small)
-    assert "Broadcast" not in final_plan(large)
-    assert_same_rows(large, small.collect())
-
-
-def test_overall_statistics_are_attached_without_a_join(spark):
-    rows = spark.range(4)
-    attached = attach_stats(rows, rows.agg(F.sum("id").alias("total")))
-    assert "Join" not in final_plan(attached)
-    assert {row.total for row in attached.collect()} == {6}
-
-
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")

@@ -6,11 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelrisk.frames import small_frame
-from panelrisk.operators import mortality, series
+from panelrisk.operators import joins, mortality, series
 from panelrisk.operators.panel import build_panel, label_rises
 from panelrisk.plans import audits, audits_sql, exploration, exploration_sql, loads, loads_sql
 from panelrisk.sources.tables import read_air, read_mortality
-from tests.support import assert_matches_sql, assert_same_rows, final_plan
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, largest_task_share
 
 RATES = "county string, year_id int, mx double"
 
@@ -96,20 +96,15 @@ def test_jobs_agree_when_some_series_count_as_long(spark, odd_dir, monkeypatch,
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_a_hot_county_year_is_split_over_tasks(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    year = F.when(F.col("id") == 0, 1989).when(F.col("id") == 1, 1991).otherwise(1990)
-    rates = spark.range(0, 30_000, numPartitions=8).select(
-        F.when(F.col("id") >= 0, "ash").alias("county"),
-        year.alias("year_id"),
-        F.sqrt("id").alias("mx"),
+def test_a_hot_year_is_spread_over_tasks_in_each_of_its_roles(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    rates = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "'ash' AS county", "if(id < 5, 1988 + id, 1990) AS year_id", "sqrt(id) AS mx"
     )
     aligned = series.align_years(rates, ["county"])
-    assert final_plan(aligned).count("skew=true") == 2
-    assert aligned.count() == 29_998
+    for year in (1989, 1990, 1991):
+        of_year = aligned.where(F.col("year_id") == year)
+        assert of_year.count() == 29_996 and largest_task_share(of_year) < 0.25
 
 
 def test_counted_series_multiplies_numbers_instead_of_rows(spark):
