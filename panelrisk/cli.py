@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from panelrisk.defaults import COPD, FOLDS
 from panelrisk.operators.forest import LARGE_FOREST, SMALL_FOREST
+from panelrisk.operators.tuning import param_grid
 from panelrisk.plans import (
     audits,
     evaluation,
@@ -21,6 +23,7 @@ from panelrisk.plans import (
     studies,
 )
 from panelrisk.session import build_session
+from panelrisk.sources.csv_files import scan_csv
 from panelrisk.streaming import air, labels, monitors
 
 JOB_MODULES = (
@@ -76,7 +79,7 @@ def _analyse(args: argparse.Namespace) -> None:
         args.roc_dir,
         args.report_dir,
         lines_dir=args.lines_dir,
-        grid=[LARGE_FOREST if args.direct else SMALL_FOREST],
+        grid=[LARGE_FOREST] if args.direct else param_grid(SMALL_FOREST, **args.grid),
         folds=None if args.direct else args.folds,
         curve_steps=args.curve_steps,
     )
@@ -85,9 +88,10 @@ def _analyse(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables."""
     job = jobs()[args.job]
-    options = {"out_dir": args.out_dir} if args.out_dir else {}
-    if options and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} writes no files of its own; use --save to keep its result")
+    options = args.options | ({"out_dir": args.out_dir} if args.out_dir else {})
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := [name for name in options if name not in accepted]:
+        raise SystemExit(f"{args.job} does not take {unknown}; its options are {accepted}")
     result = job(build_session(), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -95,6 +99,13 @@ def _run(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _show(args: argparse.Namespace) -> None:
+    """Print the inferred column types and the first rows of a CSV file or folder."""
+    table = scan_csv(build_session(), args.path)
+    table.printSchema()
+    table.show()
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in jobs().items():
@@ -124,14 +135,18 @@ def _parser() -> argparse.ArgumentParser:
         analyse.add_argument(output, help="new output folder")
     analyse.add_argument("--lines-dir", help="new folder for the valid and the rejected lines")
     analyse.add_argument("--folds", type=int, default=FOLDS, help="default: %(default)s")
-    analyse.add_argument("--direct", action="store_true", help="one large forest and no folds")
+    fit = analyse.add_mutually_exclusive_group()
+    fit.add_argument("--grid", type=json.loads, default={}, help='like {"max_bins": [2, 32]}')
+    fit.add_argument("--direct", action="store_true", help="one large forest and no folds")
     analyse.add_argument("--curve-steps", type=int, help="add a learning curve of this many fits")
 
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name listed by 'jobs'")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--out-dir", help="folder for the job's own files and tables")
+    run.add_argument("--options", type=json.loads, default={}, help='like {"causes": ["Asthma"]}')
     run.add_argument("--save", help="write the result here as Parquet instead of showing it")
 
+    command("show", _show).add_argument("path", help="CSV file or folder, with a header")
     command("jobs", _jobs)
     return parser

@@ -83,9 +83,9 @@ class Search:
     forest: Forest
 
 
-def param_grid(**choices: Sequence) -> list[ForestParams]:
-    """Every combination of the given ``ForestParams`` fields; the others keep their defaults."""
-    return [ForestParams(**dict(zip(choices, values))) for values in product(*choices.values())]
+def param_grid(base: ForestParams = SMALL_FOREST, **choices: Sequence) -> list[ForestParams]:
+    """Every combination of the given ``ForestParams`` fields; the others are those of ``base``."""
+    return [replace(base, **dict(zip(choices, values))) for values in product(*choices.values())]
 
 
 def roc_areas(scored: Sequence[DataFrame]) -> list[Area]:

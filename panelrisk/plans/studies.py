@@ -90,9 +90,12 @@ def analyse(
 
     Valid and rejected lines are stored in ``lines_dir``. See ``run_study`` for the other options.
     """
+    folders = StudyFolders(ranking_dir, roc_dir, report_dir)
+    if taken := [folder for folder in folders if exists(spark, folder)]:
+        raise FileExistsError(f"Output folders must be new, but these exist: {taken}")
     rows = scan_training_table(spark, handover_path, output_folder(spark, lines_dir, "lines"))
     study = run_study(rows, "line_no", grid, folds, curve_steps)
-    sink_study(study, StudyFolders(ranking_dir, roc_dir, report_dir))
+    sink_study(study, folders)
     return study
 
 

@@ -29,6 +29,9 @@ WRITE_OPTIONS = dict(
     ignoreTrailingWhiteSpace=False,
 )
 
+# Exports may hold quoted line breaks, so each file is read back by one task and must stay modest.
+ROWS_PER_FILE = 1_000_000
+
 # More distinct headers than this mean that the files have none.
 MAX_LAYOUTS = 200
 
@@ -128,7 +131,7 @@ def sink_csv(df: DataFrame, path: str, index_by: Sequence[ColumnOrName] | None =
     there are none. ``None`` leaves it out.
     """
     rows = df if index_by is None else number_rows(df, index_by, ROW_INDEX)
-    rows.write.options(**WRITE_OPTIONS).csv(path)
+    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def scan_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -30,6 +30,24 @@ def test_a_job_writes_to_the_folder_it_is_given(spark, odd_dir, tmp_path, capsys
     assert assert_matches_sql(quarantine, odd_dir, incomplete) > 0
 
 
-def test_an_output_folder_is_refused_where_it_would_be_ignored(odd_dir):
-    with pytest.raises(SystemExit, match="--save"):
+def test_options_reach_the_job(spark, odd_dir, tmp_path):
+    options, result = '{"causes": ["Asthma"], "last": 1980}', str(tmp_path / "result")
+    cli.main(["run", "five_cause_panel_table", odd_dir, "--options", options, "--save", result])
+    built = spark.read.parquet(result).select("cause_name", "year_id").distinct()
+    assert built.collect() == [("Asthma", 1980)]
+
+
+def test_an_option_is_refused_where_it_would_be_ignored(odd_dir):
+    with pytest.raises(SystemExit, match="does not take .'out_dir'."):
         cli.main(["run", "state_file_manifest", odd_dir, "--out-dir", "unused"])
+
+
+def test_an_analysis_refuses_a_used_output_folder_before_it_starts(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        cli.main(["analyse", "unread.csv", str(tmp_path / "a"), str(tmp_path / "b"), str(tmp_path)])
+
+
+def test_a_csv_file_can_be_inspected(spark, tmp_path, capsys):
+    (tmp_path / "air.csv").write_text("County,Days PM2.5\nAsh,3\n")
+    cli.main(["show", str(tmp_path / "air.csv")])
+    assert "pm25_days: integer" in capsys.readouterr().out
