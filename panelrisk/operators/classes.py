@@ -53,9 +53,3 @@ def minority_share(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.try_divide("label_one_rows", "row_count").alias("share"),
         F.try_divide("label_one_rows", "label_zero_rows").alias("parity"),
     )
-
-
-def two_class_causes(rows: DataFrame, min_class_rows: int = 1) -> list[str]:
-    """The causes with enough rows of both classes for a fit: one name per model to be fitted."""
-    mixed = class_balance(rows, ["cause_name"]).where(F.col("label_one_rows") >= min_class_rows)
-    return sorted(row.cause_name for row in mixed.select("cause_name").collect())

@@ -129,7 +129,8 @@ def _in_file_with_large_place(counties: DataFrame) -> Column | bool:
 def _align_by_window(
     df: DataFrame, keys: Sequence[str], year: str, values: Sequence[str], first: int
 ) -> DataFrame:
-    series = Window.partitionBy(*keys).orderBy(year)
+    # Keys share long prefixes. With their hash in front, the sort mostly compares numbers.
+    series = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(year)
     of_year = F.collect_list(F.struct(*values))
     neighbours = {
         "following": of_year.over(series.rangeBetween(1, 1)),

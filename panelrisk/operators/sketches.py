@@ -1,20 +1,23 @@
-"""Estimates from mergeable sketches: one pass, and only sketches are shuffled."""
+"""Estimates from mergeable sketches: one pass, and only sketches are shuffled.
+
+Quantiles come from KLL sketches, which compact at random: reruns differ within the stated error.
+"""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.functions.columns import ColumnOrName, named
-from panelrisk.operators.features import per_feature
+from panelrisk.functions.columns import ColumnOrName, as_rows
+from panelrisk.functions.numbers import nan_to_null
 from panelrisk.operators.roc import pool_score_ranges, pooled_area, score_tallies, tied_wins
 from panelrisk.schemas import FEATURES
 
-# A quantile's rank is off by at most the row count divided by this.
-SKETCH_ACCURACY = 2_000
+# A sketch is exact up to this many values. Beyond, ranks are within 0.07% with 99% confidence.
+SKETCH_SIZE = 4_096
 
 # Each label's scores are represented by this many evenly spaced quantiles. With the sketch's own
-# error, that moves a ROC curve by at most 0.0015 along each axis and its area by at most 0.003.
+# error, that moves a ROC curve by under 0.002 along each axis and its area by under 0.004.
 SCORE_QUANTILES = 500
 
 
@@ -23,11 +26,16 @@ def split_candidates(
 ) -> DataFrame:
     """The ``bins - 1`` approximate quantiles that cut each feature into equally filled bins."""
     shares = [cut / bins for cut in range(1, bins)]
-    statistics = named(cuts=_quantiles("value", shares), value_count=F.count("value"))
-    cuts = F.posexplode("cuts").alias("cut_no", "cut_value")
+    # Sketching the columns side by side keeps the groups few enough to aggregate without a sort.
+    values = {name: nan_to_null(name) for name in columns}
+    sketches = (
+        dict(feature=F.lit(name), cuts=_quantiles(value, shares), value_count=F.count(value))
+        for name, value in values.items()
+    )
     return (
-        per_feature(df, statistics, columns, by)
-        .select(*by, "feature", cuts, "value_count")
+        df.groupBy(*by)
+        .agg(as_rows(sketches))
+        .select(*by, "feature", F.posexplode("cuts").alias("cut_no", "cut_value"), "value_count")
         .withColumn("cut_no", F.col("cut_no") + 1)
     )
 
@@ -83,4 +91,5 @@ def _sketched_tallies(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _quantiles(value: ColumnOrName, shares: Iterable[float]) -> Column:
     literal = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
-    return F.percentile_approx(value, literal, SKETCH_ACCURACY)
+    sketch = F.kll_sketch_agg_double(value, SKETCH_SIZE)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, literal))

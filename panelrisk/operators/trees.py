@@ -67,11 +67,11 @@ class TreeScorer:
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which must identify a row, its ``run_id`` and the mean vote."""
-        salt = F.pmod(F.hash(*keep), F.lit(self._salts))
         # With the row in one struct, every level uses all its input columns. Spark then compiles
         # each level as a method of its own, small enough for the JIT however deep the trees are.
         row = F.struct(*keep, "run_id", F.array(*FEATURES).alias("values"))
-        starts = rows.select("run_id", *named(salt=salt, row=row, at=F.lit(0)))
+        salt = F.pmod(F.hash("row"), F.lit(self._salts))
+        starts = rows.select("run_id", *named(row=row, at=F.lit(0))).withColumn("salt", salt)
         walkers = starts.join(self._trees, ["run_id", "salt"])
 
         node = _node(F.col("at"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import COPD, SEED
 from panelrisk.frames import concurrently, small_frame, stack
 from panelrisk.operators import tuning
-from panelrisk.operators.classes import class_counts, index_label, two_class_causes
+from panelrisk.operators.causes import split_by_cause, two_class_causes
+from panelrisk.operators.classes import class_counts, index_label
 from panelrisk.operators.features import complete_rows, rank_features
 from panelrisk.operators.forest import (
     SMALL_FOREST,
@@ -29,7 +30,7 @@ from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, STRING, schema_of
 from panelrisk.sources.models import forest_nodes
 from panelrisk.sources.tables import read_table
 from panelrisk.sources.text_files import sink_report
-from panelrisk.storage import output_folder
+from panelrisk.storage import materialize, output_folder
 
 # Simpler forests come first, since the first point wins a tie.
 GRID = (SMALL_FOREST, ForestParams(max_bins=32, max_depth=10))
@@ -152,16 +153,16 @@ def later_years_holdout(
     spark: SparkSession, data_dir: str, last_train_year: int = 2006
 ) -> DataFrame:
     """Fit each cause's forest on the early years and score the later ones."""
-    rows = _complete_rows(spark, data_dir).drop("key_id", "state")
+    rows = _complete_rows(spark, data_dir)
     is_early = F.col("year_id") <= last_train_year
 
-    def score_later_years(cause: str) -> DataFrame:
-        of_cause = filter_cause(rows, [cause])
+    def score_later_years(of_cause: DataFrame) -> DataFrame:
         labelled = index_label(of_cause, counted=of_cause.where(is_early))
         forest = train_forest(rebalance(labelled.where(is_early)))
         return predict(forest, labelled.where(~is_early)).select(*LATER_SCORES.names)
 
-    fits = (partial(score_later_years, cause) for cause in two_class_causes(rows.where(is_early)))
+    by_cause = split_by_cause(rows, two_class_causes(rows.where(is_early)))
+    fits = (partial(score_later_years, of_cause) for of_cause in by_cause.values())
     return stack([small_frame(spark, [], LATER_SCORES), *concurrently(spark, fits)])
 
 
@@ -175,8 +176,8 @@ def backward_feature_elimination(
     """
     rows = _complete_rows(spark, data_dir)
 
-    def eliminate(cause: str) -> list[tuple]:
-        train, test = train_test_split(labelled_rows(filter_cause(rows, [cause])))
+    def eliminate(cause: str, of_cause: DataFrame) -> list[tuple]:
+        train, test = train_test_split(labelled_rows(of_cause))
         steps = tuning.eliminate_features(rebalance(train), test, tolerance)
         selected = max(no for no, step in enumerate(steps) if step.acceptable)
         return [
@@ -184,7 +185,8 @@ def backward_feature_elimination(
             for no, (columns, auc, weakest, _) in enumerate(steps)
         ]
 
-    searches = concurrently(spark, (partial(eliminate, cause) for cause in two_class_causes(rows)))
+    by_cause = split_by_cause(rows, two_class_causes(rows))
+    searches = concurrently(spark, (partial(eliminate, *item) for item in by_cause.items()))
     return small_frame(
         spark,
         (row for search in searches for row in search),
@@ -194,8 +196,8 @@ def backward_feature_elimination(
 
 
 def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_rows(read_table(spark, data_dir, "training_rows"))
+    return complete_rows(read_table(spark, data_dir, "training_rows")).drop("key_id", "state")
 
 
 def _study_rows(spark: SparkSession, data_dir: str, cause: str) -> DataFrame:
-    return labelled_rows(filter_cause(_complete_rows(spark, data_dir), [cause]))
+    return labelled_rows(materialize(filter_cause(_complete_rows(spark, data_dir), [cause])))

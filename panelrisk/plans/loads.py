@@ -240,7 +240,8 @@ def extend_panel(counties: DataFrame, air: DataFrame, path: str, through_year: i
     stored_through = max(earlier, default=FIRST_YEAR - 1)
     if stored_through < through_year:
         series = mortality_series(counties, max(stored_through, FIRST_YEAR), through_year)
-        panel = join_air_mortality(key_air(air), series.where(F.col("year_id") > stored_through))
+        new_air = key_air(air.where(F.col("year_text") > str(stored_through)))
+        panel = join_air_mortality(new_air, series.where(F.col("year_id") > stored_through))
         rows = panel.select(*CAUSE_PANEL.names, F.lit(len(earlier) + 1).alias("load_no"))
         publish(spark, f"{path}/through_year={through_year}", rows.write.parquet)
     return spark.read.parquet(path).drop("through_year")

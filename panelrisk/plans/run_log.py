@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.frames import concurrently, small_frame
-from panelrisk.operators.classes import index_label, two_class_causes
+from panelrisk.operators.causes import split_by_cause, two_class_causes
+from panelrisk.operators.classes import index_label
 from panelrisk.operators.features import complete_rows
 from panelrisk.operators.forest import SMALL_FOREST, ForestParams, predict, train_forest
 from panelrisk.operators.metrics import with_predictions
-from panelrisk.operators.mortality import filter_cause
 from panelrisk.operators.roc import auc_score
 from panelrisk.operators.sampling import rebalance, train_test_split
 from panelrisk.schemas import TABLES
@@ -43,9 +43,10 @@ def record_final_fits(
         make_folder(spark, path)
     study_id = 1 + max(folder_numbers(spark, paths[LOG_TABLES[0]], _RUN), default=0)
     rows = complete_rows(read_table(spark, data_dir, "training_rows"))
+    by_cause = split_by_cause(rows, two_class_causes(rows))
 
     def record(run_id: int, cause: str) -> None:
-        train, test = train_test_split(index_label(filter_cause(rows, [cause])))
+        train, test = train_test_split(index_label(by_cause[cause]))
         started_at = datetime.now(timezone.utc)
         forest = train_forest(rebalance(train), params)
         finished_at = datetime.now(timezone.utc)
@@ -60,7 +61,7 @@ def record_final_fits(
             columns = [column for column in TABLES[name].names if column != "run_id"]
             publish(spark, f"{paths[name]}/{_RUN}{run_id}", tables[name][columns].write.parquet)
 
-    runs = enumerate(two_class_causes(rows), start=study_id)
+    runs = enumerate(by_cause, start=study_id)
     concurrently(spark, (partial(record, *run) for run in runs))
     return _logged_runs(spark, out)
 

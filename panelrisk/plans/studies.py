@@ -11,7 +11,8 @@ from panelrisk.defaults import CAUSES, COPD, FOLDS, LAST_YEAR
 from panelrisk.frames import concurrently, small_frame
 from panelrisk.functions.labels import predicted_label
 from panelrisk.operators.air import is_readable, typed_air
-from panelrisk.operators.classes import class_balance, two_class_causes
+from panelrisk.operators.causes import split_by_cause
+from panelrisk.operators.classes import class_balance
 from panelrisk.operators.features import complete_rows
 from panelrisk.operators.forest import (
     LARGE_FOREST,
@@ -33,7 +34,7 @@ from panelrisk.sources.text_files import (
     sink_feature_ranking,
     sink_study,
 )
-from panelrisk.storage import exists, materialize, output_folder, publish, store
+from panelrisk.storage import exists, output_folder, publish, store
 
 # A cause needs this many rows of each class to be studied.
 MIN_CLASS_ROWS = 10
@@ -149,20 +150,20 @@ def study_ranking_by_cause(
     folders = {cause: f"{out}/{quote(cause, safe=' ,')}" for cause in causes}
 
     def write(cause: str, rows: DataFrame, folder: str) -> None:
-        study = run_study(rows.where(F.col("cause_name") == cause), folds=None)
+        study = run_study(rows, folds=None)
         sink_study(study, StudyFolders.under(folder))
         ranking = study.ranking_with_summary().withColumn("cause_name", F.lit(cause))
         ranking.select(*CAUSE_RANKING.names).write.parquet(f"{folder}/importances")
         leader = ranking.where(F.col("importance_rank") == 1)
         sink_feature_ranking(leader, f"{folder}/leading_feature")
 
+    def study_cause(cause: str, rows: DataFrame) -> None:
+        if class_balance(rows).first().label_one_rows >= MIN_CLASS_ROWS:
+            publish(spark, folders[cause], partial(write, cause, rows))
+
     if pending := [cause for cause, folder in folders.items() if not exists(spark, folder)]:
-        rows = _complete_panel(spark, data_dir, pending)
-        studies = (
-            partial(publish, spark, folders[cause], partial(write, cause, rows))
-            for cause in two_class_causes(rows, MIN_CLASS_ROWS)
-        )
-        concurrently(spark, studies)
+        panels = _complete_panels(spark, data_dir, pending)
+        concurrently(spark, (partial(study_cause, *item) for item in panels.items()))
 
     finished = [f"{folder}/importances" for folder in folders.values() if exists(spark, folder)]
     if not finished:
@@ -187,7 +188,7 @@ def forecast_unlabelled_years(
 ) -> DataFrame:
     """Predict from air data alone where COPD mortality rises after the last labelled year."""
     out = output_folder(spark, out_dir, "forecast")
-    rows = _complete_panel(spark, data_dir, [COPD])
+    rows = _complete_panels(spark, data_dir, [COPD])[COPD]
     balance = class_balance(rows).first()
     forest = train_forest(rebalance(labelled_rows(rows)))
     save_forest(spark, CodedForest(forest, balance.label_zero_class), f"{out}/model")
@@ -209,7 +210,9 @@ def forecast(coded: CodedForest, air: DataFrame) -> DataFrame:
     )
 
 
-def _complete_panel(spark: SparkSession, data_dir: str, causes: Sequence[str]) -> DataFrame:
+def _complete_panels(
+    spark: SparkSession, data_dir: str, causes: Sequence[str]
+) -> dict[str, DataFrame]:
     panel = build_panel(read_mortality(spark, data_dir), read_air(spark, data_dir), causes)
     columns = ("cause_name", "row_id", "mortality_class", *FEATURES)
-    return materialize(complete_rows(panel).select(*columns))
+    return split_by_cause(complete_rows(panel).select(*columns), causes)

@@ -42,13 +42,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and read it from there.
 
     The result survives lost executors, fixes non-deterministic columns, prunes columns for each
     consumer and shows the planner its true size.
     """
-    return store(df, f"{scratch_folder(df.sparkSession)}/rows")
+    return store(df, f"{scratch_folder(df.sparkSession)}/rows", partition_by)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the rows read back from it."""
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
