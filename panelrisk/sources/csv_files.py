@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from panelrisk.defaults import DELIVERY_SUFFIX
 from panelrisk.functions.columns import ColumnOrName
@@ -61,10 +61,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     options = dict(QUOTING, header=True, enforceSchema=False, inferSchema=schema is None)
     table = rename_columns(spark.read.options(**options).csv(path))
-    if schema is None:
-        return table
-    typed = {field.name: _literal_column(field.name).try_cast(field.dataType) for field in schema}
-    return select_columns(table, schema.names).withColumns(typed)
+    return table if schema is None else _with_types(select_columns(table, schema.names), schema)
 
 
 def scan_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
@@ -83,8 +80,8 @@ def scan_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     return number_blocks(lines, split, "line_no").drop("file_block_start")
 
 
-def csv_fields(line: str, layout: str) -> Column:
-    """A generator of a line's fields, and of ``misshapen``: null if they fit ``layout``.
+def csv_fields(line: str, names: Sequence[str]) -> Column:
+    """A generator of a line's fields as text, and of ``misshapen``: null if there is one per name.
 
     As a generator the line is parsed once, and not again for each filter on one of its fields.
     """
@@ -93,7 +90,8 @@ def csv_fields(line: str, layout: str) -> Column:
     # The parser fails the job on a line of too many fields, so it gets one of too few instead.
     text = F.when(overflows, '""').otherwise(F.col(line))
     options = QUOTING | {"columnNameOfCorruptRecord": "misshapen"}
-    return F.inline(F.array(F.from_csv(text, f"{layout}, misshapen string", options)))
+    layout = ", ".join(f"`{name}` string" for name in (*names, "misshapen"))
+    return F.inline(F.array(F.from_csv(text, layout, options)))
 
 
 def scan_csv_glob(
@@ -116,12 +114,13 @@ def scan_csv_glob(
 
     records = lines.where((F.col("line_no") > 0) & (F.col("line_text") != ""))
     with_headers = join_lookup(records, headers, ["source_file"])
-    return union_states(
+    texts = union_states(
         with_headers.where(F.col("header") == header)
         .select("source_file", "line_no", "folder_line_no", _fields(header, schema))
         .select("source_file", "line_no", "folder_line_no", *schema.names)
         for header in layouts
     )
+    return _with_types(texts, schema)
 
 
 def sink_csv(df: DataFrame, path: str, index_by: Sequence[ColumnOrName] | None = ()) -> None:
@@ -154,9 +153,19 @@ def _fields(header: str, schema: StructType) -> Column:
     names = [COLUMN_OF_HEADER.get(title, title) for title in next(csv.reader([header]), [])]
     if missing := [name for name in schema.names if name not in names]:
         raise ValueError(f"Columns {missing} are missing from the header {header!r}")
-    declared = {names.index(f.name): f"`{f.name}` {f.dataType.simpleString()}" for f in schema}
-    layout = ", ".join(declared.get(at, f"unused_{at} string") for at in range(len(names)))
-    return csv_fields("line_text", layout)
+    wanted = {names.index(name): name for name in schema.names}
+    return csv_fields("line_text", [wanted.get(at, f"unused_{at}") for at in range(len(names))])
+
+
+def _with_types(texts: DataFrame, schema: StructType) -> DataFrame:
+    def typed(field: StructField) -> Column:
+        text = _literal_column(field.name)
+        if isinstance(field.dataType, IntegralType):
+            # Tools that store missing values as NaN write the column's integers like 1980.0.
+            text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        return text.try_cast(field.dataType)
+
+    return texts.withColumns({field.name: typed(field) for field in schema})
 
 
 def _literal_column(name: str) -> Column:

@@ -27,8 +27,7 @@ def scan_handover_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_handover(lines: DataFrame) -> DataFrame:
     """Add the text of each field and ``reason``: why the line is no training row, if it is none."""
-    fields = csv_fields("line_text", ", ".join(f"{name} string" for name in FIELDS))
-    return lines.select("*", fields).withColumn("reason", _reason())
+    return lines.select("*", csv_fields("line_text", FIELDS)).withColumn("reason", _reason())
 
 
 def training_rows(parsed: DataFrame) -> DataFrame:

@@ -123,6 +123,12 @@ def test_unreadable_numbers_are_null_and_blank_lines_are_skipped(spark, tmp_path
     assert_same_rows(rows, [(1, ' Ash, "Old" ', 7, None), (3, "Elm", None, 2.5)])
 
 
+def test_integers_may_be_written_as_floats(spark, tmp_path):
+    (tmp_path / "a.CSV").write_text("location_name,FIPS,upper\nAsh,1980.0,1\nElm,19.5,1\nFen,,1\n")
+    rows = csv_files.scan_csv_glob(spark, str(tmp_path), RATES).select("location_name", "fips")
+    assert_same_rows(rows, [("Ash", 1980), ("Elm", None), ("Fen", None)])
+
+
 def test_missing_columns_and_missing_files_are_errors(spark, tmp_path):
     (tmp_path / "a.csv").write_text("location_name,upper\nAsh,1\n")
     with pytest.raises(ValueError, match="Expected files"):
