@@ -36,7 +36,7 @@ from panelrisk.schemas import FEATURES
 # A full learning curve fits prefixes of 10, 110, 210, ... rows.
 CURVE_START, CURVE_STEP = 10, 100
 
-FITS_PER_EVALUATION = 5
+FITS_PER_EVALUATION = 4
 
 
 class Area(NamedTuple):
@@ -53,11 +53,11 @@ class CurvePoint(NamedTuple):
 
 
 class Elimination(NamedTuple):
-    """One fit of a backward elimination and the feature it would give up next."""
+    """One fit of a backward elimination and the features it would give up next."""
 
     columns: tuple[str, ...]
     auc: float | None
-    weakest: str
+    weakest: tuple[str, ...]
     acceptable: bool
 
 
@@ -176,16 +176,18 @@ def eliminate_features(
     train: DataFrame,
     test: DataFrame,
     tolerance: float,
+    drop_share: float = 0.0,
     params: ForestParams = SMALL_FOREST,
     columns: Sequence[str] = FEATURES,
     seed: int = SEED,
 ) -> list[Elimination]:
-    """Refit without the least important feature until the test ROC area falls.
+    """Refit without the least important features until the test ROC area falls.
 
-    It has fallen once it is more than ``tolerance`` below the area with all features. That last fit
-    is listed too, as not acceptable. Without a test area nothing is dropped.
+    Each step drops ``drop_share`` of the features, and at least one. The area has fallen once it is
+    more than ``tolerance`` below that with all features. That last fit is listed too, as not
+    acceptable. Without a test area nothing is dropped.
     """
-    fits = _shrinking_fits(stage_for_fitting(train), params, tuple(columns), seed)
+    fits = _shrinking_fits(stage_for_fitting(train), params, tuple(columns), drop_share, seed)
     steps: list[Elimination] = []
     # What to drop next does not depend on the test rows, so a few fits can share one evaluation.
     while batch := list(islice(fits, FITS_PER_EVALUATION)):
@@ -199,12 +201,13 @@ def eliminate_features(
 
 
 def _shrinking_fits(
-    staged: DataFrame, params: ForestParams, columns: tuple[str, ...], seed: int
-) -> Iterator[tuple[Forest, str]]:
-    """Forests with their least important feature, which the next one goes without."""
+    staged: DataFrame, params: ForestParams, columns: tuple[str, ...], drop_share: float, seed: int
+) -> Iterator[tuple[Forest, tuple[str, ...]]]:
+    """Forests with their least important features, which the next one goes without."""
     while columns:
         forest = fit_staged(staged, params, columns, seed)
         importance = dict(zip(columns, importance_values(forest)))
-        weakest = min(reversed(columns), key=importance.get)
+        ascending = sorted(reversed(columns), key=importance.get)
+        weakest = tuple(ascending[: max(1, int(len(columns) * drop_share))])
         yield forest, weakest
-        columns = tuple(name for name in columns if name != weakest)
+        columns = tuple(name for name in columns if name not in weakest)

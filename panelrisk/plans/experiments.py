@@ -167,21 +167,22 @@ def later_years_holdout(
 
 
 def backward_feature_elimination(
-    spark: SparkSession, data_dir: str, tolerance: float = 0.02
+    spark: SparkSession, data_dir: str, tolerance: float = 0.02, drop_share: float = 1 / 3
 ) -> DataFrame:
     """Find how few features each cause's forest needs, dropping the least important in turn.
 
-    One row per cause and fit. Dropping stops when the test ROC area is more than ``tolerance``
-    below that of all features; ``selected`` marks the smallest feature set before that.
+    One row per cause and fit. Each step drops ``drop_share`` of the features, and at least one.
+    Dropping stops when the test ROC area is more than ``tolerance`` below that of all features;
+    ``selected`` marks the smallest feature set before that.
     """
     rows = _complete_rows(spark, data_dir)
 
     def eliminate(cause: str, of_cause: DataFrame) -> list[tuple]:
         train, test = train_test_split(labelled_rows(of_cause))
-        steps = tuning.eliminate_features(rebalance(train), test, tolerance)
+        steps = tuning.eliminate_features(rebalance(train), test, tolerance, drop_share)
         selected = max(no for no, step in enumerate(steps) if step.acceptable)
         return [
-            (cause, no, len(columns), ",".join(columns), auc, weakest, no == selected)
+            (cause, no, len(columns), ",".join(columns), auc, ",".join(weakest), no == selected)
             for no, (columns, auc, weakest, _) in enumerate(steps)
         ]
 
@@ -191,7 +192,7 @@ def backward_feature_elimination(
         spark,
         (row for search in searches for row in search),
         "cause_name string, step_no int, feature_count int, features string, auc double, "
-        "weakest_feature string, selected boolean",
+        "weakest_features string, selected boolean",
     )
 
 
