@@ -21,7 +21,10 @@ DELIVERY_SUFFIX = ".CSV"
 FIRST_YEAR = 1980
 LAST_YEAR = 2013
 
+# The seed of every random draw, the held-out share, and the number of cross-validation folds.
 SEED = 5043
 TEST_SHARE = 0.2
 FOLDS = 10
+
+# A score above this predicts label 1.
 SCORE_CUTOFF = 0.5

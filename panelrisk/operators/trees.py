@@ -18,6 +18,9 @@ from panelrisk.storage import materialize
 # Packed nodes take about 80 bytes each, so this allows a broadcast of some 160 MB.
 MAX_BROADCAST_NODES = 2_000_000
 
+# MLlib grows no deeper trees. Levels beyond these are walked by a slower, interpreted loop.
+UNROLLED_LEVELS = 30
+
 
 def newest_forests(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``cause_name`` with the ``run_id`` of its last finished fit that has saved nodes."""
@@ -74,14 +77,14 @@ class TreeScorer:
         starts = rows.select("run_id", *named(row=row, at=F.lit(0))).withColumn("salt", salt)
         walkers = starts.join(self._trees, ["run_id", "salt"])
 
-        node = _node(F.col("at"))
-        value = F.get("row.values", node["feature_index"])
-        goes_left = (value <= node["threshold"]) | F.array_contains(node["left_categories"], value)
-        child = F.when(goes_left, node["left_child"]).otherwise(node["right_child"])
-        one_down = F.when(node["splits"], child).otherwise(F.col("at"))
-        for _ in range(self._depth):
+        one_down = _one_level_down(F.col("at"))
+        for _ in range(min(self._depth, UNROLLED_LEVELS)):
             walkers = walkers.withColumn("at", one_down)
-        votes = walkers.select("row.*", node["vote"].alias("vote"))
+        if self._depth > UNROLLED_LEVELS:
+            levels = F.sequence(F.lit(UNROLLED_LEVELS + 1), F.lit(self._depth))
+            leaf = F.aggregate(levels, "at", lambda at, _: _one_level_down(at))
+            walkers = walkers.withColumn("at", leaf)
+        votes = walkers.select("row.*", _node(F.col("at"))["vote"].alias("vote"))
         return votes.groupBy(*keep, "run_id").agg(F.avg("vote").alias("score"))
 
 
@@ -151,6 +154,15 @@ def _node(node_no: Column) -> Column:
     return F.get("nodes", node_no)
 
 
+def _one_level_down(at: Column) -> Column:
+    """Where ``row`` goes from the node ``at``; at a leaf it stays."""
+    node = _node(at)
+    value = F.get("row.values", node["feature_index"])
+    goes_left = (value <= node["threshold"]) | F.array_contains(node["left_categories"], value)
+    child = F.when(goes_left, node["left_child"]).otherwise(node["right_child"])
+    return F.when(node["splits"], child).otherwise(at)
+
+
 def _depth() -> Column:
     """The number of levels below the root, found by replacing a level with its children."""
 

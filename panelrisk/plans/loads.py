@@ -4,9 +4,11 @@ Every load can be repeated, or restarted after a stop, without losing or doublin
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelrisk.defaults import CAUSES, FIRST_YEAR, LAST_YEAR
 from panelrisk.frames import concurrently, small_frame
@@ -28,11 +30,19 @@ from panelrisk.operators.ordering import latest_rows
 from panelrisk.operators.panel import build_panel, join_air_mortality
 from panelrisk.operators.series import align_years, mortality_series
 from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, MEASURES, STRING, schema_of
-from panelrisk.sources.quarantine import ACCEPTED, QUARANTINE, sink_screened
+from panelrisk.sources.quarantine import ACCEPTED, QUARANTINE, add_to_quarantine, sink_screened
 from panelrisk.sources.tables import read_air, read_mortality
 from panelrisk.sources.versioned import VersionedTable
-from panelrisk.storage import checkpoint, folder_numbers, output_folder, publish, store
+from panelrisk.storage import (
+    checkpoint,
+    folder_numbers,
+    output_folder,
+    publish,
+    publish_next,
+    store,
+)
 
+FILE_NAMES = schema_of(source_file=STRING)
 COUNTY_RATES = schema_of(
     source_file=STRING,
     line_no=LONG,
@@ -92,13 +102,13 @@ def load_counties(mortality: DataFrame, out_dir: str, files_per_load: int = 10_0
     spark = mortality.sparkSession
     accepted = mortality.where(is_accepted())
 
-    def loaded(part: str, schema) -> DataFrame:
+    def loaded(part: str, schema: StructType) -> DataFrame:
         if not folder_numbers(spark, out_dir, "load-"):
             return small_frame(spark, [], schema)
         return spark.read.schema(schema).parquet(f"{out_dir}/load-*/{part}")
 
-    def write(folder: str, files: list[str]) -> None:
-        batch = small_frame(spark, zip(files), "source_file string")
+    def write(files: list[str], folder: str) -> None:
+        batch = small_frame(spark, zip(files), FILE_NAMES)
         rows = accepted.where(F.col("source_file").between(files[0], files[-1]))
         counties = filter_sex(delivered_counties(rows.join(F.broadcast(batch), "source_file")))
         screened = counties.withColumns(
@@ -109,11 +119,10 @@ def load_counties(mortality: DataFrame, out_dir: str, files_per_load: int = 10_0
 
     delivered = checkpoint(accepted.select("source_file").distinct())
     while True:
-        pending = delivered.join(loaded("files", "source_file string"), "source_file", "left_anti")
+        pending = delivered.join(loaded("files", FILE_NAMES), "source_file", "left_anti")
         files = [row.source_file for row in pending.orderBy("source_file").take(files_per_load)]
         if files:
-            load_no = len(folder_numbers(spark, out_dir, "load-")) + 1
-            publish(spark, f"{out_dir}/load-{load_no:06d}", lambda folder: write(folder, files))
+            publish_next(spark, out_dir, "load-", partial(write, files))
         if len(files) < files_per_load:
             return loaded(ACCEPTED, COUNTY_RATES)
 
@@ -130,8 +139,8 @@ def current_rates(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/rates", CURRENT_RATES, "period")
 
 
-def merge_rates(delivery: DataFrame, name: str, out_dir: str) -> None:
-    """Merge a named delivery of mortality rows, and quarantine those with a null key column."""
+def merge_rates(delivery: DataFrame, out_dir: str) -> None:
+    """Merge a delivery of mortality rows, and quarantine those with a null key column."""
     rows = delivery.where(is_accepted())
     keyless = any_of(map(F.isnull, RATE_KEY))
     _merge_delivery(
@@ -140,7 +149,7 @@ def merge_rates(delivery: DataFrame, name: str, out_dir: str) -> None:
         key=RATE_KEY,
         version=VERSION,
         rejected=rows.where(keyless),
-        quarantine=f"{out_dir}/{QUARANTINE}/delivery={name}",
+        quarantine=f"{out_dir}/{QUARANTINE}",
     )
 
 
@@ -151,8 +160,8 @@ def mortality_revision_upsert(
     out = output_folder(spark, out_dir, "current-rates")
     mortality = read_mortality(spark, data_dir)
     is_update = F.col("source_file").endswith(UPDATE_SUFFIX)
-    merge_rates(mortality.where(~is_update), "publications", out)
-    merge_rates(mortality.where(is_update), "updates", out)
+    merge_rates(mortality.where(~is_update), out)
+    merge_rates(mortality.where(is_update), out)
     return current_rates(spark, out).read().drop("period")
 
 
@@ -161,15 +170,15 @@ def current_air(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/air", CURRENT_AIR, "period")
 
 
-def merge_air(delivery: DataFrame, name: str, out_dir: str) -> None:
-    """Merge a named delivery of air rows, and quarantine those without a usable key."""
+def merge_air(delivery: DataFrame, out_dir: str) -> None:
+    """Merge a delivery of air rows, and quarantine those without a usable key."""
     _merge_delivery(
         current_air(delivery.sparkSession, out_dir),
         typed_air(delivery.where(has_usable_key())),
         key=["key_id"],
         version=["line_no"],
         rejected=drop_repeated_headers(delivery).where(~has_usable_key()),
-        quarantine=f"{out_dir}/{QUARANTINE}/delivery={name}",
+        quarantine=f"{out_dir}/{QUARANTINE}",
     )
 
 
@@ -184,7 +193,7 @@ def air_revision_upsert(
         stretch = (last - first) // deliveries + 1
         for start in range(first, last + 1, stretch):
             end = min(start + stretch - 1, last)
-            merge_air(air.where(F.col("line_no").between(start, end)), f"lines_{start}_{end}", out)
+            merge_air(air.where(F.col("line_no").between(start, end)), out)
     return current_air(spark, out).read().drop("period")
 
 
@@ -211,7 +220,10 @@ def five_cause_panel_table(
 def panel_latest_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a panel with one row per cause, county and year, in which revisions replace rows."""
+    """Store a panel with one row per cause, county and year, in which revisions replace rows.
+
+    Each run is published as a new ``build-<n>`` folder, once no county-year is found in it twice.
+    """
     counties = county_rows(read_mortality(spark, data_dir)).select(*COUNTY_YEAR, *VERSION, "mx")
     rates = latest_rows(counties, COUNTY_YEAR, VERSION).drop(*VERSION)
     series = align_years(rates, ["county_key", "cause_name"], may_be_long=False)
@@ -222,11 +234,16 @@ def panel_latest_revisions(
     )
 
     columns = (*COUNTY_YEAR, "air_line_no", "mx", "p_mx", "n_mx", "mortality_class")
-    path = f"{output_folder(spark, out_dir, 'revised-panel')}/panel"
-    stored = store(panel.select(*columns, *FEATURES), path)
-    if twice := stored.groupBy(*COUNTY_YEAR).count().where(F.col("count") > 1).first():
-        raise ValueError(f"{path} holds a county-year more than once: {twice}")
-    return stored.select(*columns)
+    rows = panel.select(*columns, *FEATURES)
+
+    def write_checked(folder: str) -> None:
+        copies = store(rows, f"{folder}/panel").groupBy(*COUNTY_YEAR).count()
+        if twice := copies.where(F.col("count") > 1).first():
+            raise ValueError(f"The panel holds a county-year more than once: {twice}")
+
+    out = output_folder(spark, out_dir, "revised-panel")
+    build = publish_next(spark, out, "build-", write_checked)
+    return spark.read.schema(rows.schema).parquet(f"{build}/panel").select(*columns)
 
 
 def extend_panel(counties: DataFrame, air: DataFrame, path: str, through_year: int) -> DataFrame:
@@ -285,7 +302,7 @@ def _merge_delivery(
         return latest_rows(stored.unionByName(changes), ["period", *key], version)
 
     steps = (
-        lambda: publish(table.spark, quarantine, rejected.write.parquet),
+        lambda: add_to_quarantine(rejected, quarantine, identity=version),
         lambda: table.merge(rows.withColumn("period", period_of("year_id")), keep_latest),
     )
     concurrently(table.spark, steps)

@@ -1,4 +1,6 @@
-"""Store sound rows and set faulty ones aside, in one pass over the input."""
+"""Setting faulty rows aside, where they can be inspected."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ ACCEPTED, QUARANTINE = "accepted", "quarantine"
 def sink_screened(rows: DataFrame, folder: str) -> None:
     """Write two new Parquet tables in ``folder``, split by whether a row has a ``reason``.
 
-    Rows without one go to ``accepted`` and the others to ``quarantine``.
+    In a single pass, rows without one go to ``accepted`` and the others to ``quarantine``.
     """
     spark = rows.sparkSession
     verdict = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINE)
@@ -19,3 +21,12 @@ def sink_screened(rows: DataFrame, folder: str) -> None:
     for name in (ACCEPTED, QUARANTINE):
         storage.make_folder(spark, f"{folder}/verdict={name}")
         storage.rename(spark, f"{folder}/verdict={name}", f"{folder}/{name}")
+
+
+def add_to_quarantine(rejected: DataFrame, path: str, identity: Sequence[str]) -> None:
+    """Add a delivery's rejected rows to a table, except those it holds from an earlier one."""
+    spark = rejected.sparkSession
+    if storage.folder_numbers(spark, path, "delivery="):
+        known = spark.read.schema(rejected.schema).parquet(path)
+        rejected = rejected.join(known, list(identity), "left_anti")
+    storage.publish_next(spark, path, "delivery=", rejected.write.parquet)

@@ -83,6 +83,15 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> N
         raise
 
 
+def publish_next(
+    spark: SparkSession, parent: str, prefix: str, write: Callable[[str], None]
+) -> str:
+    """Publish the next of the folders ``<prefix>1``, ``<prefix>2``, ... and return its path."""
+    folder = f"{parent}/{prefix}{max(folder_numbers(spark, parent, prefix), default=0) + 1}"
+    publish(spark, folder, write)
+    return folder
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     files, path = _locate(spark, location)
     return files.exists(path)

@@ -18,11 +18,12 @@ from panelrisk.operators.forest import (
 from panelrisk.operators.mortality import filter_cause
 from panelrisk.operators.sampling import assign_folds
 from panelrisk.operators.study import labelled_rows
+from panelrisk.plans import saved_forests, saved_forests_sql
 from panelrisk.schemas import FEATURES, TABLES
 from panelrisk.sources.models import CodedForest, forest_nodes, load_forest, save_forest
 from panelrisk.sources.tables import read_table
 from tests.made_up_tables import PLANTED, random_tree
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, write_tables
 
 PARAMS = ForestParams(max_bins=16, max_depth=6)
 
@@ -102,6 +103,14 @@ def test_the_walk_through_a_deep_tree_stays_small_enough_for_the_jit(spark, rows
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
+def test_trees_deeper_than_mllibs_limit_are_walked_to_their_leaves(spark, odd_tables, tmp_path):
+    chain = random_tree(random.Random(1), run_id=3, tree_no=0, depth=400, chain=True)
+    rows = [row | {"max_aqi": row["max_aqi"] * 10} for row in odd_tables["training_rows"]]
+    data_dir = write_tables(tmp_path, odd_tables | {"forest_nodes": chain, "training_rows": rows})
+    scored = saved_forests.saved_forest_scoring(spark, data_dir)
+    assert assert_matches_sql(scored, data_dir, saved_forests_sql.ROW_SCORES) > 0
+
+
 def test_two_valued_features_split_as_categories(spark, rows):
     categorical = forest_nodes(spark, train_forest(rows, PARAMS, max_categories=2))
     tested = splits.split_nodes(categorical).where("left_categories IS NOT NULL")

@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.operators import joins
+from panelrisk.operators.panel import join_air_mortality
+from panelrisk.schemas import MEASURES
 from tests.support import assert_same_rows, final_plan, largest_task_share
 
 
@@ -49,3 +51,19 @@ def test_a_salted_join_pairs_rows_once_and_spreads_them(spark, facts, many_slice
     joined = joins.salted_join(left, right, ["key"])
     assert_same_rows(joined, left.join(right, "key").collect())
     assert largest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("hot_side", ["air", "series"])
+def test_a_hot_county_year_of_the_panel_join_is_split(spark, facts, configure, hot_side):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    hot = facts.selectExpr("string(if(id % 10 > 0, 0, id)) AS key_id", "sqrt(id) AS x")
+    even = spark.range(100).selectExpr("string(id) AS key_id", "1D AS x")
+    air, series = (hot, even) if hot_side == "air" else (even, hot)
+    panel = join_air_mortality(
+        air.selectExpr("key_id", *(f"string(x) AS {name}" for name in MEASURES)),
+        series.selectExpr("key_id", "x AS mx", "x AS n_mx"),
+    )
+    assert "skew=true" in final_plan(panel)

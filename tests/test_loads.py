@@ -9,7 +9,12 @@ from panelrisk.defaults import COPD
 from panelrisk.plans import loads, loads_sql, shared_sql
 from panelrisk.schemas import FEATURES
 from panelrisk.sources.tables import read_air, read_mortality
-from tests.support import assert_matches_sql, assert_same_rows, file_stamps, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, file_stamps, run_sql, write_file
+
+KEYLESS_RATES = """
+    SELECT source_file, line_no FROM mortality_rates
+    WHERE ends_with(source_file, '.CSV')
+      AND location_id + cause_id + sex_id + age_id + year_id IS NULL"""
 
 
 def test_a_stopped_county_load_resumes_without_redoing_finished_files(
@@ -26,12 +31,12 @@ def test_a_stopped_county_load_resumes_without_redoing_finished_files(
     monkeypatch.setattr(loads, "sink_screened", stop_in_second_batch)
     with pytest.raises(KeyboardInterrupt):
         loads.load_counties(mortality, out, files_per_load=2)
-    finished = file_stamps(tmp_path / "load-000001")
+    finished = file_stamps(tmp_path / "load-1")
 
     assert_matches_sql(
         loads.load_counties(mortality, out, files_per_load=2), odd_dir, loads_sql.COUNTY_RATES
     )
-    assert file_stamps(tmp_path / "load-000001") == finished
+    assert file_stamps(tmp_path / "load-1") == finished
     assert spark.read.parquet(f"{out}/load-*/files").count() == 5
 
     everything = file_stamps(tmp_path)
@@ -52,15 +57,21 @@ def test_a_stopped_county_load_resumes_without_redoing_finished_files(
 def test_rates_merge_alike_in_any_order_and_on_replay(spark, odd_dir, tmp_path):
     mortality, out = read_mortality(spark, odd_dir), str(tmp_path)
     for part in (2, 0, 2, 1):
-        loads.merge_rates(mortality.where(F.pmod(F.hash("line_no"), 3) == part), f"part{part}", out)
+        loads.merge_rates(mortality.where(F.pmod(F.hash("line_no"), 3) == part), out)
     table = loads.current_rates(spark, out).read().drop("period")
     assert_matches_sql(table, odd_dir, loads_sql.CURRENT_RATES)
-    keyless = """
-        SELECT source_file, line_no FROM mortality_rates
-        WHERE ends_with(source_file, '.CSV')
-          AND location_id + cause_id + sex_id + age_id + year_id IS NULL"""
     quarantine = spark.read.parquet(f"{out}/quarantine").select("source_file", "line_no")
-    assert assert_matches_sql(quarantine, odd_dir, keyless) > 0
+    assert assert_matches_sql(quarantine, odd_dir, KEYLESS_RATES) > 0
+
+
+def test_a_rerun_takes_in_the_files_that_came_since(spark, odd_tables, tmp_path):
+    rows, data, out = odd_tables["mortality_rates"], tmp_path / "data", str(tmp_path / "out")
+    for file_no in range(2):
+        write_file(data, "mortality_rates", rows[file_no::2], file_no)
+        table = loads.mortality_revision_upsert(spark, str(data), out)
+    assert_matches_sql(table, str(data), loads_sql.CURRENT_RATES)
+    quarantine = spark.read.parquet(f"{out}/quarantine").select("source_file", "line_no")
+    assert_matches_sql(quarantine, str(data), KEYLESS_RATES)
 
 
 def test_an_update_rewrites_only_the_periods_it_restates(spark, odd_dir, tmp_path):
@@ -72,7 +83,7 @@ def test_an_update_rewrites_only_the_periods_it_restates(spark, odd_dir, tmp_pat
 def test_air_merges_alike_in_any_order_and_on_replay(spark, odd_dir, tmp_path):
     air, out = read_air(spark, odd_dir), str(tmp_path)
     for part in (1, 0, 1):
-        loads.merge_air(air.where(F.pmod(F.hash("line_no"), 2) == part), f"part{part}", out)
+        loads.merge_air(air.where(F.pmod(F.hash("line_no"), 2) == part), out)
     table = loads.current_air(spark, out).read().drop("period")
     assert_matches_sql(table, odd_dir, loads_sql.CURRENT_AIR)
     keyless = f"""
@@ -105,10 +116,11 @@ def test_an_extended_panel_equals_a_rebuilt_one_and_repeating_changes_nothing(
     assert file_stamps(tmp_path) == before
 
 
-def test_the_revised_panel_is_stored_with_its_air_rows_features(spark, odd_dir, tmp_path):
-    loads.panel_latest_revisions(spark, odd_dir, str(tmp_path))
+def test_each_build_of_the_revised_panel_holds_the_air_features(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        loads.panel_latest_revisions(spark, odd_dir, str(tmp_path))
     features = f"""
         SELECT air_line_no, {shared_sql.FEATURE_LIST}
         FROM ({loads_sql.REVISED_PANEL}) JOIN {shared_sql.TYPED_AIR} ON line_no = air_line_no"""
-    stored = spark.read.parquet(str(tmp_path / "panel")).select("air_line_no", *FEATURES)
+    stored = spark.read.parquet(f"{tmp_path}/build-2/panel").select("air_line_no", *FEATURES)
     assert_same_rows(stored, run_sql(odd_dir, features).fetchall())
