@@ -46,7 +46,7 @@ def categorical_feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def split_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each row on the training or the test side, four to one, the same on every run."""
     side = F.when(is_held_out("row_id"), "test").otherwise("train")
     rows = read_table(spark, data_dir, "training_rows")

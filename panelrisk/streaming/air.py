@@ -49,7 +49,8 @@ def ingest_writer(air: DataFrame, out_dir: str) -> DataStreamWriter:
     """Append each distinct valid report to ``reports`` once, and invalid rows to ``quarantine``.
 
     A resent row may come at any time, so the table itself is the memory of what has been seen,
-    rather than a second copy of it in a state store. A batch reads only the years it covers.
+    rather than a second copy of it in a state store. Files are sorted by year, so a batch reads
+    only the years it covers.
     """
 
     def add_new_reports(valid: DataFrame, batch_id: int) -> None:
@@ -57,7 +58,7 @@ def ingest_writer(air: DataFrame, out_dir: str) -> DataStreamWriter:
         first, last = reports.agg(F.min("year_id"), F.max("year_id")).first()
         stored = read_batches(valid.sparkSession, f"{out_dir}/reports", REPORTS)
         new = reports.distinct().join(slice_years(stored, first, last), REPORTS.names, "left_anti")
-        append_batch(new, f"{out_dir}/reports", batch_id)
+        append_batch(new.sortWithinPartitions("year_id"), f"{out_dir}/reports", batch_id)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         valid = F.isnull("reason")

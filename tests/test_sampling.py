@@ -45,7 +45,7 @@ def test_draws_ignore_order_and_partitioning_and_need_no_shuffle(spark):
 
 
 def test_the_split_is_complete_disjoint_and_a_fifth_of_every_class(spark, sample_dir):
-    sides = preparation.split_sides(spark, sample_dir).collect()
+    sides = preparation.train_test_split(spark, sample_dir).collect()
     all_ids = run_sql(sample_dir, "SELECT row_id FROM training_rows").fetchall()
     assert_same_rows(((row.row_id,) for row in sides), all_ids)
     groups = defaultdict(Counter)
