@@ -5,6 +5,7 @@ judges by compressed input, which says little about repeated rows. These joins d
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +20,42 @@ MAX_HOT_KEYS = 50_000
 ROWS_PER_SALT = 10_000
 
 
+class Lookup:
+    """A table of one row per key, computed once and measured once however often it is joined."""
+
+    def __init__(self, table: DataFrame):
+        self.table = checkpoint(table)
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast. Its length as JSON stands in for its size in memory."""
+        ((size,),) = self.table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
+        return (size or 0) <= MAX_BROADCAST_BYTES
+
+    def join_to(self, df: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join with ``df`` on the left; ``how`` is an inner or any kind of left join.
+
+        A small table is broadcast. Of a larger one only the entries of hot keys are, and the
+        remaining rows, which spread evenly, are shuffled.
+        """
+        on = list(on)
+        if self.is_small:
+            return df.join(F.broadcast(self.table), on, how)
+
+        counts = checkpoint(df.groupBy(*on).count())
+        ((rows,),) = counts.agg(F.sum("count")).collect()
+        hot = F.broadcast(counts.where(F.col("count") > (rows or 0) / MAX_HOT_KEYS).drop("count"))
+        hot_entries = F.broadcast(self.table.join(hot, on, "left_semi"))
+        hot_rows = df.join(hot, on, "left_semi").join(hot_entries, on, how)
+        other_rows = df.join(hot, on, "left_anti").join(self.table.hint("merge"), on, how)
+        return hot_rows.unionByName(other_rows)
+
+
 def join_lookup(
     df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a table of one row per key to ``df``; ``how`` is any join that keeps only its rows.
-
-    The lookup is computed once and measured, its length as JSON standing in for its size in
-    memory. If it is small, it is broadcast. Otherwise only the entries of hot keys are, and the
-    remaining rows, which spread evenly, are shuffled.
-    """
-    on, lookup = list(on), checkpoint(lookup)
-    ((size,),) = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return df.join(F.broadcast(lookup), on, how)
-
-    counts = checkpoint(df.groupBy(*on).count())
-    ((rows,),) = counts.agg(F.sum("count")).collect()
-    hot = F.broadcast(counts.where(F.col("count") > (rows or 0) / MAX_HOT_KEYS).drop("count"))
-    hot_entries = F.broadcast(lookup.join(hot, on, "left_semi"))
-    hot_rows = df.join(hot, on, "left_semi").join(hot_entries, on, how)
-    return hot_rows.unionByName(df.join(hot, on, "left_anti").join(lookup.hint("merge"), on, how))
+    """Join a ``Lookup`` that is needed only once."""
+    return Lookup(lookup).join_to(df, on, how)
 
 
 def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +79,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     """
     sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
     is_left = F.col("is_left")
-    salts = checkpoint(
+    salts = Lookup(
         sides.groupBy(*on)
         .agg(
             F.ceil(F.count_if(is_left) / ROWS_PER_SALT).alias("left_salts"),
@@ -72,7 +89,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     )
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
-        return join_lookup(df, salts, on).select(
+        return salts.join_to(df, on).select(
             *df.columns,
             F.pmod(F.xxhash64(*df.columns), f"{own}_salts").alias(f"{own}_salt"),
             F.expr(f"explode(sequence(0, {other}_salts - 1)) AS {other}_salt"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.defaults import FIRST_YEAR, LAST_YEAR
 from panelrisk.functions.keys import mortality_key
-from panelrisk.operators.joins import join_lookup, salted_join
+from panelrisk.operators.joins import Lookup, salted_join
 from panelrisk.operators.mortality import slice_years, union_years
 from panelrisk.storage import checkpoint
 
@@ -69,12 +69,12 @@ def align_years(
     keys = list(keys)
     rows = slice_years(df, first, last + 1, year).dropna(subset=keys)
     lengths = rows.where(F.lit(may_be_long)).groupBy(*keys).count()
-    long_keys = checkpoint(lengths.where(F.col("count") > MAX_WINDOW_ROWS))
-    if long_keys.isEmpty():
+    long_keys = Lookup(lengths.where(F.col("count") > MAX_WINDOW_ROWS))
+    if long_keys.table.isEmpty():
         return _align_by_window(rows, keys, year, values, first)
 
-    short = join_lookup(rows, long_keys, keys, "left_anti")
-    long = checkpoint(condense(join_lookup(rows, long_keys, keys, "left_semi")))
+    short = long_keys.join_to(rows, keys, "left_anti")
+    long = checkpoint(condense(long_keys.join_to(rows, keys, "left_semi")))
     later_years = attach_previous_year(long, keys, year, values)
     with_previous = checkpoint(union_years([slice_years(long, first, first, year), later_years]))
     joined = attach_next_year(with_previous, keys, year, values, neighbours=long)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from panelrisk.functions.labels import predicted_label
 from panelrisk.operators import splits, trees
 from panelrisk.operators.features import complete_rows
-from panelrisk.operators.joins import join_lookup
+from panelrisk.operators.joins import Lookup, join_lookup
 from panelrisk.sources.tables import read_table
 from panelrisk.sources.text_files import sink_feature_ranking
-from panelrisk.storage import checkpoint, materialize, output_folder
+from panelrisk.storage import materialize, output_folder
 
 
 def saved_forest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,10 @@ def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete county-year with the newest saved forest of its cause."""
     nodes = read_table(spark, data_dir, "forest_nodes")
     runs = read_table(spark, data_dir, "model_runs")
-    newest = checkpoint(trees.newest_forests(runs, nodes))
-    scorer = trees.TreeScorer(join_lookup(nodes, newest, ["run_id"], "left_semi"))
+    newest = Lookup(trees.newest_forests(runs, nodes))
+    scorer = trees.TreeScorer(newest.join_to(nodes, ["run_id"], "left_semi"))
     rows = complete_rows(read_table(spark, data_dir, "training_rows"))
-    scored = scorer.score(join_lookup(rows, newest, ["cause_name"]), keep=["row_id", "cause_name"])
+    scored = scorer.score(newest.join_to(rows, ["cause_name"]), keep=["row_id", "cause_name"])
     return scored.withColumn("prediction", predicted_label(F.round("score", 9)))
 
 

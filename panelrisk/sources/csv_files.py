@@ -9,11 +9,10 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from panelrisk.defaults import DELIVERY_SUFFIX
 from panelrisk.functions.columns import ColumnOrName
-from panelrisk.operators.joins import join_lookup
+from panelrisk.operators.joins import Lookup
 from panelrisk.operators.mortality import union_states
 from panelrisk.operators.ordering import number_blocks, number_rows, restart_numbering
 from panelrisk.schemas import COLUMN_OF_HEADER
-from panelrisk.storage import checkpoint
 
 ROW_INDEX = "row_index"
 
@@ -105,20 +104,20 @@ def scan_csv_glob(
     """
     numbered = scan_lines(spark, folder, glob).withColumnRenamed("line_no", "folder_line_no")
     lines = restart_numbering(numbered, "folder_line_no", ["source_file"], "line_no")
-    headers = checkpoint(
+    headers = Lookup(
         lines.where(F.col("line_no") == 0).select("source_file", F.col("line_text").alias("header"))
     )
-    layouts = [row.header for row in headers.select("header").distinct().take(MAX_LAYOUTS + 1)]
+    layouts = headers.table.select("header").distinct().take(MAX_LAYOUTS + 1)
     if not 0 < len(layouts) <= MAX_LAYOUTS:
         raise ValueError(f"Expected files named {glob} with a header line in {folder}")
 
     records = lines.where((F.col("line_no") > 0) & (F.col("line_text") != ""))
-    with_headers = join_lookup(records, headers, ["source_file"])
+    with_headers = headers.join_to(records, ["source_file"])
     texts = union_states(
         with_headers.where(F.col("header") == header)
         .select("source_file", "line_no", "folder_line_no", _fields(header, schema))
         .select("source_file", "line_no", "folder_line_no", *schema.names)
-        for header in layouts
+        for (header,) in layouts
     )
     return _with_types(texts, schema)
 
