@@ -15,6 +15,7 @@ from panelrisk.plans import (
     evaluation,
     experiments,
     exploration,
+    landing,
     loads,
     preparation,
     preprocessing,
@@ -85,6 +86,11 @@ def _analyse(args: argparse.Namespace) -> None:
     )
 
 
+def _land(args: argparse.Namespace) -> None:
+    """Turn the delivered files into the Parquet tables that the jobs read."""
+    landing.land_deliveries(build_session(), args.mortality, args.air, args.data_dir, args.panel)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables."""
     job = jobs()[args.job]
@@ -140,6 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--direct", action="store_true", help="one large forest and no folds")
     analyse.add_argument("--curve-steps", type=int, help="add a learning curve of this many fits")
 
+    land = command("land", _land)
+    land.add_argument("mortality", help="folder of per-state *.CSV files")
+    land.add_argument("air", help="air-quality CSV file")
+    land.add_argument("data_dir", help="folder for the tables")
+    land.add_argument("--panel", help="labelled CSV file or folder, to be landed as panel_lines")
+
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name listed by 'jobs'")
     run.add_argument("data_dir", help="folder of the input tables")

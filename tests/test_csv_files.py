@@ -7,7 +7,7 @@ import pytest
 
 from panelrisk import cli
 from panelrisk.frames import small_frame
-from panelrisk.plans import preprocessing, preprocessing_sql
+from panelrisk.plans import audits, audits_sql, loads_sql, preprocessing, preprocessing_sql
 from panelrisk.schemas import (
     AIR_FILE,
     DOUBLE,
@@ -20,7 +20,7 @@ from panelrisk.schemas import (
 )
 from panelrisk.sources import csv_files
 from panelrisk.sources.handover import scan_training_table
-from panelrisk.sources.tables import scan_air
+from panelrisk.sources.tables import read_table, scan_air
 from tests.made_up_tables import HEADER_OF_COLUMN, csv_line
 from tests.support import assert_matches_sql, assert_same_rows, file_stamps, run_sql
 
@@ -101,6 +101,19 @@ def test_the_exported_panel_is_a_hand_over_file(spark, preprocessed, odd_dir, tm
     assert {row.reason for row in rejected.collect()} == {"bad_feature"}
 
 
+def test_landed_files_serve_the_jobs_on_tables(spark, delivered, preprocessed, odd_dir, tmp_path):
+    landed = str(tmp_path / "tables")
+    inputs = [str(delivered), str(delivered / "air.csv")]
+    cli.main(["land", *inputs, landed, "--panel", str(preprocessed / "panel")])
+    assert_matches_sql(audits.series_year_gaps(spark, landed), odd_dir, audits_sql.YEAR_GAPS)
+
+    training = read_table(spark, landed, "training_rows").drop("row_id")
+    expected = f"SELECT {', '.join(training.columns)} FROM ({loads_sql.CAUSE_PANEL})"
+    assert assert_matches_sql(training, odd_dir, expected) > 0
+    _, records = read_export(preprocessed / "panel")
+    assert read_table(spark, landed, "panel_lines").count() == len(records)
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1_000)
     configure("spark.sql.files.openCostInBytes", 10)
