@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="panelrisk-"))
     return context.getCheckpointDir()
@@ -125,10 +125,14 @@ def folder_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a new, small metadata file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     files, path = _locate(spark, location)
     stream = files.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
