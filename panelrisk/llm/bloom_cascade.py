@@ -66,9 +66,10 @@ class BloomCascade:
         Listed keys outside the universe take no room. A cascade travels with every task, so one
         above ``max_bytes``, enough for some twenty million listed keys, is refused.
         """
-        sides = listed.selectExpr("key", "true AS is_listed").union(universe.selectExpr("key", "false"))
         undecided = (
-            sides.groupBy("key")
+            listed.selectExpr("key", "true AS is_listed")
+            .union(universe.selectExpr("key", "false"))
+            .groupBy("key")
             .agg(F.max("is_listed").alias("is_listed"), F.min("is_listed").alias("is_absent"))
             .where("key IS NOT NULL AND NOT is_absent")
             .drop("is_absent")

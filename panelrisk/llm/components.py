@@ -57,5 +57,5 @@ def _small_stars(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a root has no other link."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (centre, has_root)")
-    counted = ends.groupBy("centre").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
-    return counted.where("has_root AND n > 1").count() == 0
+    is_inner = F.expr("max(has_root) AND count(*) > 1 AS is_inner")
+    return ends.groupBy("centre").agg(is_inner).where("is_inner").count() == 0

@@ -55,6 +55,26 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray)
     return packing.unpack(states)
 
 
+def windowed_viterbi(
+    emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, size: int, context: int
+) -> np.ndarray:
+    """``viterbi`` with sequences above ``size`` cut into windows that overlap by ``context``.
+
+    Best paths from different starts merge within a few tokens, so little context is enough.
+    """
+    ends, counts = lengths.cumsum(), -(-lengths // size)
+    sequence = np.repeat(np.arange(len(lengths)), counts)
+    start, end = (ends - lengths)[sequence], ends[sequence]
+    core = start + size * (np.arange(len(sequence)) - (counts.cumsum() - counts)[sequence])
+    first = np.maximum(core - context, start)
+    widths = np.minimum(core + size + context, end) - first
+
+    tokens = np.arange(widths.sum()) + np.repeat(first - (widths.cumsum() - widths), widths)
+    into_core = tokens - np.repeat(core, widths)
+    states = viterbi(emissions.take(tokens, axis=0), transitions, widths)
+    return states[(into_core >= 0) & (into_core < size)]
+
+
 def likelihood_gradients(
     emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, truth: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

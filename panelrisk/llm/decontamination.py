@@ -97,7 +97,8 @@ def drop_contaminated(
     """
     identity = F.struct(docs["doc_id"], F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"])))
     identity = identity.cast(f"struct<id: {docs.select('doc_id').dtypes[0][1]}, text_hash: long>")
-    matches = benchmark_matches(docs.select(identity.alias("doc_id"), "text"), benchmark, **settings)
+    texts = docs.select(identity.alias("doc_id"), "text")
+    matches = benchmark_matches(texts, benchmark, **settings)
     leaks = checkpoint(matches.where(F.col("item_words") >= min_item_words).select("doc_id"))
     listed = broadcast_if_small(leaks, leaks.count() * _ROW_BYTES)
     return docs.join(listed, identity == listed["doc_id"], "left_anti")
@@ -291,5 +292,6 @@ def _similarities(
             F.expr("sum(weight * count) AS window_weight"),
         )
         .join(broadcast_if_small(totals, shingle_bytes), "item")
-        .selectExpr("span.*", *rest, "shared / (item_weight + window_weight - shared) AS similarity")
+        .withColumn("similarity", F.expr("shared / (item_weight + window_weight - shared)"))
+        .select("span.*", *rest, "similarity")
     )

@@ -26,7 +26,7 @@ from panelrisk.llm.texts import (
     runs,
 )
 
-# The letters that a leetspeak character or a mask may stand for.
+# The letters that a leetspeak character may stand for. Inside a word, a star may mask a vowel.
 LOOKALIKES = {
     "0": "o",
     "1": "il",
@@ -53,6 +53,7 @@ SEPARATORS = " .-_*/~"
 SUBSTITUTION_COST = 1.0
 INNER_SYMBOL_COST = 3.0
 SEPARATOR_COST = 0.5
+SPACED_BREAK_COST = 6.0
 STRETCH_COST = 0.5
 DOUBLE_COST = 8.0
 
@@ -176,20 +177,24 @@ class Deobfuscator:
 
 def lattice_of(written: str) -> Lattice:
     """For each character its readings and their channel costs; an empty reading drops it."""
-    letters = [i for i, character in enumerate(written) if character.isalpha()] or [0]
+    letters = [at for at, character in enumerate(written) if character.isalpha()] or [0]
     lattice: Lattice = []
     for _, same in groupby(written, key=str.lower):
         run = list(same)
         for repeat, character in enumerate(run):
-            inside = letters[0] < len(lattice) < letters[-1]
-            resembled = LOOKALIKES.get(character, "")
-            readings = [(character, INNER_SYMBOL_COST if inside and resembled else 0.0)]
-            readings += [(letter, SUBSTITUTION_COST) for letter in resembled]
-            if character in SEPARATORS and 0 < len(lattice) < len(written) - 1:
-                readings.append(("", SEPARATOR_COST))
-            elif repeat:
-                readings.append(("", STRETCH_COST if len(run) > 2 else DOUBLE_COST))
-            lattice.append(readings)
+            at = len(lattice)
+            inside = letters[0] < at < letters[-1] or character.isdigit()
+            resembled = LOOKALIKES.get(character, "") if inside or character != "*" else ""
+            readings = dict.fromkeys(resembled, SUBSTITUTION_COST)
+            readings[character] = INNER_SYMBOL_COST if inside and resembled else 0.0
+            if repeat:
+                readings[""] = STRETCH_COST if len(run) > 2 else DOUBLE_COST
+            elif character in SEPARATORS and len(run) == 1 and 0 < at < len(written) - 1:
+                readings[""] = SEPARATOR_COST
+                # Among spaced-out letters, few gaps are the end of a word.
+                if character in written[max(at - 2, 0) : at - 1] + written[at + 2 : at + 3]:
+                    readings[character] = SPACED_BREAK_COST
+            lattice.append(list(readings.items()))
     return lattice
 
 

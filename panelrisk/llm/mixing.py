@@ -31,6 +31,9 @@ _BUCKETS = 2**16
 _PASSAGE_WORDS = 32
 _SMOOTHING = 0.1
 
+# Momentum passes through standstills, so the descent ends only after this many in a row.
+_PATIENCE = 3
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -47,10 +50,11 @@ class DomainClassifier:
         """Fit on at most ``max_examples`` rows of ``text`` and a non-null ``domain``."""
         ship_package(labelled.sparkSession)
         classes = len(domains) + 1
-        sample = text_sample(labelled.select("text", "domain").dropna(subset="domain"), max_examples)
-        class_no = F.pmod(F.array_position(F.lit(list(domains)), F.col("domain")) - 1, F.lit(classes))
+        examples = labelled.select("text", "domain").dropna(subset="domain")
+        place = F.array_position(F.lit(list(domains)), F.col("domain"))
         cells = (
-            sample.select("text", class_no.alias("class_no"))
+            text_sample(examples, max_examples)
+            .select("text", F.pmod(place - 1, F.lit(classes)).alias("class_no"))
             .mapInArrow(_count_words, "cell long, count long")
             .groupBy("cell")
             .agg(F.sum("count").alias("count"))
@@ -73,7 +77,8 @@ class DomainClassifier:
         for chunk in chunks(decoded_texts(texts)):
             starts, buckets = _hashed_words(chunk)
             piece, passage = passages(chunk, starts, _PASSAGE_WORDS)
-            sums = [np.bincount(passage, of.take(buckets), len(piece)) for of in self.log_likelihoods]
+            by_word = self.log_likelihoods.take(buckets, axis=1)
+            sums = [np.bincount(passage, of_class, len(piece)) for of_class in by_word]
             scores = np.column_stack(sums) + self.log_priors
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
             scale = np.bincount(passage, minlength=len(piece)) / odds.sum(axis=1)
@@ -131,7 +136,7 @@ def fit_rates(
     token_budget: float | None = None,
     max_rate: float = MAX_RATE,
     tolerance: float = 1e-4,
-    max_steps: int = 100,
+    max_steps: int = 300,
 ) -> RatePlan:
     """Fit rates to rows of ``tokens`` and ``posterior``, with one pass over them per step.
 
@@ -153,15 +158,16 @@ def fit_rates(
 
     now = before = start * sizes
     plan = RatePlan(start, float(max_rate), (), tuple(targets.tolist()), tuple(now.tolist()))
+    still_steps = 0
     for step_no in range(max_steps):
-        stalled = step_no and np.abs(now - before).max() <= tolerance * budget / 10
-        if stalled or np.abs(targets - now).max() <= tolerance * budget:
+        if still_steps == _PATIENCE or np.abs(targets - now).max() <= tolerance * budget:
             break
         # Scaled by the sizes, the problem's curvature is at most 1, so a full step is safe.
         ahead = now + _momentum(step_no) * (now - before)
         step = ((targets - ahead) / np.maximum(sizes, 1)).round(9)
         plan = replace(plan, steps=(*plan.steps, tuple(step.tolist())))
         now, before = totals(plan.rate(F.col("posterior"))), now
+        still_steps = still_steps + 1 if np.abs(now - before).max() < tolerance * budget / 10 else 0
     return replace(plan, expected_tokens=tuple(now.tolist()))
 
 

@@ -27,7 +27,8 @@ def _digits(match: str) -> list[int]:
 
 
 def _is_address(match: str) -> bool:
-    return all((len(part), part) <= (3, "255") for part in (p.lstrip("0") for p in match.split(".")))
+    parts = (part.lstrip("0") for part in match.split("."))
+    return all((len(part), part) <= (3, "255") for part in parts)
 
 
 def _passes_luhn(match: str) -> bool:
@@ -83,10 +84,12 @@ def _all_spans(texts: pa.Array, tagger: SpanTagger) -> list[list[tuple[Span, boo
     for row, span in tagger.spans(decoded_texts(texts)):
         found[row].append((span, False))
     kinds = [*BASE_KINDS, *tagger.kinds]
-    return [
-        sorted(_without_contained(own), key=lambda s: (s[0].start, kinds.index(s[0].kind), s[0].end))
-        for own in found
-    ]
+
+    def order(entry: tuple[Span, bool]) -> tuple:
+        span, _ = entry
+        return span.start, kinds.index(span.kind), span.end
+
+    return [sorted(_without_contained(own), key=order) for own in found]
 
 
 def _without_contained(spans: list[tuple[Span, bool]]) -> Iterator[tuple[Span, bool]]:

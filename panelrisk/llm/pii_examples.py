@@ -21,7 +21,7 @@ FORMATS = {
     "email": ("_@_.com", "_.##@_._.org", "_._@_#.net", "_ [at] _ [dot] com", "_(at)_.org"),
     "ip": ("%.%.%.%", "%.%.%.%", "~:~:~:~:~:~:~:~"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
-    "phone": ("+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #######"),
+    "phone": ("+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #######"),
     "national_id": ("###-##-####",),
     "account": ("^^####################", "^^## #### #### #### #### ##"),
     "address": ("## * Street", "### * * Avenue", "#### * Road", "# * Lane", "### * Boulevard"),
@@ -32,14 +32,21 @@ FORMATS = {
 NAME_CUES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "my name is", "signed by", "Frau", "Mme", "Sra.")
 
 # Text that resembles personal data and is none.
-LOOKALIKES = (
-    *("####", "##", "###", "######", "#.#", "#.#.#", "version #.#.", "version #.", "##.##", "#,###"),
-    *("####-##-##", "##/##/####", "##:##:##", "####-####", "(####)", "+##", "###-###", "#### ####"),
-    *("* *", "* * *", "^^^ * * *,", "^^ ^^-^^ #.#.", "## * *", "is * *", "by * *", "^^##", "_._.com"),
-    *('_ = "~~~~~~~~~~"', "~~", "@_", "_-_", "_/_", "[#]", "(_)", "_: _"),
-)
-
-COMMON_WORDS = "the of and to a in is by at for with that it on was de la que der die und et".split()
+LOOKALIKES = [
+    form.strip()
+    for form in """
+        ## | ### | #### | ###### | #.# | #.#.# | ##.## | #,### | +## | (####) | [#] | ^^## |
+        version #.#. | version #. | ####-##-## | ##/##/#### | ##:##:## | ####-#### | ###-### |
+        #### #### | * * | * * * | ^^^ * * *, | ^^ ^^-^^ #.#. | ## * * | is * * | by * * |
+        _. ^. * | ^. * | * ^. * | _. * * | _._.com | @_ | _-_ | _/_ | (_) | _: _ |
+        ~~ | ~~~~~~~~~~ | _ = "~~~~~~~~" | _ = "~~~~~~~~~~" | _~~~~~~~~ | ^^^^#^^^^^^#^^#^^^^^
+    """.split("|")
+]
+
+# What headlines, menus and spam have in long runs. These teach the tagger that spans end.
+RUNS = ("*", "*", "*", "^", "*.", "_", "_.", "at", "^^^^", "##")
+
+COMMON_WORDS = "the of and to a in is by at for with that it on de la que der die und et".split()
 
 # Surroundings of the kinds that crawled text has: prose, shouting, tables and strewn symbols.
 _WORD_ENDINGS = (
@@ -50,7 +57,7 @@ _WORD_ENDINGS = (
 )
 
 
-def starter_examples(spark: SparkSession, rows: int = 3_000, seed: int = SEED) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 4_000, seed: int = SEED) -> DataFrame:
     """``rows`` lines of ``text`` with their ``spans``."""
     return small_frame(spark, made_up_lines(rows, seed), LABELLED_SCHEMA)
 
@@ -75,6 +82,9 @@ def _line(random: Random) -> tuple[str, list[Span]]:
             spans.append(Span(kind, len(text), len(text) + len(value)))
         elif chance < 0.26:
             value = _fill(random.choice(LOOKALIKES), random)
+            value = value.upper() if random.random() < 0.2 else value
+        elif chance < 0.28:
+            value = _fill(" ".join([random.choice(RUNS)] * random.randint(3, 30)), random)
         else:
             value = recase(random.choice(COMMON_WORDS) if chance < 0.45 else _word(random))
             value = value[0].upper() + value[1:] if not text or text.endswith(". ") else value

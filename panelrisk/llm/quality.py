@@ -71,7 +71,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     every row stays, repeated ones too. A column named ``quality`` is replaced and all others pass
     through, null or not.
     """
-    return docs.withColumn("quality", text_function(docs.sparkSession, model.quality, "double")("text"))
+    quality = text_function(docs.sparkSession, model.quality, "double")
+    return docs.withColumn("quality", quality("text"))
 
 
 def _passage_bags(texts: pa.Array) -> pa.Array:

@@ -8,7 +8,6 @@ labelled findings, and its trees become ``CASE`` expressions, so the scan runs n
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -63,8 +62,8 @@ def fit_secret_model(
     Rows without a value or a label are ignored. Without any example, every candidate scores 1.
     """
     usable = findings.where("value != '' AND label IN (0, 1)")
-    sample = text_sample(usable.selectExpr("value AS text", *_WORDS_PER_PLACE, "label"), max_examples)
-    sample = sample.withColumnRenamed("text", "value")
+    examples = usable.selectExpr("value AS text", *_WORDS_PER_PLACE, "label")
+    sample = text_sample(examples, max_examples).withColumnRenamed("text", "value")
 
     words = {place: _commonest(sample, place, count) for place, count in _WORDS_PER_PLACE.items()}
     described, columns = _with_features(sample, dictionary, words, ["label"])
@@ -72,8 +71,9 @@ def fit_secret_model(
     if forest.model is None:
         return SecretModel(tuple(dictionary), words, "1D")
 
-    nodes = sorted(forest_nodes(findings.sparkSession, forest).collect(), key=lambda n: n.tree_no)
-    trees = [{node.node_no: node for node in tree} for _, tree in groupby(nodes, lambda n: n.tree_no)]
+    trees: list[dict[int, Row]] = [{} for _ in range(FOREST.num_trees)]
+    for node in forest_nodes(findings.sparkSession, forest).collect():
+        trees[node.tree_no][node.node_no] = node
     votes = " + ".join(_tree_sql(tree, tree[0], columns) for tree in trees)
     return SecretModel(tuple(dictionary), words, f"({votes}) / {len(trees)}")
 

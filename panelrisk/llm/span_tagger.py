@@ -1,8 +1,10 @@
 """A conditional random field that marks spans of text by the shapes of their words.
 
 A token is a run of letters and digits, or one symbol. Its shape tells which kinds of character it
-has, how it begins, how long it is and whether a space precedes it. Each line is a sequence, and a
-token's features are the shapes around it and those nearby words that training saw often.
+has, whether digits prevail, how it begins, how long it is and whether a space precedes it.
+
+Each line is a sequence. A token's features are the shapes around it, singly and as a triple, and
+the nearby words. Only triples and words that training saw often count.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,28 +15,32 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from panelrisk.defaults import SEED
-from panelrisk.llm.crf import likelihood_gradients, viterbi
-from panelrisk.llm.texts import DIGIT, SPACE, SYMBOL, UPPER, Chunk, Vocabulary, chunks
+from panelrisk.llm.crf import likelihood_gradients, windowed_viterbi
+from panelrisk.llm.texts import DIGIT, SPACE, SYMBOL, UPPER, Chunk, Vocabulary, chunks, scramble
 from panelrisk.llm.training import Adam, in_order, text_sample
 
 MAX_EXAMPLES = 5_000
-MAX_WORDS = 2_000
+MAX_VOCABULARY = 4_000
 
 SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 WORD_OFFSETS = (-2, -1, 0, 1)
 
 # The class of each token length. Lengths that identifiers commonly have are kept apart.
-_LENGTH_CLASSES = np.array([0, 0, 1, 2, 3, 4, 4, 5, 5, 6, 7, 7, 8, 8, 9, 9, 9, 9, 9, 9, 10])
+_LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 6, 8, 9, 13, 19, 28], np.arange(30))
 
 # Shape 0 is the edge of a line. Symbols follow by ASCII code and then words, each twice.
 _SYMBOL_SHAPES = 128
-_SHAPES = 2 * (_SYMBOL_SHAPES + 16 * (_LENGTH_CLASSES[-1] + 1))
+_SHAPES = 2 * (_SYMBOL_SHAPES + 32 * (_LENGTH_CLASSES[-1] + 1))
+
+# A long line is decoded in windows with this much context on both sides, all in one batch.
+_WINDOW_TOKENS = 256
+_CONTEXT_TOKENS = 32
 
-_MIN_WORD_COUNT = 4
+_MIN_COUNT = 4
 _EPOCHS = 6
 _MIN_STEPS = 60
-_TEXTS_PER_STEP = 128
-_LEARNING_RATE = 0.15
+_TEXTS_PER_STEP = 64
+_LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-4
 
 
@@ -50,18 +56,25 @@ class Tokens(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     shapes: np.ndarray
-    hashes: np.ndarray
+    triples: np.ndarray
+    words: np.ndarray
     line_lengths: np.ndarray
 
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """State 0 is outside any span; kind k begins in state 2k + 1 and goes on in state 2k + 2."""
+    """State 0 is outside any span; kind k begins in state 2k + 1 and goes on in state 2k + 2.
+
+    A chain has no sense of length, and over a long run of like tokens a slight lean adds up. Spans
+    of more tokens than the ``longest`` labelled one are therefore not reported.
+    """
 
     kinds: tuple[str, ...]
+    triples: Vocabulary
     words: Vocabulary
     emissions: np.ndarray
     transitions: np.ndarray
+    longest: int = 0
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> "SpanTagger":
@@ -70,45 +83,50 @@ class SpanTagger:
         Null or incomplete spans mark nothing. A table without spans gives a tagger that finds none.
         """
         rows = in_order(text_sample(labelled.select("text", "spans"), max_examples))
-        spans = [
-            [Span(s["kind"], s["start"], s["end"]) for s in row.spans or () if s and None not in s]
-            for row in rows
-        ]
+        given = ([Span(s.kind, s.start, s.end) for s in row.spans or () if s] for row in rows)
+        spans = [[span for span in own if None not in span] for own in given]
         return cls.train([row.text for row in rows], spans)
 
     @classmethod
     def train(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> "SpanTagger":
         kinds = tuple(sorted({span.kind for own in spans for span in own}))
-        words = _frequent_words(texts)
-        states = 2 * len(kinds) + 1
-        features = len(SHAPE_OFFSETS) * _SHAPES + len(WORD_OFFSETS) * len(words)
-        tagger = cls(kinds, words, np.zeros((features, states)), np.zeros((states, states)))
+        firsts = range(0, len(texts), _TEXTS_PER_STEP)
+        parts = [(n, chunk) for n in firsts for chunk in chunks(texts[n : n + _TEXTS_PER_STEP])]
+        tokenized = [tokenize(chunk) for _, chunk in parts]
+        triples = _frequent(tokens.triples for tokens in tokenized)
+        words = _frequent(tokens.words for tokens in tokenized)
 
-        batches = []
-        for first in range(0, len(texts), _TEXTS_PER_STEP):
-            for chunk in chunks(texts[first : first + _TEXTS_PER_STEP]):
-                tokens = tokenize(chunk)
-                truth = tagger._true_states(chunk, tokens, spans[first:])
-                batches.append((tagger._features(tokens), tokens.line_lengths, truth))
+        states = 2 * len(kinds) + 1
+        features = len(SHAPE_OFFSETS) * _SHAPES + len(triples) + len(WORD_OFFSETS) * len(words)
+        heights = {"emissions": features, "transitions": states}
+        weights = {name: np.zeros((rows, states)) for name, rows in heights.items()}
+        tagger, batches = cls(kinds, triples, words, **weights), []
+        for (first, chunk), tokens in zip(parts, tokenized):
+            truth = tagger._true_states(chunk, tokens, spans[first:])
+            batches.append((tagger._features(tokens), tokens.line_lengths, truth))
 
-        weights = {"emissions": tagger.emissions, "transitions": tagger.transitions}
         optimiser = Adam(weights, _LEARNING_RATE, _WEIGHT_DECAY)
         steps = max(_EPOCHS * len(batches), _MIN_STEPS) if kinds else 0
         order = np.random.default_rng(SEED).permutation(steps)
         for step in range(steps):
             optimiser.rate = _LEARNING_RATE * (1 - step / steps)
             optimiser.step(tagger._gradients(*batches[order[step] % len(batches)]))
-        return cls(kinds, words, *(array.astype(np.float32) for array in weights.values()))
+
+        bounds = (_span_bounds(truth) for *_, truth in batches)
+        longest = max((int((last - first).max(initial=0)) + 1 for first, last in bounds), default=0)
+        narrow = (array.astype(np.float32) for array in weights.values())
+        return cls(kinds, triples, words, *narrow, longest)
 
     def spans(self, texts: Iterable[str]) -> Iterator[tuple[int, Span]]:
         """Every span on the Viterbi paths, with the number of its text."""
         for chunk in chunks(texts):
             tokens = tokenize(chunk)
             scores = self._scores(self._features(tokens), tokens.line_lengths)
-            states = viterbi(*scores, tokens.line_lengths)
-            goes_on = np.append((states > 0) & (states % 2 == 0), False)
-            firsts = np.flatnonzero(states % 2)
-            starts, ends = tokens.starts[firsts], tokens.ends[(states > 0) & ~goes_on[1:]]
+            states = windowed_viterbi(*scores, tokens.line_lengths, _WINDOW_TOKENS, _CONTEXT_TOKENS)
+            firsts, lasts = _span_bounds(states)
+            plausible = lasts - firsts < self.longest
+            firsts, lasts = firsts[plausible], lasts[plausible]
+            starts, ends = tokens.starts[firsts], tokens.ends[lasts]
             for first, start, end, piece in zip(firsts, starts, ends, chunk.piece_at(starts)):
                 shift = chunk.offsets[piece] - chunk.bounds[piece]
                 kind = self.kinds[states[first] // 2]
@@ -124,7 +142,8 @@ class SpanTagger:
         features, base = [], 0
         for values, size, offsets in (
             (tokens.shapes, _SHAPES, SHAPE_OFFSETS),
-            (self.words.numbers(tokens.hashes), len(self.words), WORD_OFFSETS),
+            (self.triples.numbers(tokens.triples), len(self.triples), (0,)),
+            (self.words.numbers(tokens.words), len(self.words), WORD_OFFSETS),
         ):
             padded = np.zeros(len(line) + reach * (lines + 1), np.intp)
             padded[places] = values
@@ -151,10 +170,9 @@ class SpanTagger:
     ) -> dict[str, np.ndarray]:
         scores = self._scores(features, lengths)
         at_tokens, at_transitions = likelihood_gradients(*scores, lengths, truth)
-        rows, repeats = np.concatenate(features), len(features)
-        columns = [np.bincount(rows, np.tile(at, repeats), len(self.emissions)) for at in at_tokens.T]
-        lines = max(len(lengths), 1)
-        return {"emissions": np.column_stack(columns) / lines, "transitions": at_transitions / lines}
+        rows, size, lines = np.concatenate(features), len(self.emissions), max(len(lengths), 1)
+        sums = [np.bincount(rows, np.tile(state, len(features)), size) for state in at_tokens.T]
+        return {"emissions": np.column_stack(sums) / lines, "transitions": at_transitions / lines}
 
     def _true_states(
         self, chunk: Chunk, tokens: Tokens, spans: Sequence[Sequence[Span]]
@@ -164,8 +182,8 @@ class SpanTagger:
         for piece, row in enumerate(chunk.rows):
             low, high = chunk.bounds[piece : piece + 2]
             for number, span in enumerate(spans[row]):
-                start, end = (min(max(at + low - chunk.offsets[piece], low), high) for at in span[1:])
-                inside = slice(*tokens.starts.searchsorted((start, end)))
+                bounds = np.clip(np.add(span[1:], low - chunk.offsets[piece]), low, high)
+                inside = slice(*tokens.starts.searchsorted(bounds))
                 span_no[inside], kind_no[inside] = number, self.kinds.index(span.kind)
         goes_on = np.diff(span_no, prepend=-1) == 0
         goes_on[tokens.line_lengths.cumsum() - tokens.line_lengths] = False
@@ -181,20 +199,34 @@ def tokenize(chunk: Chunk) -> Tokens:
     first = kinds.take(starts)
     present = np.bitwise_or.reduceat(1 << kinds, starts) >> DIGIT
     length_class = _LENGTH_CLASSES.take(ends - starts, mode="clip")
-    word_shapes = _SYMBOL_SHAPES + 16 * length_class + 8 * (first == UPPER) + present
+    digits = np.bincount(ends.searchsorted(np.flatnonzero(kinds == DIGIT) + 1), minlength=len(ends))
+    make_up = 16 * (2 * digits > ends - starts) + 8 * (first == UPPER) + present
+    word_shapes = _SYMBOL_SHAPES + 32 * length_class + make_up
     symbol_shapes = chunk.codes.take(starts).clip(1, _SYMBOL_SHAPES - 1)
     shapes = 2 * np.where(first == SYMBOL, symbol_shapes, word_shapes)
     shapes += kinds.take(starts - 1) == SPACE
 
-    lengths = np.diff(starts.searchsorted(np.flatnonzero(chunk.codes == ord("\n"))), prepend=0)
-    return Tokens(starts, ends, shapes, chunk.hashes(starts, ends), lengths[lengths > 0])
+    # In a triple, words of letters lose their length, but for that of an initial.
+    lettered = (first > DIGIT) & (present & 1 == 0)
+    coarse = (shapes - 64 * lettered * np.maximum(length_class - 1, 0)).astype(np.uint64)
+    line_starts = np.append(0, starts.searchsorted(np.flatnonzero(chunk.codes == ord("\n"))))
+    before, after = np.append(np.uint64(0), coarse), np.append(coarse, np.uint64(0))
+    before[line_starts] = after[line_starts] = 0
+    triples = scramble(before[:-1] << 20 | coarse << 10 | after[1:])
+
+    words, lengths = chunk.hashes(starts, ends) * lettered, np.diff(line_starts)
+    return Tokens(starts, ends, shapes, triples, words, lengths[lengths > 0])
+
+
+def _span_bounds(states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last token of each span."""
+    inside, begins = states > 0, states & 1 == 1
+    goes_on = np.append(inside & ~begins, False)
+    return np.flatnonzero(begins), np.flatnonzero(inside & ~goes_on[1:])
 
 
-def _frequent_words(texts: Iterable[str]) -> Vocabulary:
-    hashes = [np.empty(0, np.uint64)]
-    for chunk in chunks(texts):
-        tokens = tokenize(chunk)
-        hashes.append(tokens.hashes[chunk.kinds[tokens.starts] > DIGIT])
-    words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-    commonest = np.argsort(-counts, kind="stable")[:MAX_WORDS]
-    return Vocabulary(words[commonest[counts[commonest] >= _MIN_WORD_COUNT]])
+def _frequent(hashes: Iterable[np.ndarray]) -> Vocabulary:
+    seen = np.concatenate([np.empty(0, np.uint64), *hashes])
+    values, counts = np.unique(seen, return_counts=True)
+    commonest = np.argsort(-counts, kind="stable")[:MAX_VOCABULARY]
+    return Vocabulary(values[commonest[counts[commonest] >= _MIN_COUNT]])

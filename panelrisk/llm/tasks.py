@@ -1,6 +1,7 @@
 """Running numpy code on batches of texts inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -25,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    location = f"{storage.scratch_folder(spark)}/{_PACKAGE.name}.zip"
+    location = f"{storage.scratch_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     storage.write_bytes(spark, location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied_applications.add(application)

@@ -100,26 +100,27 @@ def scramble(values: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """Numbers known hashes from 1 in ascending order; any other hash gets 0."""
 
-    _SLOT_BITS = 20
-
     def __init__(self, hashes: np.ndarray):
         self.hashes = np.unique(hashes.astype(np.uint64))
-        self._taken = np.zeros(2**self._SLOT_BITS, bool)
-        self._taken[self._slots(self.hashes)] = True
+        # A table by leading bits answers at once, unless several known hashes share a slot (-1).
+        self._shift = 64 - (16 * len(self)).bit_length()
+        slots = self._slots(self.hashes)
+        self._guesses = np.zeros(2 ** (64 - self._shift), np.int32)
+        self._guesses[slots] = np.arange(1, len(self))
+        self._guesses[slots[1:][slots[1:] == slots[:-1]]] = -1
+        self._by_number = np.append(np.uint64(0), self.hashes)
 
     def __len__(self) -> int:
         return len(self.hashes) + 1
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        numbers = np.zeros(len(hashes), np.intp)
-        # Most hashes are unknown, and a look at their slot spares them the binary search.
-        maybe = np.flatnonzero(self._taken.take(self._slots(hashes)))
-        places = self.hashes.searchsorted(hashes[maybe], side="right")
-        numbers[maybe] = places * (self.hashes[places - 1] == hashes[maybe])
-        return numbers
+        numbers = self._guesses.take(self._slots(hashes)).astype(np.intp)
+        crowded = np.flatnonzero(numbers < 0)
+        numbers[crowded] = self.hashes.searchsorted(hashes[crowded], side="right")
+        return numbers * (self._by_number.take(numbers) == hashes)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - self._SLOT_BITS)).astype(np.intp)
+        return (hashes >> self._shift).view(np.intp)
 
 
 @cache

@@ -72,7 +72,7 @@ def count_tokens(
     return (
         found.join(carried, ["path", "first"])
         .selectExpr("*", f"posexplode({ends}) AS (place, end)")
-        .selectExpr("*", "coalesce(get(separators, place - 1), separator_before) + 1 AS first_token")
+        .selectExpr("*", "nvl(get(separators, place - 1), separator_before) + 1 AS first_token")
         .where("first_token < tokens")
         .selectExpr(
             "path",

@@ -127,7 +127,8 @@ def _ranked(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = block.value
-        tiles = [slice(n, n + _QUERIES_PER_TILE) for n in range(0, len(queries.ids), _QUERIES_PER_TILE)]
+        firsts = range(0, len(queries.ids), _QUERIES_PER_TILE)
+        tiles = [slice(first, first + _QUERIES_PER_TILE) for first in firsts]
         best = [Hits(*np.empty((3, 0), np.int64)) for _ in tiles]
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_PER_TILE):

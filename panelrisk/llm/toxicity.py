@@ -1,9 +1,8 @@
 """Toxicity scores for text whose disguised words have been restored.
 
-The restored text is scored by a noisy-or model: each of its words and word stems makes it toxic
-with some small or large probability of its own, which expectation maximisation learns from
-document labels. A long text is not diluted by its clean parts, and words that merely occur beside
-toxic ones are explained away.
+The restored text is scored by a noisy-or model: each occurrence of a word or word stem makes it
+toxic with some probability of that term's own, learnt from document labels. A long text is not
+diluted by its clean parts, and words that merely occur beside toxic ones are explained away.
 """
 
 from collections.abc import Iterator
@@ -12,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +26,18 @@ MAX_TERMS = 50_000
 
 STEM_LENGTHS = range(4, 9)
 
+# Further repeats of a term add nothing, so that spam cannot inflate a faint one.
+MAX_REPEATS = 3
+
 # A term is considered if it is in this many toxic examples, and they are this share of its own.
-_MIN_SUPPORT = 2
+_MIN_SUPPORT = 3
 _MIN_PRECISION = 0.5
 
-# Every term is assumed to have been seen in this many more clean examples.
-_CLEAN_PRIOR = 0.25
-_EM_STEPS = 60
+# Every term is assumed to have occurred this many more times in clean examples.
+_CLEAN_PRIOR = 2.0
+_STEPS = 200
 _NEGLIGIBLE = 0.01
+_TEXTS_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -45,8 +49,8 @@ class ToxicityModel:
     evidence: np.ndarray
 
     def toxicity(self, texts: pa.Array) -> pa.Array:
-        rows, terms = _known_terms(texts, self.deobfuscator, self.terms)
-        evidence = self.evidence[0] + np.bincount(rows, self.evidence[terms], len(texts))
+        rows, terms, repeats = _known_terms(texts, self.deobfuscator, self.terms)
+        evidence = self.evidence[0] + np.bincount(rows, repeats * self.evidence[terms], len(texts))
         return pa.array(-np.expm1(-evidence))
 
 
@@ -63,11 +67,15 @@ def fit_toxicity(
     deobfuscator = Deobfuscator.fit(docs)
     sample = labelled_sample(docs, labels, max_examples)
 
-    terms_of = text_function(spark, partial(_term_lists, deobfuscator=deobfuscator), "array<long>")
+    count_terms = partial(_count_terms, deobfuscator=spark.sparkContext.broadcast(deobfuscator))
     counted = (
-        sample.select("label", F.explode(terms_of("text")).alias("term"))
+        sample.mapInArrow(count_terms, "label int, term long, repeats long")
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("examples"))
+        .agg(
+            F.expr("sum(label) AS toxic"),
+            F.expr("count(*) AS examples"),
+            F.expr("sum((1 - label) * repeats) AS in_clean"),
+        )
         .where(f"toxic >= greatest({_MIN_SUPPORT}, {_MIN_PRECISION} * examples)")
         .orderBy(F.desc("toxic"), "term")
         .limit(MAX_TERMS)
@@ -75,14 +83,14 @@ def fit_toxicity(
     )
     hashes = counted["term"].to_numpy().view(np.uint64)
     terms = Vocabulary(hashes)
-    examples = np.full(len(terms), sample.count())
-    examples[terms.numbers(hashes)] = counted["examples"].to_numpy()
+    in_clean = np.full(len(terms), sample.where("label = 0").count())
+    in_clean[terms.numbers(hashes)] = counted["in_clean"].to_numpy()
 
     toxic = pa.array([row.text for row in in_order(sample.where("label = 1"))], pa.string())
-    chances = _noisy_or(*_known_terms(toxic, deobfuscator, terms), len(toxic), examples)
-    useful = chances[1:] >= _NEGLIGIBLE
-    evidence = -np.log1p(-np.append(chances[0], chances[1:][useful]))
-    return ToxicityModel(deobfuscator, Vocabulary(terms.hashes[useful]), evidence)
+    evidence = _noisy_or(*_known_terms(toxic, deobfuscator, terms), len(toxic), in_clean)
+    useful = evidence[1:] >= _NEGLIGIBLE
+    kept = Vocabulary(terms.hashes[useful])
+    return ToxicityModel(deobfuscator, kept, np.append(evidence[0], evidence[1:][useful]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,43 +125,54 @@ def _terms(texts: pa.Array, deobfuscator: Deobfuscator) -> Iterator[tuple[np.nda
             yield rows, ~chunk.hashes(starts, starts + length)
 
 
-def _term_lists(texts: pa.Array, deobfuscator: Deobfuscator) -> pa.Array:
-    found = [[np.empty(0, np.int64)] for _ in range(len(texts))]
-    for rows, hashes in _terms(texts, deobfuscator):
-        present, firsts = np.unique(rows, return_index=True)
-        for row, own in zip(present, np.split(hashes.view(np.int64), firsts[1:])):
-            found[row].append(own)
-    return pa.array((_distinct(np.concatenate(own)) for own in found), pa.list_(pa.int64()))
+def _count_terms(
+    batches: Iterator[pa.RecordBatch], deobfuscator: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """One row per example and term, a few examples at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_PER_SLICE):
+            examples = batch.slice(start, _TEXTS_PER_SLICE)
+            rows, hashes = map(np.concatenate, zip(*_terms(examples["text"], deobfuscator.value)))
+            terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+            pairs, repeats = _counted(numbers * _TEXTS_PER_SLICE + rows)
+            numbers, rows = np.divmod(pairs, _TEXTS_PER_SLICE)
+            columns = [examples["label"].take(rows), terms[numbers], repeats]
+            yield pa.record_batch(columns, ["label", "term", "repeats"])
 
 
 def _known_terms(
     texts: pa.Array, deobfuscator: Deobfuscator, terms: Vocabulary
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the number of a term in it."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, the numbers of the terms in them, and how often each counts there."""
     pairs = [np.empty(0, np.intp)]
     for rows, hashes in _terms(texts, deobfuscator):
         numbers = terms.numbers(hashes)
         known = np.flatnonzero(numbers)
-        pairs.append(_distinct(rows[known] * len(terms) + numbers[known]))
-    return np.divmod(_distinct(np.concatenate(pairs)), len(terms))
+        pairs.append(rows[known] * len(terms) + numbers[known])
+    distinct, repeats = _counted(np.concatenate(pairs))
+    return *np.divmod(distinct, len(terms)), repeats
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """Like ``np.unique``, which is several times slower on many small arrays."""
-    values = np.sort(values)
-    return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, counts = np.unique(values, return_counts=True)
+    return values, np.minimum(counts, MAX_REPEATS)
 
 
-def _noisy_or(rows: np.ndarray, terms: np.ndarray, toxic: int, examples: np.ndarray) -> np.ndarray:
-    """Each term's probability of making a text toxic; at 0, that of a text without any term.
+def _noisy_or(
+    rows: np.ndarray, terms: np.ndarray, repeats: np.ndarray, toxic: int, in_clean: np.ndarray
+) -> np.ndarray:
+    """The evidence of each term that makes the labels likeliest; term 0 is in every text.
 
-    ``rows`` and ``terms`` pair the toxic examples with their terms. Clean examples matter only
-    through ``examples``, the number of all examples with each term.
+    The first arguments list the terms of the ``toxic`` examples. Clean ones matter only through
+    ``in_clean``, each term's count in them. The log-likelihood is concave, and each step scales a
+    term by a damped ratio of what more evidence would gain to what it would cost.
     """
     rows, terms = np.append(rows, np.arange(toxic)), np.append(terms, np.zeros(toxic, np.intp))
-    trials = examples + _CLEAN_PRIOR
-    chances = np.bincount(terms, minlength=len(examples)) / trials / 2
-    for _ in range(_EM_STEPS):
-        explained = -np.expm1(np.bincount(rows, np.log1p(-chances[terms])))
-        chances = np.bincount(terms, chances[terms] / explained[rows], len(examples)) / trials
-    return chances
+    repeats = np.append(repeats, np.ones(toxic))
+    evidence = np.full(len(in_clean), 0.1 if toxic else 0.0)
+    for _ in range(_STEPS):
+        totals = np.bincount(rows, repeats * evidence[terms])
+        unexplained = np.exp(-totals) / -np.expm1(-totals)
+        gain = np.bincount(terms, repeats * unexplained[rows], len(evidence))
+        evidence *= np.clip(gain / (in_clean + _CLEAN_PRIOR), 1 / 16, 16) ** 0.2
+    return evidence
