@@ -31,7 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts and clean repeats stay."""
+    """Drop the documents with a benchmark item. Null and empty texts and clean repeats stay."""
     return drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
