@@ -14,6 +14,15 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name for SQL text, in which a dot, as in ``Days PM2.5``, is no field access."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal_column(name: str) -> Column:
+    return F.col(quoted(name))
+
+
 def named(**columns: Column) -> list[Column]:
     """The columns, each aliased to its keyword."""
     return [column.alias(name) for name, column in columns.items()]

@@ -1,8 +1,10 @@
-"""Strict reading of numbers from text, and missing values."""
+"""Strict reading and writing of numbers as text, and missing values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelrisk.functions.columns import quoted
+
 # These are applied to many columns at a time, so each is built as one SQL expression.
 _INTEGER = r"r'\A-?[0-9]+\z'"
 _PLAIN_DECIMAL = r"r'\A-?[0-9]+(?:\.[0-9]+)?\z'"
@@ -40,6 +42,13 @@ def nan_to_null(name: str) -> Column:
     return F.expr(f"nanvl(`{name}`, NULL)")
 
 
-def period_of(year: str, length: int = 5) -> Column:
-    """The first year of the period of ``length`` years in which the column's year lies."""
-    return F.expr(f"`{year}` - `{year}` % {length}")
+def decimal_text(name: str) -> Column:
+    """A double's shortest digits without an exponent, so that it reads back as a plain decimal."""
+    text = f"string({quoted(name)})"
+    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
+    point = f"(try_cast(substring_index({text}, 'E', -1) AS INT) + 1)"
+    small = f"'0.' || repeat('0', -{point}) || trim(TRAILING '0' FROM {digits})"
+    fraction = f"if(length({digits}) > {point}, substr({digits}, {point} + 1), '0')"
+    large = f"rpad({digits}, {point}, '0') || '.' || {fraction}"
+    expanded = f"if({quoted(name)} < 0, '-', '') || if({point} <= 0, {small}, {large})"
+    return F.expr(f"if(contains({text}, 'E'), {expanded}, {text})")

@@ -76,7 +76,7 @@ def number_blocks(df: DataFrame, block: Column, name: str) -> DataFrame:
     """Add a gapless index from 0 that runs through the blocks in ascending order.
 
     A block is a partition or a file split: rows that one task meets consecutively. The table of
-    blocks is therefore no larger than Spark's own list of tasks, and safe to broadcast.
+    blocks is therefore no larger than Spark's own list of tasks.
     """
     placed = materialize(
         df.withColumns({"block": block, "position": F.monotonically_increasing_id()})
@@ -86,7 +86,7 @@ def number_blocks(df: DataFrame, block: Column, name: str) -> DataFrame:
     shifts = placed.groupBy("block").agg(shift.alias("shift"))
     index = (F.col("position") + F.col("shift")).alias(name)
     return (
-        placed.join(F.broadcast(shifts), "block")
+        join_lookup(placed, shifts, ["block"])
         .select(index, "*")
         .drop("block", "position", "shift")
     )

@@ -1,9 +1,15 @@
 """A Spark session with the settings the jobs are tuned for."""
 
+import io
+import uuid
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from panelrisk import storage
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +24,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).resolve().parent
+_supplied_applications: set[str] = set()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +34,18 @@ def build_session(
     """Start or reuse a session; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("panelrisk").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this library even if it is not installed on them."""
+    application = spark.sparkContext.applicationId
+    if application in _supplied_applications or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
+    location = f"{storage.scratch_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    storage.write_bytes(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(location)
+    _supplied_applications.add(application)

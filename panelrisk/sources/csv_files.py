@@ -1,18 +1,20 @@
 """CSV files, bound to columns by their headers."""
 
-import csv
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from panelrisk.defaults import DELIVERY_SUFFIX
-from panelrisk.functions.columns import ColumnOrName
+from panelrisk.functions.columns import ColumnOrName, any_of, first_match, literal_column
+from panelrisk.functions.numbers import decimal_text
 from panelrisk.operators.joins import Lookup
-from panelrisk.operators.mortality import union_states
-from panelrisk.operators.ordering import number_blocks, number_rows, restart_numbering
+from panelrisk.operators.ordering import number_rows
 from panelrisk.schemas import COLUMN_OF_HEADER
+from panelrisk.sources.csv_records import file_headers, scan_lines, whole_records, with_fields
+from panelrisk.sources.inference import infer_columns, titled_records
+from panelrisk.sources.quarantine import sound_rows
 
 ROW_INDEX = "row_index"
 
@@ -31,20 +33,13 @@ WRITE_OPTIONS = dict(
 # Exports may hold quoted line breaks, so each file is read back by one task and must stay modest.
 ROWS_PER_FILE = 1_000_000
 
-# More distinct headers than this mean that the files have none.
-MAX_LAYOUTS = 200
-
-# Just below the most fields that Spark's CSV parser accepts in a record.
-_MAX_FIELDS = 20_000
-_QUOTED_FIELD = '(^|,)"(?:[^"]++|"")*+"(?=,|$)'
-
 # With a null marker that is never text, an empty field reads as null and "" as empty text.
 _NEVER_TEXT = chr(0xFFFF)
 
 
 def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Select by literal name, so that a header like ``Days PM2.5`` is no field access."""
-    return df.select(*map(_literal_column, columns))
+    return df.select(*map(literal_column, columns))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = COLUMN_OF_HEADER) -> DataFrame:
@@ -52,84 +47,85 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = COLUMN_OF_HEADER)
     return df.toDF(*(mapping.get(name, name) for name in df.columns))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files that share one header, under our column names.
-
-    ``schema`` picks and types columns by name, and a value that does not fit becomes null. Without
-    one, all columns are kept and their types are inferred in an extra pass.
-    """
-    options = dict(QUOTING, header=True, enforceSchema=False, inferSchema=schema is None)
-    table = rename_columns(spark.read.options(**options).csv(path))
-    return table if schema is None else _with_types(select_columns(table, schema.names), schema)
-
-
-def scan_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """``source_file``, ``line_text`` and ``line_no``, which counts from 0 through all the files.
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Read a CSV file or a folder of them, under our column names.
 
-    Large files are read in parallel splits.
+    ``schema`` picks and types columns by name. Without one, the files must share a header, and all
+    columns are kept with types inferred in an extra pass. Faulty records are written to the new
+    folder ``quarantine``, and are an error without it.
     """
-    # File names arrive percent-encoded, but a plus in them is not a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(path, pathGlobFilter=glob).select(
-        file_name.alias("source_file"),
-        "_metadata.file_block_start",
-        F.col("value").alias("line_text"),
-    )
-    split = F.struct("source_file", "file_block_start")
-    return number_blocks(lines, split, "line_no").drop("file_block_start")
+    if schema is not None:
+        return select_columns(scan_csv_glob(spark, path, schema, None, quarantine), schema.names)
+    screened, columns = infer_columns(*titled_records(spark, path))
+    return rename_columns(select_columns(sound_rows(screened, quarantine), columns.names))
 
 
-def csv_fields(line: str, names: Sequence[str]) -> Column:
-    """A generator of a line's fields as text, and of ``misshapen``: null if there is one per name.
+def scan_csv_glob(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    glob: str | None = f"*{DELIVERY_SUFFIX}",
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The sound ones of the ``screened_records``.
 
-    As a generator the line is parsed once, and not again for each filter on one of its fields.
+    The others are written to the new folder ``quarantine``, and are an error without it.
     """
-    separators = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, "$1"), F.lit(","))
-    overflows = (F.octet_length(line) >= _MAX_FIELDS) & (separators >= _MAX_FIELDS)
-    # The parser fails the job on a line of too many fields, so it gets one of too few instead.
-    text = F.when(overflows, '""').otherwise(F.col(line))
-    options = QUOTING | {"columnNameOfCorruptRecord": "misshapen"}
-    layout = ", ".join(f"`{name}` string" for name in (*names, "misshapen"))
-    return F.inline(F.array(F.from_csv(text, layout, options)))
+    return sound_rows(screened_records(spark, folder, schema, glob), quarantine).drop("line_text")
 
 
-def scan_csv_glob(
-    spark: SparkSession, folder: str, schema: StructType, glob: str = f"*{DELIVERY_SUFFIX}"
+def screened_records(
+    spark: SparkSession, folder: str, schema: StructType, glob: str | None = f"*{DELIVERY_SUFFIX}"
 ) -> DataFrame:
-    """Read the files whose names match ``glob``, each bound to ``schema`` by its own header.
+    """Every record of the files that match ``glob``, bound to ``schema`` by its file's header.
 
-    Files may order their columns differently and have extra ones; a record is one line. Each row
-    keeps its ``source_file``, its ``line_no`` there (the header is line 0), and ``folder_line_no``,
-    which runs through all the files.
+    Files may order their columns in any number of ways and have extra ones. A record keeps its
+    ``source_file``, its ``folder_line_no``, which runs through all the files, and, unless the
+    schema has that column, its ``line_no`` in the file, where the header is line 0.
+
+    A faulty record has its ``line_text`` and a ``reason``: ``unclosed_quote``, ``short`` or
+    ``long`` for fewer or more fields than the header, or ``bad_number``.
     """
-    numbered = scan_lines(spark, folder, glob).withColumnRenamed("line_no", "folder_line_no")
-    lines = restart_numbering(numbered, "folder_line_no", ["source_file"], "line_no")
-    headers = Lookup(
-        lines.where(F.col("line_no") == 0).select("source_file", F.col("line_text").alias("header"))
-    )
-    layouts = headers.table.select("header").distinct().take(MAX_LAYOUTS + 1)
-    if not 0 < len(layouts) <= MAX_LAYOUTS:
-        raise ValueError(f"Expected files named {glob} with a header line in {folder}")
-
-    records = lines.where((F.col("line_no") > 0) & (F.col("line_text") != ""))
-    with_headers = headers.join_to(records, ["source_file"])
-    texts = union_states(
-        with_headers.where(F.col("header") == header)
-        .select("source_file", "line_no", "folder_line_no", _fields(header, schema))
-        .select("source_file", "line_no", "folder_line_no", *schema.names)
-        for (header,) in layouts
+    records = whole_records(scan_lines(spark, folder, glob))
+    layouts = _layouts(records, schema)
+    bound = with_fields(layouts.join_to(records, ["source_file"]).where("line_no > header_no"))
+
+    places = (F.expr(f"get(fields, places[{at}])") for at in range(len(schema)))
+    texts = [F.nullif(place, F.lit("")) for place in places]
+    values = [_typed(text, field.dataType) for text, field in zip(texts, schema)]
+    reason = first_match(
+        {
+            "unclosed_quote": ~F.col("is_whole"),
+            "short": F.size("fields") < F.col("width"),
+            "long": F.size("fields") > F.col("width"),
+            "bad_number": any_of(a.isNotNull() & b.isNull() for a, b in zip(texts, values)),
+        }
     )
-    return _with_types(texts, schema)
-
-
-def sink_csv(df: DataFrame, path: str, index_by: Sequence[ColumnOrName] | None = ()) -> None:
+    columns = {
+        "source_file": F.col("source_file"),
+        "line_no": F.col("file_line_no"),
+        "folder_line_no": F.col("line_no"),
+        **dict(zip(schema.names, values)),
+        "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
+        "reason": F.col("reason"),
+    }
+    return bound.withColumn("reason", reason).select(*(c.alias(n) for n, c in columns.items()))
+
+
+def sink_csv(df: DataFrame, path: str, index_by: Sequence[ColumnOrName] | None = ()) -> DataFrame:
     """Write a new folder of CSV files with headers, keeping commas, quotes and outer spaces.
 
-    A leading gapless ``row_index`` follows the ``index_by`` columns, or the rows as they lie if
-    there are none. ``None`` leaves it out.
+    Doubles are plain decimals, whatever their size. A leading gapless ``row_index`` follows the
+    ``index_by`` columns, or the rows as they lie if there are none; ``None`` leaves it out.
+    Numbering stores a typed copy of the rows, which is returned for further use.
     """
     rows = df if index_by is None else number_rows(df, index_by, ROW_INDEX)
-    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    texts = rows.withColumns({name: decimal_text(name) for name in doubles})
+    texts.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    return select_columns(rows, df.columns)
 
 
 def scan_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -147,25 +143,30 @@ def scan_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return reader.csv(path).drop(ROW_INDEX)
 
 
-def _fields(header: str, schema: StructType) -> Column:
-    """A generator of the typed fields of ``line_text`` in a file with this header line."""
-    names = [COLUMN_OF_HEADER.get(title, title) for title in next(csv.reader([header]), [])]
-    if missing := [name for name in schema.names if name not in names]:
-        raise ValueError(f"Columns {missing} are missing from the header {header!r}")
-    wanted = {names.index(name): name for name in schema.names}
-    return csv_fields("line_text", [wanted.get(at, f"unused_{at}") for at in range(len(names))])
+def _layouts(records: DataFrame, schema: StructType) -> Lookup:
+    """Per file: its header's number and ``width``, and the ``places`` of the schema's columns."""
+    titles = {name: title for title, name in COLUMN_OF_HEADER.items()}
 
+    def place(name: str) -> Column:
+        found = (F.array_position("fields", each) for each in (titles.get(name, name), name))
+        return (F.least(*map(F.nullifzero, found)) - 1).cast("int")
 
-def _with_types(texts: DataFrame, schema: StructType) -> DataFrame:
-    def typed(field: StructField) -> Column:
-        text = _literal_column(field.name)
-        if isinstance(field.dataType, IntegralType):
-            # Tools that store missing values as NaN write the column's integers like 1980.0.
-            text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-        return text.try_cast(field.dataType)
-
-    return texts.withColumns({field.name: typed(field) for field in schema})
+    layouts = Lookup(
+        file_headers(records).select(
+            "source_file",
+            F.col("line_no").alias("header_no"),
+            F.size("fields").alias("width"),
+            F.array(*map(place, schema.names)).alias("places"),
+        )
+    )
+    if lacking := layouts.table.where(F.exists("places", F.isnull)).first():
+        missing = [name for name, at in zip(schema.names, lacking.places) if at is None]
+        raise ValueError(f"Columns {missing} are missing from the header of {lacking.source_file}")
+    return layouts
 
 
-def _literal_column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def _typed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, IntegralType):
+        # Tools that store missing values as NaN write the column's integers like 1980.0.
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(kind)

@@ -1,6 +1,7 @@
 """The labelled hand-over file that the analysis receives from preprocessing.
 
-It is parsed line by line, so a line that was cut off inside quotes cannot swallow the next.
+A file from elsewhere is parsed line by line, so a line that was cut off inside quotes cannot
+swallow the next. A panel that this library exported is read as whole records.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from panelrisk.functions.columns import first_match
 from panelrisk.operators.air import is_readable
 from panelrisk.operators.features import training_columns
 from panelrisk.schemas import FEATURES, PANEL, TABLES
-from panelrisk.sources.csv_files import ROW_INDEX, csv_fields, scan_lines
+from panelrisk.sources.csv_files import ROW_INDEX
+from panelrisk.sources.csv_records import scan_lines, whole_records, with_fields
 from panelrisk.sources.quarantine import ACCEPTED, sink_screened
 from panelrisk.sources.tables import is_table
 
@@ -18,16 +20,25 @@ FIELDS = (ROW_INDEX, *PANEL.names)
 
 
 def scan_handover_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``line_text`` of a hand-over file, an exported panel or a table of lines."""
+    """``line_no`` and ``line_text`` of a hand-over file, an exported panel or a table of lines.
+
+    An exported row's number is its row index, which does not depend on the file it lies in.
+    """
     if is_table(path):
         return spark.read.schema(TABLES["panel_lines"]).parquet(path)
+    lines = scan_lines(spark, path)
     is_export_header = F.col("line_text") == ",".join(FIELDS)
-    return scan_lines(spark, path).where(~is_export_header).select("line_no", "line_text")
+    if lines.where(is_export_header).isEmpty():
+        return lines.select("line_no", "line_text")
+    row_index = F.substring_index("line_text", ",", 1).try_cast("long")
+    line_no = F.coalesce(row_index, -1 - F.col("line_no")).alias("line_no")
+    return whole_records(lines).where(~is_export_header).select(line_no, "line_text")
 
 
 def parse_handover(lines: DataFrame) -> DataFrame:
     """Add the text of each field and ``reason``: why the line is no training row, if it is none."""
-    return lines.select("*", csv_fields("line_text", FIELDS)).withColumn("reason", _reason())
+    texts = (f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(FIELDS))
+    return with_fields(lines).selectExpr("*", *texts).withColumn("reason", _reason())
 
 
 def training_rows(parsed: DataFrame) -> DataFrame:
@@ -41,7 +52,7 @@ def scan_training_table(spark: SparkSession, path: str, folder: str) -> DataFram
     Header lines are neither.
     """
     parsed = parse_handover(scan_handover_lines(spark, path))
-    screened = parsed.where(~_is_header()).selectExpr(
+    screened = parsed.where(~is_header()).selectExpr(
         "line_no",
         "key_id",
         *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in ("mortality_class", *FEATURES)),
@@ -60,16 +71,17 @@ def register_view(df: DataFrame, name: str = "air", cache: bool = False) -> Data
     return df.sparkSession.table(name)
 
 
-def _is_header() -> Column:
-    return F.isnull("misshapen") & F.col("mortality_class").eqNullSafe("class")
+def is_header() -> Column:
+    """Whether a line with ``fields`` is the hand-over file's header."""
+    return (F.size("fields") == len(FIELDS)) & (F.element_at("fields", -1) == "class")
 
 
 def _reason() -> Column:
     return first_match(
         {
             "blank": F.coalesce("line_text", F.lit("")) == "",
-            "field_count": F.isnotnull("misshapen"),
-            "header": _is_header(),
+            "field_count": F.size("fields") != len(FIELDS),
+            "header": is_header(),
             "bad_feature": ~is_readable(FEATURES),
             "bad_class": ~F.coalesce("mortality_class", F.lit("")).isin("0", "1"),
         }

@@ -23,6 +23,17 @@ def sink_screened(rows: DataFrame, folder: str) -> None:
         storage.rename(spark, f"{folder}/verdict={name}", f"{folder}/{name}")
 
 
+def sound_rows(rows: DataFrame, quarantine: str | None) -> DataFrame:
+    """The rows without a ``reason``. The others go to the folder ``quarantine``, or else raise."""
+    stored = storage.materialize(rows)
+    faulty = stored.where(F.isnotnull("reason"))
+    if quarantine:
+        storage.publish(rows.sparkSession, quarantine, faulty.write.parquet)
+    elif example := faulty.first():
+        raise ValueError(f"Faulty records need a quarantine folder. One of them: {example}")
+    return stored.where(F.isnull("reason")).drop("reason")
+
+
 def add_to_quarantine(rejected: DataFrame, path: str, identity: Sequence[str]) -> None:
     """Add a delivery's rejected rows to a table, except those it holds from an earlier one."""
     spark = rejected.sparkSession

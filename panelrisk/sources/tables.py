@@ -1,8 +1,11 @@
 """The input tables, from a folder of Parquet tables or from the delivered CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelrisk.defaults import DELIVERY_SUFFIX
 from panelrisk.functions.numbers import nan_to_null
+from panelrisk.operators.mortality import is_accepted
 from panelrisk.schemas import AIR_FILE, MORTALITY_FILE, TABLES
 from panelrisk.sources.csv_files import scan_csv_glob
 
@@ -21,18 +24,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def scan_mortality(spark: SparkSession, path: str) -> DataFrame:
-    """Mortality rows from a folder of per-state CSV files, or from the table that holds them."""
+def scan_mortality(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Mortality rows from a folder of per-state CSV files, or from the table that holds them.
+
+    Faulty CSV records are written to the folder ``quarantine``, and are an error without it.
+    """
     if is_table(path):
         return missing_rates_as_null(spark.read.schema(TABLES["mortality_rates"]).parquet(path))
-    return missing_rates_as_null(scan_csv_glob(spark, path, MORTALITY_FILE).drop("folder_line_no"))
+    rows = scan_csv_glob(spark, path, MORTALITY_FILE, quarantine=quarantine)
+    # Later steps tell final files by their name, which the parts of a final folder must show too.
+    name = F.concat_ws("", "source_file", F.when(~is_accepted(), DELIVERY_SUFFIX))
+    return missing_rates_as_null(rows.withColumn("source_file", name).drop("folder_line_no"))
 
 
-def scan_air(spark: SparkSession, path: str) -> DataFrame:
+def scan_air(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """Air-quality rows, still as text, from a CSV file or folder, or from their table."""
     if is_table(path):
         return spark.read.schema(TABLES["air_quality"]).parquet(path)
-    rows = scan_csv_glob(spark, path, AIR_FILE, glob="*")
+    rows = scan_csv_glob(spark, path, AIR_FILE, glob=None, quarantine=quarantine)
     return rows.select(rows["folder_line_no"].alias("line_no"), *AIR_FILE.names)
 
 

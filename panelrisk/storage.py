@@ -7,11 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that this process has published, which are the only ones it may retire.
+_published: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may fall back to a temporary folder of its own.
+    Only a local session may fall back to a temporary folder, which lasts as long as it does.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -19,7 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelrisk-"))
+    folder = tempfile.mkdtemp(prefix="panelrisk-")
+    files, path = _locate(spark, folder)
+    files.deleteOnExit(path)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -81,6 +87,15 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> N
         files, path = _locate(spark, staging)
         files.delete(path, True)
         raise
+    _published.add(folder)
+
+
+def retire(spark: SparkSession, folder: str) -> None:
+    """Remove a superseded folder if this process published it. Any other folder is left alone."""
+    if folder in _published:
+        _published.remove(folder)
+        files, path = _locate(spark, folder)
+        files.delete(path, True)
 
 
 def publish_next(
@@ -97,6 +112,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    files, path = _locate(spark, pattern)
+    return bool(files.globStatus(path))
+
+
+def depth(spark: SparkSession, location: str) -> int:
+    """The number of names in a location's absolute path."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).depth()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    files, path = _locate(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     files, path = _locate(spark, location)
     return files.isFile(path)
@@ -116,11 +147,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def folder_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The ascending numbers of the subfolders that are named ``<prefix><number>``."""
+    return sorted(map(int, folder_suffixes(spark, folder, prefix)))
+
+
+def folder_suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the subfolders that start with it."""
     files, path = _locate(spark, folder)
     if not files.exists(path):
         return []
     names = (status.getPath().getName() for status in files.listStatus(path))
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

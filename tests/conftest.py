@@ -45,8 +45,28 @@ def many_slices(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of every table that is written, checkpointed or collected in a test."""
+    seen, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def record(df, *args, **kwargs):
+            seen.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df, *args, **kwargs)
+
+        return record
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder with the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

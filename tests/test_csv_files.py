@@ -19,10 +19,10 @@ from panelrisk.schemas import (
     schema_of,
 )
 from panelrisk.sources import csv_files
-from panelrisk.sources.handover import scan_training_table
+from panelrisk.sources.handover import scan_handover_lines, scan_training_table
 from panelrisk.sources.tables import read_table, scan_air
 from tests.made_up_tables import HEADER_OF_COLUMN, csv_line
-from tests.support import assert_matches_sql, assert_same_rows, file_stamps, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, file_stamps, run_sql, text_files
 
 RATES = schema_of(location_name=STRING, fips=INT, mx_upper=DOUBLE)
 
@@ -128,18 +128,45 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, configur
     )
 
 
-def test_unreadable_numbers_are_null_and_blank_lines_are_skipped(spark, tmp_path):
+def test_unreadable_numbers_are_faults_and_blank_lines_are_skipped(spark, tmp_path):
     (tmp_path / "a.CSV").write_text(
         'upper,FIPS,location_name\nhigh,7," Ash, ""Old"" "\n\n2.5,x,Elm\n'
     )
-    rows = csv_files.scan_csv_glob(spark, str(tmp_path), RATES).select("line_no", *RATES.names)
-    assert_same_rows(rows, [(1, ' Ash, "Old" ', 7, None), (3, "Elm", None, 2.5)])
+    rows = csv_files.screened_records(spark, str(tmp_path), RATES).where("reason = 'bad_number'")
+    expected = [(1, ' Ash, "Old" ', 7, None), (3, "Elm", None, 2.5)]
+    assert_same_rows(rows.select("line_no", *RATES.names), expected)
 
 
 def test_integers_may_be_written_as_floats(spark, tmp_path):
     (tmp_path / "a.CSV").write_text("location_name,FIPS,upper\nAsh,1980.0,1\nElm,19.5,1\nFen,,1\n")
-    rows = csv_files.scan_csv_glob(spark, str(tmp_path), RATES).select("location_name", "fips")
-    assert_same_rows(rows, [("Ash", 1980), ("Elm", None), ("Fen", None)])
+    rows = csv_files.screened_records(spark, str(tmp_path), RATES)
+    expected = [("Ash", 1980, None), ("Elm", None, "bad_number"), ("Fen", None, None)]
+    assert_same_rows(rows.select("location_name", "fips", "reason"), expected)
+
+
+def test_values_of_any_size_and_line_breaks_reach_the_training_table(spark, tmp_path):
+    values = [0.0005, 1e7, -1.25e-7, 123456789.125, 1.5e22, 5e-324, 1.75e308, 0.0, 12.5]
+    constant = {"mortality_class": 1, "location_name": "Ash County\nsee note"}
+    rows = [map((constant | dict.fromkeys(FEATURES, value)).get, PANEL.names) for value in values]
+    csv_files.sink_csv(small_frame(spark, rows, PANEL), f"{tmp_path}/panel", ["good_days"])
+    training = scan_training_table(spark, f"{tmp_path}/panel", f"{tmp_path}/lines")
+    assert sorted(training.select("line_no", "max_aqi").collect()) == [*enumerate(sorted(values))]
+
+
+def test_training_line_numbers_do_not_depend_on_partitioning(
+    spark, preprocessed, odd_dir, tmp_path, many_slices
+):
+    preprocessing.labelled_panel_export(spark, odd_dir, str(tmp_path))
+    folders = (preprocessed / "panel", tmp_path / "panel")
+    assert len({len(text_files(folder)) for folder in folders}) == 2
+    first, second = (scan_handover_lines(spark, str(folder)) for folder in folders)
+    assert_same_rows(first, second.collect())
+
+
+def test_the_raw_class_profile_is_written_one_line_per_class(spark, odd_dir, tmp_path):
+    profile = sorted(preprocessing.class_profile_from_raw(spark, odd_dir, str(tmp_path)).collect())
+    lines = [f"[{kind},{good},{unhealthy},{peak}]" for kind, _, good, unhealthy, peak in profile]
+    assert len(lines) == 2 and text_files(tmp_path / "class_profile") == [lines]
 
 
 def test_missing_columns_and_missing_files_are_errors(spark, tmp_path):
