@@ -14,7 +14,6 @@ from panelrisk.defaults import CAUSES, FIRST_YEAR, LAST_YEAR
 from panelrisk.frames import concurrently, small_frame
 from panelrisk.functions.columns import any_of, named
 from panelrisk.functions.keys import county_key, mortality_key
-from panelrisk.functions.numbers import period_of
 from panelrisk.operators.air import drop_repeated_headers, has_usable_key, key_air, typed_air
 from panelrisk.operators.mortality import (
     COUNTY_YEAR,
@@ -30,6 +29,7 @@ from panelrisk.operators.ordering import latest_rows
 from panelrisk.operators.panel import build_panel, join_air_mortality
 from panelrisk.operators.series import align_years, mortality_series
 from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, MEASURES, STRING, schema_of
+from panelrisk.sources.delivery_log import DeliveryLog
 from panelrisk.sources.quarantine import ACCEPTED, QUARANTINE, add_to_quarantine, sink_screened
 from panelrisk.sources.tables import read_air, read_mortality
 from panelrisk.sources.versioned import VersionedTable
@@ -65,7 +65,6 @@ CURRENT_RATES = schema_of(
     mx=DOUBLE,
     mx_upper=DOUBLE,
     mx_lower=DOUBLE,
-    period=INT,
 )
 CURRENT_AIR = schema_of(
     key_id=STRING,
@@ -74,7 +73,6 @@ CURRENT_AIR = schema_of(
     county=STRING,
     year_id=INT,
     **dict.fromkeys(MEASURES, DOUBLE),
-    period=INT,
 )
 CAUSE_PANEL = schema_of(
     cause_name=STRING,
@@ -134,9 +132,10 @@ def mortality_county_load(
     return load_counties(read_mortality(spark, data_dir), output_folder(spark, out_dir, "counties"))
 
 
-def current_rates(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The latest version of every rate. A delivery rewrites only the periods it restates."""
-    return VersionedTable(spark, f"{out_dir}/rates", CURRENT_RATES, "period")
+def current_rates(spark: SparkSession, out_dir: str) -> DeliveryLog:
+    """The latest version of every rate. A delivery writes only its own rows."""
+    keep_latest = partial(latest_rows, key=RATE_KEY, version=VERSION)
+    return DeliveryLog(spark, f"{out_dir}/rates", CURRENT_RATES, RATE_KEY, keep_latest)
 
 
 def merge_rates(delivery: DataFrame, out_dir: str) -> None:
@@ -146,7 +145,6 @@ def merge_rates(delivery: DataFrame, out_dir: str) -> None:
     _merge_delivery(
         current_rates(delivery.sparkSession, out_dir),
         rows.where(~keyless),
-        key=RATE_KEY,
         version=VERSION,
         rejected=rows.where(keyless),
         quarantine=f"{out_dir}/{QUARANTINE}",
@@ -162,12 +160,13 @@ def mortality_revision_upsert(
     is_update = F.col("source_file").endswith(UPDATE_SUFFIX)
     merge_rates(mortality.where(~is_update), out)
     merge_rates(mortality.where(is_update), out)
-    return current_rates(spark, out).read().drop("period")
+    return current_rates(spark, out).read()
 
 
-def current_air(spark: SparkSession, out_dir: str) -> VersionedTable:
+def current_air(spark: SparkSession, out_dir: str) -> DeliveryLog:
     """The latest typed air row of every county-year."""
-    return VersionedTable(spark, f"{out_dir}/air", CURRENT_AIR, "period")
+    keep_latest = partial(latest_rows, key=["key_id"], version=["line_no"])
+    return DeliveryLog(spark, f"{out_dir}/air", CURRENT_AIR, ["key_id"], keep_latest)
 
 
 def merge_air(delivery: DataFrame, out_dir: str) -> None:
@@ -175,7 +174,6 @@ def merge_air(delivery: DataFrame, out_dir: str) -> None:
     _merge_delivery(
         current_air(delivery.sparkSession, out_dir),
         typed_air(delivery.where(has_usable_key())),
-        key=["key_id"],
         version=["line_no"],
         rejected=drop_repeated_headers(delivery).where(~has_usable_key()),
         quarantine=f"{out_dir}/{QUARANTINE}",
@@ -194,7 +192,7 @@ def air_revision_upsert(
         for start in range(first, last + 1, stretch):
             end = min(start + stretch - 1, last)
             merge_air(air.where(F.col("line_no").between(start, end)), out)
-    return current_air(spark, out).read().drop("period")
+    return current_air(spark, out).read()
 
 
 def cause_panel(spark: SparkSession, out_dir: str) -> VersionedTable:
@@ -288,21 +286,12 @@ def panel_append_new_year(
 
 
 def _merge_delivery(
-    table: VersionedTable,
+    table: DeliveryLog,
     rows: DataFrame,
-    key: Sequence[str],
     version: Sequence[str],
     rejected: DataFrame,
     quarantine: str,
 ) -> None:
-    """Keep each key's greatest version, which makes order and replays of deliveries irrelevant."""
-
-    def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        # Led by the period, the rows leave the aggregation in the order that the writer needs.
-        return latest_rows(stored.unionByName(changes), ["period", *key], version)
-
-    steps = (
-        lambda: add_to_quarantine(rejected, quarantine, identity=version),
-        lambda: table.merge(rows.withColumn("period", period_of("year_id")), keep_latest),
-    )
+    """Each key's greatest version wins, which makes order and replays of deliveries irrelevant."""
+    steps = (partial(add_to_quarantine, rejected, quarantine, version), partial(table.add, rows))
     concurrently(table.spark, steps)

@@ -1,7 +1,7 @@
 """A Parquet table whose partitions can be replaced while it stays readable."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ class VersionedTable:
 
     A folder holds only the partitions that its change replaced, and a small index naming the
     folder that now holds each partition. Spark's own overwrite deletes before it renames; here a
-    change that stops at any point leaves the previous table whole.
+    change that stops at any point leaves the previous table whole. A folder that no longer holds
+    any partition is retired.
     """
 
     spark: SparkSession
@@ -50,23 +51,16 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of these partitions, even of those it leaves empty."""
-        version, index = self._current()
-        index |= dict.fromkeys(partitions, version + 1)
+        version, before = self._current()
+        index = before | dict.fromkeys(partitions, version + 1)
 
         def write(folder: str) -> None:
             rows.select(*self.schema.names).write.partitionBy(self.partition_by).parquet(folder)
             storage.write_text(self.spark, f"{folder}/{_INDEX}", json.dumps(list(index.items())))
 
         storage.publish(self.spark, self._folder(version + 1), write)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
-        changes = changes.select(*self.schema.names)
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        if touched:
-            self.replace(combine(self.read(touched), changes), touched)
+        for superseded in set(before.values()) - set(index.values()):
+            storage.retire(self.spark, self._folder(superseded))
 
     def _current(self) -> tuple[int, dict[Partition, int]]:
         versions = storage.folder_numbers(self.spark, self.path, _PREFIX)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelrisk.defaults import COPD
-from panelrisk.frames import concurrently, small_frame
+from panelrisk.frames import small_frame
 from panelrisk.functions.columns import first_match
 from panelrisk.operators.air import (
     drop_repeated_headers,
@@ -15,23 +15,18 @@ from panelrisk.operators.air import (
     parse_measures,
     typed_air,
 )
-from panelrisk.operators.mortality import filter_cause, slice_years
+from panelrisk.operators.joins import Lookup
+from panelrisk.operators.mortality import filter_cause
 from panelrisk.operators.panel import build_series, join_air_mortality
 from panelrisk.operators.trees import TreeScorer, newest_forests
 from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, MEASURES, STRING, schema_of
-from panelrisk.sources.quarantine import QUARANTINE
+from panelrisk.sources.delivery_log import DeliveryLog
 from panelrisk.sources.tables import read_mortality, read_table
 from panelrisk.storage import output_folder, publish
-from panelrisk.streaming.batches import (
-    append_batch,
-    batch_writer,
-    drain,
-    read_arrivals,
-    read_batches,
-)
+from panelrisk.streaming.batches import batch_writer, drain, quarantine_handler, read_arrivals
 
 REPORTS = schema_of(key_id=STRING, year_id=INT, **dict.fromkeys(MEASURES, DOUBLE))
-STORED_SERIES = schema_of(key_id=STRING, mx=DOUBLE, n_mx=DOUBLE)
+STORED_SERIES = schema_of(key_id=STRING, mx=DOUBLE, n_mx=DOUBLE, year_id=INT)
 JOINED_PANEL = schema_of(
     air_line_no=LONG,
     key_id=STRING,
@@ -45,31 +40,40 @@ SCORES = schema_of(
 )
 
 
+def rows_for_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Cut a table that is partitioned by ``year_id`` down to what a batch's ``key_id`` can match.
+
+    Only the batch's years are read. Its keys, if few enough to broadcast, then filter those rows
+    where they lie, so the stored table is not shuffled.
+    """
+    keys = Lookup(batch.select("key_id").distinct())
+    year = F.left("key_id", F.lit(4)).try_cast("int").alias("year_id")
+    years = [row.year_id for row in keys.table.select(year).dropna().distinct().collect()]
+    of_years = stored.where(F.col("year_id").isin(years))
+    return keys.join_to(of_years, ["key_id"], "left_semi") if keys.is_small else of_years
+
+
+def report_table(spark: SparkSession, out_dir: str) -> DeliveryLog:
+    """The distinct valid reports that have arrived."""
+    return DeliveryLog(spark, f"{out_dir}/reports", REPORTS, partition_by=["year_id"])
+
+
 def ingest_writer(air: DataFrame, out_dir: str) -> DataStreamWriter:
     """Append each distinct valid report to ``reports`` once, and invalid rows to ``quarantine``.
 
     A resent row may come at any time, so the table itself is the memory of what has been seen,
-    rather than a second copy of it in a state store. Files are sorted by year, so a batch reads
-    only the years it covers.
+    rather than a second copy of it in a state store.
     """
 
-    def add_new_reports(valid: DataFrame, batch_id: int) -> None:
-        reports = typed_air(valid).select(*REPORTS.names)
-        first, last = reports.agg(F.min("year_id"), F.max("year_id")).first()
-        stored = read_batches(valid.sparkSession, f"{out_dir}/reports", REPORTS)
-        new = reports.distinct().join(slice_years(stored, first, last), REPORTS.names, "left_anti")
-        append_batch(new.sortWithinPartitions("year_id"), f"{out_dir}/reports", batch_id)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        valid = F.isnull("reason")
-        steps = (
-            lambda: add_new_reports(batch.where(valid), batch_id),
-            lambda: append_batch(batch.where(~valid), f"{out_dir}/{QUARANTINE}", batch_id),
-        )
-        concurrently(batch.sparkSession, steps)
+    def add_new_reports(batch: DataFrame, batch_id: int) -> None:
+        table = report_table(batch.sparkSession, out_dir)
+        reports = typed_air(batch.where(F.isnull("reason"))).select(*REPORTS.names)
+        known = rows_for_batch(table.read(), reports)
+        table.add(reports.distinct().join(known, REPORTS.names, "left_anti"), batch_id)
 
     reason = first_match({"no_key": ~has_usable_key(), "unreadable": ~is_readable()})
-    return batch_writer(drop_repeated_headers(air).withColumn("reason", reason), ingest, out_dir)
+    judged = drop_repeated_headers(air).withColumn("reason", reason)
+    return batch_writer(judged, [add_new_reports, quarantine_handler(out_dir)], out_dir)
 
 
 def stream_air_ingest(
@@ -81,22 +85,19 @@ def stream_air_ingest(
     """Validate, type and key arriving air rows, and store each distinct report once."""
     out = output_folder(spark, out_dir, "air-ingest")
     drain(ingest_writer(read_arrivals(spark, data_dir, "air_quality", files_per_batch), out))
-    return read_batches(spark, f"{out}/reports", REPORTS)
+    return report_table(spark, out).read()
 
 
 def panel_writer(air: DataFrame, series_path: str, out_dir: str) -> DataStreamWriter:
-    """Append the arriving rows' matches in a stored series to ``panel``.
-
-    The join runs per batch, where Spark knows the batch's size: a small batch is broadcast and the
-    series is not shuffled.
-    """
+    """Append the arriving rows' matches in a stored series to ``panel``."""
 
     def join(batch: DataFrame, batch_id: int) -> None:
-        series = batch.sparkSession.read.schema(STORED_SERIES).parquet(series_path)
-        matched = join_air_mortality(key_air(batch), series).select(*JOINED_PANEL.names)
-        append_batch(matched, f"{out_dir}/panel", batch_id)
+        spark, keyed = batch.sparkSession, key_air(batch)
+        series = rows_for_batch(spark.read.schema(STORED_SERIES).parquet(series_path), keyed)
+        panel = DeliveryLog(spark, f"{out_dir}/panel", JOINED_PANEL)
+        panel.add(join_air_mortality(keyed, series), batch_id)
 
-    return batch_writer(air, join, out_dir)
+    return batch_writer(air, [join], out_dir)
 
 
 def stream_panel_join(
@@ -109,13 +110,14 @@ def stream_panel_join(
     out = output_folder(spark, out_dir, "panel-join")
 
     def write_series(path: str) -> None:
-        series = build_series(read_mortality(spark, data_dir))
-        series.select(*STORED_SERIES.names).write.parquet(path)
+        series = build_series(read_mortality(spark, data_dir)).select(*STORED_SERIES.names)
+        by_year = series.hint("rebalance", "year_id").sortWithinPartitions("year_id", "key_id")
+        by_year.write.partitionBy("year_id").parquet(path)
 
     publish(spark, f"{out}/series", write_series)
     arrivals = read_arrivals(spark, data_dir, "air_quality", files_per_batch)
     drain(panel_writer(arrivals, f"{out}/series", out))
-    return read_batches(spark, f"{out}/panel", JOINED_PANEL)
+    return DeliveryLog(spark, f"{out}/panel", JOINED_PANEL).read()
 
 
 def scoring_writer(air: DataFrame, nodes: DataFrame, run_id: int, out_dir: str) -> DataStreamWriter:
@@ -123,20 +125,15 @@ def scoring_writer(air: DataFrame, nodes: DataFrame, run_id: int, out_dir: str)
     scorer = TreeScorer(nodes.where(F.col("run_id") == run_id))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        valid = F.isnull("reason")
-        rows = parse_measures(batch.where(valid), FEATURES)
+        rows = parse_measures(batch.where(F.isnull("reason")), FEATURES)
         scores = scorer.score(
             rows.withColumn("run_id", F.lit(run_id).cast("long")),
             keep=["line_no", "state", "county", "year_text"],
         )
-        steps = (
-            lambda: append_batch(scores, f"{out_dir}/scores", batch_id),
-            lambda: append_batch(batch.where(~valid), f"{out_dir}/{QUARANTINE}", batch_id),
-        )
-        concurrently(batch.sparkSession, steps)
+        DeliveryLog(batch.sparkSession, f"{out_dir}/scores", SCORES).add(scores, batch_id)
 
-    reason = F.when(~is_readable(FEATURES), "unreadable")
-    return batch_writer(air.withColumn("reason", reason), score, out_dir)
+    judged = air.withColumn("reason", F.when(~is_readable(FEATURES), "unreadable"))
+    return batch_writer(judged, [score, quarantine_handler(out_dir)], out_dir)
 
 
 def stream_forest_scoring(
@@ -145,13 +142,17 @@ def stream_forest_scoring(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score arriving air rows with the COPD forest that is the newest when the job starts."""
+    """Score arriving air rows with the COPD forest that is the newest when the job starts.
+
+    Each forest has its own checkpoint, scores and quarantine in ``out_dir/run-<run_id>``. After a
+    newer forest is saved, the next start scores all rows with that one.
+    """
     nodes = read_table(spark, data_dir, "forest_nodes")
     runs = filter_cause(read_table(spark, data_dir, "model_runs"), [COPD])
     newest = newest_forests(runs, nodes).first()
     if newest is None:
         return small_frame(spark, [], SCORES)
-    out = output_folder(spark, out_dir, "air-scores")
+    out = f"{output_folder(spark, out_dir, 'air-scores')}/run-{newest.run_id}"
     arrivals = read_arrivals(spark, data_dir, "air_quality", files_per_batch)
     drain(scoring_writer(arrivals, nodes, newest.run_id, out))
-    return read_batches(spark, f"{out}/scores", SCORES)
+    return DeliveryLog(spark, f"{out}/scores", SCORES).read()

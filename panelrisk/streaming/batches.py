@@ -1,18 +1,20 @@
 """Reading arriving files, and storing micro-batches exactly once."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from panelrisk import storage
-from panelrisk.frames import small_frame
+from panelrisk.frames import concurrently
 from panelrisk.schemas import TABLES
+from panelrisk.sources.delivery_log import DeliveryLog
+from panelrisk.sources.quarantine import QUARANTINE
 from panelrisk.sources.tables import table_path
 
-_BATCH = "batch_id="
+Handler = Callable[[DataFrame, int], None]
 
 
 def read_arrivals(
@@ -30,18 +32,23 @@ def read_arrivals(
 
 
 def batch_writer(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append"
+    stream: DataFrame, handlers: Sequence[Handler], out_dir: str, mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands each cached micro-batch to ``handle``, which must bear being repeated."""
+    """A writer that hands each cached micro-batch to all handlers, which must bear repeats."""
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            handle(batch.persist(), batch_id)
+            concurrently(batch.sparkSession, (partial(each, batch, batch_id) for each in handlers))
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
-    return writer.option("checkpointLocation", f"{out_dir}/checkpoint")
+    return _checkpointed(stream.writeStream.outputMode(mode).foreachBatch(handle), out_dir)
+
+
+def log_writer(stream: DataFrame, log: DeliveryLog, out_dir: str) -> DataStreamWriter:
+    """A writer that adds each micro-batch to ``log`` exactly once."""
+    return _checkpointed(stream.writeStream.foreachBatch(log.add), out_dir)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -49,13 +56,15 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch to a table as one partition, unless an earlier attempt already did."""
-    storage.publish(rows.sparkSession, f"{path}/{_BATCH}{batch_id}", rows.write.parquet)
+def quarantine_handler(out_dir: str) -> Handler:
+    """Store a batch's rows with a ``reason`` as one partition, unless an earlier attempt did."""
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out_dir}/{QUARANTINE}/batch_id={batch_id}"
+        storage.publish(batch.sparkSession, folder, batch.dropna(subset="reason").write.parquet)
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows that ``append_batch`` has added to a table."""
-    if not storage.folder_numbers(spark, path, _BATCH):
-        return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return store
+
+
+def _checkpointed(writer: DataStreamWriter, out_dir: str) -> DataStreamWriter:
+    return writer.option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelrisk.defaults import FIRST_YEAR, LAST_YEAR
 from panelrisk.functions.columns import as_rows
 from panelrisk.functions.labels import rise_label
-from panelrisk.functions.numbers import period_of
 from panelrisk.operators.mortality import VERSION, filter_sex, is_accepted, slice_years
 from panelrisk.schemas import DOUBLE, INT, LONG, STRING, schema_of
+from panelrisk.sources.delivery_log import DeliveryLog
 from panelrisk.sources.tables import missing_rates_as_null
-from panelrisk.sources.versioned import VersionedTable
 from panelrisk.storage import output_folder
-from panelrisk.streaming.batches import batch_writer, drain, read_arrivals
+from panelrisk.streaming.batches import drain, log_writer, read_arrivals
 
 KEY = ("location_id", "cause_id", "year_id")
 
@@ -25,13 +24,12 @@ LABELS = schema_of(
     own=_VERSIONED_RATE,
     following=_VERSIONED_RATE,
     mortality_class=INT,
-    period=INT,
 )
 
 
-def label_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+def label_table(spark: SparkSession, out_dir: str) -> DeliveryLog:
     """Per year: the latest version of its own and of the following year's rate, and its class."""
-    return VersionedTable(spark, f"{out_dir}/labels", LABELS, "period")
+    return DeliveryLog(spark, f"{out_dir}/labels", LABELS, KEY, _keep_latest)
 
 
 def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -41,10 +39,10 @@ def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def label_writer(mortality: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Merge each batch into the label table, rewriting only the periods that it touches.
+    """Merge each batch into the label table, writing only the years that it touches.
 
     A rate is offered to its own year and to the year before, and each keeps the greatest version
-    it has seen. A maximum does not depend on order or repeats, so a replayed batch does no harm.
+    it has seen. A maximum does not depend on the order of arrival.
     """
     rate, absent = F.struct(*VERSION, "mx"), F.lit(None).cast(_VERSIONED_RATE)
     both_years = (
@@ -55,11 +53,8 @@ def label_writer(mortality: DataFrame, out_dir: str) -> DataStreamWriter:
     offers = slice_years(rates, FIRST_YEAR, LAST_YEAR + 1).select(
         "location_id", "cause_id", as_rows(both_years)
     )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        label_table(batch.sparkSession, out_dir).merge(_labelled(batch), _keep_latest)
-
-    return batch_writer(slice_years(offers, FIRST_YEAR, LAST_YEAR), merge, out_dir)
+    years = _labelled(slice_years(offers, FIRST_YEAR, LAST_YEAR))
+    return log_writer(years, label_table(mortality.sparkSession, out_dir), out_dir)
 
 
 def stream_rise_labels(
@@ -74,12 +69,10 @@ def stream_rise_labels(
     return current_labels(spark, out)
 
 
-def _keep_latest(stored: DataFrame, offers: DataFrame) -> DataFrame:
+def _keep_latest(offers: DataFrame) -> DataFrame:
     latest = (F.max(side).alias(side) for side in ("own", "following"))
-    return _labelled(stored.unionByName(offers).groupBy(*KEY).agg(*latest))
+    return _labelled(offers.groupBy(*KEY).agg(*latest))
 
 
 def _labelled(years: DataFrame) -> DataFrame:
-    return years.withColumns(
-        {"mortality_class": rise_label("own.mx", "following.mx"), "period": period_of("year_id")}
-    )
+    return years.withColumn("mortality_class", rise_label("own.mx", "following.mx"))

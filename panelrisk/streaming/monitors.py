@@ -1,4 +1,4 @@
-"""Running aggregates over arriving rows. Their state holds one row per result row."""
+"""Running aggregates over arriving rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from panelrisk.functions.outcomes import CELLS, LABELS, metric
-from panelrisk.operators.metrics import cell_counts, with_predictions
+from panelrisk.operators.metrics import with_predictions
 from panelrisk.operators.profile import PROFILE_FEATURES, class_profile
-from panelrisk.schemas import DOUBLE, INT, LONG, STRING, schema_of
+from panelrisk.schemas import DOUBLE, INT, LONG, schema_of
+from panelrisk.sources.delivery_log import DeliveryLog
 from panelrisk.sources.handover import parse_handover, training_rows
 from panelrisk.sources.versioned import VersionedTable
 from panelrisk.storage import output_folder
-from panelrisk.streaming.batches import batch_writer, drain, read_arrivals
+from panelrisk.streaming.batches import batch_writer, drain, log_writer, read_arrivals
 
 DAILY_CONFUSION = schema_of(
     run_id=LONG,
@@ -20,7 +21,6 @@ DAILY_CONFUSION = schema_of(
     **dict.fromkeys(CELLS, LONG),
     unlabelled=LONG,
     accuracy=DOUBLE,
-    month=STRING,
 )
 CLASS_PROFILE = schema_of(
     mortality_class=INT,
@@ -32,38 +32,31 @@ CLASS_PROFILE = schema_of(
 _SECONDS_PER_DAY = 86_400
 
 
-def confusion_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """Each run's confusion counts per day. A batch rewrites only the months that it changes."""
-    return VersionedTable(spark, f"{out_dir}/daily_confusion", DAILY_CONFUSION, "month")
+def confusion_table(spark: SparkSession, out_dir: str) -> DeliveryLog:
+    """Each run's confusion counts per day, as the sum of what each batch counted."""
+    day = ("run_id", "score_date")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in (*CELLS, "unlabelled"))
+        return counts.groupBy(*day).agg(*sums).withColumn("accuracy", metric("accuracy"))
+
+    return DeliveryLog(spark, f"{out_dir}/daily_confusion", DAILY_CONFUSION, day, add_up)
 
 
 def confusion_writer(scored: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Keep the daily counts up to date. Days are replaced whole, so replays are harmless."""
-    day = ["run_id", "score_date"]
+    """Keep the daily counts up to date. The table is the only state, so no day is ever closed."""
     # Counting days from the epoch gives the UTC date in any session time zone.
     utc_day = F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int")
-    days = (
+    cells = {
+        name: F.expr(f"bigint(label <=> {label} AND prediction <=> {prediction})")
+        for name, (label, prediction) in CELLS.items()
+    }
+    counts = (
         with_predictions(scored)
-        .withColumn("score_date", F.date_from_unix_date(utc_day))
-        .groupBy(*day)
-        .agg(*cell_counts(), F.count("*").alias("rows"))
-        .withColumns(
-            {
-                "unlabelled": F.col("rows") - metric("rows"),
-                "accuracy": metric("accuracy"),
-                "month": F.date_format("score_date", "yyyy-MM"),
-            }
-        )
+        .withColumns({"score_date": F.date_from_unix_date(utc_day), **cells})
+        .withColumns({"unlabelled": 1 - metric("rows"), "accuracy": metric("accuracy")})
     )
-
-    def replace_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = stored.join(changed, day, "left_anti")
-        return unchanged.unionByName(changed).hint("rebalance", "month")
-
-    def merge(batch: DataFrame, _: int) -> None:
-        confusion_table(batch.sparkSession, out_dir).merge(batch, replace_days)
-
-    return batch_writer(days, merge, out_dir, mode="update")
+    return log_writer(counts, confusion_table(scored.sparkSession, out_dir), out_dir)
 
 
 def stream_daily_confusion(
@@ -75,7 +68,7 @@ def stream_daily_confusion(
     """Monitor running models: each run's confusion counts and accuracy per UTC day."""
     out = output_folder(spark, out_dir, "daily-confusion")
     drain(confusion_writer(read_arrivals(spark, data_dir, "scored_rows", files_per_batch), out))
-    return confusion_table(spark, out).read().drop("month")
+    return confusion_table(spark, out).read()
 
 
 def profile_table(spark: SparkSession, out_dir: str) -> VersionedTable:
@@ -92,7 +85,7 @@ def profile_writer(lines: DataFrame, out_dir: str) -> DataStreamWriter:
         shares = batch.withColumn("class_share", F.col("row_count") / F.lit(total))
         profile_table(batch.sparkSession, out_dir).replace(shares.to(CLASS_PROFILE), LABELS)
 
-    return batch_writer(profile, replace, out_dir, mode="complete")
+    return batch_writer(profile, [replace], out_dir, mode="complete")
 
 
 def stream_class_profile(

@@ -58,7 +58,7 @@ def test_rates_merge_alike_in_any_order_and_on_replay(spark, odd_dir, tmp_path):
     mortality, out = read_mortality(spark, odd_dir), str(tmp_path)
     for part in (2, 0, 2, 1):
         loads.merge_rates(mortality.where(F.pmod(F.hash("line_no"), 3) == part), out)
-    table = loads.current_rates(spark, out).read().drop("period")
+    table = loads.current_rates(spark, out).read()
     assert_matches_sql(table, odd_dir, loads_sql.CURRENT_RATES)
     quarantine = spark.read.parquet(f"{out}/quarantine").select("source_file", "line_no")
     assert assert_matches_sql(quarantine, odd_dir, KEYLESS_RATES) > 0
@@ -74,17 +74,17 @@ def test_a_rerun_takes_in_the_files_that_came_since(spark, odd_tables, tmp_path)
     assert_matches_sql(quarantine, str(data), KEYLESS_RATES)
 
 
-def test_an_update_rewrites_only_the_periods_it_restates(spark, odd_dir, tmp_path):
+def test_an_update_writes_only_the_rates_it_restates(spark, odd_dir, tmp_path):
     loads.mortality_revision_upsert(spark, odd_dir, str(tmp_path))
-    rewritten = {path.name for path in (tmp_path / "rates" / "version-000002").glob("period=*")}
-    assert rewritten == {"period=2010", "period=2015"}
+    written = spark.read.parquet(str(tmp_path / "rates" / "deliveries-000001-000001"))
+    assert_same_rows(written.select("source_file").distinct(), [("NORTH_UPDATE.CSV",)])
 
 
 def test_air_merges_alike_in_any_order_and_on_replay(spark, odd_dir, tmp_path):
     air, out = read_air(spark, odd_dir), str(tmp_path)
     for part in (1, 0, 1):
         loads.merge_air(air.where(F.pmod(F.hash("line_no"), 2) == part), out)
-    table = loads.current_air(spark, out).read().drop("period")
+    table = loads.current_air(spark, out).read()
     assert_matches_sql(table, odd_dir, loads_sql.CURRENT_AIR)
     keyless = f"""
         SELECT line_no FROM {shared_sql.KEYED_AIR}

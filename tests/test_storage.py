@@ -28,8 +28,9 @@ def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -60,13 +61,11 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, table, tmp_path
     assert before.items() <= file_stamps(tmp_path).items()
 
 
-def test_a_merge_sees_only_the_partitions_it_touches(spark, table):
-    def add_up(stored, changes):
-        assert_same_rows(stored, [("Stroke", 2)])
-        return stored.union(changes).groupBy("cause").agg(F.sum("amount").alias("amount"))
-
-    table.merge(small_frame(spark, [("Stroke", 5), ("New", 1)], SCHEMA), add_up)
-    assert_same_rows(table.read(), [("Asthma", 1), ("Stroke", 7), (AWKWARD, 3), ("New", 1)])
+def test_a_version_without_partitions_left_is_retired(spark, table):
+    for amount in range(3):
+        table.replace(small_frame(spark, [("Stroke", amount)], SCHEMA), ["Stroke"])
+    assert storage.folder_numbers(spark, table.path, "version-") == [1, 4]
+    assert_same_rows(table.read(), [("Asthma", 1), ("Stroke", 2), (AWKWARD, 3)])
 
 
 def test_a_change_that_stops_leaves_the_table_as_it_was(spark, table):

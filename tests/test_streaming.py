@@ -23,7 +23,7 @@ each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name
 
 def forget_last_commit(out: Path) -> None:
     """Leave the checkpoint as if the job had died after writing a batch but before noting it."""
-    last = max((out / "checkpoint" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last = max(out.glob("**/checkpoint/commits/[0-9]*"), key=lambda path: int(path.name))
     for path in last.parent.glob(f"*{last.name}*"):
         path.unlink()
 
@@ -47,7 +47,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd_tables, tmp_path
         write_file(data, table, rows, file_no)
     result = job(spark, str(data), str(out), files_per_batch=1)
     assert assert_matches_sql(result, str(data), sql) > 0
-    assert (out / "checkpoint" / "commits" / "3").exists()
+    assert list(out.glob("**/checkpoint/commits/3"))
 
 
 def test_a_late_revision_corrects_two_labels(spark, tmp_path):
@@ -80,12 +80,49 @@ def test_invalid_air_rows_are_quarantined_with_a_reason(spark, odd_dir, tmp_path
 
 def test_every_air_row_is_either_scored_or_quarantined(spark, odd_dir, odd_tables, tmp_path):
     scored = air.stream_forest_scoring(spark, odd_dir, str(tmp_path)).select("line_no")
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no")
+    quarantined = spark.read.parquet(str(tmp_path / "run-3" / "quarantine")).select("line_no")
     assert_same_rows(
         scored.union(quarantined), [(row["line_no"],) for row in odd_tables["air_quality"]]
     )
 
 
+def test_a_restart_after_a_newer_forest_returns_only_its_scores(spark, odd_tables, tmp_path):
+    nodes, out = odd_tables["forest_nodes"], str(tmp_path / "out")
+    older, newest = ([n for n in nodes if (n["run_id"] == 3) == late] for late in (False, True))
+    data_dir = write_tables(tmp_path / "data", odd_tables | {"forest_nodes": older})
+    assert air.stream_forest_scoring(spark, data_dir, out).first().run_id == 2
+
+    write_file(tmp_path / "data", "forest_nodes", newest, 1)
+    restarted = air.stream_forest_scoring(spark, data_dir, out)
+    assert assert_matches_sql(restarted, data_dir, results_sql.AIR_SCORES) > 0
+
+
+@pytest.mark.parametrize("job", [air.stream_air_ingest, air.stream_panel_join])
+def test_a_batch_reads_only_its_years_and_filters_them_where_they_lie(
+    spark, odd_tables, tmp_path, configure, plans, job
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    data, out = tmp_path / "data", tmp_path / "out"
+    job(spark, write_tables(data, odd_tables), str(out))
+
+    late = [row for row in odd_tables["air_quality"] if row["year_text"] in ("1980", "2013")]
+    write_file(data, "air_quality", late, 1)
+    stored = out.glob("**/year_id=*/*.parquet")
+    others = {f: f.read_bytes() for f in stored if f.parent.name[-4:] not in ("1980", "2013")}
+    # Damaged on purpose, so that reading one of these files fails the batch.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    plans.clear()
+    result = job(spark, str(data), str(out))
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    (plan,) = (plan for plan in plans if "PartitionFilters: [year_id" in plan)
+    above_scan = plan.partition("PartitionFilters: [year_id")[0].rpartition("BroadcastHashJoin")[2]
+    assert others and "LeftSemi" in above_scan and "Exchange" not in above_scan
+    assert_matches_sql(result, str(data), STREAMS[job][1])
+
+
 def test_nothing_is_scored_without_a_forest(spark, odd_tables, tmp_path):
     data_dir = write_tables(tmp_path, odd_tables | {"forest_nodes": []})
     assert air.stream_forest_scoring(spark, data_dir).collect() == []
