@@ -77,6 +77,16 @@ def best_splits(
     )
 
 
+def decile_levels(
+    df: DataFrame, columns: Sequence[str] = FEATURES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``value`` that is the least with one to nine tenths of the rows at or below it."""
+    tenths_before = F.expr("10 * (running_rows - rows) div total_rows")
+    tenths = F.expr("least(10 * running_rows div total_rows, 9)")
+    reached = value_sweep(df, columns, by).where(tenths > tenths_before)
+    return reached.select(*by, "feature_index", "value", F.col("total_rows").alias("row_count"))
+
+
 def exposure_deciles(
     df: DataFrame, columns: Sequence[str] = FEATURES, by: Sequence[str] = ()
 ) -> DataFrame:

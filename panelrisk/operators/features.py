@@ -35,6 +35,12 @@ def melt_features(
     return df.select(*keep, values).withColumn("value", nan_to_null("value"))
 
 
+def with_replaced(df: DataFrame, value: Column) -> DataFrame:
+    """Put ``value`` in place of the feature that each row's ``feature_index`` names."""
+    replaced = (F.when(F.col("feature_index") == slot, value) for slot in range(len(FEATURES)))
+    return df.withColumns({n: new.otherwise(F.col(n)) for n, new in zip(FEATURES, replaced)})
+
+
 def name_features(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Add ``feature``, the column name of each row's ``feature_index``."""
     return df.withColumn("feature", feature_name("feature_index", columns))

@@ -4,7 +4,7 @@ Each tree is packed into one array in which a node's position is its ``node_no``
 bounded by its depth limit, not by the data, and the trees of a forest stay separate rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +58,13 @@ class TreeScorer:
     are copied once per salt, and the rows are spread evenly over the salts.
     """
 
-    def __init__(self, nodes: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES):
-        trees = materialize(pack_trees(nodes))
+    def __init__(
+        self,
+        nodes: DataFrame,
+        max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+        pack: Callable[[DataFrame], DataFrame] = pack_trees,
+    ):
+        trees = materialize(pack(nodes))
         node_count, depth = trees.agg(F.sum(F.size("nodes")), F.max("depth")).first()
         small = (node_count or 0) <= max_broadcast_nodes
         partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -69,7 +74,12 @@ class TreeScorer:
         self._trees = salted.hint("broadcast" if small else "merge")
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, which must identify a row, its ``run_id`` and the mean vote."""
+        """The mean vote per ``run_id`` and value of ``keep``: a row's own, if that is its key."""
+        votes = self._walk(rows, keep).select("row.*", _node(F.col("at"))["vote"].alias("vote"))
+        return votes.groupBy(*keep, "run_id").agg(F.avg("vote").alias("score"))
+
+    def _walk(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each ``row`` with each tree of its forest and the leaf that it ends ``at``."""
         # With the row in one struct, every level uses all its input columns. Spark then compiles
         # each level as a method of its own, small enough for the JIT however deep the trees are.
         row = F.struct(*keep, "run_id", F.array(*FEATURES).alias("values"))
@@ -84,13 +94,35 @@ class TreeScorer:
             levels = F.sequence(F.lit(UNROLLED_LEVELS + 1), F.lit(self._depth))
             leaf = F.aggregate(levels, "at", lambda at, _: _one_level_down(at))
             walkers = walkers.withColumn("at", leaf)
-        votes = walkers.select("row.*", _node(F.col("at"))["vote"].alias("vote"))
-        return votes.groupBy(*keep, "run_id").agg(F.avg("vote").alias("score"))
+        return walkers
+
+
+class TreeExplainer(TreeScorer):
+    """Splits each score into the forest's base score and one effect per feature.
+
+    Every move to a child credits the tested feature with the change in the share of label 1. A
+    leaf fixes its path, so its credits are added up once and a row only has to reach it.
+    """
+
+    def __init__(self, nodes: DataFrame):
+        super().__init__(nodes, MAX_BROADCAST_NODES // 2, lambda n: _with_effects(pack_trees(n)))
+
+    def explain(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, ``run_id``, ``score``, ``base_score`` and ``<feature>_effect``."""
+        parts = self._walk(rows, keep).selectExpr(
+            "row.*", "nodes[at].vote AS score", "nodes[0].vote AS base_score", "effects[at] AS own"
+        )
+        effects = (F.expr(f"avg(own[{at}]) AS {name}_effect") for at, name in enumerate(FEATURES))
+        means = (F.avg(name).alias(name) for name in ("score", "base_score"))
+        return parts.groupBy(*keep, "run_id").agg(*means, *effects)
 
 
 def leaf_paths(trees: DataFrame) -> DataFrame:
     """One row per ``leaf`` of the packed trees, with the ``path`` of splits and turns to it."""
+    return trees.select(*TREE, F.inline(_leaves()))
+
 
+def _leaves() -> Column:
     def way(node_no: Column, steps: Column) -> Column:
         return F.struct(node_no.alias("node_no"), steps.alias("steps"))
 
@@ -99,7 +131,8 @@ def leaf_paths(trees: DataFrame) -> DataFrame:
 
         def turn(side: str, child: str) -> Column:
             fields = {name: node[name] for name in ("node_no", "feature_index", "threshold")}
-            step = F.struct(*named(**fields, turn=F.lit(side)))
+            change = _node(node[child])["vote"] - node["vote"]
+            step = F.struct(*named(**fields, turn=F.lit(side), change=change))
             return way(node[child], F.concat(reached["steps"], F.array(step)))
 
         children = F.array(turn("L", "left_child"), turn("R", "right_child"))
@@ -108,11 +141,29 @@ def leaf_paths(trees: DataFrame) -> DataFrame:
     def arrive(reached: Column) -> Column:
         return F.struct(*named(leaf=_node(reached["node_no"]), path=reached["steps"]))
 
-    step_type = "struct<node_no:int,feature_index:int,threshold:double,turn:string>"
+    step_type = "struct<node_no:int,feature_index:int,threshold:double,turn:string,change:double>"
     root = way(F.lit(0), F.array().cast(f"array<{step_type}>"))
     levels = F.array_repeat(F.lit(0), F.col("depth"))
     ways = F.aggregate(levels, F.array(root), lambda ends, _: F.flatten(F.transform(ends, branch)))
-    return trees.select(*TREE, F.inline(F.transform(ways, arrive)))
+    return F.transform(ways, arrive)
+
+
+def _with_effects(trees: DataFrame) -> DataFrame:
+    """Add ``effects``: at each leaf's ``node_no``, what its path credits to each feature."""
+
+    def credit(totals: Column, step: Column) -> Column:
+        def added(total: Column, slot: Column) -> Column:
+            return F.when(slot == step["feature_index"], total + step["change"]).otherwise(total)
+
+        return F.transform(totals, added)
+
+    def entry(end: Column) -> Column:
+        totals = F.aggregate(end["path"], F.array_repeat(F.lit(0.0), len(FEATURES)), credit)
+        return F.struct(*named(node_no=end["leaf"]["node_no"], totals=totals))
+
+    by_leaf = F.explode(F.array(F.map_from_entries(F.transform(_leaves(), entry))))
+    effects = F.expr("transform(nodes, node -> by_leaf[node.node_no])")
+    return trees.withColumn("by_leaf", by_leaf).withColumn("effects", effects).drop("by_leaf")
 
 
 def split_depths(trees: DataFrame) -> DataFrame:

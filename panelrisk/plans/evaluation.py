@@ -9,6 +9,7 @@ from panelrisk.functions.columns import named
 from panelrisk.functions.outcomes import metric
 from panelrisk.operators import metrics, report, roc, sketches
 from panelrisk.operators.bootstrap import auc_interval
+from panelrisk.operators.calibration import calibration_steps
 from panelrisk.operators.forest import ForestParams
 from panelrisk.operators.joins import join_lookup
 from panelrisk.sources.tables import read_table
@@ -121,6 +122,11 @@ def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_interval(_scored_by_final_fits(spark, data_dir), BY_RUN)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each final fit's scores to probabilities that match how often label 1 occurs."""
+    return calibration_steps(_scored_by_final_fits(spark, data_dir), BY_RUN)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_table(spark, data_dir, "scored_rows")
     return metrics.with_predictions(metrics.known_outcomes(scored))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.functions.labels import predicted_label
+from panelrisk.functions.labels import feature_name, predicted_label
 from panelrisk.operators import splits, trees
-from panelrisk.operators.features import complete_rows
+from panelrisk.operators.association import decile_levels
+from panelrisk.operators.features import complete_rows, name_features, with_replaced
 from panelrisk.operators.joins import Lookup, join_lookup
+from panelrisk.schemas import FEATURES
 from panelrisk.sources.tables import read_table
 from panelrisk.sources.text_files import sink_feature_ranking
 from panelrisk.storage import materialize, output_folder
@@ -31,15 +33,43 @@ def saved_forest_ranking(
 
 def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete county-year with the newest saved forest of its cause."""
-    nodes = read_table(spark, data_dir, "forest_nodes")
-    runs = read_table(spark, data_dir, "model_runs")
-    newest = Lookup(trees.newest_forests(runs, nodes))
-    scorer = trees.TreeScorer(newest.join_to(nodes, ["run_id"], "left_semi"))
-    rows = complete_rows(read_table(spark, data_dir, "training_rows"))
-    scored = scorer.score(newest.join_to(rows, ["cause_name"]), keep=["row_id", "cause_name"])
+    nodes, rows = _newest_forests_and_rows(spark, data_dir)
+    scored = trees.TreeScorer(nodes).score(rows, keep=["row_id", "cause_name"])
     return scored.withColumn("prediction", predicted_label(F.round("score", 9)))
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every county-year's score: how far each feature moved it from the forest's base."""
+    nodes, rows = _newest_forests_and_rows(spark, data_dir)
+    explained = trees.TreeExplainer(nodes).explain(rows, keep=["row_id", "cause_name"])
+    effects = [f"{name}_effect" for name in FEATURES]
+    sizes = F.array(*(F.round(F.abs(effect), 9) for effect in effects))
+    slot = (F.array_position("sizes", F.array_max("sizes")) - 1).cast("int")
+    main_feature = F.when(F.array_max("sizes") > 0, feature_name(slot)).alias("main_feature")
+    leading = explained.columns[: -len(effects)]
+    return explained.withColumn("sizes", sizes).select(*leading, main_feature, *effects)
+
+
+def exposure_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each cause's mean score if all its county-years had one feature at a decile's level."""
+    nodes, rows = _newest_forests_and_rows(spark, data_dir)
+    level = ["feature_index", "value", "row_count"]
+    levels = decile_levels(rows, by=["cause_name"]).groupBy("cause_name")
+    listed = levels.agg(F.collect_list(F.struct(*level)).alias("levels"))
+    variants = join_lookup(rows, listed, ["cause_name"]).selectExpr("*", "inline(levels)")
+    means = trees.TreeScorer(nodes).score(
+        with_replaced(variants, F.col("value")), keep=["cause_name", *level]
+    )
+    return name_features(means).selectExpr(
+        "cause_name",
+        "feature",
+        "value AS feature_value",
+        "run_id",
+        "row_count",
+        "score AS mean_score",
+    )
+
+
 def saved_forest_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out every saved leaf as the range of each feature that leads to it."""
     return trees.leaf_rules(trees.pack_trees(read_table(spark, data_dir, "forest_nodes")))
@@ -57,6 +87,14 @@ def leading_feature_across_runs(spark: SparkSession, data_dir: str) -> DataFrame
     return splits.leading_features(_with_causes(importances, data_dir), "cause_name")
 
 
+def _newest_forests_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The nodes of each cause's newest forest, and the complete rows with their ``run_id``."""
+    nodes = read_table(spark, data_dir, "forest_nodes")
+    newest = Lookup(trees.newest_forests(read_table(spark, data_dir, "model_runs"), nodes))
+    rows = complete_rows(read_table(spark, data_dir, "training_rows"))
+    return newest.join_to(nodes, ["run_id"], "left_semi"), newest.join_to(rows, ["cause_name"])
+
+
 def _with_causes(df: DataFrame, data_dir: str) -> DataFrame:
     causes = read_table(df.sparkSession, data_dir, "model_runs").select("run_id", "cause_name")
     return join_lookup(df, causes, ["run_id"])

@@ -31,6 +31,49 @@ ROW_SCORES = f"""
     SELECT row_id, cause_name, run_id, score, (round(score, 9) > 0.5)::INT AS prediction
     FROM {_ROWS_WITH_FOREST} JOIN {shared.forest_scores(_ROWS_WITH_FOREST)} USING (id)"""
 
+SCORE_EFFECTS = f"""
+    WITH RECURSIVE nodes AS (SELECT *, label_counts[2] / node_rows AS share FROM {shared.NODES}),
+    walk AS (
+        SELECT row_id, cause_name, [{shared.FEATURE_LIST}] AS x, run_id, tree_no, node_no,
+               NULL::INT AS moved_by, 0::DOUBLE AS share_before
+        FROM {_ROWS_WITH_FOREST} JOIN nodes USING (run_id) WHERE node_no = 0
+        UNION ALL
+        SELECT row_id, cause_name, x, run_id, tree_no,
+               CASE WHEN x[feature_index + 1] <= threshold
+                      OR list_contains(left_categories, x[feature_index + 1])
+                    THEN left_child ELSE right_child END,
+               feature_index, share
+        FROM walk JOIN nodes USING (run_id, tree_no, node_no) WHERE splits),
+    totals AS (
+        SELECT row_id, cause_name, run_id, avg(share) FILTER (NOT splits) AS score,
+               avg(share) FILTER (node_no = 0) AS base_score,
+               count(*) FILTER (node_no = 0) AS trees,
+               [{shared.each("sum(if(moved_by = {slot}, share - share_before, 0))")}] AS credits
+        FROM walk JOIN nodes USING (run_id, tree_no, node_no) GROUP BY ALL)
+    SELECT row_id, cause_name, run_id, score, base_score,
+           [{shared.each("'{name}'")}][list_position(sizes, nullif(list_max(sizes), 0))]
+               AS main_feature,
+           {shared.each("credits[{slot} + 1] / trees AS {name}_effect")}
+    FROM (SELECT *, [round(abs(credit / trees), 9) FOR credit IN credits] AS sizes FROM totals)"""
+
+_LEVELS = f"""(
+    SELECT DISTINCT cause_name, feature, ordered[(k * len(ordered) + 9) // 10] AS feature_value
+    FROM (
+        SELECT cause_name, feature, list(value ORDER BY value) AS ordered
+        FROM {shared.melted(_ROWS_WITH_FOREST)} GROUP BY ALL), range(1, 10) tenths(k))"""
+
+_CHANGED_ROWS = f"""(
+    SELECT {{'row_id': row_id, 'cause': cause_name, 'feature': feature, 'value': feature_value}}
+               AS id,
+           run_id, {shared.each("if(feature = '{name}', feature_value, {name}) AS {name}")}
+    FROM {_ROWS_WITH_FOREST} JOIN {_LEVELS} USING (cause_name))"""
+
+RESPONSE_CURVES = f"""
+    SELECT cause_name, id.feature AS feature, id.value AS feature_value, run_id,
+           count(*) AS row_count, avg(score) AS mean_score
+    FROM {shared.forest_scores(_CHANGED_ROWS)} JOIN {shared.NEWEST_FORESTS} ON cause_name = id.cause
+    GROUP BY ALL"""
+
 LEAF_RULES = f"""
     WITH RECURSIVE edges AS (
         SELECT run_id, tree_no, node_no AS parent, feature_index, threshold,

@@ -1,5 +1,7 @@
 """Every exact batch job against its SQL statement, on sample data and on deliberately odd rows."""
 
+import re
+
 import pytest
 
 from panelrisk.plans import (
@@ -9,6 +11,8 @@ from panelrisk.plans import (
     evaluation_sql,
     exploration,
     exploration_sql,
+    landing,
+    landing_sql,
     loads,
     loads_sql,
     preparation,
@@ -20,7 +24,7 @@ from panelrisk.plans import (
     studies,
     studies_sql,
 )
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql
 
 SQL_OF_JOB = {
     preprocessing.class_profile_from_raw: preprocessing_sql.PANEL_CLASS_PROFILE,
@@ -29,6 +33,7 @@ SQL_OF_JOB = {
     preprocessing.labelled_panel_export: preprocessing_sql.LABELLED_PANEL,
     preprocessing.panel_any_suffix: preprocessing_sql.ANY_SUFFIX_PANEL,
     preprocessing.stacked_row_index: preprocessing_sql.STACKED_ROWS,
+    landing.handover_inferred_load: landing_sql.INFERRED_COLUMNS,
     loads.five_cause_panel_table: loads_sql.CAUSE_PANEL,
     loads.mortality_county_load: loads_sql.COUNTY_RATES,
     loads.mortality_revision_upsert: loads_sql.CURRENT_RATES,
@@ -64,6 +69,7 @@ SQL_OF_JOB = {
     saved_forests.saved_forest_splits: saved_forests_sql.CONTINUOUS_SPLITS,
     saved_forests.saved_forest_ranking: saved_forests_sql.FOREST_RANKINGS,
     saved_forests.saved_forest_scoring: saved_forests_sql.ROW_SCORES,
+    saved_forests.score_explanations: saved_forests_sql.SCORE_EFFECTS,
     saved_forests.saved_forest_leaf_rules: saved_forests_sql.LEAF_RULES,
     saved_forests.split_threshold_summary: saved_forests_sql.THRESHOLD_SUMMARY,
     saved_forests.leading_feature_across_runs: saved_forests_sql.LEADING_FEATURES,
@@ -86,8 +92,12 @@ def test_on_odd_rows_spread_over_many_tasks(spark, odd_dir, many_slices, job):
 
 
 @each_job
-def test_on_sample_data_without_python_or_cross_joins(spark, sample_dir, job):
-    result = job(spark, sample_dir)
-    assert assert_matches_sql(result, sample_dir, SQL_OF_JOB[job]) > 0
-    plan = final_plan(result)
-    assert not any(step in plan for step in ("Python", "Pandas", "Cartesian", "NestedLoop"))
+def test_on_sample_data_without_python_or_cross_joins(spark, sample_dir, plans, job):
+    assert assert_matches_sql(job(spark, sample_dir), sample_dir, SQL_OF_JOB[job]) > 0
+    for plan in plans:
+        assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan), plan
+
+
+def test_response_curves_equal_scoring_every_changed_row(spark, odd_dir, many_slices):
+    curves = saved_forests.exposure_response_curves(spark, odd_dir)
+    assert assert_matches_sql(curves, odd_dir, saved_forests_sql.RESPONSE_CURVES) > 0
