@@ -4,12 +4,14 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from panelrisk.defaults import COPD, FOLDS
 from panelrisk.operators.forest import LARGE_FOREST, SMALL_FOREST
-from panelrisk.operators.tuning import param_grid
+from panelrisk.operators.study import StudySettings
+from panelrisk.operators.tuning import curve_sizes, param_grid
 from panelrisk.plans import (
     audits,
     evaluation,
@@ -29,6 +31,7 @@ from panelrisk.streaming import air, labels, monitors
 
 JOB_MODULES = (
     preprocessing,
+    landing,
     loads,
     audits,
     exploration,
@@ -73,17 +76,27 @@ def _merge(args: argparse.Namespace) -> None:
 
 def _analyse(args: argparse.Namespace) -> None:
     """Fit a forest to a labelled panel and write its ranking, ROC curve and report."""
-    studies.analyse(
-        build_session(),
-        args.panel,
-        args.ranking_dir,
-        args.roc_dir,
-        args.report_dir,
-        lines_dir=args.lines_dir,
+    settings = StudySettings(
         grid=[LARGE_FOREST] if args.direct else param_grid(SMALL_FOREST, **args.grid),
         folds=None if args.direct else args.folds,
-        curve_steps=args.curve_steps,
+        rebalanced=not args.unbalanced,
+        categorical=args.categorical,
+        curve_sizes=partial(curve_sizes, steps=args.curve_steps) if args.curve_steps else None,
     )
+    folders = (args.ranking_dir, args.roc_dir, args.report_dir)
+    studies.analyse(build_session(), args.panel, *folders, args.lines_dir, settings)
+
+
+def _intake(args: argparse.Namespace) -> None:
+    """Load per-state CSV files into a typed table and a quarantine, and count the outcomes."""
+    records = landing.intake_mortality(build_session(), args.mortality, args.out_dir)
+    records.groupBy("status").count().show()
+
+
+def _infer(args: argparse.Namespace) -> None:
+    """Store a CSV file or folder under inferred types, and describe its columns."""
+    columns = landing.load_inferred(build_session(), args.path, args.out_dir)
+    columns.show(1_000, truncate=False)
 
 
 def _land(args: argparse.Namespace) -> None:
@@ -145,6 +158,16 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--grid", type=json.loads, default={}, help='like {"max_bins": [2, 32]}')
     fit.add_argument("--direct", action="store_true", help="one large forest and no folds")
     analyse.add_argument("--curve-steps", type=int, help="add a learning curve of this many fits")
+    analyse.add_argument("--unbalanced", action="store_true", help="use each training row once")
+    analyse.add_argument("--categorical", action="store_true", help="index two-valued features")
+
+    intake = command("intake", _intake)
+    intake.add_argument("mortality", help="folder of per-state *.CSV files")
+    intake.add_argument("out_dir", help="output folder")
+
+    infer = command("infer", _infer)
+    infer.add_argument("path", help="CSV file or folder, with a header")
+    infer.add_argument("out_dir", help="output folder")
 
     land = command("land", _land)
     land.add_argument("mortality", help="folder of per-state *.CSV files")

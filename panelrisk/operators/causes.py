@@ -1,19 +1,36 @@
 """Dividing labelled rows among the causes that each get a model of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.operators.classes import class_balance
+from panelrisk.frames import concurrently, stack
 from panelrisk.operators.mortality import filter_cause
+from panelrisk.operators.study import WITHOUT_FOLDS, Census, Fit, fit_study, take_census
 from panelrisk.storage import materialize
 
+# A cause needs this many rows of each class to be studied.
+MIN_CLASS_ROWS = 10
+
+# Each cause gets models of its own. More names than this mean that the column holds no causes.
+MAX_CAUSES = 10_000
+
+
+def cause_censuses(rows: DataFrame, min_class_rows: int = 1) -> dict[str, Census]:
+    """The class counts of the causes that have enough rows of both classes, by name."""
+    enough = F.expr("least(rise_count, row_count - rise_count)") >= min_class_rows
+    causes = take_census(rows, by=["cause_name"]).where(enough).orderBy("cause_name")
+    listed = causes.take(MAX_CAUSES + 1)
+    if len(listed) > MAX_CAUSES:
+        raise ValueError(f"Refusing to fit models for more than {MAX_CAUSES} causes at once.")
+    return {cause: Census(*counts) for cause, *counts in listed}
+
 
 def two_class_causes(rows: DataFrame) -> list[str]:
     """The causes that have rows of both classes: one name per model that can be fitted."""
-    mixed = class_balance(rows, ["cause_name"]).where(F.col("label_one_rows") > 0)
-    return sorted(row.cause_name for row in mixed.select("cause_name").collect())
+    return list(cause_censuses(rows))
 
 
 def split_by_cause(rows: DataFrame, causes: Sequence[str]) -> dict[str, DataFrame]:
@@ -26,3 +43,16 @@ def split_by_cause(rows: DataFrame, causes: Sequence[str]) -> dict[str, DataFram
         cause: stored.where(F.col("cause_no") == causes.index(cause) + 1).drop("cause_no")
         for cause in causes
     }
+
+
+def fit_each_cause(by_cause: Mapping[str, DataFrame]) -> dict[str, Fit]:
+    """The study's small forest, without folds, for each cause with ``MIN_CLASS_ROWS``."""
+    if not by_cause:
+        return {}
+    rows = stack(by_cause.values())
+    censuses = cause_censuses(rows, MIN_CLASS_ROWS)
+    fits = (
+        partial(fit_study, by_cause[cause], census, settings=WITHOUT_FOLDS)
+        for cause, census in censuses.items()
+    )
+    return dict(zip(censuses, concurrently(rows.sparkSession, fits)))

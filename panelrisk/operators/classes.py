@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import named
@@ -25,6 +25,10 @@ def class_balance(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def class_label(label_zero_class: Column) -> Column:
+    return (F.col("mortality_class") != label_zero_class).cast("int")
+
+
 def index_label(
     df: DataFrame, by: Sequence[str] = (), counted: DataFrame | None = None
 ) -> DataFrame:
@@ -33,7 +37,7 @@ def index_label(
     Classes are counted over ``counted``, by default ``df`` itself.
     """
     coding = class_balance(df if counted is None else counted, by).select(*by, "label_zero_class")
-    label = (F.col("mortality_class") != F.col("label_zero_class")).cast("int")
+    label = class_label(F.col("label_zero_class"))
     return attach_stats(df, coding, by).withColumn("label", label).drop("label_zero_class")
 
 

@@ -2,18 +2,18 @@
 
 import math
 import time
-from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import SEED
 from panelrisk.frames import small_frame
-from panelrisk.operators.features import category_indexer, feature_assembler
+from panelrisk.operators.features import assemble_features, category_indexer, feature_assembler
 from panelrisk.operators.metrics import with_predictions
 from panelrisk.schemas import FEATURES
 from panelrisk.storage import checkpoint
@@ -46,6 +46,33 @@ SMALL_FOREST = ForestParams()
 LARGE_FOREST = ForestParams(max_bins=32, max_depth=10, num_trees=100)
 
 
+@dataclass(frozen=True)
+class Encoder:
+    """How feature columns become the vector that a forest reads."""
+
+    columns: tuple[str, ...] = FEATURES
+    indexer: VectorIndexerModel | None = None
+
+    @classmethod
+    def with_categories(cls, rows: DataFrame, max_categories: int = 2) -> "Encoder":
+        """Treat the features with at most that many distinct values in ``rows`` as categories."""
+        if rows.isEmpty():
+            return cls()
+        return cls(FEATURES, category_indexer(max_categories).fit(assemble_features(rows)))
+
+    def stages(self) -> list[Transformer]:
+        return [feature_assembler(self.columns), *filter(None, [self.indexer])]
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace the feature columns by their vector."""
+        stages = self.stages()
+        interim = (stage.getOutputCol() for stage in stages[:-1])
+        return PipelineModel(stages).transform(rows).drop(*self.columns, *interim)
+
+
+ALL_FEATURES = Encoder()
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. Fitted on no rows, it has no ``pipeline`` and always answers label 0."""
@@ -59,35 +86,40 @@ class Forest:
     def model(self) -> RandomForestClassificationModel | None:
         return self.pipeline.stages[-1] if self.pipeline else None
 
+    @property
+    def categorical(self) -> list[str]:
+        """The columns that the forest treats as categories."""
+        indexers = self.pipeline.stages[1:-1] if self.pipeline else []
+        return [self.columns[slot] for each in indexers for slot in sorted(each.categoryMaps)]
+
+    def own_params(self) -> dict[str, object]:
+        """Every parameter that the fitted model itself holds, defaults included, by name."""
+        held = self.model.extractParamMap() if self.model else {}
+        return dict(sorted((param.name, value) for param, value in held.items()))
 
-def stage_for_fitting(train: DataFrame) -> DataFrame:
-    """Store training rows in even partitions whose content and order follow from the rows alone.
+
+def stage_for_fitting(train: DataFrame, rows: int, encoder: Encoder | None = None) -> DataFrame:
+    """Store that many training rows in even partitions that follow from the rows alone.
 
     MLlib draws each tree's sample by position. A fixed layout gives the same draws on any cluster,
-    and again when a lost partition is recomputed.
+    and again when a lost partition is recomputed. An ``encoder`` is applied once for all fits.
     """
-    rows = train.count()
     small_fit_tasks = min(SMALL_FIT_TASKS, math.ceil(rows / SMALL_FIT_ROWS_PER_TASK))
     tasks = max(1, small_fit_tasks, math.ceil(rows / ROWS_PER_TASK))
     place = F.xxhash64(*sorted(train.columns))
-    return checkpoint(train.repartition(tasks, place).sortWithinPartitions(place))
+    placed = train.repartition(tasks, place).sortWithinPartitions(place)
+    return checkpoint(encoder.encode(placed) if encoder else placed)
 
 
-def fit_staged(
-    train: DataFrame,
-    params: ForestParams = SMALL_FOREST,
-    columns: Sequence[str] = FEATURES,
-    seed: int = SEED,
-    max_categories: int | None = None,
+def fit_encoded(
+    train: DataFrame, rows: int, encoder: Encoder, params: ForestParams, seed: int = SEED
 ) -> Forest:
-    """``train_forest`` for rows from ``stage_for_fitting``, which several fits can share."""
+    """Fit on that many staged and encoded rows, which several fits can share."""
     started = time.perf_counter()
-    if train.isEmpty():
-        return Forest(None, params, tuple(columns), time.perf_counter() - started)
+    if not rows:
+        return Forest(None, params, encoder.columns, time.perf_counter() - started)
 
-    stages = [feature_assembler(columns)]
-    if max_categories:
-        stages.append(category_indexer(max_categories))
+    stages = encoder.stages()
     classifier = RandomForestClassifier(
         featuresCol=stages[-1].getOutputCol(),
         maxBins=params.max_bins,
@@ -99,31 +131,33 @@ def fit_staged(
         seed=seed,
     )
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    fitted = Pipeline(stages=[*stages, classifier]).fit(train.select(label, *columns))
+    model = classifier.fit(train.select(label, classifier.getFeaturesCol()))
     # The copy leaves out the training summary, which would tie the model to the session and rows.
-    return Forest(fitted.copy(), params, tuple(columns), time.perf_counter() - started)
+    pipeline = PipelineModel([*stages, model.copy()])
+    return Forest(pipeline, params, encoder.columns, time.perf_counter() - started)
 
 
 def train_forest(
     train: DataFrame,
     params: ForestParams = SMALL_FOREST,
-    columns: Sequence[str] = FEATURES,
+    encoder: Encoder = ALL_FEATURES,
     seed: int = SEED,
-    max_categories: int | None = None,
 ) -> Forest:
-    """Fit one forest that predicts ``label`` from ``columns``.
-
-    With ``max_categories``, features with at most that many distinct values are categorical.
-    """
-    return fit_staged(stage_for_fitting(train), params, columns, seed, max_categories)
+    """Fit one forest that predicts ``label`` from the encoder's columns."""
+    rows = train.count()
+    return fit_encoded(stage_for_fitting(train, rows, encoder), rows, encoder, params, seed)
 
 
 def predict(forest: Forest, df: DataFrame) -> DataFrame:
-    """Add ``probability`` (an array over the labels), ``score`` and ``prediction``."""
+    """Add ``probability`` (an array over the labels), ``score`` and ``prediction``.
+
+    The rows hold the forest's feature columns, or are already encoded.
+    """
     if forest.pipeline is None:
         return with_predictions(df.withColumn("probability", F.lit([1.0, 0.0])))
+    scorer = forest.pipeline if set(forest.columns) <= set(df.columns) else forest.model
     probability = vector_to_array(F.col("probability")).alias("probability")
-    return with_predictions(forest.pipeline.transform(df).select(*df.columns, probability))
+    return with_predictions(scorer.transform(df).select(*df.columns, probability))
 
 
 def importance_values(forest: Forest) -> list[float]:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrisk.frames import small_frame
 from panelrisk.functions.columns import as_rows
 from panelrisk.functions.outcomes import LABELS, metric
 from panelrisk.operators.tuning import CurvePoint
@@ -14,6 +15,8 @@ REPORT = schema_of(entry_no=INT, metric=STRING, label=INT, metric_value=DOUBLE,
 
 Entry = dict[str, Column]
 
+_SERIES = ("train_auc", "test_auc")
+
 
 def evaluation_report(
     summary: DataFrame,
@@ -44,6 +47,17 @@ def evaluation_report(
     return summary.select(*by, _numbered(entries))
 
 
+def curve_steps(spark: SparkSession, curve: Sequence[CurvePoint], first_entry: int) -> DataFrame:
+    """The two series of a learning curve as report entries with one row per step."""
+    rows = (
+        (entry_no, step_no, name, point.train_size, getattr(point, name))
+        for entry_no, name in enumerate(_SERIES, first_entry)
+        for step_no, point in enumerate(curve)
+    )
+    schema = "entry_no int, step_no int, metric string, train_size long, metric_value double"
+    return small_frame(spark, rows, schema)
+
+
 def curve_report(spark: SparkSession, curve: Sequence[CurvePoint]) -> DataFrame:
     """A report of only the training and the test series of a learning curve."""
     entries = spark.range(1, numPartitions=1).select(_numbered(_curve_entries(curve)))
@@ -55,7 +69,7 @@ def _curve_entries(curve: Sequence[CurvePoint]) -> list[Entry]:
         areas = ((point.train_size, getattr(point, name)) for point in curve)
         return " ".join(f"{size}:{'null' if area is None else area}" for size, area in areas)
 
-    return [_entry(name, detail=series(name)) for name in ("train_auc", "test_auc")]
+    return [_entry(name, detail=series(name)) for name in _SERIES]
 
 
 def _entry(

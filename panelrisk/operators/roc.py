@@ -56,11 +56,7 @@ def score_summary(
         {"wins": tied_wins(), "tp": flagged * F.col("ones"), "fp": flagged * F.col("zeros")}
     )
     slices = pool_score_ranges(one_task_per_slice(tallies), [*by, SLICE], "score", ["tp", "fp"])
-    return (
-        pool_score_ranges(slices, by, SLICE, ["tp", "fp"])
-        .withColumn("auc", pooled_area())
-        .selectExpr(*by, "tp", "fp", "ones - tp AS fn", "zeros - fp AS tn", "auc")
-    )
+    return _summary(pool_score_ranges(slices, by, SLICE, ["tp", "fp"]), by)
 
 
 def auc_score(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -83,14 +79,31 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def sweep_summary(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``score_summary`` of rows whose ``threshold_sweep`` is at hand, without another sort."""
+    flagged = predicted_label("score")
+    pooled = sweep.groupBy(*by).agg(
+        F.sum(flagged * F.col("ones")).alias("tp"),
+        F.sum(flagged * F.col("zeros")).alias("fp"),
+        F.expr("sum(zeros * (running_ones - ones / 2)) AS wins"),
+        *(F.sum(name).alias(name) for name in ("ones", "zeros")),
+    )
+    return _summary(pooled, by)
+
+
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score, highest first, between the corners (0, 0) and (1, 1)."""
+    return roc_points(threshold_sweep(scored, by), by)
+
+
+def roc_points(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``roc_curve`` of a ``threshold_sweep``."""
     points = """stack(3,
         if(running_points = 1, 0L, NULL), NULL, 0D, 0D,
         running_points, score, fpr, tpr,
         if(running_points = total_points, total_points + 1, NULL), NULL, 1D, 1D
     ) AS (point_no, threshold, fpr, tpr)"""
-    return threshold_sweep(scored, by).selectExpr(*by, points).where(F.isnotnull("point_no"))
+    return sweep.selectExpr(*by, points).where(F.isnotnull("point_no"))
 
 
 def best_cutoff(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -117,3 +130,8 @@ def best_cutoff(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .select(*by, "best.*")
         .drop("margin")
     )
+
+
+def _summary(pooled: DataFrame, by: Sequence[str]) -> DataFrame:
+    with_area = pooled.withColumn("auc", pooled_area())
+    return with_area.selectExpr(*by, "tp", "fp", "ones - tp AS fn", "zeros - fp AS tn", "auc")

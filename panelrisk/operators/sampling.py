@@ -16,6 +16,7 @@ from panelrisk.functions.columns import ColumnOrName
 from panelrisk.functions.draws import poisson_count, uniform_draw
 from panelrisk.operators.classes import minority_share
 from panelrisk.operators.joins import attach_stats
+from panelrisk.operators.ordering import number_rows
 
 
 def is_held_out(key: str = "row_id", test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
@@ -59,16 +60,33 @@ def union_classes(minority: DataFrame, majority_sample: DataFrame) -> DataFrame:
 def rebalance(
     train: DataFrame,
     key: str = "row_id",
-    rate: Literal["share", "parity"] = "share",
+    rate: Literal["share", "parity"] | float = "share",
     by: Sequence[str] = (),
     seed: int = SEED,
 ) -> DataFrame:
     """All label 1 rows, and label 0 rows drawn with replacement.
 
     ``"share"`` draws at label 1's share of all rows, which leaves label 0 slightly the smaller.
-    ``"parity"`` draws as many rows as label 1 has, on average.
+    ``"parity"`` draws as many rows as label 1 has, on average. A rate that is already known can be
+    given as a number, which saves a pass.
     """
-    rates = minority_share(train, by).select(*by, F.col(rate).alias("sampling_rate"))
-    majority = attach_stats(filter_label(train, 0), rates, by)
-    drawn = sample_with_replacement(majority, F.col("sampling_rate"), key, seed)
+    majority = filter_label(train, 0)
+    if isinstance(rate, str):
+        rates = minority_share(train, by).select(*by, F.col(rate).alias("sampling_rate"))
+        majority, rate = attach_stats(majority, rates, by), F.col("sampling_rate")
+    drawn = sample_with_replacement(majority, rate, key, seed)
     return union_classes(filter_label(train, 1), drawn.drop("sampling_rate"))
+
+
+def with_permuted(
+    df: DataFrame, values: Column, name: str, key: str = "row_id", by: Sequence[str] = ()
+) -> DataFrame:
+    """Add another row's ``values``, by a reproducible random permutation within each group.
+
+    Two independent orders number the rows, and each row takes the values of its number's twin.
+    """
+    takers, givers = (
+        number_rows(rows, [*by, uniform_draw(purpose, SEED, key)])
+        for purpose, rows in (("take", df), ("give", df.select(*by, key, values.alias(name))))
+    )
+    return takers.join(givers.select("row_index", name), "row_index").drop("row_index")

@@ -1,62 +1,125 @@
 """One study: label, split, rebalance, fit and score."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelrisk.defaults import FOLDS, SEED
-from panelrisk.operators.classes import class_balance, index_label
+from panelrisk.frames import CONCURRENT_ACTIONS, small_frame, stack
+from panelrisk.operators.classes import class_label, index_label
 from panelrisk.operators.features import rank_features
 from panelrisk.operators.forest import (
     SMALL_FOREST,
+    Encoder,
     Forest,
     ForestParams,
     feature_importances,
     predict,
     train_forest,
 )
-from panelrisk.operators.joins import attach_stats
 from panelrisk.operators.metrics import with_overall_rates
 from panelrisk.operators.report import evaluation_report
-from panelrisk.operators.roc import roc_curve, score_summary
-from panelrisk.operators.sampling import rebalance, train_test_split
-from panelrisk.operators.tuning import CurvePoint, cross_validate, curve_sizes, learning_curve
+from panelrisk.operators.roc import roc_points, sweep_summary, threshold_sweep
+from panelrisk.operators.sampling import is_held_out, rebalance, train_test_split
+from panelrisk.operators.tuning import CurvePoint, cross_validate, learning_curve
 from panelrisk.schemas import FEATURES
-from panelrisk.storage import checkpoint, materialize
+from panelrisk.storage import materialize
+
+_SUMMARY = "tp long, fp long, fn long, tn long, auc double"
 
 
 @dataclass(frozen=True)
-class Study:
-    """A finished study. ``labelled`` holds all its rows and ``scored`` the held-out ones."""
+class StudySettings:
+    """How a study fits its forest.
+
+    The ``grid`` is cross-validated, ``parallelism`` folds at a time; with ``folds=None`` its only
+    point is fitted directly. Unless ``rebalanced``, every training row is used once.
+    ``categorical`` treats features with at most two values as categories. ``curve_sizes`` adds a
+    learning curve: it turns the number of fitted rows into the sizes to fit.
+    """
+
+    grid: Sequence[ForestParams] = (SMALL_FOREST,)
+    folds: int | None = FOLDS
+    rebalanced: bool = True
+    categorical: bool = False
+    curve_sizes: Callable[[int], Sequence[int]] | None = None
+    parallelism: int = CONCURRENT_ACTIONS
+    seed: int = SEED
+
+
+STANDARD_STUDY = StudySettings()
+WITHOUT_FOLDS = StudySettings(folds=None)
+
+
+class Census(NamedTuple):
+    """All that a study needs to know about its classes."""
+
+    row_count: int
+    rise_count: int
+    train_rows: int
+    train_rises: int
+
+    @property
+    def label_zero_class(self) -> int:
+        return int(2 * self.rise_count > self.row_count)
+
+    @property
+    def label_one_rows(self) -> int:
+        return min(self.rise_count, self.row_count - self.rise_count)
+
+    @property
+    def train_ones(self) -> int:
+        return self.train_rows - self.train_rises if self.label_zero_class else self.train_rises
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A study's forest. ``labelled`` holds all its rows, ``fitted`` and ``test`` the two sides."""
 
     forest: Forest
+    census: Census
     labelled: DataFrame
-    scored: DataFrame
+    fitted: DataFrame
+    test: DataFrame
     curve: Sequence[CurvePoint] | None
 
-    @cached_property
-    def summary(self) -> DataFrame:
-        """A single row with the test metrics and the class balance."""
-        metrics = with_overall_rates(score_summary(self.scored))
-        return checkpoint(attach_stats(metrics, class_balance(self.labelled)))
+    @property
+    def scored(self) -> DataFrame:
+        return predict(self.forest, self.test).drop(*FEATURES)
+
+
+@dataclass(frozen=True)
+class Study(Fit):
+    """An evaluated fit: the ``threshold_sweep`` of its test rows and their one-row ``summary``."""
+
+    sweep: DataFrame
+    summary: DataFrame
 
     @cached_property
     def ranking(self) -> DataFrame:
         """Each feature's importance and rank."""
-        importances = feature_importances(self.scored.sparkSession, self.forest)
-        return rank_features(importances.coalesce(1))
+        return rank_features(feature_importances(self.test.sparkSession, self.forest).coalesce(1))
 
     def ranking_with_summary(self) -> DataFrame:
-        return attach_stats(self.ranking, self.summary)
+        """The ranking, with the test metrics and the class counts on every row."""
+        (metrics,) = self.summary.collect()
+        return self.ranking.withColumns(
+            {name: F.lit(metrics[name]).cast(kind) for name, kind in self.summary.dtypes}
+            | {name: F.lit(count).cast("long") for name, count in self.census._asdict().items()}
+            | {"label_one_class": F.lit(1 - self.census.label_zero_class)}
+        )
 
     def roc(self) -> DataFrame:
-        return roc_curve(self.scored)
+        return roc_points(self.sweep)
 
     def report(self) -> DataFrame:
-        forest = self.forest
-        return evaluation_report(self.summary, forest.fit_seconds, str(forest.params), self.curve)
+        """The report, which ends with all of the fitted forest's own parameters."""
+        listed = " ".join(f"{name}={value}" for name, value in self.forest.own_params().items())
+        return evaluation_report(self.summary, self.forest.fit_seconds, listed, self.curve)
 
 
 def labelled_rows(rows: DataFrame, key: str = "row_id") -> DataFrame:
@@ -64,33 +127,65 @@ def labelled_rows(rows: DataFrame, key: str = "row_id") -> DataFrame:
     return index_label(rows.select(key, "mortality_class", *FEATURES))
 
 
+def take_census(
+    rows: DataFrame, key: str = "row_id", by: Sequence[str] = (), seed: int = SEED
+) -> DataFrame:
+    """The fields of a ``Census`` per group, from one pass."""
+    rises, trains = F.col("mortality_class") == 1, ~is_held_out(key, seed=seed)
+    counts = map(F.count_if, (F.lit(True), rises, trains, trains & rises))
+    return rows.groupBy(*by).agg(*(n.alias(name) for n, name in zip(counts, Census._fields)))
+
+
 def run_study(
-    rows: DataFrame,
-    key: str = "row_id",
-    grid: Sequence[ForestParams] = (SMALL_FOREST,),
-    folds: int | None = FOLDS,
-    curve_steps: int | None = None,
-    seed: int = SEED,
+    rows: DataFrame, key: str = "row_id", settings: StudySettings = STANDARD_STUDY
 ) -> Study:
-    """Study complete rows of one cause. Held-out rows take no part in resampling or fitting.
-
-    The grid is cross-validated; with ``folds=None`` its only point is fitted directly.
-    ``curve_steps`` adds a learning curve of that many fits. ``rows`` is read several times, so it
-    should come from a stored table.
-    """
-    labelled = labelled_rows(rows, key)
-    train, test = train_test_split(labelled, key, seed=seed)
-    balanced = rebalance(train, key, seed=seed)
-    if folds is None:
-        (params,) = grid
-        forest = train_forest(balanced, params, seed=seed)
+    """Study complete rows of one cause. They are read several times, so they should be stored."""
+    census = Census(*take_census(rows, key, seed=settings.seed).first())
+    (study,) = evaluate_fits([fit_study(rows, census, key, settings)])
+    return study
+
+
+def fit_study(
+    rows: DataFrame, census: Census, key: str = "row_id", settings: StudySettings = STANDARD_STUDY
+) -> Fit:
+    """Label, split and fit. Held-out rows take no part in resampling, folds or fitting."""
+    seed = settings.seed
+    label = class_label(F.lit(census.label_zero_class))
+    labelled = rows.select(key, "mortality_class", *FEATURES, label.alias("label"))
+    fitted, test = train_test_split(labelled, key, seed=seed)
+    if settings.rebalanced:
+        fitted = rebalance(fitted, key, census.train_ones / max(census.train_rows, 1), seed=seed)
+
+    encoder = Encoder.with_categories(labelled) if settings.categorical else Encoder()
+    if settings.folds is None:
+        (params,) = settings.grid
+        forest = train_forest(fitted, params, encoder, seed)
     else:
-        forest = cross_validate(balanced, grid, key, folds, seed).forest
+        forest = cross_validate(
+            fitted, settings.grid, key, settings.folds, seed, settings.parallelism, encoder
+        ).forest
 
     curve = None
-    if curve_steps:
-        sizes = curve_sizes(balanced.count(), curve_steps)
-        curve = learning_curve(balanced, test, sizes, forest.params, seed)
-
-    scored = materialize(predict(forest, test).drop(*FEATURES))
-    return Study(forest, labelled, scored, curve)
+    if settings.curve_sizes:
+        sizes = settings.curve_sizes(fitted.count())
+        curve = learning_curve(fitted, test, sizes, forest.params, seed, encoder)
+    return Fit(forest, census, labelled, fitted, test, curve)
+
+
+def evaluate_fits(fits: Sequence[Fit]) -> list[Study]:
+    """Score and tally the test rows of all the fits once, for their curves and metrics alike."""
+    if not fits:
+        return []
+    scored = stack(
+        fit.scored.select(F.lit(no).alias("fit_no"), "label", "score")
+        for no, fit in enumerate(fits)
+    )
+    sweep = materialize(threshold_sweep(scored, ["fit_no"]), "fit_no")
+    summaries = {no: rest for no, *rest in sweep_summary(sweep, ["fit_no"]).collect()}
+
+    def finished(no: int, fit: Fit) -> Study:
+        summary = small_frame(sweep.sparkSession, [summaries.get(no, (0, 0, 0, 0, None))], _SUMMARY)
+        own_sweep = sweep.where(F.col("fit_no") == no)
+        return Study(**vars(fit), sweep=own_sweep, summary=with_overall_rates(summary))
+
+    return [finished(no, fit) for no, fit in enumerate(fits)]

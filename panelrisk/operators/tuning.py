@@ -6,7 +6,7 @@ evaluated together in one grouped query.
 
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice, product
 from statistics import fmean
@@ -19,11 +19,13 @@ from panelrisk.defaults import FOLDS, SEED
 from panelrisk.frames import CONCURRENT_ACTIONS, concurrently, small_frame, stack
 from panelrisk.functions.draws import uniform_draw
 from panelrisk.operators.forest import (
+    ALL_FEATURES,
     LARGE_FOREST,
     SMALL_FOREST,
+    Encoder,
     Forest,
     ForestParams,
-    fit_staged,
+    fit_encoded,
     importance_values,
     predict,
     stage_for_fitting,
@@ -36,7 +38,10 @@ from panelrisk.schemas import FEATURES
 # A full learning curve fits prefixes of 10, 110, 210, ... rows.
 CURVE_START, CURVE_STEP = 10, 100
 
-FITS_PER_EVALUATION = 4
+FITS_PER_EVALUATION = 5
+
+# One fit can fall short by chance, so an elimination ends only after this many in a row have.
+PATIENCE = 3
 
 
 class Area(NamedTuple):
@@ -53,11 +58,11 @@ class CurvePoint(NamedTuple):
 
 
 class Elimination(NamedTuple):
-    """One fit of a backward elimination and the features it would give up next."""
+    """One fit of a backward elimination and the feature it would give up next."""
 
     columns: tuple[str, ...]
     auc: float | None
-    weakest: tuple[str, ...]
+    weakest: str
     acceptable: bool
 
 
@@ -102,6 +107,7 @@ def cross_validate(
     folds: int = FOLDS,
     seed: int = SEED,
     parallelism: int = CONCURRENT_ACTIONS,
+    encoder: Encoder = ALL_FEATURES,
 ) -> Search:
     """Pick the grid point with the best mean ROC area, the first on ties, and refit it.
 
@@ -111,10 +117,14 @@ def cross_validate(
     """
     started = time.perf_counter()
     fold_no = F.col("fold_no")
-    staged = stage_for_fitting(assign_folds(train, [key], folds, seed))
+    folded = assign_folds(train, [key], folds, seed)
+    fold_rows = dict(folded.groupBy(fold_no).count().collect())
+    rows = sum(fold_rows.values())
+    staged = stage_for_fitting(folded, rows, encoder)
 
     def validate(params: ForestParams, fold: int) -> DataFrame:
-        forest = fit_staged(staged.where(fold_no != fold), params, seed=seed)
+        others = rows - fold_rows.get(fold, 0)
+        forest = fit_encoded(staged.where(fold_no != fold), others, encoder, params, seed)
         return predict(forest, staged.where(fold_no == fold))
 
     def assess(params: ForestParams) -> GridPoint:
@@ -124,13 +134,13 @@ def cross_validate(
 
     points = tuple(map(assess, grid))
     best = max(points, key=lambda point: point.mean_auc or 0.0)
-    forest = fit_staged(staged, best.params, seed=seed)
+    forest = fit_encoded(staged, rows, encoder, best.params, seed)
     return Search(points, best, replace(forest, fit_seconds=time.perf_counter() - started))
 
 
-def best_model_params(spark: SparkSession, search: Search) -> DataFrame:
-    """The winner's parameters and the search time, as ``(param, value)`` rows of text."""
-    values = asdict(search.best.params) | {"search_seconds": search.forest.fit_seconds}
+def best_model_params(spark: SparkSession, winner: Forest) -> DataFrame:
+    """The refitted winner's own parameters and the search time, as ``(param, value)`` text."""
+    values = winner.own_params() | {"search_seconds": winner.fit_seconds}
     rows = ((name, str(value)) for name, value in values.items())
     return small_frame(spark, rows, "param string, value string")
 
@@ -149,6 +159,7 @@ def learning_curve(
     sizes: Sequence[int] | None = None,
     params: ForestParams = LARGE_FOREST,
     seed: int = SEED,
+    encoder: Encoder = ALL_FEATURES,
 ) -> list[CurvePoint]:
     """Training and test ROC areas of forests fitted on growing prefixes of ``train``.
 
@@ -159,11 +170,13 @@ def learning_curve(
     if not sizes:
         return []
     order = [uniform_draw("prefix", seed, *sorted(train.columns))]
-    staged = stage_for_fitting(take_prefix(train, sizes[-1], order))
+    longest = take_prefix(train, sizes[-1], order)
+    rows = longest.count()
+    staged = stage_for_fitting(longest, rows, encoder)
 
     def measure(size: int) -> CurvePoint:
         prefix = staged.where(F.col("row_index") < size)
-        forest = fit_staged(prefix, params, seed=seed)
+        forest = fit_encoded(prefix, min(size, rows), encoder, params, seed)
         on_prefix, on_test = roc_areas([predict(forest, prefix), predict(forest, test)])
         return CurvePoint(size, on_prefix.auc, on_test.auc)
 
@@ -176,18 +189,18 @@ def eliminate_features(
     train: DataFrame,
     test: DataFrame,
     tolerance: float,
-    drop_share: float = 0.0,
+    patience: int = PATIENCE,
     params: ForestParams = SMALL_FOREST,
     columns: Sequence[str] = FEATURES,
     seed: int = SEED,
 ) -> list[Elimination]:
-    """Refit without the least important features until the test ROC area falls.
+    """Refit without the least important feature, one at a time, until the test ROC area falls.
 
-    Each step drops ``drop_share`` of the features, and at least one. The area has fallen once it is
-    more than ``tolerance`` below that with all features. That last fit is listed too, as not
-    acceptable. Without a test area nothing is dropped.
+    A fit is acceptable if its area is at most ``tolerance`` below that with all features. The
+    elimination ends after ``patience`` unacceptable fits in a row, which are listed too. Without a
+    test area nothing is dropped.
     """
-    fits = _shrinking_fits(stage_for_fitting(train), params, tuple(columns), drop_share, seed)
+    fits = _shrinking_fits(train, params, tuple(columns), seed)
     steps: list[Elimination] = []
     # What to drop next does not depend on the test rows, so a few fits can share one evaluation.
     while batch := list(islice(fits, FITS_PER_EVALUATION)):
@@ -195,19 +208,21 @@ def eliminate_features(
         for (forest, weakest), (_, auc) in zip(batch, areas):
             acceptable = not steps or auc >= steps[0].auc - tolerance
             steps.append(Elimination(forest.columns, auc, weakest, acceptable))
-            if auc is None or not acceptable:
+            if auc is None or not any(step.acceptable for step in steps[-patience:]):
                 return steps
     return steps
 
 
 def _shrinking_fits(
-    staged: DataFrame, params: ForestParams, columns: tuple[str, ...], drop_share: float, seed: int
-) -> Iterator[tuple[Forest, tuple[str, ...]]]:
-    """Forests with their least important features, which the next one goes without."""
+    train: DataFrame, params: ForestParams, columns: tuple[str, ...], seed: int
+) -> Iterator[tuple[Forest, str]]:
+    """Forests with their least important feature, which the next one goes without."""
+    rows = train.count()
+    staged = stage_for_fitting(train, rows)
     while columns:
-        forest = fit_staged(staged, params, columns, seed)
+        encoder = Encoder(columns)
+        forest = fit_encoded(encoder.encode(staged), rows, encoder, params, seed)
         importance = dict(zip(columns, importance_values(forest)))
-        ascending = sorted(reversed(columns), key=importance.get)
-        weakest = tuple(ascending[: max(1, int(len(columns) * drop_share))])
+        weakest = min(reversed(columns), key=importance.get)
         yield forest, weakest
-        columns = tuple(name for name in columns if name not in weakest)
+        columns = tuple(name for name in columns if name != weakest)

@@ -1,6 +1,6 @@
 """Experiments that test the study's choices: settings, data size, sampling, time and features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,25 +9,28 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import COPD, SEED
 from panelrisk.frames import concurrently, small_frame, stack
 from panelrisk.operators import tuning
-from panelrisk.operators.causes import split_by_cause, two_class_causes
-from panelrisk.operators.classes import class_counts, index_label
-from panelrisk.operators.features import complete_rows, rank_features
+from panelrisk.operators.causes import fit_each_cause, split_by_cause, two_class_causes
+from panelrisk.operators.classes import class_balance, class_counts, index_label
+from panelrisk.operators.features import complete_rows, name_features, rank_features, with_replaced
 from panelrisk.operators.forest import (
     SMALL_FOREST,
+    Encoder,
+    Forest,
     ForestParams,
     feature_importances,
     predict,
     train_forest,
 )
+from panelrisk.operators.joins import attach_stats
 from panelrisk.operators.mortality import filter_cause
 from panelrisk.operators.report import curve_report
-from panelrisk.operators.roc import score_summary
-from panelrisk.operators.sampling import rebalance, train_test_split
-from panelrisk.operators.splits import TREE, forest_splits
-from panelrisk.operators.study import labelled_rows
+from panelrisk.operators.roc import auc_score, score_summary
+from panelrisk.operators.sampling import rebalance, train_test_split, with_permuted
+from panelrisk.operators.splits import TREE, forest_splits, split_nodes
+from panelrisk.operators.study import Fit, labelled_rows
 from panelrisk.operators.trees import pack_trees, split_depths
 from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, STRING, schema_of
-from panelrisk.sources.models import forest_nodes
+from panelrisk.sources.models import CodedForest, forest_nodes, load_forest, save_forest
 from panelrisk.sources.tables import read_table
 from panelrisk.sources.text_files import sink_report
 from panelrisk.storage import materialize, output_folder
@@ -35,6 +38,31 @@ from panelrisk.storage import materialize, output_folder
 # Simpler forests come first, since the first point wins a tie.
 GRID = (SMALL_FOREST, ForestParams(max_bins=32, max_depth=10))
 
+# The columns that describe a saved winner, with their types and MLlib's names for them.
+WINNER_PARAMS = {
+    "max_bins int": "maxBins",
+    "max_depth int": "maxDepth",
+    "num_trees int": "numTrees",
+    "min_node_rows int": "minInstancesPerNode",
+    "feature_subset string": "featureSubsetStrategy",
+    "impurity string": "impurity",
+    "seed long": "seed",
+    "subsampling_rate double": "subsamplingRate",
+    "min_gain double": "minInfoGain",
+    "with_replacement boolean": "bootstrap",
+}
+
+PERMUTED_AREAS = schema_of(
+    cause_name=STRING,
+    feature=STRING,
+    row_count=LONG,
+    test_rows=LONG,
+    split_count=INT,
+    auc=DOUBLE,
+    shuffled_auc=DOUBLE,
+    auc_drop=DOUBLE,
+    drop_rank=INT,
+)
 LATER_SCORES = schema_of(
     row_id=LONG, cause_name=STRING, year_id=INT, label=INT, score=DOUBLE, prediction=INT
 )
@@ -51,7 +79,7 @@ def forest_grid_search(
     train, _ = train_test_split(_study_rows(spark, data_dir, cause))
     search = tuning.cross_validate(rebalance(train), grid)
     out = output_folder(spark, out_dir, "grid-search")
-    tuning.best_model_params(spark, search).coalesce(1).write.csv(f"{out}/winner", header=True)
+    _sink_params(spark, search.forest, f"{out}/winner")
     rows = []
     for point in search.points:
         params, verdict = point.params, (point.mean_auc, point is search.best)
@@ -65,6 +93,80 @@ def forest_grid_search(
     )
 
 
+def tuned_model_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[ForestParams] = GRID,
+    cause: str = COPD,
+) -> DataFrame:
+    """Save the grid search's refitted winner, load it back, and list its trees and parameters."""
+    out = output_folder(spark, out_dir, "tuned-model")
+    rows = _study_rows(spark, data_dir, cause)
+    balance = class_balance(rows).first()
+    train, test = train_test_split(rows)
+    winner = tuning.cross_validate(rebalance(train), grid).forest
+    save_forest(spark, CodedForest(winner, balance.label_zero_class), f"{out}/model")
+
+    forest, label_zero_class = load_forest(spark, f"{out}/model")
+    _sink_params(spark, forest, f"{out}/parameters")
+    ((_, auc),) = tuning.roc_areas([predict(forest, test)])
+    held = map(forest.own_params().get, WINNER_PARAMS.values())
+    described = small_frame(
+        spark,
+        [(balance.row_count, 1 - label_zero_class, auc, *held)],
+        ", ".join(["row_count long", "label_one_class int", "auc double", *WINNER_PARAMS]),
+    )
+    trees = pack_trees(forest_nodes(spark, forest)).select(
+        "tree_no",
+        F.size("nodes").alias("node_count"),
+        F.size(F.array_remove("nodes.splits", True)).alias("leaf_count"),
+        "depth",
+    )
+    return attach_stats(trees, described)
+
+
+def permutation_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each cause's features by the test ROC area that is lost when one is shuffled."""
+    rows = _complete_rows(spark, data_dir)
+    fits = fit_each_cause(split_by_cause(rows, two_class_causes(rows)))
+    if not fits:
+        return small_frame(spark, [], PERMUTED_AREAS)
+
+    def of_each(table: Callable[[str, Fit], DataFrame]) -> DataFrame:
+        tables = concurrently(spark, (partial(table, *item) for item in fits.items()))
+        return stack(df.withColumn("cause_name", F.lit(cause)) for cause, df in zip(fits, tables))
+
+    test = of_each(lambda _, fit: fit.test)
+    permuted = with_permuted(test, F.array(*FEATURES), "shuffled", by=["cause_name"])
+    # The variant of slot -1 replaces nothing and gives the forest's own area.
+    slots = F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1)))
+    variants = with_replaced(
+        materialize(permuted).withColumn("feature_index", slots), F.get("shuffled", "feature_index")
+    )
+    scored = of_each(lambda cause, fit: predict(fit.forest, filter_cause(variants, [cause])))
+
+    feature = ["cause_name", "feature_index"]
+    sizes = ((cause, fit.census.row_count) for cause, fit in fits.items())
+    splits = of_each(lambda _, fit: split_nodes(forest_nodes(spark, fit.forest)))
+    own_area = F.first("shuffled_auc").over(Window.partitionBy(feature[0]).orderBy(feature[1]))
+    areas = (
+        auc_score(scored, feature)
+        .withColumnsRenamed({"row_count": "test_rows", "auc": "shuffled_auc"})
+        .withColumns({"auc": own_area, "auc_drop": own_area - F.col("shuffled_auc")})
+    )
+    listed = (
+        small_frame(spark, sizes, "cause_name string, row_count long")
+        .withColumn("feature_index", slots)
+        .where("feature_index >= 0")
+        .join(areas, feature, "left")
+        .join(splits.groupBy(*feature).agg(F.expr("int(count(*)) AS split_count")), feature, "left")
+        .fillna(0, ["test_rows", "split_count"])
+    )
+    ranked = rank_features(name_features(listed), ["cause_name"], measure="auc_drop", decimals=9)
+    return ranked.withColumnRenamed("auc_drop_rank", "drop_rank").select(*PERMUTED_AREAS.names)
+
+
 def learning_curve(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +197,8 @@ def fitted_forest_splits(spark: SparkSession, data_dir: str, cause: str = COPD)
     """Fit the study's forest to the raw class, and list its continuous splits."""
     rows = filter_cause(_complete_rows(spark, data_dir), [cause])
     label = F.col("mortality_class").alias("label")
-    forest = train_forest(rows.select("row_id", label, *FEATURES), max_categories=2)
+    train = rows.select("row_id", label, *FEATURES)
+    forest = train_forest(train, encoder=Encoder.with_categories(train))
     nodes = forest_nodes(spark, forest)
     return (
         forest_splits(nodes)
@@ -167,22 +270,22 @@ def later_years_holdout(
 
 
 def backward_feature_elimination(
-    spark: SparkSession, data_dir: str, tolerance: float = 0.02, drop_share: float = 1 / 3
+    spark: SparkSession, data_dir: str, tolerance: float = 0.02, patience: int = tuning.PATIENCE
 ) -> DataFrame:
     """Find how few features each cause's forest needs, dropping the least important in turn.
 
-    One row per cause and fit. Each step drops ``drop_share`` of the features, and at least one.
-    Dropping stops when the test ROC area is more than ``tolerance`` below that of all features;
-    ``selected`` marks the smallest feature set before that.
+    One row per cause and fit; each step drops one feature. ``selected`` marks the smallest set
+    whose test ROC area is within ``tolerance`` of that of all features. Dropping stops once
+    ``patience`` fits in a row have fallen further.
     """
     rows = _complete_rows(spark, data_dir)
 
     def eliminate(cause: str, of_cause: DataFrame) -> list[tuple]:
         train, test = train_test_split(labelled_rows(of_cause))
-        steps = tuning.eliminate_features(rebalance(train), test, tolerance, drop_share)
+        steps = tuning.eliminate_features(rebalance(train), test, tolerance, patience)
         selected = max(no for no, step in enumerate(steps) if step.acceptable)
         return [
-            (cause, no, len(columns), ",".join(columns), auc, ",".join(weakest), no == selected)
+            (cause, no, len(columns), ",".join(columns), auc, weakest, no == selected)
             for no, (columns, auc, weakest, _) in enumerate(steps)
         ]
 
@@ -192,10 +295,14 @@ def backward_feature_elimination(
         spark,
         (row for search in searches for row in search),
         "cause_name string, step_no int, feature_count int, features string, auc double, "
-        "weakest_features string, selected boolean",
+        "weakest_feature string, selected boolean",
     )
 
 
+def _sink_params(spark: SparkSession, winner: Forest, path: str) -> None:
+    tuning.best_model_params(spark, winner).coalesce(1).write.csv(path, header=True)
+
+
 def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "training_rows")).drop("key_id", "state")
 

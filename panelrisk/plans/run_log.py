@@ -1,5 +1,6 @@
 """Record new fits in the tables that the saved-forest and evaluation jobs read."""
 
+import json
 from dataclasses import astuple
 from datetime import datetime, timezone
 from functools import partial
@@ -7,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.frames import concurrently, small_frame
+from panelrisk import storage
+from panelrisk.frames import concurrently, small_frame, stack
 from panelrisk.operators.causes import split_by_cause, two_class_causes
 from panelrisk.operators.classes import index_label
 from panelrisk.operators.features import complete_rows
@@ -18,54 +20,101 @@ from panelrisk.operators.sampling import rebalance, train_test_split
 from panelrisk.schemas import TABLES
 from panelrisk.sources.models import forest_nodes
 from panelrisk.sources.tables import read_table, table_path
-from panelrisk.storage import folder_numbers, make_folder, output_folder, publish
 
 # The run itself comes last, so a run that is listed has all its nodes and scores.
 LOG_TABLES = ("forest_nodes", "scored_rows", "model_runs")
 
-_RUN = "run_id="
+_STUDY = "study-"
 
 
 def record_final_fits(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    study_id: int | None = None,
     params: ForestParams = SMALL_FOREST,
 ) -> DataFrame:
     """Fit each cause's forest and log its run, its nodes and its scored test rows.
 
     The three tables in ``out_dir`` gain one partition per run, and the folder can then be passed
     as ``data_dir`` to the jobs on saved forests. Returns one row per logged run.
+
+    ``study_id`` is by default the one after the last in ``data_dir``'s own log. A study first
+    reserves run ids above all that either log knows. Started again with the same id, it keeps its
+    finished causes and completes the rest under the ids it reserved.
     """
-    out = output_folder(spark, out_dir, "run-log")
-    paths = {name: table_path(out, name) for name in LOG_TABLES}
-    for path in paths.values():
-        make_folder(spark, path)
-    study_id = 1 + max(folder_numbers(spark, paths[LOG_TABLES[0]], _RUN), default=0)
+    out = storage.output_folder(spark, out_dir, "run-log")
+    for name in LOG_TABLES:
+        storage.make_folder(spark, table_path(out, name))
+    if study_id is None:
+        own = F.col("study_id").isin(storage.folder_numbers(spark, out, _STUDY))
+        earlier = _logged(spark, data_dir, "model_runs").where(~own)
+        study_id = 1 + (earlier.agg(F.max("study_id")).first()[0] or 0)
+
     rows = complete_rows(read_table(spark, data_dir, "training_rows"))
-    by_cause = split_by_cause(rows, two_class_causes(rows))
-
-    def record(run_id: int, cause: str) -> None:
-        train, test = train_test_split(index_label(by_cause[cause]))
-        started_at = datetime.now(timezone.utc)
-        forest = train_forest(rebalance(train), params)
-        finished_at = datetime.now(timezone.utc)
-        run = (run_id, study_id, cause, None, None, *astuple(params), started_at, finished_at)
-        context = {"county": F.get(F.split("key_id", ", ", 3), 2), "scored_at": F.lit(finished_at)}
-        tables = {
-            "forest_nodes": forest_nodes(spark, forest),
-            "scored_rows": predict(forest, test).withColumns(context),
-            "model_runs": small_frame(spark, [run], TABLES["model_runs"]),
-        }
+    study = f"{out}/{_STUDY}{study_id}"
+    storage.publish(spark, study, partial(_reserve_run_ids, rows, data_dir, out))
+    run_ids = _run_ids(spark, study)
+
+    def partition(name: str, cause: str) -> str:
+        return f"{table_path(out, name)}/run_id={run_ids[cause]}"
+
+    def record(cause: str, of_cause: DataFrame) -> None:
+        # The three parts are finished together and then only moved, so they describe one fit.
+        run = (run_ids[cause], study_id, cause)
+        finished = f"{study}/run-{run_ids[cause]}"
+        storage.publish(spark, finished, partial(_write_fit, of_cause, run, params))
         for name in LOG_TABLES:
-            columns = [column for column in TABLES[name].names if column != "run_id"]
-            publish(spark, f"{paths[name]}/{_RUN}{run_id}", tables[name][columns].write.parquet)
+            if not storage.exists(spark, partition(name, cause)):
+                storage.rename(spark, f"{finished}/{name}", partition(name, cause))
 
-    runs = enumerate(by_cause, start=study_id)
-    concurrently(spark, (partial(record, *run) for run in runs))
+    pending = [c for c in run_ids if not storage.exists(spark, partition(LOG_TABLES[-1], c))]
+    concurrently(spark, (partial(record, *item) for item in split_by_cause(rows, pending).items()))
     return _logged_runs(spark, out)
 
 
+def _reserve_run_ids(rows: DataFrame, data_dir: str, out_dir: str, folder: str) -> None:
+    spark = rows.sparkSession
+    known = stack(
+        _logged(spark, log_dir, name).select("run_id")
+        for log_dir in (data_dir, out_dir)
+        for name in LOG_TABLES
+    )
+    last = known.agg(F.max("run_id")).first()[0] or 0
+    for study_id in storage.folder_numbers(spark, out_dir, _STUDY):
+        last = max([last, *_run_ids(spark, f"{out_dir}/{_STUDY}{study_id}").values()])
+    run_ids = {cause: last + no for no, cause in enumerate(two_class_causes(rows), start=1)}
+    storage.write_text(spark, f"{folder}/run_ids.json", json.dumps(run_ids))
+
+
+def _run_ids(spark: SparkSession, study: str) -> dict[str, int]:
+    return json.loads(storage.read_text(spark, f"{study}/run_ids.json"))
+
+
+def _write_fit(rows: DataFrame, run: tuple, params: ForestParams, folder: str) -> None:
+    spark = rows.sparkSession
+    train, test = train_test_split(index_label(rows))
+    started_at = datetime.now(timezone.utc)
+    forest = train_forest(rebalance(train), params)
+    finished_at = datetime.now(timezone.utc)
+    logged = (*run, None, None, *astuple(params), started_at, finished_at)
+    context = {"county": F.get(F.split("key_id", ", ", 3), 2), "scored_at": F.lit(finished_at)}
+    tables = {
+        "forest_nodes": forest_nodes(spark, forest),
+        "scored_rows": predict(forest, test).withColumns(context),
+        "model_runs": small_frame(spark, [logged], TABLES["model_runs"]),
+    }
+    for name, table in tables.items():
+        columns = [column for column in TABLES[name].names if column != "run_id"]
+        table.select(*columns).write.parquet(f"{folder}/{name}")
+
+
+def _logged(spark: SparkSession, log_dir: str, name: str) -> DataFrame:
+    if storage.exists(spark, table_path(log_dir, name)):
+        return read_table(spark, log_dir, name)
+    return small_frame(spark, [], TABLES[name])
+
+
 def _logged_runs(spark: SparkSession, log_dir: str) -> DataFrame:
     nodes, scored, runs = (read_table(spark, log_dir, name) for name in LOG_TABLES)
     return (

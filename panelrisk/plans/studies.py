@@ -8,36 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.defaults import CAUSES, COPD, FOLDS, LAST_YEAR
-from panelrisk.frames import concurrently, small_frame
+from panelrisk.frames import concurrently, small_frame, stack
 from panelrisk.functions.labels import predicted_label
 from panelrisk.operators.air import is_readable, typed_air
-from panelrisk.operators.causes import split_by_cause
-from panelrisk.operators.classes import class_balance
+from panelrisk.operators.causes import fit_each_cause, split_by_cause
+from panelrisk.operators.classes import class_balance, class_counts
 from panelrisk.operators.features import complete_rows
-from panelrisk.operators.forest import (
-    LARGE_FOREST,
-    SMALL_FOREST,
-    ForestParams,
-    predict,
-    train_forest,
-)
+from panelrisk.operators.forest import LARGE_FOREST, predict, train_forest
+from panelrisk.operators.mortality import filter_cause
 from panelrisk.operators.panel import build_panel
+from panelrisk.operators.report import curve_steps, evaluation_report
 from panelrisk.operators.sampling import is_held_out, rebalance
-from panelrisk.operators.study import Study, labelled_rows, run_study
+from panelrisk.operators.study import (
+    STANDARD_STUDY,
+    Study,
+    StudySettings,
+    evaluate_fits,
+    labelled_rows,
+    run_study,
+)
+from panelrisk.operators.tuning import curve_sizes
 from panelrisk.schemas import DOUBLE, FEATURES, INT, LONG, STRING, schema_of
 from panelrisk.sources.handover import register_view, scan_training_table
 from panelrisk.sources.models import CodedForest, load_forest, save_forest
-from panelrisk.sources.tables import read_air, read_mortality, table_path
+from panelrisk.sources.tables import read_air, read_mortality, read_table, table_path
 from panelrisk.sources.text_files import (
     StudyFolders,
     sink_class_profile,
     sink_feature_ranking,
     sink_study,
 )
-from panelrisk.storage import exists, output_folder, publish, store
-
-# A cause needs this many rows of each class to be studied.
-MIN_CLASS_ROWS = 10
+from panelrisk.storage import exists, materialize, output_folder, publish, store
 
 CAUSE_RANKING = schema_of(
     cause_name=STRING,
@@ -83,19 +84,17 @@ def analyse(
     roc_dir: str,
     report_dir: str,
     lines_dir: str | None = None,
-    grid: Sequence[ForestParams] = (SMALL_FOREST,),
-    folds: int | None = FOLDS,
-    curve_steps: int | None = None,
+    settings: StudySettings = STANDARD_STUDY,
 ) -> Study:
     """Study a hand-over file and write its ranking, ROC curve and report to three new folders.
 
-    Valid and rejected lines are stored in ``lines_dir``. See ``run_study`` for the other options.
+    Valid and rejected lines are stored in ``lines_dir``.
     """
     folders = StudyFolders(ranking_dir, roc_dir, report_dir)
     if taken := [folder for folder in folders if exists(spark, folder)]:
         raise FileExistsError(f"Output folders must be new, but these exist: {taken}")
     rows = scan_training_table(spark, handover_path, output_folder(spark, lines_dir, "lines"))
-    study = run_study(rows, "line_no", grid, folds, curve_steps)
+    study = run_study(rows, "line_no", settings)
     sink_study(study, folders)
     return study
 
@@ -104,28 +103,69 @@ def study_cross_validated(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rank the features with a tenfold cross-validated forest, beside its test metrics."""
-    out = output_folder(spark, out_dir, "study")
-    lines = table_path(data_dir, "panel_lines")
-    study = analyse(spark, lines, *StudyFolders.under(out), lines_dir=f"{out}/lines")
-    return study.ranking_with_summary().select(
-        *study.ranking.columns,
-        "row_count",
-        (1 - F.col("label_zero_class")).alias("label_one_class"),
-        *("tp", "fp", "fn", "tn", "auc", "hard_auc"),
+    study = _analyse_table(spark, data_dir, output_folder(spark, out_dir, "study"), STANDARD_STUDY)
+    metrics = ("row_count", "label_one_class", "tp", "fp", "fn", "tn", "auc", "hard_auc")
+    return study.ranking_with_summary().select(*study.ranking.columns, *metrics)
+
+
+def study_with_switches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rebalanced: bool = False,
+    categorical: bool = True,
+    folds: int | None = FOLDS,
+    cause: str = COPD,
+) -> DataFrame:
+    """Run the study on unbalanced training rows, with two-valued features as categories."""
+    rows = complete_rows(filter_cause(read_table(spark, data_dir, "training_rows"), [cause]))
+    settings = StudySettings(folds=folds, rebalanced=rebalanced, categorical=categorical)
+    study = run_study(materialize(rows), settings=settings)
+    sink_study(study, StudyFolders.under(output_folder(spark, out_dir, "switched-study")))
+    zeros, ones, _ = class_counts(study.fitted).first()
+    tallies = study.sweep.selectExpr("score", "ones + zeros AS rows")
+    (mean_score,) = tallies.selectExpr("sum(score * rows) / sum(rows)").first()
+    ranking = study.ranking_with_summary().where(F.lit(study.census.label_one_rows > 0))
+    return ranking.select(
+        "feature",
+        F.col("feature").isin(study.forest.categorical).alias("categorical"),
+        *("importance", "importance_rank", "row_count", "label_one_class"),
+        F.lit(zeros).cast("long").alias("train_zeros"),
+        F.lit(ones).cast("long").alias("train_ones"),
+        *("tp", "fp", "fn", "tn", "auc"),
+        F.lit(mean_score).cast("double").alias("mean_score"),
+    )
+
+
+def study_full_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sizes: Sequence[int] | None = None,
+    steps: int | None = 5,
+) -> DataFrame:
+    """Give the direct fit's 15-entry report, with both series of its learning curve.
+
+    Without ``sizes``, ``steps`` of the sizes 10, 110, 210, ... are fitted; all if it is ``None``.
+    """
+    chosen = partial(curve_sizes, steps=steps) if sizes is None else lambda _: sizes
+    settings = StudySettings([LARGE_FOREST], folds=None, curve_sizes=chosen)
+    study = _analyse_table(spark, data_dir, output_folder(spark, out_dir, "full-report"), settings)
+
+    entries = evaluation_report(study.summary, None, str(study.forest.params), study.curve)
+    single = entries.where("entry_no NOT IN (13, 14)").withColumn("step_no", F.lit(0))
+    report = stack([single, curve_steps(spark, study.curve, first_entry=13)], fill_missing=True)
+    return report.where(F.lit(study.census.label_one_rows > 0)).select(
+        *("entry_no", "step_no", "metric", "label", "train_size", "metric_value", "detail"),
+        F.lit(study.census.row_count).cast("long").alias("row_count"),
+        F.lit(study.fitted.count()).cast("long").alias("balanced_rows"),
     )
 
 
 def study_direct_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit one large forest without cross-validation, and list every row with its test score."""
-    out = output_folder(spark, out_dir, "direct-fit")
-    study = analyse(
-        spark,
-        table_path(data_dir, "panel_lines"),
-        *StudyFolders.under(out),
-        lines_dir=f"{out}/lines",
-        grid=[LARGE_FOREST],
-        folds=None,
-    )
+    settings = StudySettings([LARGE_FOREST], folds=None)
+    study = _analyse_table(spark, data_dir, output_folder(spark, out_dir, "direct-fit"), settings)
     held_out = is_held_out("line_no")
     rows = study.labelled.where(~held_out).unionByName(study.scored, allowMissingColumns=True)
     return rows.select(
@@ -149,21 +189,20 @@ def study_ranking_by_cause(
     out = output_folder(spark, out_dir, "rankings")
     folders = {cause: f"{out}/{quote(cause, safe=' ,')}" for cause in causes}
 
-    def write(cause: str, rows: DataFrame, folder: str) -> None:
-        study = run_study(rows, folds=None)
+    def write(cause: str, study: Study, folder: str) -> None:
         sink_study(study, StudyFolders.under(folder))
         ranking = study.ranking_with_summary().withColumn("cause_name", F.lit(cause))
         ranking.select(*CAUSE_RANKING.names).write.parquet(f"{folder}/importances")
         leader = ranking.where(F.col("importance_rank") == 1)
         sink_feature_ranking(leader, f"{folder}/leading_feature")
 
-    def study_cause(cause: str, rows: DataFrame) -> None:
-        if class_balance(rows).first().label_one_rows >= MIN_CLASS_ROWS:
-            publish(spark, folders[cause], partial(write, cause, rows))
+    def finish(cause: str, study: Study) -> None:
+        publish(spark, folders[cause], partial(write, cause, study))
 
     if pending := [cause for cause, folder in folders.items() if not exists(spark, folder)]:
-        panels = _complete_panels(spark, data_dir, pending)
-        concurrently(spark, (partial(study_cause, *item) for item in panels.items()))
+        fits = fit_each_cause(_complete_panels(spark, data_dir, pending))
+        studies = zip(fits, evaluate_fits(list(fits.values())))
+        concurrently(spark, (partial(finish, *item) for item in studies))
 
     finished = [f"{folder}/importances" for folder in folders.values() if exists(spark, folder)]
     if not finished:
@@ -210,6 +249,13 @@ def forecast(coded: CodedForest, air: DataFrame) -> DataFrame:
     )
 
 
+def _analyse_table(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings
+) -> Study:
+    lines = table_path(data_dir, "panel_lines")
+    return analyse(spark, lines, *StudyFolders.under(out_dir), f"{out_dir}/lines", settings)
+
+
 def _complete_panels(
     spark: SparkSession, data_dir: str, causes: Sequence[str]
 ) -> dict[str, DataFrame]:

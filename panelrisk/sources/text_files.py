@@ -35,7 +35,7 @@ def sink_study(study: Study, folders: StudyFolders) -> None:
         lambda: sink_roc(study.roc(), folders.roc),
         lambda: sink_report(study.report(), folders.report),
     )
-    concurrently(study.scored.sparkSession, writes)
+    concurrently(study.test.sparkSession, writes)
 
 
 def sink_feature_ranking(ranking: DataFrame, path: str, by: Sequence[str] = ()) -> None:

@@ -9,6 +9,7 @@ from panelrisk.frames import small_frame
 from panelrisk.operators import splits, trees, tuning
 from panelrisk.operators.features import rank_features
 from panelrisk.operators.forest import (
+    Encoder,
     ForestParams,
     feature_importances,
     importance_values,
@@ -77,6 +78,10 @@ def test_the_node_table_gives_mllibs_own_splits_and_importances(forest, nodes):
     assert [(s.feature_index, s.threshold) for s in listed] == [
         (int(f), float(t)) for f, t in printed
     ]
+    # The dump indents the test of a root by four spaces, and each level below by one more.
+    indents = re.findall(r"\n( +)If \(", forest.model.toDebugString)
+    depths = trees.split_depths(trees.pack_trees(nodes)).orderBy("tree_no", "node_no").collect()
+    assert [row.depth for row in depths] == [len(indent) - 4 for indent in indents]
     importances = splits.forest_importances(nodes).select("feature_index", "importance")
     assert_same_rows(importances, enumerate(importance_values(forest)))
 
@@ -112,7 +117,7 @@ def test_trees_deeper_than_mllibs_limit_are_walked_to_their_leaves(spark, odd_ta
 
 
 def test_two_valued_features_split_as_categories(spark, rows):
-    categorical = forest_nodes(spark, train_forest(rows, PARAMS, max_categories=2))
+    categorical = forest_nodes(spark, train_forest(rows, PARAMS, Encoder.with_categories(rows)))
     tested = splits.split_nodes(categorical).where("left_categories IS NOT NULL")
     assert_same_rows(
         tested.select("feature_index").distinct(), [(FEATURES.index("hazardous_days"),)]
@@ -131,6 +136,26 @@ def test_cross_validation_keeps_copies_together_and_bears_empty_folds(rows):
     assert search.forest.model is not None
 
 
+def test_elimination_keeps_all_of_twelve_needed_features(spark):
+    # A row has label 1 if any of the first twelve features is set. The other three are noise.
+    needed = (f"double(id % 24 = {slot}) AS {name}" for slot, name in enumerate(FEATURES[:12]))
+    noise = (f"double(pmod(hash(id, '{name}'), 2)) AS {name}" for name in FEATURES[12:])
+    rows = spark.range(960).selectExpr("id", "int(id % 24 < 12) AS label", *needed, *noise)
+    train, test = rows.where("id < 720"), rows.where("id >= 720")
+    tree = ForestParams(max_depth=12, num_trees=1, feature_subset="all")
+    steps = tuning.eliminate_features(train, test, tolerance=0.02, params=tree)
+    assert [len(step.columns) for step in steps] == [15, 14, 13, 12, 11, 10, 9]
+    assert [step.columns for step in steps if step.acceptable][-1] == FEATURES[:12]
+
+
+def test_elimination_goes_on_after_a_passing_dip(rows, monkeypatch):
+    areas = iter([0.7, 0.66, 0.65, 0.7, 0.6, 0.6, 0.6, 0.7])
+    monkeypatch.setattr(tuning, "roc_areas", lambda scored: [(1, next(areas)) for _ in scored])
+    stump = ForestParams(max_depth=1, num_trees=1)
+    steps = tuning.eliminate_features(rows, rows, 0.02, params=stump, columns=FEATURES[:8])
+    assert [step.acceptable for step in steps] == [True, False, False, True, False, False, False]
+
+
 def test_grids_and_curve_sizes():
     grid = tuning.param_grid(max_bins=[2, 32], num_trees=[8, 20])
     assert [(p.max_bins, p.num_trees) for p in grid] == [(2, 8), (2, 20), (32, 8), (32, 20)]

@@ -115,9 +115,16 @@ def test_counted_series_multiplies_numbers_instead_of_rows(spark):
     assert_same_rows(counted.select("key_id", "copies"), [("1991, ash", 100_000**3)])
 
 
-def test_the_panel_takes_one_shuffle_and_reads_only_what_it_needs(spark, sample_dir, configure):
+def test_the_panel_shuffles_rows_once_and_reads_only_what_it_needs(
+    spark, sample_dir, configure, plans
+):
     configure("spark.sql.maxMetadataStringLength", 1_000)
     panel = build_panel(read_mortality(spark, sample_dir), read_air(spark, sample_dir))
+    # Finding each file's state takes one earlier scan, of three columns, and shuffles only totals.
+    (states,) = (plan for plan in plans if "FileScan" in plan)
+    assert "struct<source_file:string,line_no:bigint,location_name:string>" in states
+    assert states.count("Exchange") == states.count("functions=[partial_") == 3
+
     plan = final_plan(panel.select("mortality_class", "good_days"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "EqualTo(cause_name,Chronic obstructive" in plan and "EqualTo(sex,Both)" in plan

@@ -5,12 +5,12 @@ import shutil
 import numpy as np
 import pytest
 
-from panelrisk import cli
+from panelrisk import cli, storage
 from panelrisk.defaults import COPD
 from panelrisk.operators.forest import importance_values
 from panelrisk.operators.mortality import filter_cause
 from panelrisk.operators.sampling import is_held_out
-from panelrisk.operators.study import run_study
+from panelrisk.operators.study import WITHOUT_FOLDS, run_study
 from panelrisk.plans import evaluation, loads_sql, run_log, saved_forests, studies
 from panelrisk.schemas import FEATURES
 from panelrisk.sources.tables import read_table
@@ -30,6 +30,40 @@ def read_report(folder) -> dict[str, str]:
     return dict(line.split(" = ") for line in lines)
 
 
+def short_params(report: dict[str, str]) -> str:
+    held = dict(pair.split("=") for pair in report["parameters"].split())
+    assert (held["seed"], held["subsamplingRate"], held["minInfoGain"]) == ("5043", "1.0", "0.0")
+    names = "maxBins maxDepth numTrees minInstancesPerNode featureSubsetStrategy impurity"
+    return " ".join(map(held.get, names.split()))
+
+
+def county_tables(folder, rises_from: dict[str, int]) -> str:
+    """A hundred counties with ever worse air. For each cause, rates rise from the given one on."""
+
+    def rate(location: str, year: int, mx: float, cause: str = COPD) -> dict:
+        series = dict(source_file="a.CSV", cause_name=cause, sex="Both", location_name=location)
+        return series | dict(year_id=year, mx=mx)
+
+    def report(no: int, year: str, **changes: str) -> dict:
+        place = dict(state="Vale", county=f"Place {no}", year_text=year)
+        return place | dict.fromkeys(FEATURES, str(no)) | changes
+
+    rates = [rate("Vale", 1980, 1.0)]
+    reports = [report(1, "2015", co_days="N/A"), report(1, "2015.0")]
+    for no in range(100):
+        for cause, first in rises_from.items():
+            years = {1980: 1.0, 1981: 2.0 if no >= first else 0.5}
+            rates += [rate(f"Place {no} County", *year, cause) for year in years.items()]
+        reports.append(report(no, "1980"))
+    reports += [report(0, "2014"), report(99, "2016", county="Unknown")]
+    tables = {"mortality_rates": rates, "air_quality": reports}
+    numbered = {
+        name: [row | {"line_no": no} for no, row in enumerate(rows)]
+        for name, rows in tables.items()
+    }
+    return write_tables(folder, numbered)
+
+
 def read_pairs(folder) -> list[list[str]]:
     (lines,) = text_files(folder)
     return [line.strip("()").split(",") for line in lines]
@@ -70,7 +104,7 @@ def test_the_cross_validated_study_finds_the_deciding_feature(spark, lines_dir,
     assert len(report) == 13 and float(report["fit_seconds"]) > 0
     assert float(report["auc"]) == top.auc
     assert report["confusion"] == f"{top.tn} {top.fp} {top.fn} {top.tp}"
-    assert report["parameters"] == "2 5 8 1 auto entropy"
+    assert short_params(report) == "2 5 8 1 auto entropy"
 
 
 def test_the_direct_fit_scores_exactly_the_held_out_rows(spark, lines_dir, tmp_path):
@@ -83,7 +117,43 @@ def test_the_direct_fit_scores_exactly_the_held_out_rows(spark, lines_dir, tmp_p
     auc = pairwise_auc((row.score for row in test), (row.label for row in test))
     report = read_report(tmp_path / "report")
     assert auc > 0.95 and float(report["auc"]) == pytest.approx(auc)
-    assert report["parameters"] == "32 10 100 1 auto entropy"
+    assert short_params(report) == "32 10 100 1 auto entropy"
+
+
+def test_the_full_report_has_both_curve_series_before_the_parameters(spark, lines_dir, tmp_path):
+    rows = sorted(studies.study_full_report(spark, lines_dir, str(tmp_path), steps=2).collect())
+    assert [row.entry_no for row in rows] == [*range(1, 13), 13, 13, 14, 14, 15]
+    assert (rows[0].metric_value, rows[-1].detail) == (None, "32 10 100 1 auto entropy")
+    largest = max(range(10, rows[0].balanced_rows, 100))
+    assert [(row.step_no, row.train_size) for row in rows[12:16]] == [(0, 10), (1, largest)] * 2
+    assert rows[0].row_count == 2_000 and rows[15].metric_value > 0.95
+
+    report = read_report(tmp_path / "report")
+    assert len(report) == 15 and float(report["fit_seconds"]) > 0
+    assert float(report["auc"]) == rows[1].metric_value and short_params(report) == rows[-1].detail
+    assert report["test_auc"] == " ".join(f"{r.train_size}:{r.metric_value}" for r in rows[14:16])
+
+
+def test_the_switched_study_fits_every_training_row_once(spark, planted_dir, planted_rows):
+    rows = studies.study_with_switches(spark, planted_dir, folds=2).collect()
+    assert [row.feature for row in rows if row.categorical] == ["hazardous_days"]
+    (top,) = (row for row in rows if row.importance_rank == 1)
+    ones = sum(r["cause_name"] == COPD and r["mortality_class"] == 0 for r in planted_rows)
+    assert (top.feature, top.train_ones + top.tp + top.fn) == (PLANTED[COPD], ones)
+    assert top.train_zeros + top.fp + top.tn == 2_000 - ones
+    assert top.mean_score == pytest.approx(ones / 2_000, abs=0.05)
+
+
+@pytest.mark.parametrize("switch", ["--unbalanced", "--categorical"])
+def test_each_switch_works_alone(spark, planted_lines, tmp_path, monkeypatch, switch):
+    finished = []
+    monkeypatch.setattr(studies, "sink_study", lambda study, _: finished.append(study))
+    (tmp_path / "panel.csv").write_text("\n".join(planted_lines[:100]))
+    paths = [str(tmp_path / name) for name in ("panel.csv", "ranking", "roc", "report")]
+    cli.main(["analyse", *paths, "--direct", switch])
+    (study,) = finished
+    assert (study.fitted.count() == study.census.train_rows) == (switch == "--unbalanced")
+    assert study.forest.categorical == ["hazardous_days"] * (switch == "--categorical")
 
 
 def test_held_out_rows_do_not_influence_the_fit(spark, planted_dir):
@@ -91,7 +161,7 @@ def test_held_out_rows_do_not_influence_the_fit(spark, planted_dir):
     distorted = rows.withColumn(
         "pm25_days", rows["pm25_days"] * (1 - 9 * is_held_out().cast("int"))
     )
-    original, other = (run_study(each, folds=None).forest for each in (rows, distorted))
+    original, other = (run_study(df, settings=WITHOUT_FOLDS).forest for df in (rows, distorted))
     assert importance_values(other) == importance_values(original)
 
 
@@ -142,40 +212,54 @@ def test_causes_are_studied_alone_and_finished_ones_survive_a_restart(spark, sam
 
 @pytest.mark.parametrize("rises_from", [25, 75], ids=["rises_are_common", "rises_are_rare"])
 def test_forecasts_are_about_rises_whichever_class_is_rarer(spark, tmp_path, rises_from):
-    def rate(location: str, year: int, mx: float) -> dict:
-        series = dict(source_file="a.CSV", cause_name=COPD, sex="Both", location_name=location)
-        return series | dict(year_id=year, mx=mx)
-
-    def report(no: int, year: str, **changes: str) -> dict:
-        place = dict(state="Vale", county=f"Place {no}", year_text=year)
-        return place | dict.fromkeys(FEATURES, str(no)) | changes
-
-    rates = [rate("Vale", 1980, 1.0)]
-    reports = [report(1, "2015", co_days="N/A"), report(1, "2015.0")]
-    for no in range(100):
-        following = 2.0 if no >= rises_from else 0.5
-        rates += [
-            rate(f"Place {no} County", 1980, 1.0), rate(f"Place {no} County", 1981, following)
-        ]
-        reports.append(report(no, "1980"))
-    reports += [report(0, "2014"), report(99, "2016", county="Unknown")]
-    tables = {"mortality_rates": rates, "air_quality": reports}
-    numbered = {
-        name: [row | {"line_no": no} for no, row in enumerate(rows)]
-        for name, rows in tables.items()
-    }
-
-    data_dir, out = write_tables(tmp_path / "data", numbered), str(tmp_path / "out")
+    data_dir, out = county_tables(tmp_path / "data", {COPD: rises_from}), str(tmp_path / "out")
     clean, polluted = sorted(studies.forecast_unlabelled_years(spark, data_dir, out).collect())
     assert (clean.key_id, clean.predicted_class) == ("2014, vale, place 0 county", 0)
     assert (polluted.key_id, polluted.predicted_class) == ("2016, vale, unknown county", 1)
     assert_same_rows(spark.read.parquet(f"{out}/forecasts"), [clean, polluted])
 
 
+def test_nothing_is_forecast_from_one_class(spark, tmp_path):
+    data_dir = county_tables(tmp_path, {COPD: 0})
+    assert studies.forecast_unlabelled_years(spark, data_dir).collect() == []
+
+
+def test_a_cause_needs_ten_rows_of_each_class(spark, tmp_path):
+    data_dir = county_tables(tmp_path, {COPD: 90, "Asthma": 91, "Stroke": 9})
+    ranking = studies.study_ranking_by_cause(spark, data_dir)
+    assert_same_rows(ranking.select("cause_name", "rise_count").distinct(), [(COPD, 10)])
+
+
+def test_a_stopped_study_is_completed_under_its_own_new_ids(
+    spark, planted_rows, odd_tables, tmp_path, monkeypatch
+):
+    def stop_before_listing_a_run(spark, source: str, target: str) -> None:
+        if target.endswith(f"model_runs.parquet/run_id={last_given + 2}"):
+            raise KeyboardInterrupt
+        rename(spark, source, target)
+
+    data_dir = write_tables(tmp_path / "data", odd_tables | {"training_rows": planted_rows})
+    last_given, rename = max(run["run_id"] for run in odd_tables["model_runs"]), storage.rename
+    unbroken, restarted = str(tmp_path / "unbroken"), str(tmp_path / "restarted")
+    runs = sorted(run_log.record_final_fits(spark, data_dir, unbroken).collect())
+    assert [run[:2] for run in runs] == [(last_given + 1, 8), (last_given + 2, 8)]
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "rename", stop_before_listing_a_run)
+        run_log.record_final_fits(spark, data_dir, restarted)
+    assert_same_rows(run_log.record_final_fits(spark, data_dir, restarted), runs)
+    for name in run_log.LOG_TABLES:
+        found, expected = (
+            read_table(spark, folder, name).drop("started_at", "finished_at", "scored_at")
+            for folder in (restarted, unbroken)
+        )
+        assert_same_rows(found, expected.collect())
+
+
 def test_logged_fits_feed_the_jobs_on_saved_forests(spark, planted_dir, tmp_path):
     log_dir = str(tmp_path)
     run_log.record_final_fits(spark, planted_dir, log_dir)
-    runs = sorted(run_log.record_final_fits(spark, planted_dir, log_dir).collect())
+    runs = sorted(run_log.record_final_fits(spark, planted_dir, log_dir, study_id=3).collect())
     assert [(run.run_id, run.study_id) for run in runs] == [(1, 1), (2, 1), (3, 3), (4, 3)]
     assert [run.cause_name for run in runs] == [COPD, "Stroke"] * 2
     assert all(run.auc > 0.8 and run.node_count > 8 for run in runs)
