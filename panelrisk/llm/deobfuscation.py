@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tasks import decoded_texts, ship_package
+from panelrisk.llm.tasks import decoded_texts
 from panelrisk.llm.texts import (
     DIGIT,
     LOWER,
@@ -25,6 +25,7 @@ from panelrisk.llm.texts import (
     lower_codes,
     runs,
 )
+from panelrisk.session import ship_package
 
 # The letters that a leetspeak character may stand for. Inside a word, a star may mask a vowel.
 LOOKALIKES = {

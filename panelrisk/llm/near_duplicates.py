@@ -24,7 +24,8 @@ from panelrisk.frames import stack
 from panelrisk.llm.bk_tree import BKForest
 from panelrisk.llm.components import connected_components, spanning_stars
 from panelrisk.llm.skew import broadcast_if_small, left_join_spread, with_group_min
-from panelrisk.llm.tasks import ship_package, text_function, utf8_texts
+from panelrisk.llm.tasks import text_function, utf8_texts
+from panelrisk.session import ship_package
 from panelrisk.storage import checkpoint, materialize
 
 SHINGLE_WORDS = 3

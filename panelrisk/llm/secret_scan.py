@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelrisk.llm.training import text_sample
-from panelrisk.operators.forest import ForestParams, train_forest
+from panelrisk.operators.forest import Encoder, ForestParams, train_forest
 from panelrisk.sources.models import forest_nodes
 from panelrisk.storage import materialize
 
@@ -67,7 +67,7 @@ def fit_secret_model(
 
     words = {place: _commonest(sample, place, count) for place, count in _WORDS_PER_PLACE.items()}
     described, columns = _with_features(sample, dictionary, words, ["label"])
-    forest = train_forest(materialize(described), FOREST, columns)
+    forest = train_forest(materialize(described), FOREST, Encoder(tuple(columns)))
     if forest.model is None:
         return SecretModel(tuple(dictionary), words, "1D")
 

@@ -68,7 +68,7 @@ def test_mixed_and_odd_documents(spark, labelled):
 def test_empty_tables(spark, labelled):
     docs = documents(spark, [(1, "a b"), (2, "c")])
     assert not mix(docs.limit(0), labelled, {"en": 1}).collect()
-    assert [row.rate for row in mixing_rates(docs, labelled.limit(0), {"en": 1}).collect()] == [1, 1]
+    assert_same_rows(mixing_rates(docs, labelled.limit(0), {"en": 1}).select("rate"), [(1,), (1,)])
 
 
 def test_job_gives_the_declared_languages_their_shares(spark, sample_dir):
