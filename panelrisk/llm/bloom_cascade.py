@@ -16,6 +16,9 @@ from panelrisk.storage import materialize
 
 MAX_BYTES = 64 * 2**20
 
+# All later levels together take less than this share of the room of the first.
+_LATER_LEVELS = 0.25
+
 # The size of the bitmaps that Spark's bitmap aggregate builds.
 _PAGE_BYTES = 4096
 
@@ -58,38 +61,16 @@ class BloomCascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def build(
-        cls, listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES
-    ) -> "BloomCascade":
-        """Encode which ``key`` of ``universe`` is in ``listed``. Nulls and repeats are ignored.
-
-        Listed keys outside the universe take no room. A cascade travels with every task, so one
-        above ``max_bytes``, enough for some twenty million listed keys, is refused.
-        """
-        undecided = (
-            listed.selectExpr("key", "true AS is_listed")
-            .union(universe.selectExpr("key", "false"))
-            .groupBy("key")
-            .agg(F.max("is_listed").alias("is_listed"), F.min("is_listed").alias("is_absent"))
-            .where("key IS NOT NULL AND NOT is_absent")
-            .drop("is_absent")
-        )
+    def build(cls, keys: DataFrame) -> "BloomCascade":
+        """Encode a stored table of distinct ``key`` and ``is_listed``."""
         levels: list[BloomFilter] = []
         while True:
-            undecided = materialize(undecided)
             is_held = F.col("is_listed") == (len(levels) % 2 == 0)
-            held, others = undecided.agg(F.count_if(is_held), F.count_if(~is_held)).first()
-            if not held:
+            hashes, size = _level_shape(keys, is_held)
+            if not size:
                 return cls(tuple(levels))
-
-            # Each level lets through about a sixteenth as many of the others as it holds keys.
-            hashes = 4 + math.ceil(math.log2(max(others / held, 1)))
-            size = math.ceil(held * hashes / math.log(2) / 8)
-            if size + sum(len(level.bitmap) for level in levels) > max_bytes:
-                raise ValueError(f"The cascade exceeds {max_bytes} bytes; apply the list in parts.")
-            level = BloomFilter.build(undecided.where(is_held), len(levels), hashes, size)
-            levels.append(level)
-            undecided = undecided.where(is_held | level.accepts(F.col("key")))
+            levels.append(BloomFilter.build(keys.where(is_held), len(levels), hashes, size))
+            keys = materialize(keys.where(is_held | levels[-1].accepts(F.col("key"))))
 
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed. For any other key the answer means nothing."""
@@ -97,3 +78,43 @@ class BloomCascade:
         for level in reversed(self.levels):
             beyond = level.accepts(key) & ~beyond
         return beyond
+
+
+def with_listed(
+    rows: DataFrame, keys: Column, listed: DataFrame, max_bytes: int = MAX_BYTES
+) -> DataFrame:
+    """Add ``listed``: whether a row's array of ``keys`` holds any ``key`` of the table ``listed``.
+
+    The universe is all keys of ``rows``; listed keys outside it take no room. A cascade travels
+    with every task. Where it would exceed ``max_bytes``, as it does from some twenty million listed
+    keys, the universe is split by hash, and each part's cascade gets its own pass over the rows.
+    """
+    universe = materialize(
+        listed.selectExpr("key", "true AS is_listed")
+        .union(rows.select(F.explode(keys), F.lit(False)))
+        .groupBy("key")
+        .agg(F.max("is_listed").alias("is_listed"), F.min("is_listed").alias("is_absent"))
+        .where("key IS NOT NULL AND NOT is_absent")
+        .drop("is_absent")
+    )
+    _, first_level = _level_shape(universe, F.col("is_listed"))
+    parts = max(1, math.ceil((1 + _LATER_LEVELS) * first_level / max_bytes))
+
+    def listed_in(part: int) -> Column:
+        def belongs(key: Column) -> Column:
+            return F.pmod(F.xxhash64(key), F.lit(parts)) == part
+
+        cascade = BloomCascade.build(universe.where(belongs(F.col("key"))))
+        return F.exists(keys, lambda key: belongs(key) & cascade.contains(key))
+
+    rows = rows.withColumn("listed", listed_in(0))
+    for part in range(1, parts):
+        rows = materialize(rows).withColumn("listed", F.col("listed") | listed_in(part))
+    return rows
+
+
+def _level_shape(keys: DataFrame, is_held: Column) -> tuple[int, int]:
+    """The hashes and bytes of a level that lets through a sixteenth as many keys as it holds."""
+    held, others = keys.agg(F.count_if(is_held), F.count_if(~is_held)).first()
+    hashes = 4 + math.ceil(math.log2(max(others / max(held, 1), 1)))
+    return hashes, math.ceil(held * hashes / math.log(2) / 8)

@@ -185,7 +185,8 @@ def lattice_of(written: str) -> Lattice:
         for repeat, character in enumerate(run):
             at = len(lattice)
             inside = letters[0] < at < letters[-1] or character.isdigit()
-            resembled = LOOKALIKES.get(character, "") if inside or character != "*" else ""
+            is_ornament = character == "*" and (not inside or len(run) > 2)
+            resembled = "" if is_ornament else LOOKALIKES.get(character, "")
             readings = dict.fromkeys(resembled, SUBSTITUTION_COST)
             readings[character] = INNER_SYMBOL_COST if inside and resembled else 0.0
             if repeat:

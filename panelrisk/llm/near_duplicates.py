@@ -149,14 +149,15 @@ def _shared_buckets(fingerprints: DataFrame, radius: int, limit: int) -> tuple[D
     """
     limit = max(limit, 2**radius)
     crowded = fingerprints.selectExpr("fingerprint", "-1L AS free")
+    bucket = F.expr("xxhash64(free, fingerprint & ~free)")
     masks, parts, nodes = {-1}, [], 0
     while masks:
         splits = {mask: _leave_blocks_out(mask, radius + 1) for mask in masks}
-        members = (
-            crowded.select("fingerprint", F.explode(_mask_map(splits)[F.col("free")]).alias("free"))
-            .withColumn("bucket", F.expr("xxhash64(free, fingerprint & ~free)"))
-            .transform(checkpoint)
-        )
+        free = F.explode(_mask_map(splits)[F.col("free")]).alias("free")
+        members = crowded.select("fingerprint", free)
+        # After the first split, two buckets can lead a fingerprint into the same smaller one.
+        members = members.distinct() if parts else members
+        members = checkpoint(members.withColumn("bucket", bucket))
         sizes = checkpoint(members.groupBy("bucket").count().where("count > 1"))
         fits = F.col("count") <= limit
         ((placed, overfull),) = sizes.agg(

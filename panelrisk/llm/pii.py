@@ -43,7 +43,7 @@ def _passes_luhn(match: str) -> bool:
 BASE_KINDS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
     "email": ("@", re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), bool),
     "ip": ("0123456789", re.compile(r"[0-9]+((?:\.[0-9]+){3})?"), _is_address),
-    "card": ("0123456789", re.compile(r"[0-9]([ -]?[0-9])+"), _passes_luhn),
+    "card": ("0123456789", re.compile(r"([0-9]+)(?:[ -][0-9]+)*"), _passes_luhn),
     "phone": ("+", re.compile(r"\+[0-9]([ ().0-9-]+)[0-9]"), lambda m: 10 <= len(_digits(m)) <= 15),
 }
 

@@ -1,8 +1,8 @@
 """Credentials in text: a generous pattern proposes, and a random forest removes false alarms.
 
 The forest sees a candidate's length, how its characters change from one to the next, how much of
-it is dictionary words, and the words of its path and on either side of it. MLlib fits it on
-labelled findings, and its trees become ``CASE`` expressions, so the scan runs no Python.
+it is dictionary words, and how the words of its path and on either side of it lean. MLlib fits it
+on labelled findings, and its trees become ``CASE`` expressions, so the scan runs no Python.
 """
 
 import re
@@ -33,24 +33,32 @@ DICTIONARY = """
     table task test token type update user value version view with word worker write your
 """.split()
 
-# A run of 16 or more key characters with a digit, or a quoted value after an equals sign or colon.
+# How some vendors' keys begin.
+VENDOR_PREFIXES = "AKIA|ASIA|AIza|gh[oprsu]_|[rs]k_live_|xox[abprs]-"
+
+# A run of 16 or more key characters with a digit or such a prefix, or an assigned, quoted value.
 _KEY = "[A-Za-z0-9_+/-]"
 CANDIDATE = (
-    rf"(?<!{_KEY})(?:(?={_KEY}{{16}})(?=[A-Za-z_+/-]*+[0-9]){_KEY}++={{0,2}}"
+    rf"(?<!{_KEY})(?:(?={_KEY}{{16}})(?=[A-Za-z_+/-]*+[0-9]|{VENDOR_PREFIXES}){_KEY}++={{0,2}}"
     r"""|(?<=["'])(?<=[=:]\s{0,2}["'])[^\s"']{8,}+(?=["']))"""
 )
 
 _CONTEXT_CHARS = 80
 _CONTEXT_WORDS = 3
-_WORDS_PER_PLACE = {"path": 24, "before": 48, "after": 12}
+_PLACES = ("path", "before", "after")
+_WORDS_PER_PLACE = 256
+_MIN_WORD_COUNT = 10
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The words that are features at each place, and the forest as SQL over the features."""
+    """The forest as SQL over the features, and what those need.
+
+    ``leans`` tells, per place, how much likelier than usual a secret is where a word stands.
+    """
 
     dictionary: tuple[str, ...]
-    words: dict[str, list[str]]
+    leans: dict[str, dict[str, float]]
     forest_sql: str
 
 
@@ -62,20 +70,20 @@ def fit_secret_model(
     Rows without a value or a label are ignored. Without any example, every candidate scores 1.
     """
     usable = findings.where("value != '' AND label IN (0, 1)")
-    examples = usable.selectExpr("value AS text", *_WORDS_PER_PLACE, "label")
+    examples = usable.selectExpr("value AS text", *_PLACES, "label")
     sample = text_sample(examples, max_examples).withColumnRenamed("text", "value")
 
-    words = {place: _commonest(sample, place, count) for place, count in _WORDS_PER_PLACE.items()}
-    described, columns = _with_features(sample, dictionary, words, ["label"])
+    leans = _word_leans(sample)
+    described, columns = _with_features(sample, dictionary, leans, ["label"])
     forest = train_forest(materialize(described), FOREST, Encoder(tuple(columns)))
     if forest.model is None:
-        return SecretModel(tuple(dictionary), words, "1D")
+        return SecretModel(tuple(dictionary), leans, "1D")
 
     trees: list[dict[int, Row]] = [{} for _ in range(FOREST.num_trees)]
     for node in forest_nodes(findings.sparkSession, forest).collect():
         trees[node.tree_no][node.node_no] = node
     votes = " + ".join(_tree_sql(tree, tree[0], columns) for tree in trees)
-    return SecretModel(tuple(dictionary), words, f"({votes}) / {len(trees)}")
+    return SecretModel(tuple(dictionary), leans, f"({votes}) / {len(trees)}")
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -120,7 +128,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, cutoff: float = CUTOFF) ->
     are ignored, and no rows give no rows.
     """
     kept = ["doc_id", "path", "start", "start + length(value) AS end", "left(value, 4) AS preview"]
-    described, columns = _with_features(find_candidates(docs), model.dictionary, model.words, kept)
+    described, columns = _with_features(find_candidates(docs), model.dictionary, model.leans, kept)
     # Stored features cannot be inlined into each of the forest's many comparisons.
     scored = materialize(described).withColumn("score", F.expr(model.forest_sql))
     return scored.drop(*columns).withColumn("is_secret", F.col("score") >= cutoff)
@@ -129,7 +137,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, cutoff: float = CUTOFF) ->
 def _with_features(
     candidates: DataFrame,
     dictionary: Sequence[str],
-    words: dict[str, list[str]],
+    leans: dict[str, dict[str, float]],
     kept: Sequence[str],
 ) -> tuple[DataFrame, list[str]]:
     """The expressions ``kept`` and the features, with the features' names."""
@@ -139,7 +147,7 @@ def _with_features(
         {
             "codes": F.expr("transform(split(value, ''), c -> ascii(c))"),
             "unknown": F.regexp_replace(F.lower("value"), known, ""),
-            **{f"{place}_words": _words_at(place) for place in words},
+            **{f"{place}_leans": _leans_at(place, own) for place, own in leans.items()},
         }
     )
 
@@ -158,12 +166,13 @@ def _with_features(
         "class_changes": share_of("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
         "repeating_steps": share_of_steps(0),
         "counting_steps": share_of_steps(1),
+        "vendor_prefix": f"value RLIKE '^({VENDOR_PREFIXES})'",
         "distinct_characters": "size(array_distinct(codes))",
         "dictionary_coverage": "1 - length(unknown) / length(value)",
     }
-    for place, own in words.items():
-        for number, word in enumerate(own):
-            features[f"{place}_{number}"] = f"array_contains({place}_words, '{word}')"
+    for place in leans:
+        features[f"{place}_for"] = f"greatest(array_max({place}_leans), 0)"
+        features[f"{place}_against"] = f"least(array_min({place}_leans), 0)"
     typed = (f"CAST({sql} AS double) AS {name}" for name, sql in features.items())
     return prepared.selectExpr(*kept, *typed), list(features)
 
@@ -177,10 +186,27 @@ def _words_at(place: str) -> Column:
     return F.slice(F.reverse(words) if place == "before" else words, 1, _CONTEXT_WORDS)
 
 
-def _commonest(sample: DataFrame, place: str, count: int) -> list[str]:
-    words = sample.select(F.explode(F.array_distinct(_words_at(place))).alias("word"))
-    ranked = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(count)]
+def _leans_at(place: str, leans: dict[str, float]) -> Column:
+    entries = ", ".join(f"'{word}', {lean!r}D" for word, lean in leans.items())
+    known = F.expr(f"CAST(map({entries}) AS map<string, double>)")
+    return F.transform(_words_at(place), lambda word: known[word])
+
+
+def _word_leans(sample: DataFrame) -> dict[str, dict[str, float]]:
+    """For each place's commonest words, their share of secrets less that of all examples."""
+    words = F.create_map(*(part for p in _PLACES for part in (F.lit(p), _words_at(p))))
+    commonest_first = Window.partitionBy("place").orderBy(F.desc("count"), "word")
+    counted = (
+        sample.select("label", F.explode(words).alias("place", "words"))
+        .selectExpr("label", "place", "explode(array_distinct(words)) AS word")
+        .groupBy("place", "word")
+        .agg(F.count("*").alias("count"), F.avg("label").alias("share"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(f"count >= {_MIN_WORD_COUNT} AND rank <= {_WORDS_PER_PLACE}")
+        .collect()
+    )
+    (usual,) = sample.agg(F.avg("label")).first()
+    return {p: {r.word: r.share - usual for r in counted if r.place == p} for p in _PLACES}
 
 
 def _tree_sql(tree: dict[int, Row], node: Row, columns: Sequence[str]) -> str:

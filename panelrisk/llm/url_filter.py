@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.bloom_cascade import MAX_BYTES, BloomCascade
+from panelrisk.llm.bloom_cascade import MAX_BYTES, with_listed
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -55,26 +55,22 @@ def judge_urls(
         }
     )
     host, path = F.col("host"), F.col("path")
-    keys = _keys(host, path)
 
     domain = F.substring_index("key", "/", 1)
     entry = F.concat(_ascii_lower(domain), F.substr("key", F.length(domain) + 1))
-    cascade = BloomCascade.build(
-        blocked.where(domain != "").select(entry.alias("key")),
-        parsed.select(F.explode(keys).alias("key")),
-        max_bytes,
-    )
+    entries = blocked.where(domain != "").select(entry.alias("key"))
+    marked = with_listed(parsed, _keys(host, path), entries, max_bytes)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     fits = [(_fits(rule, host, path), rule) for rule in longest_first]
     names = (F.when(condition, rule.name) for condition, rule in fits)
     verdicts = (F.when(condition, rule.verdict) for condition, rule in fits)
-    return parsed.withColumns(
+    return marked.withColumns(
         {
             "rule": F.coalesce(*names, F.lit(None).cast("string")),
-            "listed": F.exists(keys, cascade.contains),
+            "verdict": F.coalesce(*verdicts, F.when(F.col("listed"), BLOCK).otherwise(ALLOW)),
         }
-    ).withColumn("verdict", F.coalesce(*verdicts, F.when(F.col("listed"), BLOCK).otherwise(ALLOW)))
+    )
 
 
 def _keys(host: Column, path: Column) -> Column:

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from panelrisk.frames import small_frame
-from panelrisk.llm import jobs
+from panelrisk.llm.__main__ import main
 from panelrisk.llm.jobs_sql import NEAREST_EMBEDDINGS
 from panelrisk.llm.topk import exact_top_k, quantize
 from tests.llm.made_up import with_clashes
@@ -62,9 +62,10 @@ def test_quantizing_floors_and_rejects_unusable_vectors(spark):
     assert found == [[512, -1], None, None, None, None, []]
 
 
-def test_job_matches_sql(spark, sample_dir):
+def test_job_from_the_command_line_matches_sql(spark, sample_dir, tmp_path):
     connection = duckdb.connect()
     connection.sql(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
     expected = connection.sql(NEAREST_EMBEDDINGS).fetchall()
     assert expected
-    assert_same_rows(jobs.nearest_embeddings(spark, sample_dir), expected)
+    main(["nearest_embeddings", sample_dir, f"{tmp_path}/result"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)

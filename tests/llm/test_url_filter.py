@@ -1,8 +1,7 @@
-import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.frames import small_frame
-from panelrisk.llm.bloom_cascade import BloomCascade
+from panelrisk.llm.bloom_cascade import BloomCascade, with_listed
 from panelrisk.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tests.llm.made_up import runs_python, with_clashes
 from tests.support import assert_same_rows, final_plan
@@ -20,7 +19,7 @@ def keys(spark, start, end, step=1):
 
 def test_cascade_is_exact_on_its_universe_and_small(spark):
     universe = keys(spark, 0, 200_000)
-    cascade = BloomCascade.build(keys(spark, 0, 400_000, 10), universe)
+    cascade = BloomCascade.build(universe.selectExpr("key", "key LIKE '%0.example' AS is_listed"))
     assert len(cascade.levels) >= 3
     assert sum(len(level.bitmap) for level in cascade.levels) < 2 * 20_000
     assert universe.where(cascade.levels[0].accepts(F.col("key"))).count() > 20_000
@@ -28,9 +27,17 @@ def test_cascade_is_exact_on_its_universe_and_small(spark):
     assert_same_rows(members, keys(spark, 0, 200_000, 10).collect())
 
 
-def test_an_oversized_cascade_is_refused(spark):
-    with pytest.raises(ValueError, match="exceeds"):
-        BloomCascade.build(keys(spark, 0, 1_000), keys(spark, 0, 2_000), max_bytes=100)
+def test_a_list_too_long_for_one_cascade_is_applied_in_parts(spark, monkeypatch):
+    def recorded(table):
+        cascades.append(build(table))
+        return cascades[-1]
+
+    cascades, build = [], BloomCascade.build
+    monkeypatch.setattr(BloomCascade, "build", recorded)
+    marked = with_listed(keys(spark, 0, 2_000), F.array("key"), keys(spark, 0, 9_000, 2), 400)
+    assert_same_rows(marked.where("listed").select("key"), keys(spark, 0, 2_000, 2).collect())
+    sizes = [sum(len(level.bitmap) for level in cascade.levels) for cascade in cascades]
+    assert len(sizes) > 1 and max(sizes) <= 400
 
 
 def test_rules_then_list_on_odd_urls(spark):
