@@ -1,29 +1,24 @@
 """Poisson bootstrap of the ROC area.
 
 Drawing every row a Poisson(1) number of times draws the ``n`` rows that share a score and label a
-Poisson(``n``) number of times. So the score tallies are resampled in place, slice by slice, and
-only three numbers per slice and resample are shuffled, not one copy of the rows per resample.
+Poisson(``n``) number of times. So the score tallies are resampled in place, batch by batch, and
+only three numbers per batch and resample are shuffled, not one copy of the rows per resample.
 """
 
-import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelrisk.defaults import SEED
-from panelrisk.operators.ordering import SLICE, one_task_per_slice, slice_in_order
 from panelrisk.operators.roc import pool_score_ranges, pooled_area, score_tallies
 from panelrisk.schemas import DOUBLE, INT, LONG, schema_of
+from panelrisk.session import ship_package
 
-# Ship this module's task code with the job, so that executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SLICE_TOTALS = schema_of(resample_no=INT, ones=LONG, zeros=LONG, wins=DOUBLE)
+_SLICE_TOTALS = schema_of(score=DOUBLE, resample_no=INT, ones=LONG, zeros=LONG, wins=DOUBLE)
 _SCORES_PER_STEP = 1_024
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -41,17 +36,23 @@ def auc_interval(
 
     Draws depend on group, score and label alone, so reruns agree however the rows are sliced.
     """
-    cell = [*by, SLICE]
-    tallies = slice_in_order(score_tallies(scored, by), [*by, "score"]).withColumns(
-        {f"{n}_seed": F.xxhash64(F.lit(n), F.lit(seed), *by, "score") for n in ("ones", "zeros")}
+    order = [*by, "score"]
+    ordered = score_tallies(scored, by).repartitionByRange(*order).sortWithinPartitions(*order)
+    tallies = ordered.withColumns(
+        {f"{n}_seed": F.xxhash64(F.lit(n), F.lit(seed), *order) for n in ("ones", "zeros")}
     )
 
-    def resample(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return _resample_slice(rows, resamples).assign(**dict(zip(cell, key)))
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A slice is a group's part of one Arrow batch, named by its lowest score."""
+        for batch in batches:
+            for _, rows in batch.groupby(list(by), dropna=False) if by else [((), batch)]:
+                lowest = {name: rows[name].iloc[0] for name in order}
+                yield _resample_slice(rows, resamples).assign(**lowest)
 
-    schema = StructType([*tallies.select(*cell).schema, *_SLICE_TOTALS])
-    slices = one_task_per_slice(tallies).groupBy(*cell).applyInPandas(resample, schema)
-    areas = pool_score_ranges(slices, [*by, "resample_no"], SLICE).withColumn("auc", pooled_area())
+    ship_package(scored.sparkSession)
+    slices = tallies.mapInPandas(resample, StructType([*scored.select(*by).schema, *_SLICE_TOTALS]))
+    pooled = pool_score_ranges(slices, [*by, "resample_no"], "score")
+    areas = pooled.withColumn("auc", pooled_area())
 
     is_original = F.col("resample_no") == 0
     drawn_area = F.when(~is_original, F.col("auc"))
@@ -67,9 +68,8 @@ def auc_interval(
     )
 
 
-def _resample_slice(tallies: pd.DataFrame, resamples: int) -> pd.DataFrame:
+def _resample_slice(ordered: pd.DataFrame, resamples: int) -> pd.DataFrame:
     """The slice's ``ones``, ``zeros`` and ``wins`` per resample; resample 0 is the original."""
-    ordered = tallies.sort_values("score")
     ones, zeros = np.zeros((2, resamples + 1), dtype=np.int64)
     wins = np.zeros(resamples + 1)
     for start in range(0, len(ordered), _SCORES_PER_STEP):

@@ -120,8 +120,10 @@ def test_the_panel_shuffles_rows_once_and_reads_only_what_it_needs(
 ):
     configure("spark.sql.maxMetadataStringLength", 1_000)
     panel = build_panel(read_mortality(spark, sample_dir), read_air(spark, sample_dir))
-    # Finding each file's state takes one earlier scan, of three columns, and shuffles only totals.
-    (states,) = (plan for plan in plans if "FileScan" in plan)
+    # Two actions come first. One finds each file's state from three columns, shuffling only
+    # totals. The other looks for swollen series, only in files that have a large place.
+    states, swollen = (plan for plan in plans if "FileScan" in plan)
+    assert "largest_place" in swollen
     assert "struct<source_file:string,line_no:bigint,location_name:string>" in states
     assert states.count("Exchange") == states.count("functions=[partial_") == 3
 
