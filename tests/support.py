@@ -32,11 +32,10 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]], files: int
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection.sql(sql)
 
 
