@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from panelrisk.frames import small_frame
 from tests.llm.made_up import SYLLABLES, prose, with_clashes
-from tests.support import file_stamps
+from tests.support import assert_same_rows, file_stamps
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -70,5 +70,25 @@ def test_every_stage_acts_on_its_planted_cases_only(spark, tmp_path, monkeypatch
     assert file_stamps(out) == stamps
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("toxicity", [None, 1, 1, 2, 3, 4]),
+        ("near_duplicates", [None, 1, 3]),
+        ("decontamination", [None, 1, 1, 2, 3, 4]),
+        ("personal_data", [None, 1, 1, 2, 3, 4]),
+        ("mixing", [None, 1, 1, 2]),
+    ],
+)
+def test_each_stage_alone_on_nulls_ties_and_repeats(spark, tmp_path, name, kept_ids):
+    text, long_text = prose(Random(2), 40), prose(Random(3), 70_000)
+    rows = [(None, long_text, None, None, None), *[(1, text, "en", "a", 7)] * 2]
+    rows += [(2, text, "en", None, None), (3, None, None, None, None), (4, "", "en", "a", 0)]
+    odd = {"labels": [(None, None, 1), (1, 1, None)], "benchmark": [(None, None), (1, "")]}
+    docs = with_clashes(small_frame(spark, rows, SCHEMAS["documents"]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_folder(spark, tmp_path, **odd))
+    assert_same_rows([(row.doc_id,) for row in result.collect()], zip(kept_ids))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_folder(spark, tmp_path)).collect()

@@ -1,6 +1,5 @@
 from random import Random
 
-import duckdb
 import pytest
 
 from panelrisk.frames import small_frame
@@ -8,7 +7,7 @@ from panelrisk.llm.__main__ import main
 from panelrisk.llm.jobs_sql import NEAREST_EMBEDDINGS
 from panelrisk.llm.topk import exact_top_k, quantize
 from tests.llm.made_up import with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def vectors(spark, rows):
@@ -63,9 +62,6 @@ def test_quantizing_floors_and_rejects_unusable_vectors(spark):
 
 
 def test_job_from_the_command_line_matches_sql(spark, sample_dir, tmp_path):
-    connection = duckdb.connect()
-    connection.sql(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
-    expected = connection.sql(NEAREST_EMBEDDINGS).fetchall()
-    assert expected
     main(["nearest_embeddings", sample_dir, f"{tmp_path}/result"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert assert_matches_sql(result, sample_dir, NEAREST_EMBEDDINGS) > 0
