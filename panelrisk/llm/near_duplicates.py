@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -73,19 +73,23 @@ def drop_near_duplicates(
 
     Of rows that repeat that id, one stays. A group whose ids are all null keeps one row too.
     """
+    # Both parts of this key are never null, so the window and the join share one shuffle of text.
+    id_hash, identity = F.xxhash64("doc_id").alias("id_hash"), ["id_hash", "text_hash"]
     keepers = (
         near_duplicate_groups(docs, shingle_words, radius)
         .where("doc_id <=> component_id")
-        .groupBy("root", "doc_id")
+        .groupBy("root", id_hash)
         .agg(F.min("text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias("identity"))
     )
-    identity = F.struct("doc_id", _text_hash(docs)).alias("identity")
-    rows = docs.select(identity, F.struct("*").alias("row"))
     # Spark applies the rank limit before the shuffle too, so repeats of a row never pile up.
-    firsts = rows.selectExpr("*", "row_number() OVER (PARTITION BY identity ORDER BY 0) AS repeat")
-    kept = firsts.where("repeat = 1").join(keepers.hint("merge"), "identity", "left_semi")
-    return kept.select("row.*")
+    repeat_no = F.row_number().over(Window.partitionBy(*identity).orderBy(F.lit(0)))
+    return (
+        docs.select(id_hash, _text_hash(docs), F.struct("*").alias("row"))
+        .withColumn("repeat_no", repeat_no)
+        .where("repeat_no = 1")
+        .join(keepers.hint("merge"), identity, "left_semi")
+        .select("row.*")
+    )
 
 
 def fingerprint_links(
