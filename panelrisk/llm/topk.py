@@ -7,14 +7,15 @@ score, and a row's score is the sum over the lists.
    is a bound that the true k-th best score cannot fall below.
 2. The bounds are broadcast. A row that reaches its query's bound reaches the uniform cutoff,
    ``bound / lists``, in some list, so the entries from that cutoff up are sufficient.
-3. The missing partial scores of those rows are resolved, and the best k rows remain.
+3. The missing partial scores of those rows are resolved. Only rows that reach the bound go on.
 
 A task holds all lists of its own rows, so it resolves scores without a shuffle and passes on at
 most k rows per query. Queries travel in blocks of bounded size; the corpus never moves.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -27,14 +28,16 @@ from pyspark.sql import functions as F
 from panelrisk import storage
 from panelrisk.functions.columns import ColumnOrName
 from panelrisk.operators.ordering import number_rows
+from panelrisk.schemas import INT, LONG, schema_of
 from panelrisk.session import ship_package
 
 QUERY_BLOCK_BYTES = 32 * 2**20
 
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE = -np.iinfo(np.int64).max
 _ROWS_PER_TILE = 4096
 _QUERIES_PER_TILE = 256
 _HITS = "query_no long, query_id long, vec_id long, score long"
+_RESULT = schema_of(query_id=LONG, rank=INT, vec_id=LONG, score=LONG)
 
 
 class Vectors(NamedTuple):
@@ -50,6 +53,16 @@ class Hits(NamedTuple):
     score: np.ndarray
 
 
+class Phase(NamedTuple):
+    """One pass over the lists for a block of queries. The first has no ``bounds`` yet."""
+
+    queries: Vectors
+    k: int
+    lists: int
+    skip_own_id: bool
+    bounds: np.ndarray | None = None
+
+
 def quantize(embedding: ColumnOrName, scale: int) -> Column:
     """``floor(scale * x)`` for each component; null if one of them is null, NaN or infinite."""
     finite = F.forall(embedding, lambda x: F.abs(x.cast("double")) < math.inf)
@@ -74,7 +87,10 @@ def exact_top_k(
     """
     spark = corpus.sparkSession
     ship_package(spark)
-    corpus, queries = _usable(corpus), number_rows(_usable(queries))
+    # Every task reports on every query, so use no more tasks than keep the cluster busy.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    corpus = _usable(corpus).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    queries = number_rows(_usable(queries))
     ((count, longest),) = queries.selectExpr("count(*)", "max(size(vector))").collect()
     dimensions = max(longest or 0, lists)
     block_rows = max(1, block_bytes // (8 * (dimensions + 3 * k)))
@@ -84,20 +100,14 @@ def exact_top_k(
     found = f"{storage.scratch_folder(spark)}/neighbours"
     for number in range(max(1, math.ceil(count / block_rows))):
         rows = queries.where(F.col("block_no") == number).select("vec_id", "vector").toArrow()
-        block = spark.sparkContext.broadcast(_vectors(rows, dimensions))
-        search = partial(_ranked, corpus, block, k, lists, skip_own_id)
-
-        kth = search(partial(_list_heads, k=k)).where(F.col("rank") == k).toArrow()
-        cutoffs = np.full(rows.num_rows, _NO_SCORE)
-        cutoffs[kth["query_no"].to_numpy()] = -(-kth["score"].to_numpy() // lists)
-        shared_cutoffs = spark.sparkContext.broadcast(cutoffs)
-
-        best = search(partial(_above_cutoff, cutoffs=shared_cutoffs))
-        best = best.select("query_id", "rank", "vec_id", "score")
-        best.write.parquet(found, mode="append")
-        block.destroy()
-        shared_cutoffs.destroy()
-    return spark.read.schema(best.schema).parquet(found)
+        nominating = Phase(_vectors(rows, dimensions), k, lists, skip_own_id)
+        with _ranked(corpus, nominating) as nominees:
+            kth = nominees.where(F.col("rank") == k).toArrow()
+        bounds = np.full(rows.num_rows, _NO_SCORE)
+        bounds[kth["query_no"].to_numpy()] = kth["score"].to_numpy()
+        with _ranked(corpus, nominating._replace(bounds=bounds)) as best:
+            best.select(*_RESULT.names).write.parquet(found, mode="append")
+    return spark.read.schema(_RESULT).parquet(found)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -107,57 +117,54 @@ def _usable(rows: DataFrame) -> DataFrame:
     return once.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _list_heads(partials: np.ndarray, queries: slice, k: int) -> np.ndarray:
-    """Phase 1: the first k entries of one list, for each query of a tile."""
-    chosen = np.zeros(partials.shape, bool)
-    k = min(k, partials.shape[1])
-    np.put_along_axis(chosen, np.argpartition(partials, -k, axis=1)[:, -k:], True, axis=1)
-    return chosen
-
-
-def _above_cutoff(partials: np.ndarray, queries: slice, cutoffs: Broadcast) -> np.ndarray:
-    """Phase 2: the entries of one list that reach their query's uniform cutoff."""
-    return partials >= cutoffs.value[queries, None]
-
-
-def _ranked(
-    corpus: DataFrame, block: Broadcast, k: int, lists: int, skip_own_id: bool, choose: Callable
-) -> DataFrame:
-    """One pass over the lists: the k best rows per query among the entries that are chosen."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = block.value
-        firsts = range(0, len(queries.ids), _QUERIES_PER_TILE)
-        tiles = [slice(first, first + _QUERIES_PER_TILE) for first in firsts]
-        best = [Hits(*np.empty((3, 0), np.int64)) for _ in tiles]
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_TILE):
-                rows = _vectors(batch.slice(start, _ROWS_PER_TILE), queries.values.shape[1])
-                for n, tile in enumerate(tiles):
-                    hits = _resolved(queries, tile, rows, lists, skip_own_id, choose)
-                    best[n] = _first_k(Hits(*map(np.append, best[n], hits)), k)
-        for query_no, vec_id, score in best:
-            columns = [query_no, queries.ids[query_no], vec_id, score]
-            yield pa.record_batch(columns, ["query_no", "query_id", "vec_id", "score"])
-
+@contextmanager
+def _ranked(corpus: DataFrame, phase: Phase) -> Iterator[DataFrame]:
+    """The k best rows per query that a phase finds, for as long as the phase is broadcast."""
+    shared = corpus.sparkSession.sparkContext.broadcast(phase)
+    hits = corpus.mapInArrow(partial(_scan_lists, shared=shared), _HITS)
     order = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
-    ranked = corpus.mapInArrow(scan, _HITS).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k)
-
-
-def _resolved(
-    queries: Vectors, tile: slice, rows: Vectors, lists: int, skip_own_id: bool, choose: Callable
-) -> Hits:
+    try:
+        yield hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= phase.k)
+    finally:
+        shared.destroy()
+
+
+def _scan_lists(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    phase: Phase = shared.value
+    count, dimensions = phase.queries.values.shape
+    tiles = [slice(at, at + _QUERIES_PER_TILE) for at in range(0, count, _QUERIES_PER_TILE)]
+    best = [Hits(*np.empty((3, 0), np.int64)) for _ in tiles]
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_PER_TILE):
+            rows = _vectors(batch.slice(start, _ROWS_PER_TILE), dimensions)
+            for n, tile in enumerate(tiles):
+                together = Hits(*map(np.append, best[n], _resolved(phase, tile, rows)))
+                best[n] = _first_k(together, phase.k)
+    for query_no, vec_id, score in best:
+        columns = [query_no, phase.queries.ids[query_no], vec_id, score]
+        yield pa.record_batch(columns, ["query_no", "query_id", "vec_id", "score"])
+
+
+def _resolved(phase: Phase, tile: slice, rows: Vectors) -> Hits:
     """Build a tile's score lists, and resolve the exact score of every entry chosen in one."""
-    slices = (np.array_split(side, lists, axis=1) for side in (queries.values[tile], rows.values))
-    partials = [_exact_products(left, right, lists) for left, right in zip(*slices)]
-    excluded = (queries.ids[tile, None] == rows.ids) & skip_own_id
+    sides = phase.queries.values[tile], rows.values
+    slices = zip(*(np.array_split(side, phase.lists, axis=1) for side in sides))
+    partials = [_exact_products(left, right, phase.lists) for left, right in slices]
+    excluded = (phase.queries.ids[tile, None] == rows.ids) & phase.skip_own_id
     chosen = np.zeros_like(excluded)
-    for scores in partials:
-        scores[excluded] = _NO_SCORE
-        chosen |= choose(scores, tile)
+    for entries in partials:
+        entries[excluded] = _NO_SCORE
+        if phase.bounds is None:
+            heads = np.argpartition(entries, -min(phase.k, len(rows.ids)), axis=1)[:, -phase.k :]
+            np.put_along_axis(chosen, heads, True, axis=1)
+        else:
+            chosen |= entries >= -(-phase.bounds[tile, None] // phase.lists)
+
     query, row = np.nonzero(chosen & ~excluded)
-    return Hits(query + tile.start, rows.ids[row], sum(scores[query, row] for scores in partials))
+    hits = Hits(query + tile.start, rows.ids[row], sum(entries[query, row] for entries in partials))
+    if phase.bounds is None:
+        return hits
+    return Hits(*(column[hits.score >= phase.bounds[hits.query_no]] for column in hits))
 
 
 def _exact_products(left: np.ndarray, right: np.ndarray, lists: int) -> np.ndarray:
