@@ -45,10 +45,12 @@ def nan_to_null(name: str) -> Column:
 def decimal_text(name: str) -> Column:
     """A double's shortest digits without an exponent, so that it reads back as a plain decimal."""
     text = f"string({quoted(name)})"
-    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
-    point = f"(try_cast(substring_index({text}, 'E', -1) AS INT) + 1)"
+    digits = "translate(substring_index(short, 'E', 1), '-.', '')"
+    point = "(int(substring_index(short, 'E', -1)) + 1)"
     small = f"'0.' || repeat('0', -{point}) || trim(TRAILING '0' FROM {digits})"
     fraction = f"if(length({digits}) > {point}, substr({digits}, {point} + 1), '0')"
     large = f"rpad({digits}, {point}, '0') || '.' || {fraction}"
-    expanded = f"if({quoted(name)} < 0, '-', '') || if({point} <= 0, {small}, {large})"
-    return F.expr(f"if(contains({text}, 'E'), {expanded}, {text})")
+    expanded = f"if(startswith(short, '-'), '-', '') || if({point} <= 0, {small}, {large})"
+    # Inside a lambda the rare case is interpreted, which keeps a wide row's generated code small.
+    rare = f"transform(array({text}), short -> {expanded})[0]"
+    return F.expr(f"if(contains({text}, 'E'), {rare}, {text})")

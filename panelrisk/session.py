@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew after every stage, and nothing here reads the long form.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _PACKAGE = Path(__file__).resolve().parent
