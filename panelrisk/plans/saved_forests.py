@@ -53,14 +53,14 @@ def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cause's mean score if all its county-years had one feature at a decile's level."""
     nodes, rows = _newest_forests_and_rows(spark, data_dir)
-    level = ["feature_index", "value", "row_count"]
-    levels = decile_levels(rows, by=["cause_name"]).groupBy("cause_name")
-    listed = levels.agg(F.collect_list(F.struct(*level)).alias("levels"))
-    variants = join_lookup(rows, listed, ["cause_name"]).selectExpr("*", "inline(levels)")
-    means = trees.TreeScorer(nodes).score(
-        with_replaced(variants, F.col("value")), keep=["cause_name", *level]
-    )
-    return name_features(means).selectExpr(
+    level = ["feature_index", "value"]
+    levels = materialize(decile_levels(rows, by=["cause_name", "run_id"]))
+    listed = levels.groupBy("run_id").agg(F.collect_list(F.struct(*level)).alias("levels"))
+    # Every row is scored over a hundred times, so even a small table needs all the tasks.
+    spread = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "row_id")
+    variants = join_lookup(spread, listed, ["run_id"]).selectExpr("*", "inline(levels)")
+    means = trees.TreeScorer(nodes).score(with_replaced(variants, F.col("value")), keep=level)
+    return name_features(means.join(levels, ["run_id", *level])).selectExpr(
         "cause_name",
         "feature",
         "value AS feature_value",
