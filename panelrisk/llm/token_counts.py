@@ -3,7 +3,8 @@
 Files are cut into blocks that tasks read by byte range, so one huge file spreads over the cluster.
 A task finds the separators of its block with one vectorised comparison. A prefix scan over the
 blocks of a file then tells each how many documents ended before it and where the last one did,
-which stitches together the documents that cross block boundaries.
+which stitches together the documents that cross block boundaries. The scan has two levels, within
+sections of a file and across them, so that no task meets all blocks of a file.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from panelrisk.session import ship_package
 from panelrisk.storage import materialize
 
 BLOCK_TOKENS = 2**22
+SECTION_BLOCKS = 2**12
 
 _SEPARATORS = "path string, first long, is_last boolean, tokens long, separators array<long>"
 
@@ -60,17 +62,10 @@ def count_tokens(
         )
     )
 
-    # The scan sees three numbers per block: less than Spark's own list of splits for that file.
-    earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    carried = found.select(
-        "path",
-        "first",
-        F.coalesce(F.sum("ended").over(earlier), F.lit(0)).alias("ended_before"),
-        F.coalesce(F.max("last_separator").over(earlier), F.lit(-1)).alias("separator_before"),
-    )
+    carried = _prefix_scan(found, block_tokens * SECTION_BLOCKS)
     ends = "if(is_last, array_append(separators, tokens), separators)"
     return (
-        found.join(carried, ["path", "first"])
+        found.join(carried.hint("merge"), ["path", "first"])
         .selectExpr("*", f"posexplode({ends}) AS (place, end)")
         .selectExpr("*", "nvl(get(separators, place - 1), separator_before) + 1 AS first_token")
         .where("first_token < tokens")
@@ -89,6 +84,34 @@ def open_store(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(location if location.startswith("/") else quote(location, "/:@"))
 
 
+def _prefix_scan(blocks: DataFrame, section_tokens: int) -> DataFrame:
+    """Per block: how many separators precede it in its file, and where the last of them is."""
+
+    def scanned(rows: DataFrame, within: list[str], order: str, level: str) -> DataFrame:
+        ordered = Window.partitionBy(*within).orderBy(order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        ended = F.sum("ended").over(earlier).alias(f"{level}_ended")
+        last = F.max("last_separator").over(earlier).alias(f"{level}_separator")
+        return rows.select(*within, order, ended, last)
+
+    section = ["path", "section"]
+    placed = blocks.withColumn("section", F.expr(f"first div {section_tokens}L"))
+    totals = placed.groupBy(*section).agg(
+        F.sum("ended").alias("ended"), F.max("last_separator").alias("last_separator")
+    )
+    across = scanned(totals, ["path"], "section", "outer")
+    return (
+        scanned(placed, section, "first", "inner")
+        .join(across.hint("merge"), section)
+        .selectExpr(
+            "path",
+            "first",
+            "nvl(outer_ended, 0) + nvl(inner_ended, 0) AS ended_before",
+            "coalesce(inner_separator, outer_separator, -1) AS separator_before",
+        )
+    )
+
+
 def _find_separators(
     batches: Iterator[pa.RecordBatch], separator: int, dtype: str, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:

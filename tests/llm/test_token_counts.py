@@ -4,13 +4,16 @@ import numpy as np
 import pytest
 
 from panelrisk.frames import small_frame
+from panelrisk.llm import token_counts
 from panelrisk.llm.token_counts import count_tokens, list_token_files
 from tests.llm.made_up import with_clashes
 from tests.support import assert_same_rows
 
 
+@pytest.mark.parametrize("section", [5, token_counts.SECTION_BLOCKS])
 @pytest.mark.parametrize(("dtype", "separator", "block"), [("<u2", 0x0101, 7), ("<u4", 70_000, 1)])
-def test_written_lengths_come_back(spark, tmp_path, dtype, separator, block):
+def test_written_lengths_come_back(spark, tmp_path, monkeypatch, dtype, separator, block, section):
+    monkeypatch.setattr(token_counts, "SECTION_BLOCKS", section)
     random = Random(block)
     files = {
         "many docs é%41.bin": ([random.randint(0, 20) for _ in range(60)], 0, b""),
