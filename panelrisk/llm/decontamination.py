@@ -9,7 +9,9 @@ A window is a run of a document's shingles as long as a benchmark item. It match
 
 A window that lacks too much of an item's weight cannot pass the second test. Each item's heaviest
 shingles therefore serve as anchors, and only stretches around an anchor are fingerprinted. That
-spares most of the corpus one fingerprint per word and item size, and changes no result.
+spares most of the corpus one fingerprint per word and item size, and changes no result. A stretch
+that many documents share is fingerprinted and verified once, and its matches are handed back to
+them through a join that no group of copies can skew.
 """
 
 import math
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.frames import stack
-from panelrisk.llm.skew import MAX_BROADCAST_BYTES, broadcast_if_small
+from panelrisk.llm.skew import MAX_BROADCAST_BYTES, broadcast_if_small, join_by_size
 from panelrisk.storage import checkpoint, materialize
 
 SHINGLE_WORDS = 5
@@ -31,8 +33,8 @@ INDEX_BLOCKS = 6
 
 ANCHORS_PER_PASS = MAX_BROADCAST_BYTES // 16
 
-_SPAN = ["doc_id", "width", "size", "first", "span_hash"]
-_CANDIDATE = [*_SPAN, "offset", "item", "distance"]
+_SPAN = ["span", "width", "size"]
+_CANDIDATE = ["span", "offset", "item", "distance"]
 _ROW_BYTES = 48
 
 
@@ -57,32 +59,19 @@ def benchmark_matches(
         raise ValueError("threshold must lie above 0 and at most at 1")
     named_items = materialize(_shingled_items(benchmark, shingle_words))
     items = named_items.drop("item_id").distinct()
-    item_shingles = checkpoint(_weighted_shingles(items))
     ((item_count, shingle_count),) = named_items.selectExpr("count(*)", "sum(size)").collect()
     item_bytes, shingle_bytes = item_count * _ROW_BYTES, (shingle_count or 0) * _ROW_BYTES
+    item_shingles = checkpoint(_weighted_shingles(items, shingle_bytes))
 
-    spans = checkpoint(_anchored_spans(docs, _anchors(item_shingles, threshold)))
+    places = materialize(_anchored_spans(docs, _anchors(item_shingles, threshold)))
+    spans = _distinct_spans(places)
     candidates = _within_radius(_windows(spans), items, item_bytes, radius)
     verified = _similarities(candidates, spans, item_shingles, shingle_bytes)
+    best = _best_windows(places, verified.where(F.col("similarity") >= threshold))
 
-    rank = F.struct(
-        (-F.col("similarity")).alias("negated"),
-        (F.col("first") + F.col("offset")).alias("start_word"),
-        "distance",
-    )
-    best = verified.where(F.col("similarity") >= threshold).groupBy("doc_id", "item")
     names = named_items.selectExpr("item", "item_id", "size + width - 1 AS item_words").distinct()
-    return (
-        best.agg(F.min(rank).alias("best"))
-        .join(broadcast_if_small(names, item_bytes), "item")
-        .selectExpr(
-            "doc_id",
-            "item_id",
-            "best.start_word",
-            "item_words",
-            "best.distance",
-            "-best.negated AS similarity",
-        )
+    return join_by_size(best, names, item_bytes, ["item"]).select(
+        "doc_id", "item_id", "start_word", "item_words", "distance", "similarity"
     )
 
 
@@ -170,7 +159,7 @@ def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _weighted_shingles(items: DataFrame) -> DataFrame:
+def _weighted_shingles(items: DataFrame, shingle_bytes: int) -> DataFrame:
     """Each item's shingles with their ``count`` and ``weight``, whole numbers that add exactly."""
     counted = (
         items.select("item", "width", "size", F.explode("hashes").alias("shingle"))
@@ -178,7 +167,8 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
         .count()
     )
     weight = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
-    return counted.join(counted.groupBy("shingle").agg(weight.alias("weight")), "shingle")
+    weights = counted.groupBy("shingle").agg(weight.alias("weight"))
+    return join_by_size(counted, weights, shingle_bytes, ["shingle"])
 
 
 def _anchors(item_shingles: DataFrame, threshold: float) -> DataFrame:
@@ -192,7 +182,7 @@ def _anchors(item_shingles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _anchored_spans(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Stretches of shingle ``hashes`` that hold, once each, all windows with an anchor.
+    """Per document, stretches of ``span_words`` that hold, once each, its windows with an anchor.
 
     A span serves the ``size`` windows from ``first`` on, a multiple of ``size``. Anchors are
     broadcast in bounded portions, with one pass over the documents each, so no text is shuffled.
@@ -209,24 +199,30 @@ def _anchored_spans(docs: DataFrame, anchors: DataFrame) -> DataFrame:
         for portion in range(portions):
             chosen = anchors.where(f"width = {width} AND pmod(shingle, {portions}) = {portion}")
             passes.append(_spans_around(shingles.join(F.broadcast(chosen), "shingle")))
-    spans = stack(passes).distinct().withColumn("span_hash", F.xxhash64("span_words"))
-    return spans.select(*_SPAN, _shingle_hashes("span_words").alias("hashes"))
+    content = F.expr("unhex(md5(concat_ws(' ', string(width), string(size), span_words)))")
+    return stack(passes).distinct().withColumn("span", content)
 
 
 def _spans_around(hits: DataFrame) -> DataFrame:
     return (
         hits.selectExpr("*", "explode(array(at - at % size, at - at % size - size)) AS first")
         .where("first = 0 OR first BETWEEN 1 AND size(words) - size - width + 1")
-        .selectExpr(*_SPAN[:-1], "slice(words, first + 1, 2 * size + width - 2) AS span_words")
+        .withColumn("span_words", F.expr("slice(words, first + 1, 2 * size + width - 2)"))
+        .select("doc_id", "first", "width", "size", "span_words")
     )
 
 
+def _distinct_spans(places: DataFrame) -> DataFrame:
+    """One row of shingle ``hashes`` per span, dealt over all tasks since each costs much work."""
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = places.select(*_SPAN, "span_words").distinct().repartition(tasks, "span")
+    return checkpoint(spans.select(*_SPAN, _shingle_hashes("span_words").alias("hashes")))
+
+
 def _windows(spans: DataFrame) -> DataFrame:
     ((max_size,),) = spans.agg(F.max("size")).collect()
     prints = window_fingerprints(F.col("hashes"), F.least("size", F.size("hashes")), max_size or 1)
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = spans.repartition(tasks, *_SPAN)
-    return spread.select(*_SPAN, F.posexplode(prints).alias("offset", "fingerprint"))
+    return spans.select(*_SPAN, F.posexplode(prints).alias("offset", "fingerprint"))
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, item_bytes: int, radius: int) -> DataFrame:
@@ -258,9 +254,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, item_bytes: int, radius
 
     differing = "(fingerprint ^ item_print)"
     near_blocks = (f"WHEN bit_count({differing} & {mask}) <= {slack} THEN {mask}" for mask in masks)
-    index = broadcast_if_small(index, item_bytes * len(variants))
     return (
-        probes.join(index, ["width", "size", "mask", "block"])
+        join_by_size(probes, index, item_bytes * len(variants), ["width", "size", "mask", "block"])
         .withColumn("distance", F.expr(f"bit_count({differing})"))
         .where(f"distance <= {radius} AND mask = CASE {' '.join(near_blocks)} END")
         .select(*_CANDIDATE)
@@ -276,22 +271,36 @@ def _similarities(
     wanted = item_shingles.selectExpr("item", "shingle", "count AS wanted")
     totals = item_shingles.groupBy("item").agg(F.expr("sum(count * weight) AS item_weight"))
 
-    span, rest = F.struct(*_SPAN).alias("span"), _CANDIDATE[len(_SPAN) :]
-    return (
-        candidates.select(span, *rest)
-        .join(spans.select(span, "hashes").hint("merge"), "span")
-        .selectExpr("span", *rest, "explode(slice(hashes, offset + 1, span.size)) AS shingle")
-        .groupBy("span", *rest, "shingle")
+    counted = (
+        candidates.join(spans.hint("merge"), "span")
+        .selectExpr(*_CANDIDATE, "explode(slice(hashes, offset + 1, size)) AS shingle")
+        .groupBy(*_CANDIDATE, "shingle")
         .count()
-        .join(broadcast_if_small(weights, shingle_bytes), "shingle", "left")
-        .join(broadcast_if_small(wanted, shingle_bytes), ["item", "shingle"], "left")
+    )
+    weighed = join_by_size(counted, weights, shingle_bytes, ["shingle"], "left")
+    overlaps = (
+        join_by_size(weighed, wanted, shingle_bytes, ["item", "shingle"], "left")
         .fillna({"weight": heaviest or 1, "wanted": 0})
-        .groupBy("span", *rest)
+        .groupBy(*_CANDIDATE)
         .agg(
             F.expr("sum(weight * least(count, wanted)) AS shared"),
             F.expr("sum(weight * count) AS window_weight"),
         )
-        .join(broadcast_if_small(totals, shingle_bytes), "item")
-        .withColumn("similarity", F.expr("shared / (item_weight + window_weight - shared)"))
-        .select("span.*", *rest, "similarity")
+    )
+    return join_by_size(overlaps, totals, shingle_bytes, ["item"]).selectExpr(
+        *_CANDIDATE, "shared / (item_weight + window_weight - shared) AS similarity"
+    )
+
+
+def _best_windows(places: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each document's best window per item. Only a span's best one travels to its documents."""
+    in_span = F.expr("min(struct(-similarity AS negated, offset, distance)) AS best")
+    best = checkpoint(matches.groupBy("span", "item").agg(in_span).select("span", "item", "best.*"))
+    holders = places.select("doc_id", "first", "span")
+    return (
+        join_by_size(holders, best, 2 * _ROW_BYTES * best.count(), ["span"])
+        .groupBy("doc_id", "item")
+        .agg(F.expr("min(struct(negated, first + offset AS start_word, distance)) AS best"))
+        .select("doc_id", "item", "best.*")
+        .withColumn("similarity", -F.col("negated"))
     )

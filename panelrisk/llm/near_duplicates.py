@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from panelrisk.frames import stack
 from panelrisk.llm.bk_tree import BKForest
 from panelrisk.llm.components import connected_components, spanning_stars
-from panelrisk.llm.skew import broadcast_if_small, left_join_spread, with_group_min
+from panelrisk.llm.skew import broadcast_if_small, join_spread, with_group_min
 from panelrisk.llm.tasks import text_function, utf8_texts
 from panelrisk.session import ship_package
 from panelrisk.storage import checkpoint, materialize
@@ -60,7 +60,7 @@ def near_duplicate_groups(
     )
     links = fingerprint_links(prints.select("fingerprint"), radius, shard_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = left_join_spread(prints, roots, "fingerprint")
+    rooted = join_spread(prints, roots, ["fingerprint"], "left")
     rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = with_group_min(rooted, "root", "doc_id", "component_id")
     return groups.select(*prints.columns, "root", "component_id")

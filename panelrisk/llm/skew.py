@@ -1,8 +1,12 @@
 """Joins for tables that grow with the corpus and in which one key may hold most rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrisk.storage import materialize
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SALT = "salt"
@@ -24,11 +28,23 @@ def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFram
     return salted.join(cells.hint("merge"), [key, _SALT]).drop(_SALT)
 
 
-def left_join_spread(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table of one row per ``key`` without a broadcast and without a hot task."""
+def join_spread(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join with a table of few rows per key, without a broadcast or a hot task.
+
+    An entry is copied only to the salts that its key's rows have. ``rows`` are read twice.
+    """
     salted = rows.withColumn(_SALT, _salt(rows))
-    cells = salted.select(key, _SALT).distinct().join(table.hint("merge"), key)
-    return salted.join(cells.hint("merge"), [key, _SALT], "left").drop(_SALT)
+    cells = salted.select(*on, _SALT).distinct().join(table.hint("merge"), list(on))
+    return salted.join(cells.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def join_by_size(
+    rows: DataFrame, table: DataFrame, size: int, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast the table if its measured ``size`` in bytes allows it, or else ``join_spread``."""
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
+    return join_spread(materialize(rows), table, on, how)
 
 
 def _salt(rows: DataFrame) -> Column:

@@ -93,6 +93,25 @@ def test_matches_what_fingerprinting_every_window_finds(
     assert_same_rows(found, expected)
 
 
+def test_copies_share_their_fingerprints_and_no_step_runs_python(spark, monkeypatch, plans):
+    random = Random(6)
+    item = prose(random, 30)
+    leak = f"{prose(random, 40)} {item} {prose(random, 40)}"
+    fingerprinted, windows = [], decontamination._windows
+
+    def counting(spans):
+        fingerprinted.append(spans.count())
+        return windows(spans)
+
+    monkeypatch.setattr(decontamination, "_windows", counting)
+    copies = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit(leak).alias("text"))
+    items = spark.range(1).select(F.col("id").alias("item_id"), F.lit(item).alias("text"))
+    found = benchmark_matches(copies, items).collect()
+    assert sorted(found) == [(n, 0, 40, 30, 0, 1.0) for n in range(5_000)]
+    assert 0 < sum(fingerprinted) <= 3
+    assert plans and not any(re.search("Python|Pandas|InArrow", plan) for plan in plans)
+
+
 @pytest.mark.parametrize("size", [1, 2, 126, 127, 128, 300])
 def test_sliding_fingerprints_equal_majority_votes(spark, size):
     random = Random(size)

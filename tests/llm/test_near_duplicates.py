@@ -84,7 +84,7 @@ def test_components_close_a_long_chain_and_a_hub(spark):
 def test_a_key_with_most_rows_is_spread_over_tasks(spark, many_slices):
     rows = spark.range(6_000).selectExpr("id", "if(id % 4 = 0, id, -1) AS key")
     with_least = skew.with_group_min(rows, "key", "id", "least")
-    joined = skew.left_join_spread(rows, spark.sql("SELECT -1L AS key, 1 AS least"), "key")
+    joined = skew.join_spread(rows, spark.sql("SELECT -1L AS key, 1 AS least"), ["key"], "left")
     for result in (with_least, joined):
         assert result.where("least = 1").count() == 4_500 and largest_task_share(result) < 0.3
 
