@@ -16,6 +16,7 @@ from panelrisk.llm.bloom_cascade import MAX_BYTES, with_listed
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_CLOSING_DOT_AND_PORT = r"\.?(?::[0-9]*)?\z"
 
 # A domain name has at most this many labels, so longer suffixes cannot be listed.
 _MAX_LABELS = 127
@@ -40,7 +41,8 @@ def judge_urls(
 
     A ``key`` of ``blocked`` is a domain, which covers its subdomains, or a host with an exact
     path. The longest rule that fits decides, and among equally long ones the first. Without one,
-    a page is blocked if it is ``listed``.
+    a page is blocked if it is ``listed``. Rules see the host as it is written, while the list
+    looks past credentials, a closing dot and a port, so that none of these hides a listed site.
 
     Hosts are compared with A to Z in lower case. A null URL, or one without ``://``, has an empty
     host and path and is allowed. Null, empty and repeated keys do no harm, and either table may
@@ -56,10 +58,11 @@ def judge_urls(
     )
     host, path = F.col("host"), F.col("path")
 
-    domain = F.substring_index("key", "/", 1)
-    entry = F.concat(_ascii_lower(domain), F.substr("key", F.length(domain) + 1))
+    listed_host = F.substring_index("key", "/", 1)
+    domain = _domain(_ascii_lower(listed_host))
+    entry = F.concat(domain, F.substr("key", F.length(listed_host) + 1))
     entries = blocked.where(domain != "").select(entry.alias("key"))
-    marked = with_listed(parsed, _keys(host, path), entries, max_bytes)
+    marked = with_listed(parsed, _keys(_domain(host), path), entries, max_bytes)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     fits = [(_fits(rule, host, path), rule) for rule in longest_first]
@@ -73,6 +76,10 @@ def judge_urls(
     )
 
 
+def _domain(host: Column) -> Column:
+    return F.regexp_replace(F.substring_index(host, "@", -1), _CLOSING_DOT_AND_PORT, "")
+
+
 def _keys(host: Column, path: Column) -> Column:
     """What a list could name to block a page: the page, its host, or a domain above it."""
     labels = F.least(F.size(F.split(host, r"\.")), F.lit(_MAX_LABELS))

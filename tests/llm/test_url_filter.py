@@ -69,3 +69,20 @@ def test_empty_tables(spark):
     pages = spark.sql("SELECT 'http://host1.example/' AS url")
     assert judge_urls(pages, keys(spark, 0, 0)).first().verdict == ALLOW
     assert not judge_urls(pages.limit(0), keys(spark, 0, 5)).collect()
+
+
+def test_credentials_ports_and_closing_dots_hide_no_listed_site(spark):
+    # The sites and the credentials are made up for the test.
+    expected = [
+        ("https://bad.test:8080/a", "bad.test:8080", "block"),
+        ("https://me:pw@www.Bad.test./", "me:pw@www.bad.test.", "block"),
+        ("http://mixed.test.:80/page?q", "mixed.test.:80", "block"),
+        ("http://dotted.test/", "dotted.test", "block"),
+        ("http://mixed.test:80/other", "mixed.test:80", "allow"),
+        ("https://bad.test@good.test/", "bad.test@good.test", "allow"),
+        (None, "", "allow"),
+    ]
+    pages = small_frame(spark, [row[:1] for row in expected], "url string")
+    keys = ["bad.test", "mixed.test/page", "dotted.test.", ".", ":80"]
+    judged = judge_urls(pages, small_frame(spark, zip(keys), "key string"))
+    assert_same_rows(judged.select("url", "host", "verdict"), expected)
