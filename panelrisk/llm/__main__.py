@@ -17,17 +17,36 @@ JOBS = (
     jobs.simhash_groups,
 )
 
+# Jobs that need more than the tables. Each further parameter is an option of its command.
+JOBS_WITH_OPTIONS = (jobs.url_verdicts, jobs.secret_report, jobs.document_lengths)
+
+_OPTION_HELP = {
+    "block_list": "text files with one domain or page on each line",
+    "findings": "Parquet table of value, path, before, after and label (1 for a secret)",
+    "separator": "the token id that ends a document",
+    "token_bytes": "bytes per token id (default: 2)",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="panelrisk.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in (*JOBS, *JOBS_WITH_OPTIONS):
         command = commands.add_parser(job.__name__, help=inspect.getdoc(job))
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("data_dir", help="folder of the input")
         command.add_argument("result", help="new folder for the result, as Parquet")
+        for name, option in list(inspect.signature(job).parameters.items())[2:]:
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=option.annotation,
+                required=option.default is option.empty,
+                default=argparse.SUPPRESS,
+                help=_OPTION_HELP[name],
+            )
         command.set_defaults(job=job)
-    args = parser.parse_args(argv)
-    args.job(build_session(), args.data_dir).write.parquet(args.result)
+    args = vars(parser.parse_args(argv))
+    job, result = args.pop("job"), args.pop("result")
+    job(build_session(), **args).write.parquet(result)
 
 
 if __name__ == "__main__":

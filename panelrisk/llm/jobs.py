@@ -1,7 +1,8 @@
 """The operators with their standard settings, applied to a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
+toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id,
+url). Jobs that need a block list, triaged findings or token files take their location too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,12 @@ from panelrisk.llm.near_duplicates import near_duplicate_groups
 from panelrisk.llm.pii import BASE_KINDS, find_personal_data
 from panelrisk.llm.pii_examples import starter_examples
 from panelrisk.llm.quality import fit_quality, score_quality
+from panelrisk.llm.secret_scan import fit_secret_model, scan_secrets
 from panelrisk.llm.span_tagger import SpanTagger
+from panelrisk.llm.token_counts import count_tokens, list_token_files
 from panelrisk.llm.topk import exact_top_k, quantize
 from panelrisk.llm.training import is_held_out
+from panelrisk.llm.url_filter import judge_urls
 from panelrisk.sources.tables import table_path
 
 VECTOR_SCALE = 1024
@@ -106,6 +110,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, block_list: str) -> DataFrame:
+    """Every page's verdict under a text list of domains and pages, in which # starts a comment."""
+    entry = F.regexp_extract("value", r"^\s*([^\s#]*)", 1)
+    blocked = spark.read.text(block_list).select(entry.alias("key"))
+    return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), blocked)
+
+
+def secret_report(spark: SparkSession, data_dir: str, findings: str) -> DataFrame:
+    """Every candidate credential, judged by a forest fitted on a table of triaged findings."""
+    docs = read(spark, data_dir, "documents").selectExpr("doc_id", "source AS path", "text")
+    return scan_secrets(docs, fit_secret_model(spark.read.parquet(findings)))
+
+
+def document_lengths(
+    spark: SparkSession, data_dir: str, separator: int, token_bytes: int = 2
+) -> DataFrame:
+    """Every document's token count in a folder of flat, little-endian .bin token files."""
+    return count_tokens(list_token_files(spark, data_dir), separator, f"<u{token_bytes}")
+
+
 def _predictions(scored: DataFrame, score: str, cutoff: float) -> DataFrame:
     return scored.select(
         "doc_id",
