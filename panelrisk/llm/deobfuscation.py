@@ -6,7 +6,10 @@ surprise under a character 4-gram model of the corpus. The model starts afresh a
 stretch of text can be decoded alone, and ordinary words, which have one reading, need no decoding.
 """
 
+import re
+import sys
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -47,8 +50,10 @@ LOOKALIKES = {
     "*": "aeiou",
 }
 
-# What gets put between the letters of a word to break it up.
-SEPARATORS = " .-_*/~"
+# What gets put between the letters of a word to break it up. The last six cannot be seen: the soft
+# hyphen, the zero-width space, non-joiner and joiner, the word joiner and the byte order mark.
+SEPARATORS = " .-_*/~\u00ad\u200b\u200c\u200d\u2060\ufeff"
+MAX_GAP_CHARS = 3
 
 # Channel costs in nats. Many words have a double letter, so undoing one needs strong evidence.
 SUBSTITUTION_COST = 1.0
@@ -68,6 +73,9 @@ _BACKOFF_WEIGHT = 8.0
 _REMEMBERED_STRETCHES = 100_000
 _REMEMBERED_CHARS = 64
 
+_IN_GAP = re.escape(SEPARATORS)
+_WIDE_GAP = re.compile(f"(?<=[^{_IN_GAP}])[{_IN_GAP}]{{2,{MAX_GAP_CHARS}}}(?=[^{_IN_GAP}])")
+
 Lattice = list[list[tuple[str, float]]]
 
 
@@ -144,15 +152,13 @@ class Deobfuscator:
 
     def _ambiguous_stretches(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """Words with a lookalike, a separator or a needless repeat, and rows of spaced letters."""
-        ascii_codes = np.minimum(chunk.codes, 127)
         letter, solid = chunk.kinds >= LOWER, chunk.kinds >= DIGIT
-        lookalike = _ascii_set(LOOKALIKES).take(ascii_codes)
-        separator = _ascii_set(SEPARATORS).take(ascii_codes)
+        lookalike = _character_set("".join(LOOKALIKES)).take(chunk.codes)
+        separator = _character_set(SEPARATORS).take(chunk.codes)
         space = chunk.kinds == SPACE
 
         lone = (letter | lookalike) & ~np.roll(solid, 1) & ~np.roll(solid, -1)
-        gap = separator & np.roll(lone, 1) & np.roll(lone, -1)
-        gap &= np.roll(gap, 2) | np.roll(gap, -2)
+        gap = _gaps_between(lone, separator)
         signs = gap | lookalike & (np.roll(letter, 1) | np.roll(letter, -1))
         signs |= separator & ~space & np.roll(letter, 1) & np.roll(letter, -1)
         signs[self._needless_repeats(chunk, letter)] = True
@@ -179,6 +185,7 @@ class Deobfuscator:
 def lattice_of(written: str) -> Lattice:
     """For each character its readings and their channel costs; an empty reading drops it."""
     letters = [at for at, character in enumerate(written) if character.isalpha()] or [0]
+    in_wide_gaps = set(_recurring_wide_gaps(written))
     lattice: Lattice = []
     for _, same in groupby(written, key=str.lower):
         run = list(same)
@@ -189,7 +196,9 @@ def lattice_of(written: str) -> Lattice:
             resembled = "" if is_ornament else LOOKALIKES.get(character, "")
             readings = dict.fromkeys(resembled, SUBSTITUTION_COST)
             readings[character] = INNER_SYMBOL_COST if inside and resembled else 0.0
-            if repeat:
+            if at in in_wide_gaps:
+                readings |= {"": SEPARATOR_COST / MAX_GAP_CHARS, character: SPACED_BREAK_COST}
+            elif repeat:
                 readings[""] = STRETCH_COST if len(run) > 2 else DOUBLE_COST
             elif character in SEPARATORS and len(run) == 1 and 0 < at < len(written) - 1:
                 readings[""] = SEPARATOR_COST
@@ -243,7 +252,27 @@ def _smoothed_costs(gram_counts: np.ndarray) -> np.ndarray:
     return costs
 
 
-def _ascii_set(characters: Iterable[str]) -> np.ndarray:
-    table = np.zeros(128, bool)
+def _gaps_between(lone: np.ndarray, separator: np.ndarray) -> np.ndarray:
+    """Which characters part a row of three or more evenly spaced ``lone`` letters."""
+    gap, at = np.zeros_like(lone), np.flatnonzero(lone)
+    for width in range(1, MAX_GAP_CHARS + 1):
+        at = at[separator.take(at + width, mode="clip")]
+        paired = at[lone.take(at + width + 1, mode="clip")]
+        in_row = np.isin(paired - width - 1, paired) | np.isin(paired + width + 1, paired)
+        gap[paired[in_row, None] + np.arange(1, width + 1)] = True
+    return gap
+
+
+def _recurring_wide_gaps(written: str) -> Iterator[int]:
+    """The positions in gaps of several characters that also stand one letter earlier or later."""
+    for gap in _WIDE_GAP.finditer(written):
+        start, end = gap.span()
+        if written.endswith(gap[0], 0, start - 1) or written.startswith(gap[0], end + 1):
+            yield from range(start, end)
+
+
+@cache
+def _character_set(characters: str) -> np.ndarray:
+    table = np.zeros(sys.maxunicode + 1, bool)
     table[[ord(character) for character in characters]] = True
     return table

@@ -30,7 +30,7 @@ STEM_LENGTHS = range(4, 9)
 MAX_REPEATS = 3
 
 # A term is considered if it is in this many toxic examples, and they are this share of its own.
-_MIN_SUPPORT = 3
+_MIN_SUPPORT = 2
 _MIN_PRECISION = 0.5
 
 # Every term is assumed to have occurred this many more times in clean examples.

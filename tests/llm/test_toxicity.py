@@ -40,6 +40,11 @@ def test_character_model_counts_every_document(model, corpus):
         ("t.r.a.s.h and tr@sh!!", "trash and trash!!"),
         ("idiiiiot stuupid goooood st*pid", "idiot stupid good stupid"),
         ("i d 1 0 t", "idiot"),
+        ("you i  d  i  o  t", "you idiot"),
+        ("so s - t - u - p - 1 - d today", "so stupid today"),
+        ("l. o. s. e. r.", "loser."),
+        ("id\u200biot t\u00adr\u00ada\u00ads\u00adh", "idiot trash"),
+        ("good - hello  a  good. x - y", "good - hello  a  good. x - y"),
         ("good hello! version 2.0 costs $5\n", "good hello! version 2.0 costs $5\n"),
     ],
 )
@@ -47,7 +52,7 @@ def test_restores_disguises_and_leaves_plain_text(model, written, meant):
     assert list(model.deobfuscator.restored(["", written])) == ["", meant]
 
 
-@pytest.mark.parametrize("written", ["1d1*t", "l 0 s s", "$7uuu9", "a-1!!", "t.r.4.5"])
+@pytest.mark.parametrize("written", ["1d1*t", "l 0 s s", "$7uuu9", "a-1!!", "t.r.4.5", "l. 0. s"])
 def test_decoding_finds_the_cheapest_of_all_paths(model, written):
     decoder, costs = model.deobfuscator, {}
     for path in product(*lattice_of(written)):
@@ -74,6 +79,14 @@ def test_disguised_long_and_odd_rows(spark, model):
     assert scored[5].restored_text == "what a stupid loser"
 
 
+def test_two_examples_teach_a_word_and_one_does_not(spark):
+    texts = ["good trash", "hello trash", "good loser", *(f"good hello {n}" for n in range(40))]
+    marks = labels(spark, [(n, int(n < 3)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), marks)
+    kept = drop_toxic(documents(spark, [(1, "trash, trash"), (2, "loser, loser")]), model)
+    assert_same_rows(kept.select("doc_id"), [(2,)])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "idiot")])
     untrained = fit_toxicity(docs.limit(0), labels(spark, []))
