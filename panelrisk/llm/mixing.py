@@ -9,6 +9,7 @@ A gradient step moves every rate by the document's posterior times one vector pe
 of those vectors is the whole solution: any task can replay it, and no rate is ever collected.
 """
 
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,7 +27,6 @@ from panelrisk.session import ship_package
 from panelrisk.storage import materialize
 
 MAX_EXAMPLES = 5_000
-MAX_RATE = 4.0
 
 _BUCKETS = 2**16
 _PASSAGE_WORDS = 32
@@ -35,6 +35,9 @@ _SMOOTHING = 0.1
 # Momentum passes through standstills, so the descent ends only after this many in a row.
 _PATIENCE = 3
 
+# Copies are numbered in blocks, so that a very high rate needs no array of that length.
+_COPIES_PER_BLOCK = 2**12
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -93,13 +96,12 @@ class RatePlan:
     """The gradient steps that give any document its rate, and the totals that they reach."""
 
     start: float
-    max_rate: float
     steps: tuple[tuple[float, ...], ...]
     target_tokens: tuple[float, ...]
     expected_tokens: tuple[float, ...]
 
     def rate(self, posterior: Column) -> Column:
-        """Replay the steps: extrapolate, follow the gradient, and project onto the bounds."""
+        """Replay the steps: extrapolate, follow the gradient, and project onto rates from 0 up."""
 
         def state(now: Column, before: Column, step_no: Column) -> Column:
             return F.struct(now.alias("now"), before.alias("before"), step_no.alias("step_no"))
@@ -107,7 +109,7 @@ class RatePlan:
         def advance(at: Column, step: Column) -> Column:
             pull = F.aggregate(F.zip_with(posterior, step, lambda p, s: p * s), F.lit(0.0), _plus)
             ahead = at["now"] + _momentum(at["step_no"]) * (at["now"] - at["before"])
-            projected = F.least(F.greatest(ahead + pull, F.lit(0.0)), F.lit(self.max_rate))
+            projected = F.greatest(ahead + pull, F.lit(0.0))
             return state(projected, at["now"], at["step_no"] + 1)
 
         vectors = (f"array({', '.join(f'{value!r}D' for value in step)})" for step in self.steps)
@@ -135,7 +137,6 @@ def fit_rates(
     posteriors: DataFrame,
     weights: Sequence[float],
     token_budget: float | None = None,
-    max_rate: float = MAX_RATE,
     tolerance: float = 1e-4,
     max_steps: int = 300,
 ) -> RatePlan:
@@ -143,7 +144,9 @@ def fit_rates(
 
     The budget, by default all the tokens, is divided by ``weights`` among the classes that have
     a token. The descent ends when the totals meet their targets or stop moving, within
-    ``tolerance`` of the budget. Targets that no rates can meet are approached as far as possible.
+    ``tolerance`` of the budget. Rates have no upper bound, so a rare class is repeated as often as
+    its target needs. Totals that end off their targets, as when a class occurs only as a small
+    part of other documents, are reported in a ``RuntimeWarning``.
     """
 
     def totals(rate: Column) -> np.ndarray:
@@ -153,12 +156,12 @@ def fit_rates(
 
     sizes = totals(F.lit(1.0))
     budget = sizes.sum() if token_budget is None else token_budget
-    start = float(min(budget / max(sizes.sum(), 1), max_rate))
+    start = float(budget / max(sizes.sum(), 1))
     wanted = np.array(weights, float) * (sizes >= 0.5)
     targets = budget * wanted / wanted.sum() if wanted.any() else start * sizes
 
     now = before = start * sizes
-    plan = RatePlan(start, float(max_rate), (), tuple(targets.tolist()), tuple(now.tolist()))
+    plan = RatePlan(start, (), tuple(targets.tolist()), tuple(now.tolist()))
     still_steps = 0
     for step_no in range(max_steps):
         if still_steps == _PATIENCE or np.abs(targets - now).max() <= tolerance * budget:
@@ -169,6 +172,9 @@ def fit_rates(
         plan = replace(plan, steps=(*plan.steps, tuple(step.tolist())))
         now, before = totals(plan.rate(F.col("posterior"))), now
         still_steps = still_steps + 1 if np.abs(now - before).max() < tolerance * budget / 10 else 0
+    if np.abs(targets - now).max() > tolerance * budget:
+        missed = f"{now.round().tolist()} tokens for targets of {targets.round().tolist()}"
+        warnings.warn(f"after {len(plan.steps)} steps, the rates give {missed}", RuntimeWarning, 2)
     return replace(plan, expected_tokens=tuple(now.tolist()))
 
 
@@ -177,7 +183,6 @@ def mixing_rates(
     labelled: DataFrame,
     targets: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = MAX_RATE,
     seed: int = SEED,
 ) -> DataFrame:
     """Every row's ``doc_id``, ``tokens``, ``posterior``, ``rate`` and drawn number of ``copies``.
@@ -192,7 +197,7 @@ def mixing_rates(
     """
     classifier = DomainClassifier.fit(labelled, list(targets))
     posteriors = _stored_posteriors(docs, classifier)
-    plan = fit_rates(posteriors, [*targets.values(), 0.0], token_budget, max_rate)
+    plan = fit_rates(posteriors, [*targets.values(), 0.0], token_budget)
     return _with_copies(posteriors, plan, seed)
 
 
@@ -201,7 +206,6 @@ def mix(
     labelled: DataFrame,
     targets: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = MAX_RATE,
     seed: int = SEED,
 ) -> DataFrame:
     """Each row as often as ``mixing_rates`` draws it, with its columns and a ``copy_no`` from 0.
@@ -211,9 +215,12 @@ def mix(
     """
     classifier = DomainClassifier.fit(labelled, list(targets))
     weights = [*targets.values(), 0.0]
-    plan = fit_rates(_stored_posteriors(docs, classifier), weights, token_budget, max_rate)
+    plan = fit_rates(_stored_posteriors(docs, classifier), weights, token_budget)
     drawn = _with_copies(with_posteriors(docs, classifier), plan, seed)
-    return drawn.withColumn("copy_no", F.expr("explode(slice(sequence(0, copies), 1, copies))"))
+    block = _COPIES_PER_BLOCK
+    firsts = F.expr(f"explode(slice(sequence(0, copies, {block}), 1, int(ceil(copies / {block}))))")
+    numbers = F.expr(f"explode(sequence(copy_no, copy_no + least(copies - copy_no, {block}) - 1))")
+    return drawn.withColumn("copy_no", firsts).withColumn("copy_no", numbers)
 
 
 def _stored_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:

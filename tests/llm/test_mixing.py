@@ -27,20 +27,41 @@ def fitted_rates(spark, tokens, posteriors, weights, **settings):
     return plan, np.array(table.select(plan.rate(F.col("posterior"))).collect()).ravel()
 
 
-def test_soft_memberships_meet_targets_with_rates_on_both_bounds(spark):
+def test_soft_memberships_meet_targets_with_non_negative_rates(spark):
     random = np.random.default_rng(1)
     tokens, posteriors = random.integers(1, 500, 400), random.dirichlet([1.0, 0.4, 0.3], 400)
     weights = [0.3, 0.3, 0.4]
     plan, rates = fitted_rates(spark, tokens, posteriors, weights, tolerance=1e-3)
     totals = (rates * tokens) @ posteriors
     assert np.allclose(totals / tokens.sum(), weights, atol=3e-3)
-    assert np.allclose(totals, plan.expected_tokens) and (rates.min(), rates.max()) == (0, 4)
+    assert np.allclose(totals, plan.expected_tokens) and rates.min() == 0 and rates.max() > 4
 
 
-def test_an_unreachable_target_is_approached_and_an_absent_one_shared(spark):
+def test_a_rare_domain_meets_its_target_and_an_absent_one_is_shared(spark):
     tokens, posteriors = np.array([990, 10]), np.array([[1.0, 0, 0], [0, 1.0, 0]])
     plan, rates = fitted_rates(spark, tokens, posteriors, [1, 1, 5], token_budget=396)
-    assert plan.target_tokens == (198, 198, 0) and np.allclose(rates, [0.2, 4])
+    assert plan.target_tokens == (198, 198, 0) and np.allclose(rates, [0.2, 19.8])
+    assert np.allclose(plan.expected_tokens, plan.target_tokens)
+
+
+def test_an_unreachable_target_is_approached_and_reported(spark):
+    with pytest.warns(RuntimeWarning, match=r"for targets of \[500.0, 500.0\]"):
+        plan, _ = fitted_rates(spark, np.array([1_000]), np.array([[0.9, 0.1]]), [1, 1])
+    assert np.allclose(plan.expected_tokens, [900, 100])
+
+
+@pytest.mark.parametrize("budget", [None, 1_000_000])
+def test_domains_with_a_hundredth_of_the_tokens_get_their_shares(spark, labelled, budget):
+    random, languages = Random(3), ["de", "fr", *["en"] * 98]
+    rows = [(n, prose(random, 32, lang), lang) for n, lang in enumerate(languages)]
+    docs = small_frame(spark, rows, "doc_id long, text string, lang string")
+    targets, total = {"en": 0.5, "de": 0.25, "fr": 0.25}, budget or 3_200
+    mixed = mix(docs, labelled, targets, budget).drop("text", "posterior").toPandas()
+    shares = (mixed.groupby("lang").tokens.sum() / total).to_dict()
+    assert [shares["de"], shares["fr"]] == pytest.approx([0.25, 0.25], abs=1e-3)
+    assert shares["en"] == pytest.approx(0.5, abs=15 * 32 / total)
+    for _, own in mixed.groupby("doc_id"):
+        assert sorted(own.copy_no) == list(range(own.copies.iloc[0]))
 
 
 def test_mixed_and_odd_documents(spark, labelled):

@@ -62,7 +62,9 @@ def test_every_stage_acts_on_its_planted_cases_only(spark, tmp_path, monkeypatch
     assert len(kept) == len(left) and all(row.text == texts[row.doc_id] for row in kept)
     assert all(row.n_chars == len(row.text) and row.score == "extra" for row in kept if row.text)
     tokens = dict(mixed.fillna({"lang": "en"}).groupBy("lang").sum("tokens").collect())
-    assert tokens["de"] == pytest.approx(4 * 80 * sum(row.lang == "de" for row in kept))
+    budget = sum(len(row.text.split()) for row in kept if row.text)
+    shares = {lang: total / budget for lang, total in tokens.items() if lang != "en"}
+    assert shares == pytest.approx({"de": 0.2, "es": 0.2, "fr": 0.2}, abs=0.01)
 
     stamps = file_stamps(out)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in names])
