@@ -7,6 +7,10 @@ A window is a run of a document's shingles as long as a benchmark item. It match
 2. the exact weighted Jaccard similarity of their shingles reaches ``threshold``. A shingle weighs
    its count times its inverse frequency among the items, so shared templates count for little.
 
+Every shingle has one vote in a fingerprint, so distance follows similarity only where all weigh the
+same. Where an item or a stretch of text holds a template or a repeat, the first test is by default
+waived: every window that holds enough of the item's weight goes on to the second.
+
 A window that lacks too much of an item's weight cannot pass the second test. Each item's heaviest
 shingles therefore serve as anchors, and only stretches around an anchor are fingerprinted. That
 spares most of the corpus one fingerprint per word and item size, and changes no result. A stretch
@@ -27,7 +31,8 @@ from panelrisk.storage import checkpoint, materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# At similarity 0.8, fingerprints differ in about ten bits, and in over 99 % of cases in at most 17.
+# At similarity 0.8 and with equal weights, fingerprints differ in about ten bits, and in over 99 %
+# of cases in at most 17.
 RADIUS = 17
 INDEX_BLOCKS = 6
 
@@ -43,13 +48,16 @@ def benchmark_matches(
     benchmark: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
-    radius: int = RADIUS,
+    radius: int | None = None,
 ) -> DataFrame:
     """The best matching window for each ``doc_id`` and ``item_id`` that have one.
 
     Its columns are ``start_word`` (from 0), ``item_words``, ``distance`` and ``similarity``. Ties
     go to the earliest window. Words are runs of letters and digits, compared in lower case.
 
+    A given ``radius`` holds for every window. Without one, ``RADIUS`` holds where shingles weigh
+    the same, and windows match at any distance elsewhere.
+
     An item shorter than a shingle must occur whole. A document shorter than an item is one window.
     Null and wordless texts match nothing, and long ones are searched to their end. Repeated rows
     are reported once, and items with equal words each under its own id. A null id is an id like
@@ -63,9 +71,15 @@ def benchmark_matches(
     item_bytes, shingle_bytes = item_count * _ROW_BYTES, (shingle_count or 0) * _ROW_BYTES
     item_shingles = checkpoint(_weighted_shingles(items, shingle_bytes))
 
-    places = materialize(_anchored_spans(docs, _anchors(item_shingles, threshold)))
+    anchors = _anchors(item_shingles, threshold)
+    places = materialize(_anchored_spans(docs, checkpoint(anchors.drop("item").distinct())))
     spans = _distinct_spans(places)
-    candidates = _within_radius(_windows(spans), items, item_bytes, radius)
+    windows, prints = checkpoint(_windows(spans)), _item_prints(items)
+    candidates = _within_radius(windows, prints, item_bytes, RADIUS if radius is None else radius)
+    if radius is None:
+        pairs = _uneven_pairs(spans, anchors, item_shingles, shingle_bytes)
+        heavy = _heavy_windows(pairs, windows, item_shingles, shingle_bytes, threshold)
+        candidates = candidates.unionByName(_beyond_radius(heavy, prints, item_bytes, RADIUS))
     verified = _similarities(candidates, spans, item_shingles, shingle_bytes)
     best = _best_windows(places, verified.where(F.col("similarity") >= threshold))
 
@@ -177,8 +191,8 @@ def _anchors(item_shingles: DataFrame, threshold: float) -> DataFrame:
     item = Window.partitionBy("item")
     heavier = F.sum(mass).over(item.orderBy(F.desc("weight"), "shingle")) - mass
     is_anchor = heavier <= F.ceil((1 - threshold) * F.sum(mass).over(item))
-    marked = item_shingles.select("shingle", "width", "size", is_anchor.alias("is_anchor"))
-    return checkpoint(marked.where("is_anchor").drop("is_anchor").distinct())
+    marked = item_shingles.select("item", "shingle", "width", "size", is_anchor.alias("is_anchor"))
+    return checkpoint(marked.where("is_anchor").drop("is_anchor"))
 
 
 def _anchored_spans(docs: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -225,6 +239,11 @@ def _windows(spans: DataFrame) -> DataFrame:
     return spans.select(*_SPAN, F.posexplode(prints).alias("offset", "fingerprint"))
 
 
+def _item_prints(items: DataFrame) -> DataFrame:
+    own_print = window_fingerprints(F.col("hashes"), F.col("size"), 2**31 - 1)
+    return items.select("item", "width", "size", F.explode(own_print).alias("item_print"))
+
+
 def _within_radius(windows: DataFrame, items: DataFrame, item_bytes: int, radius: int) -> DataFrame:
     """All pairs of a window and an item of its size whose fingerprints are within ``radius``.
 
@@ -242,10 +261,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, item_bytes: int, radius
         for flipped in combinations(block, flips)
     ]
 
-    own_print = window_fingerprints(F.col("hashes"), F.col("size"), 2**31 - 1)
     index = (
-        items.select("item", "width", "size", F.explode(own_print).alias("item_print"))
-        .selectExpr("*", f"inline(array({', '.join(variants)})) AS (mask, flipped)")
+        items.selectExpr("*", f"inline(array({', '.join(variants)})) AS (mask, flipped)")
         .withColumn("block", F.expr("(item_print & mask) ^ flipped"))
         .drop("flipped")
     )
@@ -262,6 +279,63 @@ def _within_radius(windows: DataFrame, items: DataFrame, item_bytes: int, radius
     )
 
 
+def _uneven_pairs(
+    spans: DataFrame, anchors: DataFrame, item_shingles: DataFrame, shingle_bytes: int
+) -> DataFrame:
+    """Spans beside each ``item`` they hold an anchor of, if either has a template or a repeat."""
+    ((heaviest,),) = item_shingles.agg(F.max("weight")).collect()
+    is_light = F.col("weight") < (heaviest or 1)
+    light = item_shingles.where(is_light).select("shingle").distinct()
+    uneven_items = item_shingles.where(is_light | (F.col("count") > 1)).select("item").distinct()
+
+    shingles = spans.selectExpr(*_SPAN, "explode(hashes) AS shingle")
+    templated = join_by_size(shingles, light, shingle_bytes, ["shingle"]).select("span")
+    repeating = spans.where("size(array_distinct(hashes)) < size(hashes)").select("span")
+    uneven_spans = templated.union(repeating).distinct()
+
+    anchored = join_by_size(shingles, anchors, shingle_bytes, ["shingle", "width", "size"])
+    pairs = anchored.select("span", "item").distinct()
+    by_item = join_by_size(pairs, uneven_items, shingle_bytes, ["item"])
+    by_span = pairs.join(uneven_spans.hint("merge"), "span")
+    return by_item.unionByName(by_span).distinct().join(spans.hint("merge"), "span")
+
+
+def _heavy_windows(
+    pairs: DataFrame,
+    windows: DataFrame,
+    item_shingles: DataFrame,
+    shingle_bytes: int,
+    threshold: float,
+) -> DataFrame:
+    """The pairs' windows that hold ``threshold`` of their item's weight, as every match does."""
+    placed = pairs.selectExpr("span", "item", "posexplode(hashes) AS (at, shingle)")
+    weights = item_shingles.select("item", "shingle", "weight")
+    totals = item_shingles.groupBy("item").agg(F.expr("sum(count * weight) AS item_weight"))
+    hits = (
+        join_by_size(placed, weights, shingle_bytes, ["item", "shingle"])
+        .groupBy("span", "item")
+        .agg(F.expr("collect_list(struct(at, weight)) AS hits"))
+    )
+    inside = "if(hit.at >= offset AND hit.at < offset + size, hit.weight, 0)"
+    held = F.expr(f"aggregate(hits, 0L, (total, hit) -> total + {inside})")
+    return (
+        join_by_size(hits, totals, shingle_bytes, ["item"])
+        .join(windows.hint("merge"), "span")
+        .where(held / F.col("item_weight") >= threshold)
+        .select("span", "offset", "item", "fingerprint")
+    )
+
+
+def _beyond_radius(paired: DataFrame, items: DataFrame, item_bytes: int, radius: int) -> DataFrame:
+    """The given pairs of a window and an item that ``_within_radius`` does not report."""
+    return (
+        join_by_size(paired, items.select("item", "item_print"), item_bytes, ["item"])
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
+        .where(f"distance > {radius}")
+        .select(*_CANDIDATE)
+    )
+
+
 def _similarities(
     candidates: DataFrame, spans: DataFrame, item_shingles: DataFrame, shingle_bytes: int
 ) -> DataFrame:

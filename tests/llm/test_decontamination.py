@@ -93,6 +93,25 @@ def test_matches_what_fingerprinting_every_window_finds(
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 0])
+def test_templates_hide_no_match_behind_the_radius(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    random = Random(7)
+    templates = [prose(random, 24) for _ in range(2)]
+    questions = [prose(random, 50 if n < 20 else 90) for n in range(40)]
+    items = [(n, f"{templates[n % 2]} {question}") for n, question in enumerate(questions)]
+    docs = list(enumerate(questions[:20]))
+    docs += [(n, f"{templates[1 - n % 2]} {questions[n]}") for n in range(20, 40)]
+    for n in range(40, 50):
+        plain = words(random, 124)
+        items.append((n, " ".join(plain)))
+        docs.append((n, " ".join(plain[:-13] + [f"again{n}"] * 13)))
+
+    expected = list(every_window(docs, items, radius=64))
+    assert len(expected) == len(docs) and any(row[4] > decontamination.RADIUS for row in expected)
+    assert_same_rows(benchmark_matches(documents(spark, docs), benchmark(spark, items)), expected)
+
+
 def test_copies_share_their_fingerprints_and_no_step_runs_python(spark, monkeypatch, plans):
     random = Random(6)
     item = prose(random, 30)
