@@ -38,11 +38,22 @@ VENDOR_PREFIXES = "AKIA|ASIA|AIza|gh[oprsu]_|[rs]k_live_|xox[abprs]-"
 
 # A run of 16 or more key characters with a digit or such a prefix, or an assigned, quoted value.
 _KEY = "[A-Za-z0-9_+/-]"
+_KEY_RUN = rf"(?={_KEY}{{16}})(?=[A-Za-z_+/-]*+[0-9]|{VENDOR_PREFIXES}){_KEY}++={{0,2}}"
 CANDIDATE = (
-    rf"(?<!{_KEY})(?:(?={_KEY}{{16}})(?=[A-Za-z_+/-]*+[0-9]|{VENDOR_PREFIXES}){_KEY}++={{0,2}}"
+    rf"(?<!{_KEY})(?:{_KEY_RUN}"
     r"""|(?<=["'])(?<=[=:]\s{0,2}["'])[^\s"']{8,}+(?=["']))"""
 )
 
+# A URL's credential, or an unquoted value of any length after = or :, each with its lead. What is
+# itself assigned to, or is no more than a run that CANDIDATE proposes, is passed over.
+_VALUE_END = r"""(?:[\s"']|$|[,;](?:[\s"']|$)|[&,;][\w.-]++=[^\s=])"""
+_NO_VALUE = rf"=|(?<=:)//|[\w.+-]++(?:=|:[ \t]*+)[^\s=]|{_KEY_RUN}[.)\]}}]*+{_VALUE_END}"
+UNQUOTED = (
+    r"""://(?:[^\s/:@"']*+:)?+[^\s/"']+(?=@)"""
+    rf"|[=:][ \t]*+(?!{_NO_VALUE})(?:(?!{_VALUE_END})\S)++"
+)
+_LEAD = r"^(?:://(?:[^:@]*+:)?|[=:][ \t]*+)"
+
 _CONTEXT_CHARS = 80
 _CONTEXT_WORDS = 3
 _PLACES = ("path", "before", "after")
@@ -87,27 +98,32 @@ def fit_secret_model(
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Each ``value`` that ``CANDIDATE`` matches in a ``text``, with ``doc_id`` and ``path``.
+    """Each ``value`` of ``CANDIDATE`` or ``UNQUOTED`` in a ``text``, with ``doc_id`` and ``path``.
 
     ``start`` counts code points from 0; ``before`` and ``after`` hold the text beside the value.
     Splitting at the pattern gives the gaps between matches, whose lengths add up to the positions.
+    The patterns are searched apart, so a key inside an unquoted value is a candidate of its own.
     """
-    document = ["doc_id", "path", "text_hash"]
-    pattern = F.lit(CANDIDATE)
+    document = ["doc_id", "path", "text_hash", "pattern_no"]
+    is_unquoted = F.col("pattern_no") == 1
+    found = (F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (CANDIDATE, UNQUOTED))
+    between = F.when(is_unquoted, F.split("text", UNQUOTED)).otherwise(F.split("text", CANDIDATE))
     # The generators keep the filters from running the pattern again.
-    values = F.explode(F.array(F.regexp_extract_all("text", pattern, 0))).alias("values")
-    gaps = F.explode(F.array(F.split("text", CANDIDATE))).alias("gaps")
+    values = F.posexplode(F.array(*found)).alias("pattern_no", "values")
+    gaps = F.explode(F.array(between)).alias("gaps")
     matches = (
         docs.select("doc_id", "path", "text", values)
         .where("size(values) > 0")
-        .select("doc_id", "path", F.xxhash64("text").alias("text_hash"), "values", gaps)
-        .selectExpr(*document, "gaps", "posexplode(values) AS (place, value)")
+        .withColumn("text_hash", F.xxhash64("text"))
+        .select(*document, "values", gaps)
+        .selectExpr(*document, "gaps", "posexplode(values) AS (place, whole)")
+        .withColumn("lead", F.when(is_unquoted, F.regexp_extract("whole", _LEAD, 0)).otherwise(""))
         .selectExpr(
             *document,
             "place",
-            "value",
-            "length(gaps[place]) + length(value) AS advance",
-            f"right(gaps[place], {_CONTEXT_CHARS}) AS before",
+            "substr(whole, length(lead) + 1) AS value",
+            "length(gaps[place]) + length(whole) AS advance",
+            f"right(concat(gaps[place], lead), {_CONTEXT_CHARS}) AS before",
             f"left(gaps[place + 1], {_CONTEXT_CHARS}) AS after",
         )
         .distinct()
@@ -167,6 +183,7 @@ def _with_features(
         "repeating_steps": share_of_steps(0),
         "counting_steps": share_of_steps(1),
         "vendor_prefix": f"value RLIKE '^({VENDOR_PREFIXES})'",
+        "url_credential": "coalesce(before RLIKE '://[^/ ]*$' AND after LIKE '@%', false)",
         "distinct_characters": "size(array_distinct(codes))",
         "dictionary_coverage": "1 - length(unknown) / length(value)",
     }

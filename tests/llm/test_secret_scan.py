@@ -56,6 +56,29 @@ def test_candidates_and_their_places_in_odd_rows(spark):
     assert not runs_python(candidates)
 
 
+def test_unquoted_values_and_url_credentials_are_candidates(spark):
+    # These credentials are made up for the test.
+    key = "a1B2c3D4e5F6g7H8i9"
+    cases = [
+        ("😀 DB_PASSWORD=kT9xQz!m4Rw2\r\nPIN=42\nEMPTY=\nnext", ["kT9xQz!m4Rw2", "42"]),
+        (f"db:\n  password:{' ' * 90}p@s&w # old", ["p@s&w"]),
+        ("env: API_KEY=QwHzLkPvXnRtYbMcJd==", ["QwHzLkPvXnRtYbMcJd=="]),
+        ("URL=postgres://ann:s3:c@t@db.example.org/app", ["s3:c@t"]),
+        ("redis://:zq7@cache or https://tOkEn@example.org", ["zq7", "tOkEn"]),
+        ("https://example.org/?user=ann&pwd=xY7;n=5, and", ["ann", "xY7", "5"]),
+        (f"login(token={key})", [key]),
+        (f"Authorization: Bearer {key}", ["Bearer", key]),
+        (f"pw={'z' * 200_000}", ["z" * 200_000]),
+    ]
+    docs = files(spark, [(n, "p", text) for n, (text, _) in enumerate(cases)])
+    found = find_candidates(docs).collect()
+    expected = [(n, text.index(v), v) for n, (text, own) in enumerate(cases) for v in own]
+    assert_same_rows([(row.doc_id, row.start, row.value) for row in found], expected)
+    before = {(row.doc_id, row.value): row.before for row in found}
+    assert before[3, "s3:c@t"] == "URL=postgres://ann:"
+    assert before[7, key] == "Authorization: Bearer "
+
+
 def test_without_examples_every_candidate_counts(spark, findings):
     untrained = fit_secret_model(findings.limit(0))
     docs = files(spark, [(1, None, "0123456789abcdef")])
