@@ -65,8 +65,8 @@ class Tokens(NamedTuple):
 class SpanTagger:
     """State 0 is outside any span; kind k begins in state 2k + 1 and goes on in state 2k + 2.
 
-    A chain has no sense of length, and over a long run of like tokens a slight lean adds up. Spans
-    of more tokens than the ``longest`` labelled one are therefore not reported.
+    Values that follow each other closely can merge into one span, longer than any labelled one. It
+    is reported whole, so that no part of them stays unmasked.
     """
 
     kinds: tuple[str, ...]
@@ -74,7 +74,6 @@ class SpanTagger:
     words: Vocabulary
     emissions: np.ndarray
     transitions: np.ndarray
-    longest: int = 0
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> "SpanTagger":
@@ -112,10 +111,8 @@ class SpanTagger:
             optimiser.rate = _LEARNING_RATE * (1 - step / steps)
             optimiser.step(tagger._gradients(*batches[order[step] % len(batches)]))
 
-        bounds = (_span_bounds(truth) for *_, truth in batches)
-        longest = max((int((last - first).max(initial=0)) + 1 for first, last in bounds), default=0)
         narrow = (array.astype(np.float32) for array in weights.values())
-        return cls(kinds, triples, words, *narrow, longest)
+        return cls(kinds, triples, words, *narrow)
 
     def spans(self, texts: Iterable[str]) -> Iterator[tuple[int, Span]]:
         """Every span on the Viterbi paths, with the number of its text."""
@@ -124,8 +121,6 @@ class SpanTagger:
             scores = self._scores(self._features(tokens), tokens.line_lengths)
             states = windowed_viterbi(*scores, tokens.line_lengths, _WINDOW_TOKENS, _CONTEXT_TOKENS)
             firsts, lasts = _span_bounds(states)
-            plausible = lasts - firsts < self.longest
-            firsts, lasts = firsts[plausible], lasts[plausible]
             starts, ends = tokens.starts[firsts], tokens.ends[lasts]
             for first, start, end, piece in zip(firsts, starts, ends, chunk.piece_at(starts)):
                 shift = chunk.offsets[piece] - chunk.bounds[piece]

@@ -115,6 +115,18 @@ def test_redaction_of_base_and_added_spans_and_odd_rows(spark, tagger):
     assert spans[5] == [("card", 23, 39, False)]
 
 
+def test_spans_longer_than_any_labelled_one_are_masked(spark, tagger):
+    cases = [
+        (f"cards {'4111 1111 1111 1112 ' * 5}end", "cards [CARD] end"),
+        ("from 2001:db8:85a3:1f2e:3c4d:8a2e:370a:7334:8080 on", "from [IP] on"),
+        ("write ann [at] mail [dot] example [dot] co [dot] org now", "write [EMAIL] now"),
+        ("call 202-555-0143-202-555-0144-202-555-0145 now", "call [PHONE] now"),
+    ]
+    texts, masked = zip(*cases)
+    redacted = redact_personal_data(documents(spark, enumerate(texts)), tagger)
+    assert_same_rows(redacted.select("doc_id", "text"), list(enumerate(masked)))
+
+
 def test_own_labelled_table_and_empty_ones(spark):
     rows = [(f"see badge B-{n} now", [("badge", 10, 16)]) for n in range(1000, 1040)]
     rows += [(None, None), ("", []), ("plain words", [None, (None, 0, 2)])]
