@@ -3,15 +3,16 @@
 import csv
 import io
 import random
+import re
 from itertools import islice, permutations
 
 import pytest
 
-from panelrisk import cli
+from panelrisk import cli, storage
 from panelrisk.plans import landing
 from panelrisk.schemas import DOUBLE, INT, MORTALITY_FILE, STRING, schema_of
 from panelrisk.sources import csv_records
-from panelrisk.sources.csv_files import scan_csv_glob
+from panelrisk.sources.csv_files import scan_csv_glob, screened_records
 from tests.support import assert_same_rows
 
 RATES = schema_of(location_name=STRING, year_id=INT, mx=DOUBLE)
@@ -38,6 +39,28 @@ def test_split_files_give_the_records_of_a_sequential_reader(
     assert_same_rows(found.select("source_file", "file_line_no", "is_whole", "fields"), expected)
 
 
+def test_a_quoted_line_break_does_not_copy_the_other_lines_again(spark, tmp_path, monkeypatch):
+    stored, store = [], storage.store
+    monkeypatch.setattr(storage, "store", lambda *args: stored.append(store(*args)) or stored[-1])
+    long_record = '"Ash' + "\nsee note" * 150 + '",1980,2.5'
+    texts = [HEADER, *['"Elm, East",1980,1.5'] * 60, long_record, *["Oak,1980,1.5"] * 500]
+    (tmp_path / "a.CSV").write_text("\n".join(texts))
+
+    records = csv_records.whole_records(csv_records.scan_lines(spark, str(tmp_path)))
+    assert [row.line_text for row in records.orderBy("line_no").collect()] == texts
+    copies = sum(table.count() for table in stored if {"value", "line_text"} & set(table.columns))
+    assert copies == (len(texts) + 150) + 1
+
+
+def test_typing_a_wide_record_stays_small_enough_for_the_jit(spark, tmp_path, capsys):
+    lines = [",".join(MORTALITY_FILE.names), ",".join(map(str, range(16)))]
+    (tmp_path / "a.CSV").write_text("\n".join(lines))
+    records = screened_records(spark, str(tmp_path), MORTALITY_FILE)
+    assert [row.reason for row in records.collect()] == [None]
+    records.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_faulty_records_are_quarantined_with_file_line_and_reason(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 2)
     faulty = [
