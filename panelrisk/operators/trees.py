@@ -6,13 +6,17 @@ bounded by its depth limit, not by the data, and the trees of a forest stay sepa
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import named
+from panelrisk.operators.joins import Lookup, join_lookup
 from panelrisk.operators.ordering import latest_rows
 from panelrisk.operators.splits import TREE, node_rows
 from panelrisk.schemas import FEATURES
+from panelrisk.session import ship_package
 from panelrisk.storage import materialize
 
 # Packed nodes take about 80 bytes each, so this allows a broadcast of some 160 MB.
@@ -21,6 +25,13 @@ MAX_BROADCAST_NODES = 2_000_000
 # MLlib grows no deeper trees. Levels beyond these are walked by a slower, interpreted loop.
 UNROLLED_LEVELS = 30
 
+# Rows that are scored at many levels go down the trees together, in portions of about this size.
+ROWS_PER_PORTION = 50_000
+PORTIONS_PER_TASK = 10
+
+_LEVEL = ("feature_index", "value")
+_LEVEL_VOTES = "run_id long, feature_index int, value double, vote_sum double, votes long"
+
 
 def newest_forests(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``cause_name`` with the ``run_id`` of its last finished fit that has saved nodes."""
@@ -51,7 +62,7 @@ def pack_trees(nodes: DataFrame) -> DataFrame:
 
 
 class TreeScorer:
-    """Scores rows with the forests in a table of nodes, without leaving the JVM.
+    """Scores rows with the forests in a table of nodes; ``score`` never leaves the JVM.
 
     Each row is joined to the trees of its forest, descends one level per projection, and its votes
     are averaged before the shuffle. The trees are broadcast if they are few enough. Otherwise they
@@ -68,6 +79,7 @@ class TreeScorer:
         node_count, depth = trees.agg(F.sum(F.size("nodes")), F.max("depth")).first()
         small = (node_count or 0) <= max_broadcast_nodes
         partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._packed = trees
         self._depth = depth or 0
         self._salts = 1 if small else partitions
         salted = trees.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
@@ -78,6 +90,35 @@ class TreeScorer:
         votes = self._walk(rows, keep).select("row.*", _node(F.col("at"))["vote"].alias("vote"))
         return votes.groupBy(*keep, "run_id").agg(F.avg("vote").alias("score"))
 
+    def score_levels(self, rows: DataFrame, levels: DataFrame) -> DataFrame:
+        """The mean ``score`` of all a run's rows if ``feature_index`` had ``value``, per level.
+
+        This equals scoring a changed copy of every row for each of the distinct ``levels``, but a
+        row enters each tree only once. The trees are copied to each portion of their run's rows.
+        """
+        spark, depth, portion = rows.sparkSession, self._depth, ["run_id", "portion"]
+        ship_package(spark)
+        portions = F.ceil(F.count("*") / ROWS_PER_PORTION).alias("portions")
+        sizes = Lookup(rows.groupBy("run_id").agg(portions))
+        ((total,),) = sizes.table.agg(F.sum("portions")).collect()
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(partitions, (total or 0) // PORTIONS_PER_TASK)
+
+        dealt = sizes.join_to(rows, ["run_id"]).select(
+            "run_id", F.pmod(F.xxhash64(*rows.columns), "portions").alias("portion"), *FEATURES
+        )
+        listed = levels.groupBy("run_id").agg(F.collect_list(F.struct(*_LEVEL)).alias("levels"))
+        runs = sizes.join_to(listed, ["run_id"])
+        copies = join_lookup(self._packed, runs, ["run_id"]).selectExpr(
+            "run_id", "explode(sequence(0L, portions - 1)) AS portion", "nodes", "levels"
+        )
+        left, right = (df.repartition(tasks, *portion).groupBy(*portion) for df in (dealt, copies))
+        votes = left.cogroup(right).applyInArrow(
+            lambda some_rows, trees: _level_votes(some_rows, trees, depth), _LEVEL_VOTES
+        )
+        score = F.try_divide(F.sum("vote_sum"), F.sum("votes"))
+        return votes.groupBy(*_LEVEL, "run_id").agg(score.alias("score"))
+
     def _walk(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each ``row`` with each tree of its forest and the leaf that it ends ``at``."""
         # With the row in one struct, every level uses all its input columns. Spark then compiles
@@ -201,6 +242,55 @@ def leaf_rules(trees: DataFrame) -> DataFrame:
     )
 
 
+def _level_votes(rows: pa.Table, trees: pa.Table, depth: int) -> pa.Table:
+    """The sum and number of the votes that one forest gives these rows at each of its levels.
+
+    A row also takes the turns that its values rule out, as long as all of those test one feature.
+    It then counts at a leaf only for the levels of that feature which lead there.
+    """
+    levels = trees["levels"][0].values
+    slots, values = (levels.field(name).to_numpy() for name in _LEVEL)
+    features = [rows[name].to_numpy() for name in FEATURES]
+    vote_sum, votes = np.zeros(len(slots)), np.zeros(len(slots), np.int64)
+    unchanged = len(FEATURES)
+    start = np.arange(len(rows)), np.full(len(rows), unchanged, np.int8), np.full(len(slots), True)
+
+    for tree in trees["nodes"]:
+        nodes, pending = dict(enumerate(tree.as_py())), [(0, depth, *start)]
+        while pending:
+            at, steps, members, changed, fitting = pending.pop()
+            if (node := nodes.get(at)) is None or not len(members):
+                continue
+            slot = node["feature_index"]
+            if not (node["splits"] and steps):
+                if node["vote"] is not None:
+                    counts = np.bincount(changed, minlength=unchanged + 1)
+                    arrived = fitting * (counts[unchanged] + counts[slots])
+                    vote_sum += arrived * np.where(arrived, node["vote"], 0)
+                    votes += arrived
+            elif slot not in range(len(FEATURES)):
+                pending.append((node["right_child"], steps - 1, members, changed, fitting))
+            else:
+                own, by_level = _goes_left(node, features[slot][members]), _goes_left(node, values)
+                is_free = (changed == unchanged) | (changed == slot)
+                for child, side in (("left_child", True), ("right_child", False)):
+                    kept = np.flatnonzero(is_free | (own == side))
+                    moved = members[kept], np.where(own == side, changed, slot)[kept]
+                    fits = fitting & ((slots != slot) | (by_level == side))
+                    pending.append((node[child], steps - 1, *moved, fits))
+
+    run_id = pa.repeat(trees["run_id"][0], len(slots))
+    columns = [run_id, slots, values, vote_sum, votes]
+    return pa.table(columns, names=["run_id", *_LEVEL, "vote_sum", "votes"])
+
+
+def _goes_left(node: dict, values: np.ndarray) -> np.ndarray:
+    """The test of ``_one_level_down``, in which a NaN threshold lies above every number."""
+    threshold, categories = node["threshold"], node["left_categories"]
+    left = np.full(len(values), False) if threshold is None else ~(values > threshold)
+    return left | np.isin(values, np.array(categories, float)) if categories else left
+
+
 def _node(node_no: Column) -> Column:
     return F.get("nodes", node_no)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions.labels import feature_name, predicted_label
 from panelrisk.operators import splits, trees
 from panelrisk.operators.association import decile_levels
-from panelrisk.operators.features import complete_rows, name_features, with_replaced
+from panelrisk.operators.features import complete_rows, name_features
 from panelrisk.operators.joins import Lookup, join_lookup
 from panelrisk.schemas import FEATURES
 from panelrisk.sources.tables import read_table
@@ -55,11 +55,7 @@ def exposure_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, rows = _newest_forests_and_rows(spark, data_dir)
     level = ["feature_index", "value"]
     levels = materialize(decile_levels(rows, by=["cause_name", "run_id"]))
-    listed = levels.groupBy("run_id").agg(F.collect_list(F.struct(*level)).alias("levels"))
-    # Every row is scored over a hundred times, so even a small table needs all the tasks.
-    spread = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "row_id")
-    variants = join_lookup(spread, listed, ["run_id"]).selectExpr("*", "inline(levels)")
-    means = trees.TreeScorer(nodes).score(with_replaced(variants, F.col("value")), keep=level)
+    means = trees.TreeScorer(nodes).score_levels(rows, levels)
     return name_features(means.join(levels, ["run_id", *level])).selectExpr(
         "cause_name",
         "feature",

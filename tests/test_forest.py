@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelrisk.defaults import COPD
 from panelrisk.frames import small_frame
 from panelrisk.operators import splits, trees, tuning
-from panelrisk.operators.features import rank_features
+from panelrisk.operators.features import rank_features, with_replaced
 from panelrisk.operators.forest import (
     Encoder,
     ForestParams,
@@ -98,6 +98,23 @@ def test_walking_the_node_table_gives_mllibs_scores(rows, forest, nodes, max_nod
     )
 
 
+def test_levels_get_the_scores_of_changed_copies_without_making_any(spark, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_PORTION", 40)
+    rng, schema, level = random.Random(1), TABLES["forest_nodes"], ["feature_index", "value"]
+    grown = [node for tree_no in range(4) for node in random_tree(rng, 4, tree_no, depth=6)]
+    grown[-1]["label_counts"] = [0.0, 0.0]
+    scorer = trees.TreeScorer(small_frame(spark, (map(n.get, schema.names) for n in grown), schema))
+    rows = small_frame(
+        spark,
+        ([4, *(float(rng.randrange(7)) for _ in FEATURES)] for _ in range(150)),
+        ", ".join(["run_id long", *(f"{name} double" for name in FEATURES)]),
+    )
+    choices = [(4, slot, value) for slot in range(len(FEATURES)) for value in (0.0, 1.0, 4.5)]
+    levels = small_frame(spark, choices, "run_id long, feature_index int, value double")
+    copies = with_replaced(rows.join(levels, "run_id"), F.col("value"))
+    assert_same_rows(scorer.score_levels(rows, levels), scorer.score(copies, level).collect())
+
+
 def test_the_walk_through_a_deep_tree_stays_small_enough_for_the_jit(spark, rows, capsys):
     schema = TABLES["forest_nodes"]
     chain = random_tree(random.Random(1), run_id=4, tree_no=0, depth=30, chain=True)
