@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.frames import concurrently, small_frame
 from panelrisk.operators import ordering
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_task_share
 
 
 def test_running_totals_cross_slices_in_every_group(spark, many_slices):
@@ -53,6 +53,18 @@ def test_the_latest_row_wins_whole(spark):
     assert_same_rows(ordering.latest_rows(versions, ["key"], ["file", "line"]), rows[2:])
 
 
+def test_more_versions_are_reduced_by_more_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 300, raising=False)
+    versions = spark.range(3_000).selectExpr(
+        "if(id < 2000, id div 2, NULL) AS key", "id AS line", "string(id) AS text"
+    )
+    latest = ordering.latest_rows(versions, ["key"], ["line"])
+    expected = [(line // 2, line, str(line)) for line in range(1, 2_000, 2)]
+    assert_same_rows(latest, [*expected, (None, 2_999, "2999")])
+    assert largest_task_share(latest) < 0.2
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
