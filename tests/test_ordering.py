@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import functions as F
@@ -42,6 +43,16 @@ def test_rows_are_numbered_without_gaps(spark, many_slices):
     assert ordering.number_rows(sparse.where("id < 0")).collect() == []
 
 
+def test_more_rows_are_ordered_by_more_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 300, raising=False)
+    stored, materialize = [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda df: stored.append(df) or materialize(df))
+    numbered = ordering.number_rows(spark.range(3_000), [F.desc("id")])
+    assert_same_rows(numbered, enumerate(reversed(range(3_000))))
+    assert max(Counter(row.block for row in stored[0].collect()).values()) < 600
+
+
 def test_a_prefix_is_the_first_rows_in_order(spark, many_slices):
     prefix = ordering.take_prefix(spark.range(1_000), 3, [F.desc("id")])
     assert_same_rows(prefix, [(0, 999), (1, 998), (2, 997)])
