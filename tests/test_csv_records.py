@@ -10,7 +10,7 @@ import pytest
 
 from panelrisk import cli, storage
 from panelrisk.plans import landing
-from panelrisk.schemas import DOUBLE, INT, MORTALITY_FILE, STRING, schema_of
+from panelrisk.schemas import DOUBLE, INT, MORTALITY_FILE, PANEL, STRING, schema_of
 from panelrisk.sources import csv_records
 from panelrisk.sources.csv_files import scan_csv_glob, screened_records
 from tests.support import assert_same_rows
@@ -61,6 +61,51 @@ def test_typing_a_wide_record_stays_small_enough_for_the_jit(spark, tmp_path, ca
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
+def test_typing_a_whole_panel_record_stays_small_enough_for_the_jit(spark, tmp_path, capsys):
+    lines = [",".join(PANEL.names), ",".join(map(str, range(len(PANEL))))]
+    (tmp_path / "a.CSV").write_text("\n".join(lines))
+    records = screened_records(spark, str(tmp_path), PANEL)
+    assert [row.reason for row in records.collect()] == [None]
+    records.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_headers_on_first_lines_need_no_search(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "join_lookup", lambda *_: pytest.fail("searched the records"))
+    (tmp_path / "a.CSV").write_text(f"{HEADER}\nAsh,1980,1.5")
+    rows = scan_csv_glob(spark, str(tmp_path), RATES)
+    assert_same_rows(rows.select(*RATES.names), [("Ash", 1980, 1.5)])
+
+
+@pytest.mark.parametrize("header", [f"\n\n{HEADER},note", f'{HEADER},"long\nnote"'])
+def test_a_header_may_follow_blank_lines_or_run_on(spark, tmp_path, header):
+    (tmp_path / "a.CSV").write_text(f"{header}\nAsh,1980,1.5,")
+    (tmp_path / "b.CSV").write_text(f"{HEADER}\nElm,1981,2.5")
+    rows = scan_csv_glob(spark, str(tmp_path), RATES)
+    assert_same_rows(rows.select(*RATES.names), [("Ash", 1980, 1.5), ("Elm", 1981, 2.5)])
+
+
+def test_skimming_keeps_needed_faulty_and_first_sound_records(spark, tmp_path):
+    rng, needed = random.Random(1), ["Ash", 'Élm, "Old" (East)', "Fen\nnote"]
+    odd_names = ["Ash", '"Ash"', '"A"sh', '"Élm, ""Old"" (East)"', '"Fen\nnote"', "a,b", 'x"y', ""]
+    odd_numbers = ["", '""', '"7"', "7.0", "7.5", " 7", "1e3", "0x1F", "NaN", "-", str(2**31), "x"]
+
+    def field(title: str) -> str:
+        usual, odd = ("Oak", odd_names) if title == "location_name" else ("12", odd_numbers)
+        return rng.choice(odd) if rng.random() < 0.15 else usual
+
+    for no, order in enumerate(permutations(RATES.names)):
+        records = (",".join(map(field, order)) for _ in range(400))
+        (tmp_path / f"{no}.CSV").write_text("\n".join([",".join(order), *["short"] * no, *records]))
+
+    every = sorted(screened_records(spark, str(tmp_path), RATES).collect())
+    firsts = {row.source_file: row for row in reversed(every) if not row.reason}
+    wanted = [*firsts.values(), *(r for r in every if r.reason or r.location_name in needed)]
+    kept = screened_records(spark, str(tmp_path), RATES, needed={"location_name": needed}).collect()
+    assert set(map(str, wanted)) <= set(map(str, kept)) <= set(map(str, every))
+    assert len(kept) == len(set(map(str, kept))) < len(every) / 3
+
+
 def test_faulty_records_are_quarantined_with_file_line_and_reason(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 2)
     faulty = [
