@@ -12,6 +12,7 @@ from panelrisk import storage
 from panelrisk.frames import small_frame
 from panelrisk.functions.columns import named
 from panelrisk.operators.forest import Forest, ForestParams
+from panelrisk.operators.voting import saved_nodes
 from panelrisk.schemas import TABLES
 
 
@@ -50,14 +51,9 @@ def load_forest(spark: SparkSession, folder: str) -> CodedForest:
 
 
 def forest_nodes(spark: SparkSession, forest: Forest, run_id: int = 0) -> DataFrame:
-    """A fitted forest in the layout of the ``forest_nodes`` table.
-
-    PySpark exposes no tree nodes, but MLlib saves them as Parquet, numbered in pre-order.
-    """
+    """A fitted forest in the layout of the ``forest_nodes`` table."""
     if forest.model is None:
         return small_frame(spark, [], TABLES["forest_nodes"])
-    folder = f"{storage.scratch_folder(spark)}/model"
-    forest.model.save(folder)
 
     splits = F.col("leftChild") >= 0
     categorical = F.col("split.numCategories") >= 0
@@ -67,19 +63,15 @@ def forest_nodes(spark: SparkSession, forest: Forest, run_id: int = 0) -> DataFr
         threshold=F.when(~categorical, F.get(operand, 0)),
         left_categories=F.when(categorical, operand),
     )
-    return (
-        spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .select(
-            *named(
-                run_id=F.lit(run_id).cast("long"),
-                tree_no=F.col("treeID"),
-                node_no=F.col("id"),
-                label_counts=F.col("impurityStats"),
-                gain=F.when(splits, F.col("gain")),
-                left_child=F.when(splits, F.col("leftChild")),
-                right_child=F.when(splits, F.col("rightChild")),
-                split_rule=F.when(splits, F.struct(*rule)),
-            )
+    return saved_nodes(spark, forest.model).select(
+        *named(
+            run_id=F.lit(run_id).cast("long"),
+            tree_no=F.col("treeID"),
+            node_no=F.col("id"),
+            label_counts=F.col("impurityStats"),
+            gain=F.when(splits, F.col("gain")),
+            left_child=F.when(splits, F.col("leftChild")),
+            right_child=F.when(splits, F.col("rightChild")),
+            split_rule=F.when(splits, F.struct(*rule)),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.defaults import COPD
 from panelrisk.frames import small_frame
+from panelrisk.operators import forest as forests
 from panelrisk.operators import splits, trees, tuning
 from panelrisk.operators.features import rank_features, with_replaced
 from panelrisk.operators.forest import (
@@ -64,6 +65,25 @@ def test_a_fit_on_no_rows_or_one_label_still_scores(rows, kept, score):
     assert_same_rows(predict(constant, rows).select("score").distinct(), [(score,)])
 
 
+def test_a_large_forest_remembers_each_rows_nodes_and_grows_the_same_trees(rows, monkeypatch):
+    params = ForestParams(max_bins=4, max_depth=10, num_trees=12)
+    remembered = train_forest(rows, params).model
+    monkeypatch.setattr(forests, "MAX_REWALKED_LEAVES", 2**30, raising=False)
+    rewalked = train_forest(rows, params).model
+    assert remembered.getCacheNodeIds() and not rewalked.getCacheNodeIds()
+    assert remembered.toDebugString.splitlines()[1:] == rewalked.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize("encoded", [False, True])
+def test_scoring_in_batches_gives_mllibs_exact_probabilities(rows, forest, monkeypatch, encoded):
+    given = Encoder().encode(rows) if encoded else rows
+    expected = sorted(predict(forest, given).collect())
+    monkeypatch.setattr(forests, "MAX_ROWWISE_NODES", 0, raising=False)
+    scored = predict(forest, given)
+    assert final_plan(scored).count("ArrowEvalPython") == 1
+    assert sorted(scored.collect()) == expected
+
+
 def test_a_saved_forest_scores_alike_and_keeps_its_coding(spark, rows, forest, tmp_path):
     save_forest(spark, CodedForest(forest, label_zero_class=1), str(tmp_path / "model"))
     loaded = load_forest(spark, str(tmp_path / "model"))

@@ -1,13 +1,15 @@
 """The end-to-end studies: their laws, their held-out quality and the files they write."""
 
 import shutil
+import threading
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from panelrisk import cli, storage
 from panelrisk.defaults import COPD
-from panelrisk.operators.forest import importance_values
+from panelrisk.operators.forest import importance_values, train_forest
 from panelrisk.operators.mortality import filter_cause
 from panelrisk.operators.sampling import is_held_out
 from panelrisk.operators.study import WITHOUT_FOLDS, run_study
@@ -134,6 +136,24 @@ def test_the_full_report_has_both_curve_series_before_the_parameters(spark, line
     assert report["test_auc"] == " ".join(f"{r.train_size}:{r.metric_value}" for r in rows[14:16])
 
 
+def test_a_direct_fit_and_its_curve_run_side_by_side(spark, planted_dir, monkeypatch):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def fit(*args):
+        both_started.wait()
+        return train_forest(*args)
+
+    def trace(*args, **kwargs):
+        both_started.wait()
+        return []
+
+    monkeypatch.setattr("panelrisk.operators.study.train_forest", fit)
+    monkeypatch.setattr("panelrisk.operators.study.learning_curve", trace)
+    rows = filter_cause(read_table(spark, planted_dir, "training_rows"), [COPD])
+    study = run_study(rows, settings=replace(WITHOUT_FOLDS, curve_sizes=lambda _: [10]))
+    assert study.forest.model is not None and study.curve == []
+
+
 def test_the_switched_study_fits_every_training_row_once(spark, planted_dir, planted_rows):
     rows = studies.study_with_switches(spark, planted_dir, folds=2).collect()
     assert [row.feature for row in rows if row.categorical] == ["hazardous_days"]
