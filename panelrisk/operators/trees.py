score_explanations: average a row's trees without a shuffle

Symptom: Explaining scores shuffled about three times the size of its input.
Evidence: Each row was joined to every tree and regrouped by id, so 989,746 rows of 17 sums and counts made up all 85 MB of shuffle at ten times sf0.1.
Fix: Join each row to its whole forest and average within the row; the forests are broadcast only up to 100,000 nodes in all and 512 a tree. Repeated ids and larger forests are grouped as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2220 -> 1165 s, shuffle 1.00 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.34 GB, longest task 200 -> 95 s, peak JVM execution memory of a task 403 -> 69 MB; at 6 GB of input CPU 11153 -> 5387 s, shuffle 5.76 -> 0.30 GB, spill 4.33 -> 0.00 GB, read 1.13 -> 2.01 GB, longest task 663 -> 300 s, peak JVM execution memory of a task 1074 -> 154 MB; with hot keys, at 1 GB of input CPU 2234 -> 1208 s, shuffle 1.00 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.34 GB, longest task 179 -> 92 s, peak JVM execution memory of a task 403 -> 69 MB.

@@ -22,6 +22,11 @@ from panelrisk.storage import materialize
 # Packed nodes take about 80 bytes each, so this allows a broadcast of some 160 MB.
 MAX_BROADCAST_NODES = 2_000_000
 
+# Joining a row to its whole forest copies some 200 bytes a node. That beats a shuffle while no tree
+# is larger than the first bound. The second keeps all forests together at some 20 MB.
+MAX_COPIED_TREE_NODES = 512
+MAX_COPIED_NODES = 100_000
+
 # MLlib grows no deeper trees. Levels beyond these are walked by a slower, interpreted loop.
 UNROLLED_LEVELS = 30
 
@@ -76,10 +81,12 @@ class TreeScorer:
         pack: Callable[[DataFrame], DataFrame] = pack_trees,
     ):
         trees = materialize(pack(nodes))
-        node_count, depth = trees.agg(F.sum(F.size("nodes")), F.max("depth")).first()
+        size = F.size("nodes")
+        node_count, largest, depth = trees.agg(F.sum(size), F.max(size), F.max("depth")).first()
         small = (node_count or 0) <= max_broadcast_nodes
         partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._packed = trees
+        self._node_count, self._largest_tree = node_count or 0, largest or 0
         self._depth = depth or 0
         self._salts = 1 if small else partitions
         salted = trees.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
@@ -123,7 +130,7 @@ class TreeScorer:
         """Each ``row`` with each tree of its forest and the leaf that it ends ``at``."""
         # With the row in one struct, every level uses all its input columns. Spark then compiles
         # each level as a method of its own, small enough for the JIT however deep the trees are.
-        row = F.struct(*keep, "run_id", F.array(*FEATURES).alias("values"))
+        row = _row(keep)
         salt = F.pmod(F.hash("row"), F.lit(self._salts))
         starts = rows.select("run_id", *named(row=row, at=F.lit(0))).withColumn("salt", salt)
         walkers = starts.join(self._trees, ["run_id", "salt"])
@@ -149,7 +156,24 @@ class TreeExplainer(TreeScorer):
         super().__init__(nodes, MAX_BROADCAST_NODES // 2, lambda n: _with_effects(pack_trees(n)))
 
     def explain(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, ``run_id``, ``score``, ``base_score`` and ``<feature>_effect``."""
+        """The ``keep`` columns, ``run_id``, ``score``, ``base_score`` and ``<feature>_effect``.
+
+        Rows that agree in ``keep`` and ``run_id`` are averaged into one. The first of these columns
+        should be an id: only rows that share it are shuffled, unless the forests are large.
+        """
+        if self._largest_tree > MAX_COPIED_TREE_NODES or self._node_count > MAX_COPIED_NODES:
+            return self._explain_groups(rows, keep)
+
+        row_id = [*keep, "run_id"][0]
+        # A hash lets null ids match. A collision only sends a row through the grouping.
+        id_hash = F.xxhash64(row_id).alias("id_hash")
+        repeated = Lookup(rows.groupBy(row_id).count().where(F.col("count") > 1).select(id_hash))
+        hashed = rows.select("*", id_hash)
+        alone = self._explain_each(repeated.join_to(hashed, ["id_hash"], "left_anti"), keep)
+        grouped = self._explain_groups(repeated.join_to(hashed, ["id_hash"], "left_semi"), keep)
+        return alone.unionByName(grouped)
+
+    def _explain_groups(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         parts = self._walk(rows, keep).selectExpr(
             "row.*", "nodes[at].vote AS score", "nodes[0].vote AS base_score", "effects[at] AS own"
         )
@@ -157,6 +181,30 @@ class TreeExplainer(TreeScorer):
         means = (F.avg(name).alias(name) for name in ("score", "base_score"))
         return parts.groupBy(*keep, "run_id").agg(*means, *effects)
 
+    def _explain_each(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Join each row to its whole forest, so that its leaves are averaged within the row."""
+        starts = rows.select("run_id", _row(keep).alias("row"))
+        reached = starts.join(F.broadcast(self._forests()), "run_id").select(
+            "row.*", "base_score", F.transform("trees", _reached_leaf).alias("leaves")
+        )
+        score = _mean("leaves.vote").alias("score")
+        effects = (_mean(f"leaves.{name}_effect").alias(f"{name}_effect") for name in FEATURES)
+        return reached.select(*keep, "run_id", score, "base_score", *effects)
+
+    def _forests(self) -> DataFrame:
+        """One row per run: its ``base_score`` and its ``trees``, with effects in their leaves."""
+
+        def credited(node: Column, own: Column) -> Column:
+            for at, name in enumerate(FEATURES):
+                node = node.withField(f"{name}_effect", own[at])
+            return node
+
+        tree = F.struct("tree_no", "depth", F.zip_with("nodes", "effects", credited).alias("nodes"))
+        # A fixed order of the trees makes the sums round alike on every run.
+        trees = F.sort_array(F.collect_list(tree), asc=False)
+        base_score = F.expr("avg(nodes[0].vote)")
+        return self._packed.groupBy("run_id").agg(*named(base_score=base_score, trees=trees))
+
 
 def leaf_paths(trees: DataFrame) -> DataFrame:
     """One row per ``leaf`` of the packed trees, with the ``path`` of splits and turns to it."""
@@ -291,17 +339,40 @@ def _goes_left(node: dict, values: np.ndarray) -> np.ndarray:
     return left | np.isin(values, np.array(categories, float)) if categories else left
 
 
+def _row(keep: Sequence[str]) -> Column:
+    return F.struct(*keep, "run_id", F.array(*FEATURES).alias("values"))
+
+
 def _node(node_no: Column) -> Column:
     return F.get("nodes", node_no)
 
 
+def _child(node: Column) -> Column:
+    """The number of the child to which a splitting node sends ``row``."""
+    value = F.get("row.values", node["feature_index"])
+    goes_left = (value <= node["threshold"]) | F.array_contains(node["left_categories"], value)
+    return F.when(goes_left, node["left_child"]).otherwise(node["right_child"])
+
+
 def _one_level_down(at: Column) -> Column:
     """Where ``row`` goes from the node ``at``; at a leaf it stays."""
     node = _node(at)
-    value = F.get("row.values", node["feature_index"])
-    goes_left = (value <= node["threshold"]) | F.array_contains(node["left_categories"], value)
-    child = F.when(goes_left, node["left_child"]).otherwise(node["right_child"])
-    return F.when(node["splits"], child).otherwise(at)
+    return F.when(node["splits"], _child(node)).otherwise(at)
+
+
+def _reached_leaf(tree: Column) -> Column:
+    """The node of ``tree`` at which ``row`` ends."""
+
+    def descend(node: Column, _: Column) -> Column:
+        return F.when(node["splits"], tree["nodes"][_child(node)]).otherwise(node)
+
+    return F.aggregate(F.array_repeat(F.lit(0), tree["depth"]), tree["nodes"][0], descend)
+
+
+def _mean(array: str) -> Column:
+    """The mean of an array's numbers, leaving out nulls as ``avg`` does."""
+    total = F.aggregate(array, F.lit(0.0), lambda so_far, x: so_far + F.coalesce(x, F.lit(0.0)))
+    return F.try_divide(total, F.size(F.array_compact(array)))
 
 
 def _depth() -> Column:

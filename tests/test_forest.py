@@ -135,6 +135,49 @@ def test_levels_get_the_scores_of_changed_copies_without_making_any(spark, monke
     assert_same_rows(scorer.score_levels(rows, levels), scorer.score(copies, level).collect())
 
 
+@pytest.fixture(scope="module")
+def explainer(spark):
+    """Run 4 has uneven trees, a bare root and a leaf without a vote. Run 5 has no vote at all."""
+    rng, schema = random.Random(1), TABLES["forest_nodes"]
+    grown = [n for no, depth in enumerate((6, 0, 3, 1)) for n in random_tree(rng, 4, no, depth)]
+    grown += random_tree(rng, 5, tree_no=0, depth=0)
+    grown[-2]["label_counts"] = grown[-1]["label_counts"] = [0.0, 0.0]
+    nodes = small_frame(spark, (map(node.get, schema.names) for node in grown), schema)
+    return trees.TreeExplainer(nodes)
+
+
+def rows_with_keys(spark, keys):
+    rng = random.Random(2)
+    return small_frame(
+        spark,
+        ([*key, *(rng.choice([0.0, 1.0, 2.0, 4.0, 6.0, None]) for _ in FEATURES)] for key in keys),
+        ", ".join(["row_id long, cause string, run_id long", *(f"{n} double" for n in FEATURES)]),
+    )
+
+
+def test_rows_with_ids_of_their_own_are_explained_where_they_lie(spark, explainer):
+    rows = rows_with_keys(spark, [(row_id, "a", 4) for row_id in range(50)])
+    explained = explainer.explain(rows, ["row_id", "cause"])
+    assert "hashpartitioning(row_id" not in final_plan(explained) and explained.count() == 50
+
+
+@pytest.mark.parametrize("bound", ["MAX_COPIED_TREE_NODES", "MAX_COPIED_NODES"])
+def test_small_and_large_forests_explain_repeated_null_and_odd_rows_alike(
+    spark, explainer, monkeypatch, bound
+):
+    repeated = [(0, "a", 4), (1, "b", 4), (2, "a", 5), *[(None, "a", 4), (90, None, 4)] * 2]
+    odd = [(91, None, 4), (92, "a", 5), (93, "a", 6), (94, "a", None)]
+    rows = rows_with_keys(spark, [*((row_id, "a", 4) for row_id in range(60)), *repeated, *odd])
+    explained = explainer.explain(rows, ["row_id", "cause"]).collect()
+    assert len(explained) == 66
+    assert explainer.explain(rows.limit(0), ["row_id", "cause"]).collect() == []
+
+    monkeypatch.setattr(trees, bound, 0, raising=False)
+    grouped = explainer.explain(rows, ["row_id", "cause"])
+    assert "collect_list" not in final_plan(grouped)
+    assert_same_rows(grouped, explained)
+
+
 def test_the_walk_through_a_deep_tree_stays_small_enough_for_the_jit(spark, rows, capsys):
     schema = TABLES["forest_nodes"]
     chain = random_tree(random.Random(1), run_id=4, tree_no=0, depth=30, chain=True)
