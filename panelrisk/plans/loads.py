@@ -6,7 +6,7 @@ Every load can be repeated, or restarted after a stop, without losing or doublin
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,7 @@ from panelrisk.sources.versioned import VersionedTable
 from panelrisk.storage import (
     checkpoint,
     folder_numbers,
+    materialize,
     output_folder,
     publish,
     publish_next,
@@ -138,15 +139,16 @@ def current_rates(spark: SparkSession, out_dir: str) -> DeliveryLog:
     return DeliveryLog(spark, f"{out_dir}/rates", CURRENT_RATES, RATE_KEY, keep_latest)
 
 
-def merge_rates(delivery: DataFrame, out_dir: str) -> None:
-    """Merge a delivery of mortality rows, and quarantine those with a null key column."""
-    rows = delivery.where(is_accepted())
-    keyless = any_of(map(F.isnull, RATE_KEY))
+def merge_rates(delivery: DataFrame, out_dir: str, keyless: DataFrame | None = None) -> None:
+    """Merge a delivery of mortality rows, and quarantine those with a null key column.
+
+    A caller that has already found those passes them as ``keyless``, which saves a scan.
+    """
     _merge_delivery(
         current_rates(delivery.sparkSession, out_dir),
-        rows.where(~keyless),
+        delivery.where(is_accepted() & ~_lacks_rate_key()),
         version=VERSION,
-        rejected=rows.where(keyless),
+        rejected=delivery.where(is_accepted() & _lacks_rate_key()) if keyless is None else keyless,
         quarantine=f"{out_dir}/{QUARANTINE}",
     )
 
@@ -158,8 +160,10 @@ def mortality_revision_upsert(
     out = output_folder(spark, out_dir, "current-rates")
     mortality = read_mortality(spark, data_dir)
     is_update = F.col("source_file").endswith(UPDATE_SUFFIX)
-    merge_rates(mortality.where(~is_update), out)
-    merge_rates(mortality.where(is_update), out)
+    # One pass sets the updates and the keyless rows aside, so that no step searches for them again.
+    aside = materialize(mortality.where(is_accepted() & (is_update | _lacks_rate_key())))
+    merge_rates(mortality.where(~is_update), out, keyless=aside.where(~is_update))
+    merge_rates(aside.where(is_update), out)
     return current_rates(spark, out).read()
 
 
@@ -285,6 +289,10 @@ def panel_append_new_year(
     )
 
 
+def _lacks_rate_key() -> Column:
+    return any_of(map(F.isnull, RATE_KEY))
+
+
 def _merge_delivery(
     table: DeliveryLog,
     rows: DataFrame,

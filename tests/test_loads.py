@@ -80,6 +80,38 @@ def test_an_update_writes_only_the_rates_it_restates(spark, odd_dir, tmp_path):
     assert_same_rows(written.select("source_file").distinct(), [("NORTH_UPDATE.CSV",)])
 
 
+def test_an_upsert_searches_once_for_updated_keyless_and_revised_rows(
+    spark, odd_dir, tmp_path, configure, plans
+):
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    loads.mortality_revision_upsert(spark, odd_dir, str(tmp_path)).collect()
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    # Besides each search, the first delivery is counted and merged, and its stored rows returned.
+    assert sum("mortality_rates.parquet" in scan for scan in scans) == 3
+    assert sum("deliveries-000000-000000" in scan for scan in scans) == 2
+
+
+def test_each_delivery_quarantines_its_own_keyless_rows_whole(spark, tmp_path):
+    # Made-up rates: some repeated, some without a location, some from drafts or from no file.
+    lines = [("A.CSV", 1, 7), ("A.CSV", 2, None), ("A_UPDATE.CSV", 1, 7)] * 2
+    lines += [("A_UPDATE.CSV", 2, None), ("A_UPDATE.CSV", 3, 8), ("A_UPDATE.CSV", 4, 9)]
+    lines += [("B.CSV", 1, 8), ("B.csv", 1, None), (None, 1, None), (None, 2, 7)]
+    shared = dict(cause_id=1, sex_id=1, age_id=1, year_id=2000, metric="Rate")
+    rows = [shared | dict(zip(("source_file", "line_no", "location_id"), line)) for line in lines]
+    write_file(tmp_path, "mortality_rates", rows)
+
+    table = loads.mortality_revision_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(
+        table.select("source_file", "line_no", "location_id"),
+        [("A_UPDATE.CSV", 1, 7), ("B.CSV", 1, 8), ("A_UPDATE.CSV", 4, 9)],
+    )
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_same_rows(
+        quarantine.select("delivery", "source_file", "line_no", "metric"),
+        [(1, "A.CSV", 2, "Rate"), (1, "A.CSV", 2, "Rate"), (2, "A_UPDATE.CSV", 2, "Rate")],
+    )
+
+
 def test_air_merges_alike_in_any_order_and_on_replay(spark, odd_dir, tmp_path):
     air, out = read_air(spark, odd_dir), str(tmp_path)
     for part in (1, 0, 1):
