@@ -58,7 +58,7 @@ class DeliveryLog:
         changed = Lookup(changes.select(*self.key).distinct())
         if not changed.is_small:
             return self.combine(stack(frames)).select(*self.schema.names)
-        # ``combine`` may read its rows more than once, and finding them takes a pass over the table.
+        # ``combine`` may read these rows twice, and finding them takes a pass over the table.
         versions = stack([changed.join_to(oldest, self.key, "left_semi"), changes])
         revised = self.combine(storage.checkpoint(versions))
         untouched = changed.join_to(oldest, self.key, "left_anti")
