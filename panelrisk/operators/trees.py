score_explanations: keep the count of row ids in small tasks

Symptom: On 10 million rows, the search for repeated ids took 134 MB in one task.
Evidence: Ids compress so well that Spark merged their partitions into tasks of up to 1,386,728 ids.
Fix: Count the ids in the session's number of shuffle partitions, which Spark then leaves unmerged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2220 -> 1165 s, shuffle 1.00 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.34 GB, longest task 200 -> 95 s, peak JVM execution memory of a task 403 -> 69 MB; at 6 GB of input CPU 11153 -> 5387 s, shuffle 5.76 -> 0.30 GB, spill 4.33 -> 0.00 GB, read 1.13 -> 2.01 GB, longest task 663 -> 300 s, peak JVM execution memory of a task 1074 -> 154 MB; with hot keys, at 1 GB of input CPU 2234 -> 1208 s, shuffle 1.00 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.34 GB, longest task 179 -> 92 s, peak JVM execution memory of a task 403 -> 69 MB.

@@ -165,9 +165,12 @@ class TreeExplainer(TreeScorer):
             return self._explain_groups(rows, keep)
 
         row_id = [*keep, "run_id"][0]
+        # Ids compress so well that Spark would merge their partitions into a few large tasks.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.select(row_id).repartition(partitions, row_id).groupBy(row_id).count()
         # A hash lets null ids match. A collision only sends a row through the grouping.
         id_hash = F.xxhash64(row_id).alias("id_hash")
-        repeated = Lookup(rows.groupBy(row_id).count().where(F.col("count") > 1).select(id_hash))
+        repeated = Lookup(counts.where(F.col("count") > 1).select(id_hash))
         hashed = rows.select("*", id_hash)
         alone = self._explain_each(repeated.join_to(hashed, ["id_hash"], "left_anti"), keep)
         grouped = self._explain_groups(repeated.join_to(hashed, ["id_hash"], "left_semi"), keep)
